@@ -1,8 +1,7 @@
 """Strict JSON parsing and typing, entirely in the JVM.
 
-Parsing gives *raw* records whose values are variants. A raw value still knows its JSON kind and
-whether it was null or absent, and a value of the wrong kind cannot spoil its neighbours.
-``typed`` then turns raw values into ordinary columns.
+A *raw* value is a variant. It still knows its JSON kind and whether it was null or absent, which
+an ordinary column cannot tell. ``typed`` turns raw values into ordinary columns.
 """
 
 from __future__ import annotations
@@ -32,14 +31,22 @@ def as_schema(schema: T.StructType | str) -> T.StructType:
 
 
 def raw_record(names: Iterable[str]) -> T.StructType:
-    """The shape of a raw record of which only the named fields are kept."""
+    """The shape of a record whose named fields are all raw."""
     return T.StructType([T.StructField(name, T.VariantType()) for name in names])
 
 
+def raw_shape(data_type: T.DataType) -> T.DataType:
+    """``data_type`` with its nested records kept and everything else raw."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, raw_shape(f.dataType)) for f in data_type])
+    return T.VariantType()
+
+
 def parse_object(text: Column | str, shape: T.StructType | None = None) -> Column:
     """Parse text that is exactly one valid JSON object; anything else gives null.
 
-    The result is a variant, or with ``shape`` a struct of only those fields, which is faster.
+    The result is one raw value, or with ``shape`` a struct of only those fields, which is faster.
+    A value that does not fit its field is null, except that a string field takes any JSON as text.
 
     Spark stops reading after the first value, so on its own it would accept two records glued
     together and lose the second. The text is therefore parsed inside a list, and counts only if
@@ -48,22 +55,28 @@ def parse_object(text: Column | str, shape: T.StructType | None = None) -> Colum
     The expression is a one-row generator and must be a whole item of a ``select``. That keeps the
     optimizer from copying the parse into every filter and column that uses it.
     """
-    item = T.VariantType() if shape is None else T.StructType([*shape, *raw_record([_END_MARK])])
-    wrapper = T.StructType().add("items", T.ArrayType(item)).add("corrupt", T.StringType())
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"' + _END_MARK + '":true}]}'))
+    mark_only = raw_record([_END_MARK])
+
+    def parse(item: T.DataType) -> Column:
+        wrapper = T.StructType().add("items", T.ArrayType(item)).add("corrupt", T.StringType())
+        return F.from_json(wrapped, wrapper, _STRICT)
 
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
         record, mark = F.get(items, 0), F.get(items, 1)
-        valid = parsed["corrupt"].isNull() & (F.size(items) == 2)
+        is_whole = F.size(items) == 2
         if shape is None:
-            valid &= record.try_cast(raw_record([])).isNotNull()
-            mark = mark.try_cast(raw_record([_END_MARK]))
+            is_whole &= record.try_cast(raw_record([])).isNotNull()
+            mark = mark.try_cast(mark_only)
         else:
             record = record.dropFields(f"`{_END_MARK}`")
-        return F.when(valid & mark[_END_MARK].isNotNull(), record)
+        # Spark also calls a text corrupt if a value does not fit, so such a text gets a second look.
+        is_valid = parsed["corrupt"].isNull() | parse(mark_only)["corrupt"].isNull()
+        return F.when(is_whole & mark[_END_MARK].isNotNull() & is_valid, record)
 
-    return F.explode(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap))
+    item = T.VariantType() if shape is None else T.StructType([*shape, *mark_only])
+    return F.explode(F.transform(F.array(parse(item)), unwrap))
 
 
 def entries(value: Column) -> Column:
@@ -77,18 +90,17 @@ def kind(value: Column) -> Column:
 
 
 def typed(value: Column, data_type: T.DataType) -> Column:
-    """A raw value as ``data_type``, or null if it is of another JSON kind.
+    """A value of ``raw_shape(data_type)`` as ``data_type``, or null if it is of another JSON kind.
 
-    Digits in quotes are no number, a fraction is no integer, and a list is kept only if all its
-    elements fit.
+    Digits in quotes are no number, a number is no string, a fraction is no integer, and a list is
+    kept only if all its elements fit.
     """
     if isinstance(data_type, T.VariantType):
         return value
     if isinstance(data_type, T.StructType):
-        record = value.try_cast(raw_record(data_type.names))
-        return F.when(record.isNotNull(), F.struct(*typed_fields(record, data_type)))
+        return F.when(value.isNotNull(), F.struct(*typed_fields(value, data_type)))
     if isinstance(data_type, T.MapType):
-        return F.transform_values(entries(value), lambda _, item: typed(item, data_type.valueType))
+        return F.transform_values(entries(value), lambda _, raw: _item(raw, data_type.valueType))
     if isinstance(data_type, T.ArrayType):
         return _typed_list(value, data_type.elementType)
     if isinstance(data_type, T.NumericType):
@@ -102,7 +114,7 @@ def typed(value: Column, data_type: T.DataType) -> Column:
 
 
 def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
-    """One typed, named column per field of ``schema``, read from a raw record."""
+    """One typed, named column per field of ``schema``, from a record of ``raw_shape(schema)``."""
     return [typed(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
@@ -111,5 +123,9 @@ def _typed_list(value: Column, element: T.DataType) -> Column:
         fits = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
         return F.when(fits, value.try_cast("array<string>"))
     items = value.try_cast("array<variant>")
-    fits = F.forall(items, lambda item: F.is_variant_null(item) | typed(item, element).isNotNull())
-    return F.when(fits, F.transform(items, lambda item: typed(item, element)))
+    fits = F.forall(items, lambda raw: F.is_variant_null(raw) | _item(raw, element).isNotNull())
+    return F.when(fits, F.transform(items, lambda raw: _item(raw, element)))
+
+
+def _item(raw: Column, data_type: T.DataType) -> Column:
+    return typed(raw.try_cast(raw_shape(data_type)), data_type)

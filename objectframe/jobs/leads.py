@@ -36,7 +36,7 @@ def lead_conversion_score(spark: SparkSession, folder: str) -> DataFrame:
         categories=["LeadSource", "Industry", "Rating", "Country"],
         sizes=["NumberOfEmployees"],
     )
-    return model.score(leads.where(_IS_NEWER)).select("Id", "score")
+    return leads.where(_IS_NEWER).select("Id", model.score().alias("score"))
 
 
 def lead_account_match(spark: SparkSession, folder: str) -> DataFrame:

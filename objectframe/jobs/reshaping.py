@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from objectframe.jobs.crm import open_store, read_table
 from objectframe.operators import ordering, reshape
 from objectframe.operators.flatten import Metadata, flatten, underscored
-from objectframe.operators.skew import stage_if_large
 
 
 def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +43,14 @@ def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity with its subject numbered within the account: Call, Call2, Call3."""
-    activities = read_table(spark, folder, "activities")
-    distinct = reshape.distinct_rows(activities, ["Id", "AccountId", "Subject", "CreatedDate"])
+    activities = open_store(spark, folder).extract("Activity", "Id, AccountId, Subject, CreatedDate")
     numbered = ordering.number_duplicates(
-        stage_if_large(distinct), "Subject", ["AccountId"], ["CreatedDate", "Id"], "Subject_index"
+        activities,
+        "Subject",
+        within=["AccountId"],
+        order_by=["CreatedDate", "Id"],
+        name="Subject_index",
+        drop_copies=True,
     )
     return numbered.drop("CreatedDate")
 

@@ -2,13 +2,17 @@ WITH RECURSIVE keyed AS (
     SELECT Id, nullif(nullif(lower(trim(Email, ' ')), ''), 'none@unknown.invalid') AS address,
         regexp_replace(Phone, '[^0-9]', '', 'g') AS digits
     FROM leads
-), links(source, target) AS (
-    SELECT a.Id, b.Id FROM keyed a JOIN keyed b USING (address)
+), anchored(member, anchor) AS (
+    SELECT Id, min(Id) OVER (PARTITION BY address) FROM keyed WHERE address IS NOT NULL
     UNION
-    SELECT a.Id, b.Id FROM keyed a JOIN keyed b USING (digits) WHERE length(digits) >= 8
-), reached(Id, member) AS (
+    SELECT Id, min(Id) OVER (PARTITION BY digits) FROM keyed WHERE length(digits) >= 8
+), links(source, target) AS (
+    SELECT member, anchor FROM anchored UNION SELECT anchor, member FROM anchored
+), reached(origin, Id) AS (
     SELECT Id, Id FROM leads
     UNION
-    SELECT Id, target FROM reached JOIN links ON source = member
+    SELECT origin, target FROM reached JOIN links ON source = Id WHERE origin < target
+), clustered AS (
+    SELECT Id, min(origin) AS cluster_id FROM reached GROUP BY Id
 )
-SELECT Id, min(member) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY Id
+SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clustered

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,27 +16,27 @@ from objectframe.functions.names import column
 from objectframe.functions.text import fold_case
 from objectframe.sources.scratch import stage_measured
 
-_HASHED_FEATURES = 2**13
+_BUCKETS = 1024
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-5
 
 # Tasks finish in any order, which moves the last digits of the fitted weights from run to run.
-_SCORE_DIGITS = 6
+_WEIGHT_DIGITS = 5
 
 
 @dataclass(frozen=True)
 class ConversionModel:
     """A logistic regression on categories and on the logarithm of sizes.
 
-    Categories are hashed, so the model has a fixed size, needs no vocabulary and accepts unseen
-    values. Null is a category of its own. Without examples of both outcomes there is nothing to
-    fit, and every record scores the smoothed ``base_rate``.
+    Categories are hashed into buckets, so the model has a fixed size, needs no vocabulary and
+    accepts unseen values. Null is a category of its own. The model is plain numbers, and scoring is
+    one column expression.
     """
 
     categories: Sequence[str]
     sizes: Sequence[str]
-    base_rate: float
-    regression: LogisticRegressionModel | None
+    intercept: float
+    weights: Sequence[float]
 
     @classmethod
     def fit(
@@ -44,56 +45,71 @@ class ConversionModel:
         """Learn from the records whose boolean ``outcome`` is known.
 
         The records are read once. The optimizer then iterates over the distinct combinations of
-        inputs, weighted by how often each occurred.
+        inputs, weighted by how often each occurred. Without examples of both outcomes there is
+        nothing to fit, and every record scores the smoothed base rate.
         """
-        inputs = _inputs(categories, sizes)
+        buckets, numbers = _buckets(categories), _numbers(sizes)
         combinations = (
             records.where(column(outcome).isNotNull())
-            .withColumns(inputs)
-            .groupBy(*inputs, column(outcome).cast("int").alias("label"))
+            .withColumns({**buckets, **numbers})
+            .groupBy(*buckets, *numbers, column(outcome).cast("int").alias("label"))
             .count()
         )
         combinations, seen = stage_measured(
             combinations, total=F.sum("count"), positive=F.sum(F.col("count") * F.col("label"))
         )
         total, positive = seen["total"] or 0, seen["positive"] or 0
-        regression = None
-        if 0 < positive < total:
-            regression = LogisticRegression(
-                featuresCol="_features",
-                probabilityCol="_probability",
-                rawPredictionCol="",
-                predictionCol="",
-                weightCol="count",
-                regParam=1 / total,
-                standardization=False,
-                maxIter=_MAX_ITERATIONS,
-                tol=_TOLERANCE,
-            ).fit(_hashed(combinations, inputs))
-        return cls(categories, sizes, (positive + 1) / (total + 2), regression)
-
-    def score(self, records: DataFrame) -> DataFrame:
-        """The records with their ``score``, which is between 0 and 1 and never null."""
-        if self.regression is None:
-            return records.withColumn("score", F.lit(self.base_rate))
-        inputs = _inputs(self.categories, self.sizes)
-        scored = self.regression.transform(_hashed(records.withColumns(inputs), inputs))
-        score = F.round(vector_to_array(F.col("_probability"))[1], _SCORE_DIGITS)
-        return scored.select(*map(column, records.columns), score.alias("score"))
-
-
-def _inputs(categories: Sequence[str], sizes: Sequence[str]) -> dict[str, Column]:
-    inputs = [F.coalesce(fold_case(F.trim(column(name))), F.lit("")) for name in categories]
-    for name in sizes:
+        if positive in (0, total):
+            weights = [0.0] * (len(buckets) * _BUCKETS + len(numbers))
+            return cls(categories, sizes, math.log((positive + 1) / (total - positive + 1)), weights)
+
+        fitted = LogisticRegression(
+            weightCol="count",
+            regParam=1 / total,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+        ).fit(_with_features(combinations, list(buckets), list(numbers)))
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+        return cls(categories, sizes, round(fitted.intercept, _WEIGHT_DIGITS), weights)
+
+    def score(self) -> Column:
+        """A record's estimated probability, between 0 and 1 and never null."""
+        margin, start = F.lit(self.intercept), 0
+        for bucket in _buckets(self.categories).values():
+            weights = json.dumps(self.weights[start : start + _BUCKETS])
+            margin += F.from_json(F.lit(weights), "array<double>")[bucket]
+            start += _BUCKETS
+        for number, weight in zip(_numbers(self.sizes).values(), self.weights[start:]):
+            margin += number * weight
+        return 1 / (1 + F.exp(-margin))
+
+
+def _buckets(categories: Sequence[str]) -> dict[str, Column]:
+    return {
+        f"_bucket{place}": F.pmod(F.hash(fold_case(F.trim(column(name)))), F.lit(_BUCKETS))
+        for place, name in enumerate(categories)
+    }
+
+
+def _numbers(sizes: Sequence[str]) -> dict[str, Column]:
+    numbers = {}
+    for place, name in enumerate(sizes):
         size = column(name).cast("double")
         # Quarter steps keep the combinations few; negative and infinite sizes count as missing.
         magnitude = F.when(size.between(0, 1e300), F.floor(F.log1p(size) * 4) / 4)
-        inputs += [F.coalesce(magnitude, F.lit(0.0)), magnitude.isNull()]
-    return {f"_input{place}": value for place, value in enumerate(inputs)}
-
-
-def _hashed(frame: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=list(inputs), outputCol="_features", numFeatures=_HASHED_FEATURES
-    )
-    return hasher.transform(frame)
+        numbers[f"_magnitude{place}"] = F.coalesce(magnitude, F.lit(0.0))
+        numbers[f"_missing{place}"] = magnitude.isNull().cast("double")
+    return numbers
+
+
+def _with_features(frame: DataFrame, buckets: list[str], numbers: list[str]) -> DataFrame:
+    encoded = [f"{name}_encoded" for name in buckets]
+    if buckets:
+        # Declaring the number of buckets keeps a weight for those that no example falls into.
+        for name in buckets:
+            frame = frame.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": _BUCKETS}})
+        encoder = OneHotEncoder(inputCols=buckets, outputCols=encoded, dropLast=False)
+        frame = encoder.fit(frame).transform(frame)
+    assembled = VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features")
+    return assembled.transform(frame).select("features", "label", "count")

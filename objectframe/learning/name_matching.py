@@ -140,15 +140,20 @@ def _commonest_id() -> Column:
 
 
 def _candidates(spellings: DataFrame, index: DataFrame, unreliable: Sequence[str]) -> DataFrame:
-    """The index rows that resemble each distinct ``typed`` spelling, with the ``evidence``."""
+    """The index rows that resemble each distinct ``typed`` spelling, with the ``evidence``.
+
+    Typing slips are considered only for spellings that match nothing as they are.
+    """
     distinct = spellings.select("typed").distinct()
-    forms = stage(distinct.select("typed", F.explode(_forms("typed", unreliable)).alias("sought")))
-    sought = forms.select("sought").distinct()
-    same = sought.join(index, F.col("sought") == F.col("form"))
-    near = one_edit_pairs(sought.join(same, "sought", "left_anti"), "sought", index, "form")
+    forms = distinct.select("typed", F.explode(_forms("typed", unreliable)).alias("sought"))
+    indexed = index.withColumn("sought", F.col("form"))
+    forms = stage(join_to_one(forms, indexed, "sought", "sought", "left"))
+    same = forms.where("form IS NOT NULL")
+    unmatched = forms.select("typed", "sought").join(same, "typed", "left_anti")
+    near = one_edit_pairs(stage(unmatched.select("sought").distinct()), "sought", index, "form")
+    matches = union_named({"same": same, "near": unmatched.join(near, "sought")}, "closeness")
     evidence = F.concat_ws(" ", "closeness", F.substring_index("form", ":", 1))
-    matches = union_named({"same": same, "near": near}, "closeness")
-    return forms.join(matches.withColumn("evidence", evidence), "sought")
+    return matches.withColumn("evidence", evidence)
 
 
 def _precision(pairs: DataFrame, index: DataFrame, unreliable: Sequence[str]) -> dict[str, float]:

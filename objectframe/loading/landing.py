@@ -31,7 +31,7 @@ def land_by_object(pages: DataFrame, folder: str) -> dict[str, StoredTable]:
     parsed = stage(parsed.withColumn("object_hash", F.xxhash64(name)), partition_by="object_hash")
     quarantine(responses.unreadable(parsed).drop("object_hash"), folder)
 
-    records = responses.raw_records(parsed)
+    records = responses.page_records(parsed)
     tables = {}
     for object_name, found in sorted(find_layouts(records, "record", name).items()):
         if mixed := found.mixed_paths():

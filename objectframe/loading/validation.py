@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import kind, typed
+from objectframe.functions.json_values import kind, raw_record, typed
 from objectframe.functions.names import column
 from objectframe.functions.text import strict_date, strict_timestamp
 from objectframe.sources.json_lines import parse_lines
@@ -23,7 +23,7 @@ NOT_OBJECT = "not_object"
 
 @dataclass(frozen=True)
 class Rule:
-    """A record gets ``verdict`` if ``field`` holds something that is no ``data_type``.
+    """A record gets ``verdict`` if its plain ``field`` holds something that is no ``data_type``.
 
     A ``required`` field must also be there and be neither null nor empty text. Dates and times
     must be real and written exactly as the service writes them. Nothing is trimmed.
@@ -51,7 +51,7 @@ def check_lines(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Accepted lines have their typed fields, and the others their raw ``line``.
     """
     record = F.col("record")
-    read = parse_lines(lines, [rule.field for rule in rules]).withColumns(
+    read = parse_lines(lines, raw_record(rule.field for rule in rules)).withColumns(
         {rule.field: rule.read(record[rule.field]) for rule in rules}
     )
     verdict = F.when(record.isNull(), NOT_OBJECT)

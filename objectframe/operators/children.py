@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
 from objectframe.operators.joins import join_to_one
-from objectframe.operators.reshape import collect_ordered, first_rows, union_batches
+from objectframe.operators.reshape import collect_ordered, union_batches
 
 _SAMPLE_BUCKETS = 2**32
 
@@ -31,7 +31,9 @@ def with_newest_children(
         .dropna(subset=["Id"])
         .distinct()
     )
-    newest = first_rows(distinct, ["Id"], [column(created).desc(), F.col("child")], count, "place")
+    newest_first = Window.partitionBy("Id").orderBy(column(created).desc(), "child")
+    placed = distinct.withColumn("place", F.row_number().over(newest_first))
+    newest = placed.where(F.col("place") <= count)
     lists = collect_ordered(newest, ["Id"], {"newest_ids": "child"}, ["place"])
     summary = distinct.groupBy("Id").agg(F.count("*").alias("child_count")).join(lists, "Id")
     return parents.join(summary, "Id", "left").withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
-from objectframe.operators.skew import HOT_KEY, PIECES, hot_keys, is_small
+from objectframe.operators.skew import HOT_KEY, PIECES, fits_broadcast, hot_keys
 
 _ONE_KEY = "_one_key"
 _ONE_SALT = "_one_salt"
@@ -21,6 +21,7 @@ def join_to_one(
     one_key: str,
     how: str = "inner",
     spread_by: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a side that holds each ``one_key`` once, however skewed ``key`` is.
 
@@ -34,11 +35,12 @@ def join_to_one(
 
     The salt is the hash of the column ``spread_by`` if given, which lets later filters reach the
     scan. Otherwise it is the input partition, which also splits rows that are exact copies.
+    ``sample_from`` is a frame with the same keys as ``many`` that is cheaper to compute.
     """
     key = column(key) if isinstance(key, str) else key
     one = one.withColumnRenamed(one_key, _ONE_KEY)
     condition = key == F.col(_ONE_KEY)
-    split = None if is_small(one) else _with_pieces(many, one, key)
+    split = None if fits_broadcast(one) else _with_pieces(many, one, key, sample_from or many)
     if split:
         source = F.xxhash64(column(spread_by)) if spread_by else F.spark_partition_id()
         pieces = F.coalesce(F.col(PIECES), F.lit(1))
@@ -49,13 +51,13 @@ def join_to_one(
 
 
 def _with_pieces(
-    many: DataFrame, one: DataFrame, key: Column
+    many: DataFrame, one: DataFrame, key: Column, sample_from: DataFrame
 ) -> tuple[DataFrame, DataFrame] | None:
     """Both sides with the number of pieces of each row's key; None if no key needs splitting."""
     if many.isStreaming:
         pieces = F.lit(_STREAM_PIECES)
         return many.withColumn(PIECES, pieces), one.withColumn(PIECES, pieces)
-    hot = hot_keys(many, key)
+    hot = hot_keys(sample_from, key)
     if hot is None:
         return None
 

@@ -118,7 +118,7 @@ def flatten_variant(records: DataFrame, record: str, layout: Layout | None = Non
         value = F.col(places[path])
         if data_type == "variant" or path in layout.objects:
             value = F.when(kind(value) != "object", value)
-        return value.cast(data_type).alias(".".join(path))
+        return value.try_cast(data_type).alias(".".join(path))
 
     leaves = (leaf(path, data_type) for path, data_type in layout.columns.items())
     return records.select(*map(column, others), *leaves)
@@ -160,7 +160,7 @@ def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -
 
     # Other type names spell out every nested field, so only their first letters are kept.
     name = F.col("type")
-    is_huge = (name == "BIGINT") & ~value.try_cast("bigint").between(-(2**53), 2**53)
+    is_huge = (name == "BIGINT") & (F.abs(value.try_cast("double")) >= 2**53)
     short_name = (
         F.when(is_huge, "HUGE")
         .when(name.isin(sorted(set().union(*_COLUMN_TYPES.values()))), name)
@@ -180,7 +180,8 @@ def _cell(name: str, value: Column, data_type: T.DataType) -> Column:
         its_kind = kind(value)
         text = F.when(its_kind.isin("string", "boolean"), value)
         length = F.array_size(value.try_cast("array<variant>"))
-        number = F.when(its_kind == "number", value.cast("double")).otherwise(length)
+        # Spark may move a variant's cast into the scan, past its guard, so it must not fail.
+        number = F.when(its_kind == "number", value.try_cast("double")).otherwise(length)
     elif isinstance(data_type, T.ArrayType):
         its_kind, text, number = "array", nothing, F.array_size(value)
     elif isinstance(data_type, T.NumericType):

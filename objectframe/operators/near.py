@@ -1,11 +1,32 @@
-"""Pairing texts that are one typing slip apart, exactly and without comparing all pairs."""
+"""Pairing texts that are one typing slip apart, exactly and without comparing all pairs.
+
+Two such texts agree on everything before and after the slip, which is used twice. First each text is
+cut into a few blocks, and a block is dropped unless a text of the other side has the same
+surroundings. Then every position in the remaining blocks emits a hash of its own surroundings, and
+an equi-join on those meets only true pairs. A common domain or prefix creates no pairs, and the
+shuffles carry hashes and blocks rather than whole texts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
+from objectframe.operators.joins import join_to_one
+from objectframe.operators.reshape import union_named
+from objectframe.sources.scratch import stage
+
+_BLOCKS = 4
+
+# Hashes for the position `at` of a block: with its character blanked out, with a blank put in
+# before it, with its character removed, and of the block as it is.
+_BLANKED = "xxhash64(around, at, left(block, at), substr(block, at + 2))"
+_WIDENED = "xxhash64(around, at, left(block, at), substr(block, at + 1))"
+_SHORTENED = "xxhash64(around, left(block, at) || substr(block, at + 2))"
+_UNCHANGED = "xxhash64(around, block)"
 
 
 def one_edit_pairs(
@@ -14,40 +35,61 @@ def one_edit_pairs(
     """Join rows whose texts differ by one inserted, deleted or replaced code point.
 
     Each side must hold each text once and is read more than once. ``known`` should be the larger.
-
-    Two such texts agree on everything before and after the slip. Every text therefore emits one
-    hash per position for what surrounds it, and an equi-join on the hashes meets only true pairs.
-    A common domain or prefix creates no work, and the shuffle carries two numbers per position
-    rather than the text. Hash collisions are removed by a final comparison.
     """
-    left, right = column(typed_text), column(known_text)
-    typed = typed.withColumn("_typed_id", F.xxhash64(left))
-    known = known.withColumn("_known_id", F.xxhash64(right))
-
-    at = F.col("_at")
-    head, rest, tail = _cut(left, at)
-    has_char = at < F.length(left)
-    slips = F.array(
-        F.xxhash64(at, head, rest),
-        F.when(has_char, F.xxhash64(at, head, tail)),
-        F.when(has_char, F.xxhash64(F.concat(head, tail))),
-    )
-    typed_hashes = _positions(typed, left).select("_typed_id", F.explode(slips).alias("_hash"))
+    blocks = {
+        "typed": _blocks(typed, typed_text, length_changes=[-1, 0, 1]),
+        "known": _blocks(known, known_text, length_changes=[0]),
+    }
+    is_typed = F.col("side") == "typed"
+    on_both_sides = (F.bool_or(is_typed) & F.bool_or(~is_typed)).alias("shared")
+    surroundings = union_named(blocks, "side").groupBy("around").agg(on_both_sides)
+    shared = stage(surroundings.where("shared").select("around"))
 
-    head, _, tail = _cut(right, at)
-    gap = F.when(at < F.length(right), F.xxhash64(at, head, tail)).otherwise(F.col("_known_id"))
-    known_hashes = _positions(known, right).select("_known_id", gap.alias("_hash"))
+    def hashes(side: str, at_character: str, at_end: str) -> DataFrame:
+        emitted = f"if(at < length(block), array({at_character}), array({at_end}))"
+        return (
+            join_to_one(blocks[side], shared, "around", "around", "left_semi")
+            .selectExpr("*", "explode(sequence(0, length(block))) AS at")
+            .selectExpr(f"text_id AS _{side}_id", f"explode({emitted}) AS hash")
+        )
 
+    typed_hashes = hashes("typed", f"{_BLANKED}, {_WIDENED}, {_SHORTENED}", _WIDENED)
+    known_hashes = hashes("known", _BLANKED, _UNCHANGED)
     # The planner's estimate ignores the expansion, so it must not pick a broadcast by itself.
-    met = typed_hashes.hint("shuffle_merge").join(known_hashes, "_hash").drop("_hash").distinct()
-    pairs = met.join(typed, "_typed_id").join(known, "_known_id").drop("_typed_id", "_known_id")
-    return pairs.where(F.levenshtein(left, right, 1) == 1)
+    met = typed_hashes.hint("shuffle_merge").join(known_hashes, "hash").drop("hash").distinct()
 
+    left, right = column(typed_text), column(known_text)
+    return (
+        met.join(typed, F.col("_typed_id") == F.xxhash64(left))
+        .join(known, F.col("_known_id") == F.xxhash64(right))
+        .drop("_typed_id", "_known_id")
+        # This only removes hash collisions.
+        .where(F.levenshtein(left, right, 1) == 1)
+    )
 
-def _positions(frame: DataFrame, text: Column) -> DataFrame:
-    return frame.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
 
+def _blocks(frame: DataFrame, text: str, length_changes: Sequence[int]) -> DataFrame:
+    """Each ``block`` of a text and a hash of what is ``around`` it.
 
-def _cut(text: Column, at: Column) -> tuple[Column, Column, Column]:
-    """The text before position ``at``, from it on, and after it."""
-    return F.left(text, at), F.substr(text, at + 1), F.substr(text, at + 2)
+    The cuts are those of a partner text whose length differs by one of ``length_changes``.
+    """
+    cuts = ", ".join(
+        f"struct({change} AS change, {part} AS part)"
+        for change in length_changes
+        for part in range(_BLOCKS)
+    )
+    return (
+        frame.select(column(text).alias("text"))
+        .selectExpr("text", "length(text) AS own", f"inline(array({cuts}))")
+        .selectExpr(
+            "*",
+            f"int(part * (own + change) div {_BLOCKS}) AS before",
+            f"int(own + change - (part + 1) * (own + change) div {_BLOCKS}) AS after",
+        )
+        .where("own + change >= 0 AND before + after <= own")
+        .selectExpr(
+            "xxhash64(text) AS text_id",
+            "xxhash64(own + change, part, left(text, before), right(text, after)) AS around",
+            "substr(text, before + 1, own - before - after) AS block",
+        )
+    )

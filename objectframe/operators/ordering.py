@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
 from objectframe.functions.text import numbered
+from objectframe.operators.reshape import window_by
 from objectframe.operators.skew import HOT_KEY, hot_keys
 from objectframe.sources.scratch import pin_partitions
 
@@ -59,21 +60,33 @@ class Sequences:
     is_sliced: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, groups: Sequence[str], order_by: Sequence[str]) -> Sequences:
-        """Prepare ``frame``. A large one is read several times, so stage it if it is costly."""
+    def of(
+        cls,
+        frame: DataFrame,
+        groups: Sequence[str],
+        order_by: Sequence[str],
+        drop_copies: bool = False,
+    ) -> Sequences:
+        """Prepare ``frame``. A large one is read several times, so stage it if it is costly.
+
+        With ``drop_copies``, rows that tie in the order must be exact copies, and one of them is
+        kept. That shares its shuffle and sort with the steps that follow.
+        """
         group = F.struct(*map(column, groups))
         hot = hot_keys(frame, group)
-        if hot is None:
-            return cls(frame, groups, order_by, is_sliced=False)
-        hot, is_hot = F.broadcast(hot), group == F.col(HOT_KEY)
-        whole = frame.join(hot, is_hot, "left_anti").withColumn(_SLICE, F.lit(_UNSPLIT))
-        sliced = (
-            frame.join(hot, is_hot, "left_semi")
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(*map(column, [*groups, *order_by, _SLICE]))
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        return cls(whole.unionByName(pin_partitions(sliced)), groups, order_by, is_sliced=True)
+        if hot is not None:
+            hot, is_hot = F.broadcast(hot), group == F.col(HOT_KEY)
+            whole = frame.join(hot, is_hot, "left_anti").withColumn(_SLICE, F.lit(_UNSPLIT))
+            large = frame.join(hot, is_hot, "left_semi")
+            sliced = (
+                (large.distinct() if drop_copies else large)
+                .withColumn(_SLICE, F.spark_partition_id())
+                .repartitionByRange(*map(column, [*groups, *order_by, _SLICE]))
+                .withColumn(_SLICE, F.spark_partition_id())
+            )
+            frame = whole.unionByName(pin_partitions(sliced))
+        sequences = cls(frame, groups, order_by, is_sliced=hot is not None)
+        return sequences._without_ties() if drop_copies else sequences
 
     def number(self, name: str) -> Sequences:
         """Add each row's position in its group, from 1."""
@@ -100,6 +113,11 @@ class Sequences:
         """The rows with all added columns."""
         return self.rows.drop(_SLICE)
 
+    def _without_ties(self) -> Sequences:
+        is_first = F.rank().over(self._window()) == F.row_number().over(self._window())
+        rows = self.rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return replace(self, rows=rows)
+
     def _nearest(self, value: Column, name: str, backwards: bool) -> Sequences:
         nearest = F.last(value, ignorenulls=True).over(_before(self._window(backwards)))
         if not self.is_sliced:
@@ -129,21 +147,25 @@ class Sequences:
 
 
 def number_duplicates(
-    frame: DataFrame, text: str, within: Sequence[str], order_by: Sequence[str], name: str
+    frame: DataFrame,
+    text: str,
+    within: Sequence[str],
+    order_by: Sequence[str],
+    name: str,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Add ``text`` with its repeats numbered in order: ``Name``, ``Name2``, ``Name3``.
+    """Add the column ``name``: ``text`` with its repeats numbered, as in Name, Name2, Name3.
 
-    Text is compared exactly and null stays null. A result may equal another stored text.
+    Text is compared exactly and null stays null. A result may equal another stored text. With
+    ``drop_copies``, rows that were loaded twice are returned and counted once.
     """
-    counted = Sequences.of(frame, [*within, text], order_by).number("_occurrence").frame()
-    return counted.withColumn(name, numbered(column(text), F.col("_occurrence"))).drop(
-        "_occurrence"
-    )
+    counted = Sequences.of(frame, [*within, text], order_by, drop_copies).number("_nth").frame()
+    return counted.withColumn(name, numbered(column(text), F.col("_nth"))).drop("_nth")
 
 
 def _ordered(within: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:
     order = [column(name).desc() if backwards else column(name) for name in order_by]
-    return Window.partitionBy(*map(column, within)).orderBy(*order)
+    return window_by(within).orderBy(*order)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import as_schema, typed
-from objectframe.sources.responses import drop_superseded, parse_pages, raw_records
+from objectframe.functions.json_values import as_schema, raw_record
+from objectframe.sources.responses import drop_superseded, page_records, parse_pages
 
 
 def completeness(pages: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def completeness(pages: DataFrame) -> DataFrame:
     page is not marked done. ``miscounted``: ``totalSize`` differs from the number of records or of
     distinct ids. Otherwise ``complete``.
     """
-    counted = drop_superseded(parse_pages(pages, ["Id"]).where(F.col("records").isNotNull()))
+    counted = drop_superseded(parse_pages(pages, "Id string").where("records IS NOT NULL"))
     rows = counted.select("*", F.posexplode_outer("records").alias("at", "record"))
     landed = rows.groupBy("request_id").agg(
         F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("page_count"),
         F.count("at").alias("record_count"),
-        F.count_distinct(typed(F.col("record.Id"), T.StringType())).alias("id_count"),
+        F.count_distinct("record.Id").alias("id_count"),
         F.min_by("totalSize", "page_no").alias("totalSize"),
         F.min("page_no").alias("first_page"),
         F.max("page_no").alias("last_page"),
@@ -52,17 +52,17 @@ def merge_partial_records(pages: DataFrame, schema: T.StructType | str) -> DataF
     explicit null therefore clears a value, while a field that was not selected leaves it standing.
     """
     schema = as_schema(schema)
-    record = F.col("record")
     place = F.struct("fetched_at", "page_id", "record_no")
-    latest = (
-        F.max_by(
-            typed(record[field.name], field.dataType), F.when(record[field.name].isNotNull(), place)
-        ).alias(field.name)
-        for field in schema
-    )
+    latest = []
+    for field in schema:
+        # A raw value is null only if its key is absent.
+        raw = F.col("record")[field.name]
+        last = F.max_by(raw.try_cast(field.dataType), F.when(raw.isNotNull(), place))
+        latest.append(last.alias(field.name))
+    parsed = parse_pages(pages, raw_record(schema.names).add("Id", T.StringType()))
     return (
-        raw_records(drop_superseded(parse_pages(pages, ["Id", *schema.names])))
-        .groupBy(typed(record["Id"], T.StringType()).alias("Id"))
+        page_records(drop_superseded(parsed))
+        .groupBy(F.col("record.Id").alias("Id"))
         .agg(
             *latest,
             F.count("*").alias("record_count"),

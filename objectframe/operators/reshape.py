@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,16 @@ def distinct_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select(*map(column, columns)).distinct()
 
 
+def window_by(keys: Sequence[str]) -> WindowSpec:
+    """A window partitioned by ``keys``.
+
+    Spark sorts on the first eight bytes before it compares rows, and record ids all start alike.
+    Leading with a hash of the keys gives the same partitions and a much faster sort.
+    """
+    columns = [column(name) for name in keys]
+    return Window.partitionBy(F.hash(*columns), *columns)
+
+
 def first_rows(
     frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int, name: str
 ) -> DataFrame:
@@ -27,7 +37,7 @@ def first_rows(
     Spark applies such a limit within each input partition before the shuffle (for counts up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot key sends on only a few rows.
     """
-    place = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order_by))
+    place = F.row_number().over(window_by(keys).orderBy(*order_by))
     return frame.withColumn(name, place).where(column(name) <= count)
 
 

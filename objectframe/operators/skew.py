@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from objectframe.sources.scratch import stage, stage_measured
+from objectframe.sources.scratch import stage
 
 HOT_KEY = "_hot_key"
 PIECES = "_pieces"
@@ -19,10 +19,18 @@ _MIN_SAMPLED_ROWS = 8
 _PIECES_PER_PARTITION = 4
 
 
-def is_small(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold. Reads no rows."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _size(_plan(frame)) <= _threshold(frame)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all the sources of ``frame`` together are within that threshold. Reads no rows.
+
+    Unlike the estimate for the frame itself, this is not misled by projections or joins.
+    """
+    sources = _plan(frame).collectLeaves()
+    return sum(_size(sources.apply(index)) for index in range(sources.size())) <= _threshold(frame)
 
 
 def stage_if_large(frame: DataFrame) -> DataFrame:
@@ -33,18 +41,29 @@ def stage_if_large(frame: DataFrame) -> DataFrame:
 def hot_keys(frame: DataFrame, key: Column) -> DataFrame | None:
     """The values of ``key`` that should be split, with the number of pieces for each, if any.
 
-    A piece is a quarter of a shuffle partition's fair share of the rows. All pieces together
-    cannot exceed the whole, so the result has fewer than four rows per shuffle partition however
-    large ``frame`` is, and is safe to broadcast. Null counts as a value.
+    A piece is a quarter of a shuffle partition's fair share of the rows, and a key is hot if it
+    has more than one. There are thus fewer than four hot keys per shuffle partition however large
+    ``frame`` is, which makes them safe to collect and broadcast. Null counts as a value.
     """
     if is_small(frame):
         return None
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = frame.sparkSession
+    all_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
     sampled = frame.select(key.alias(HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0)
     counts = sampled.groupBy(HOT_KEY).count()
-    rows = F.col("count")
-    counts, seen = stage_measured(counts, total=F.sum(rows), largest=F.max(rows))
-    piece = max((seen["total"] or 0) / (partitions * _PIECES_PER_PARTITION), _MIN_SAMPLED_ROWS)
-    if (seen["largest"] or 0) <= piece:
-        return None
-    return counts.where(rows > piece).select(HOT_KEY, F.ceil(rows / piece).alias(PIECES))
+    piece = counts.agg(F.greatest(F.sum("count") / all_pieces, F.lit(_MIN_SAMPLED_ROWS))).scalar()
+    split = counts.select(HOT_KEY, F.ceil(F.col("count") / piece).alias(PIECES))
+    hot = split.where(F.col(PIECES) > 1).toArrow()
+    return spark.createDataFrame(hot, split.schema) if hot.num_rows else None
+
+
+def _plan(frame: DataFrame):
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
+def _size(plan) -> int:
+    return int(plan.stats().sizeInBytes())
+
+
+def _threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -34,7 +34,7 @@ def parse_versions(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     """
     full = T.StructType([T.StructField("Id", T.StringType()), *as_schema(schema)])
     full = full.add(STAMP, T.StringType()).add(DELETED, T.BooleanType())
-    parsed = parse_lines(lines, full.names)
+    parsed = parse_lines(lines, full)
     flat = flatten(parsed.select(*lines.columns, *typed_fields(F.col("record"), full)))
     is_version = F.col("Id").isNotNull() & F.col(STAMP).isNotNull()
     return flat.withColumns(

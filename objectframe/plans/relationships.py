@@ -51,7 +51,7 @@ def with_parents(
         if not find_name(first, rows.columns) and (name := find_name(first, own)):
             wanted[name].append(tuple(rest))
 
-    spread_by = find_name(RECORD_ID, rows.columns)
+    joined, spread_by = rows, find_name(RECORD_ID, rows.columns)
     for name, below in wanted.items():
         link = own[name]
         deeper = [path for path in below if path]
@@ -59,5 +59,5 @@ def with_parents(
         named = {path[0].lower() for path in deeper}
         fields = [field for field in parent.columns if () in below or field.lower() in named]
         packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(name))
-        rows = join_to_one(rows, packed, link.field, RECORD_ID, "left", spread_by)
-    return rows
+        joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", spread_by, rows)
+    return joined

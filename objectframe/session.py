@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing where the measured partitions of one side are small, which spares two sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression dominates planning on wide objects.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

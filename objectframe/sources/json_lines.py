@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import as_schema, parse_object, raw_record, typed_fields
+from objectframe.functions.json_values import as_schema, parse_object, raw_shape, typed_fields
 from objectframe.operators.flatten import Metadata, flatten
 from objectframe.sources.quarantine import Unpacked, quarantine
 from objectframe.sources.scratch import stage
@@ -16,12 +14,12 @@ from objectframe.sources.scratch import stage
 LINE_SCHEMA = "line_id bigint, run_date date, landed_at timestamp_ntz, line string"
 
 
-def parse_lines(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Add the raw ``record`` of each line; it is null unless the line is one valid JSON object.
 
-    Records keep only ``fields``, or are whole variants if none are named.
+    Records keep only the fields of ``schema``, or are whole variants without one.
     """
-    shape = None if fields is None else raw_record(fields)
+    shape = None if schema is None else raw_shape(schema)
     return lines.select("*", parse_object("line", shape).alias("record"))
 
 
@@ -49,7 +47,7 @@ def read_json_lines(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
     is_rejected = record.isNull() & F.col("line").rlike(r"\S")
-    parsed = parse_lines(lines, schema.names).select(
+    parsed = parse_lines(lines, schema).select(
         F.when(record.isNotNull(), F.struct(*typed_fields(record, schema))).alias("record"),
         F.when(is_rejected, F.struct("file", "line")).alias("rejected"),
     )

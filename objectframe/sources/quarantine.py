@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from objectframe.sources.tables import StoredTable
 
@@ -23,8 +22,7 @@ class Unpacked(NamedTuple):
 def quarantine(rejected: DataFrame, folder: str) -> int:
     """Make ``rejected`` the table ``quarantine`` below ``folder``; log and return its row count."""
     table = StoredTable(rejected.sparkSession, f"{folder}/quarantine")
-    observation = Observation()
-    table.replace(rejected.observe(observation, F.count("*").alias("rows")))
-    if count := observation.get["rows"]:
+    table.replace(rejected)
+    if count := table.read().count():
         _log.warning("Quarantined %d rows in %s", count, table.path)
     return count

@@ -8,19 +8,13 @@ deliveries of a page only the last one *counts*.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import (
-    as_schema,
-    parse_object,
-    raw_record,
-    typed,
-    typed_fields,
-)
+from objectframe.functions.json_values import as_schema, parse_object
 from objectframe.operators.flatten import Metadata, flatten
 from objectframe.operators.reshape import keep_last
 from objectframe.sources.quarantine import Unpacked, quarantine
@@ -34,19 +28,19 @@ PAGE_KEY = ("request_id", "page_no")
 RECORD_KEY = (*PAGE_KEY, "record_no")
 
 
-def parse_pages(pages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
-    """Add ``totalSize``, ``done`` and the raw ``records`` to each delivery. Works on streams.
+def parse_pages(pages: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
+    """Add ``totalSize``, ``done`` and the ``records`` to each delivery. Works on streams.
 
-    Records keep only ``fields``, or are whole variants if none are named. On an unreadable page
+    Records have the fields of ``schema``, or are whole variants without one. On an unreadable page
     ``records`` is null, and only there is ``body`` kept.
     """
-    record = T.VariantType() if fields is None else raw_record(fields)
-    envelope = raw_record(["totalSize", "done"]).add("records", T.ArrayType(record))
+    record = T.VariantType() if schema is None else as_schema(schema)
+    envelope = as_schema("totalSize bigint, done boolean").add("records", T.ArrayType(record))
     records = F.col("_page.records")
     columns = {
         "body": F.when(records.isNull(), F.col("body")),
-        "totalSize": typed(F.col("_page.totalSize"), T.LongType()),
-        "done": typed(F.col("_page.done"), T.BooleanType()).eqNullSafe(True),
+        "totalSize": F.col("_page.totalSize"),
+        "done": F.col("_page.done").eqNullSafe(True),
         "records": records,
     }
     parsed = pages.select("*", parse_object("body", envelope).alias("_page"))
@@ -64,8 +58,8 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("records").isNull()).drop("totalSize", "done", "records")
 
 
-def raw_records(parsed: DataFrame) -> DataFrame:
-    """One row per raw ``record``, with its ``record_no`` in the page, from 1."""
+def page_records(parsed: DataFrame) -> DataFrame:
+    """One row per ``record``, with its ``record_no`` in the page, from 1."""
     exploded = parsed.select("*", F.posexplode("records").alias("record_no", "record"))
     return exploded.withColumn("record_no", F.col("record_no") + 1).drop("body", "records")
 
@@ -81,12 +75,11 @@ def unpack_responses(
     ``totalSize`` and ``done`` never limit the rows. Both results are lazy. With ``quarantine_in``,
     the pages are instead parsed now, once, and the unreadable ones are stored below that folder.
     """
-    schema = as_schema(schema)
-    parsed = drop_superseded(parse_pages(pages, schema.names))
+    parsed = drop_superseded(parse_pages(pages, schema))
     if quarantine_in:
         parsed = stage(parsed)
         quarantine(unreadable(parsed), quarantine_in)
-    records = raw_records(parsed).select(*RECORD_KEY, *typed_fields(F.col("record"), schema))
+    records = page_records(parsed).select(*RECORD_KEY, "record.*")
     return Unpacked(flatten(records, metadata), unreadable(parsed))
 
 
@@ -97,19 +90,12 @@ def unpack_children(
 
     A child has its parent's place, its own ``child_no`` from 1, and the column ``<parent>.Id``.
     """
-    schema = as_schema(schema)
-    inner = T.StructType().add("records", T.ArrayType(raw_record(schema.names)))
-    record = F.col("record")
-    children = raw_records(drop_superseded(parse_pages(pages, ["Id", child_set]))).select(
+    inner = T.StructType().add("records", T.ArrayType(as_schema(schema)))
+    parsed = drop_superseded(parse_pages(pages, as_schema("Id string").add(child_set, inner)))
+    children = page_records(parsed).select(
         *RECORD_KEY,
-        typed(record["Id"], T.StringType()).alias("parent_id"),
-        F.posexplode(record[child_set].try_cast(inner)["records"]).alias("at", "child"),
-    )
-    return flatten(
-        children.select(
-            *RECORD_KEY,
-            (F.col("at") + 1).alias("child_no"),
-            *typed_fields(F.col("child"), schema),
-            F.struct(F.col("parent_id").alias("Id")).alias(parent),
-        )
+        F.struct("record.Id").alias("parent"),
+        F.posexplode(F.col("record")[child_set]["records"]).alias("at", "child"),
     )
+    child_no = (F.col("at") + 1).alias("child_no")
+    return flatten(children.select(*RECORD_KEY, child_no, "child.*", F.col("parent").alias(parent)))

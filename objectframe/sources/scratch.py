@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from objectframe.sources.files import Folder
 
@@ -48,10 +48,10 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``stage``, also evaluating named aggregates over the rows as they are written."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return stage(frame.observe(observation, *named)), observation.get
+    """``stage``, together with the values of named aggregates over the staged rows."""
+    staged = stage(frame)
+    (measured,) = staged.agg(*(value.alias(name) for name, value in measures.items())).collect()
+    return staged, measured.asDict()
 
 
 def pin_partitions(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import as_schema, typed_fields
 from objectframe.operators.flatten import flatten
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.lookup import lookup
@@ -24,10 +23,10 @@ def flatten_pages(
     A page that is delivered again adds only the records that changed. Unreadable pages go through
     the same sink into a partition of their own, so one parse and one commit cover both outputs.
     """
-    spark, schema = pages.sparkSession, as_schema(schema)
+    spark = pages.sparkSession
     is_unreadable = F.col("records").isNull()
     rows = (
-        parse_pages(pages, schema.names)
+        parse_pages(pages, schema)
         .where(is_unreadable | (F.size("records") > 0))
         .select(
             "request_id",
@@ -37,7 +36,7 @@ def flatten_pages(
             F.explode_outer("records").alias("record"),
         )
     )
-    flat = flatten(rows.select("*", *typed_fields(F.col("record"), schema)).drop("record"))
+    flat = flatten(rows.select("*", "record.*").drop("record"))
     new = flat.dropDuplicates(flat.drop("page_body").columns)
     writer = new.writeStream.partitionBy("quarantined").option("path", f"{folder}/records")
 
@@ -75,7 +74,7 @@ def announce_complete(pages: DataFrame, folder: str, every: str | None = None) -
             touched = lookup(arrived.read(), "request_id", batch.select("request_id"))
             complete.merge(_completions(touched), load)
 
-    readable = parse_pages(pages.where("page_no >= 1"), ["Id"]).where("records IS NOT NULL")
+    readable = parse_pages(pages.where("page_no >= 1"), "Id string").where("records IS NOT NULL")
     arrivals = readable.select(*PAGE_KEY, "fetched_at", "done")
     return RunningStream(start_merging(arrivals, merge, folder, every), complete.read)
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from objectframe import get_session
+from tests.awkward_export import AwkwardRows, write_export
 from tests.support import LARGE_DATA, settings
 
 
@@ -37,6 +38,16 @@ def export(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_export(export, tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("awkward"), export, AwkwardRows(1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_export(export, tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("empty"), export, {})
+
+
 @pytest.fixture
 def large_data(spark):
     with settings(spark, LARGE_DATA):
