@@ -21,8 +21,8 @@ _STRICT = {
 }
 
 # JSON kinds by the first three letters of the type that Spark reports for a variant.
-_KINDS = """map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean',
-                'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
+KINDS_SQL = """map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean',
+                   'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
 
 def as_schema(schema: T.StructType | str) -> T.StructType:
@@ -86,7 +86,7 @@ def entries(value: Column) -> Column:
 
 def kind(value: Column) -> Column:
     """``array``, ``boolean``, ``number``, ``object`` or ``string``; null if null or absent."""
-    return F.try_element_at(F.expr(_KINDS), F.schema_of_variant(value).substr(1, 3))
+    return F.try_element_at(F.expr(KINDS_SQL), F.schema_of_variant(value).substr(1, 3))
 
 
 def typed(value: Column, data_type: T.DataType) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +46,11 @@ def strict_timestamp(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A({_DAY}T{_TIME})\+0000\z", 1).try_cast("timestamp_ntz")
 
 
+def text_list(texts: Iterable[str]) -> Column:
+    """A constant list of texts, passed to the JVM in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def numbered(text: Column, occurrence: Column) -> Column:
     """``Name``, ``Name2``, ``Name3`` for occurrences 1, 2, 3. Null stays null."""
     return F.when(occurrence == 1, text).otherwise(F.concat(text, occurrence.cast("string")))

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from objectframe.functions.text import fold_case
 from objectframe.jobs.crm import list_entries, list_keys, open_store, read_table
 from objectframe.operators.flatten import flatten, underscored
-from objectframe.operators.lookup import key_batches, key_outcomes, lookup_as_of, near_keys
+from objectframe.operators.lookup import (
+    key_batches,
+    key_outcomes,
+    lookup_as_of,
+    near_keys,
+    repaired_keys,
+)
 
 
 def listed_accounts_open_activities(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +90,12 @@ def lookup_near_keys(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.toDF("key_value", "email", "lead_count")
 
 
+def lookup_repaired_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts behind listed ids that were padded, quoted, cut short or lower-cased."""
+    accounts = open_store(spark, folder).extract("Account", "Id, Name")
+    return repaired_keys(accounts, "Id", list_keys(spark, folder, "account_ids"))
+
+
 def lookup_key_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct buyers' addresses, cut into batches that the service takes in one request."""
     entries = list_entries(spark, folder, "buyer_emails")

@@ -102,6 +102,11 @@ def upsert_records(spark: SparkSession, folder: str, output: str | None = None)
     return copy.live_records()
 
 
+def pull_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each pull brought: new, updated, repeated and stale records, and unusable lines."""
+    return versions.pull_changes(versions.parse_versions(_lines(spark, folder), T.StructType()))
+
+
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each opportunity's periods of unchanged stage, amount and deletion."""
     found = _versions(spark, folder, "StageName string, Amount double")

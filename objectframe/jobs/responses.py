@@ -61,6 +61,11 @@ def response_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return requests.completeness(read_table(spark, folder, "response_pages"))
 
 
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page ranges to fetch again, because they never landed or only unreadably."""
+    return requests.missing_pages(read_table(spark, folder, "response_pages"))
+
+
 def land_responses_by_object(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
-from objectframe.functions.text import fold_case
+from objectframe.functions.text import fold_case, text_list
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.near import one_edit_pairs
 from objectframe.operators.reshape import first_rows, union_batches, union_named
@@ -88,7 +88,7 @@ def _forms(spelling: str, unreliable: Sequence[str]) -> Column:
     The tags differ in several letters, so forms of different kinds are never one slip apart.
     """
     words = F.split(spelling, " ")
-    core = F.array_join(F.array_except(words, F.lit(list(unreliable)).cast("array<string>")), "")
+    core = F.array_join(F.array_except(words, text_list(unreliable)), "")
     return F.array_compact(
         F.array(
             F.concat(F.lit("name:"), F.array_join(words, "")),

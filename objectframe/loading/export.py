@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from objectframe.loading.parallel import for_each_object
 from objectframe.operators.lookup import lookup
 from objectframe.sources.files import folder_name
 from objectframe.sources.tables import StoredTable
@@ -21,9 +22,11 @@ def export_objects(
     """
     available = store.names if names is None else names
     listed = lookup(store.objects(), "Api", available).select("Api").distinct()
-    tables = {}
-    for name in sorted(row.Api for row in listed.collect()):
-        tables[name] = table = StoredTable(store.spark, f"{folder}/{folder_name(name)}")
+
+    def export(name: str) -> StoredTable:
+        table = StoredTable(store.spark, f"{folder}/{folder_name(name)}")
         if not table.exists():
             table.replace(store.extract(name), expected_rows=store.table(name).count())
-    return tables
+        return table
+
+    return for_each_object(store.spark, sorted(row.Api for row in listed.collect()), export)

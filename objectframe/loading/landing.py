@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from objectframe.loading.parallel import for_each_object
 from objectframe.operators.json_flatten import find_layouts, flatten_variant
 from objectframe.sources import responses
 from objectframe.sources.files import folder_name
@@ -32,15 +33,18 @@ def land_by_object(pages: DataFrame, folder: str) -> dict[str, StoredTable]:
     quarantine(responses.unreadable(parsed).drop("object_hash"), folder)
 
     records = responses.page_records(parsed)
-    tables = {}
+    layouts = {}
     for object_name, found in sorted(find_layouts(records, "record", name).items()):
         if mixed := found.mixed_paths():
             _log.warning("%s has plain values where others have objects: %s", object_name, mixed)
-        layout = found.leaves_only()
-        if layout.columns:
-            own_hash = F.col("object_hash") == F.xxhash64(F.lit(object_name))
-            own = records.where(own_hash & (name == object_name)).select("record")
-            table = StoredTable(pages.sparkSession, f"{folder}/objects/{folder_name(object_name)}")
-            table.replace(flatten_variant(own, "record", layout))
-            tables[object_name] = table
-    return tables
+        if found.leaves_only().columns:
+            layouts[object_name] = found.leaves_only()
+
+    def land(object_name: str) -> StoredTable:
+        own_hash = F.col("object_hash") == F.xxhash64(F.lit(object_name))
+        own = records.where(own_hash & (name == object_name)).select("record")
+        table = StoredTable(pages.sparkSession, f"{folder}/objects/{folder_name(object_name)}")
+        table.replace(flatten_variant(own, "record", layouts[object_name]))
+        return table
+
+    return for_each_object(pages.sparkSession, layouts, land)

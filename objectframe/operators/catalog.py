@@ -70,6 +70,17 @@ def apply_labels(frame: DataFrame, labels: Mapping[str, str | None]) -> DataFram
     return frame.toDF(*unique_names(wanted, frame.columns))
 
 
+def relationships(fields: DataFrame) -> DataFrame:
+    """The lookup fields, as ``child``, the relationship's ``name``, ``field`` and ``parent``.
+
+    The service names the relationship of ``OwnerId`` ``Owner``, and that of ``Site__c`` ``Site__r``.
+    """
+    name = F.regexp_replace(F.regexp_replace(API_NAME, r"(?<=.)Id\z", ""), r"__c\z", "__r")
+    parent = F.regexp_extract("DataType", r"\ALookup\((.+)\)\z", 1)
+    declared = current_fields(fields).select(OBJECT, name, API_NAME, parent)
+    return declared.toDF("child", "name", "field", "parent").where("parent != ''")
+
+
 def data_dictionary(objects: DataFrame, fields: DataFrame) -> DataFrame:
     """One overview row for each object that either catalog knows."""
     newest_first = [F.desc_nulls_last("Version"), F.asc_nulls_last("Label")]

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.json_values import entries, kind
 from objectframe.operators.catalog import API_NAME, current_fields
 from objectframe.operators.flatten import METADATA_FIELD
 from objectframe.sources.json_lines import parse_lines
+from objectframe.sources.scratch import stage
 
 # The JSON kind that a catalog type calls for, by how the type's name starts.
 _KIND_OF_TYPES = {
@@ -48,26 +49,20 @@ def schema_drift(lines: DataFrame, run: str = "run_date") -> DataFrame:
     ``kinds_before`` and ``kinds_after`` join a field's kinds by commas. They are empty if it held
     only nulls, and null if no record of the run had it.
     """
-    field = F.when(F.col("field_name").isNotNull(), F.struct("field_name", "kinds"))
-    schemas = (
-        field_kinds(lines, [run])
-        .groupBy(run, "field_name")
-        .agg(F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"))
-        .groupBy(run)
-        .agg(F.map_from_entries(F.collect_list(field)).alias("after"))
+    kinds = F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds_after")
+    after = stage(field_kinds(lines, [run]).groupBy(run, "field_name").agg(kinds))
+
+    # One row per run, however many records and fields a run has.
+    runs = after.agg(F.sort_array(F.collect_set(run)).alias("runs"))
+    following = F.filter("runs", lambda _, place: place > 0)
+    steps = runs.select(F.inline(F.arrays_zip("runs", following))).toDF(run, "next_run").dropna()
+
+    before = after.join(steps, run).select(
+        F.col("next_run").alias(run), "field_name", F.col("kinds_after").alias("kinds_before")
     )
-    # By now there is one row per run, however many records a run has.
-    pairs = schemas.withColumn("before", F.lag("after").over(Window.orderBy(run)))
-    names = F.array_union(F.map_keys("before"), F.map_keys("after"))
-    return (
-        pairs.select("*", F.explode(names).alias("field_name"))
-        .select(
-            run,
-            "field_name",
-            F.try_element_at("before", "field_name").alias("kinds_before"),
-            F.try_element_at("after", "field_name").alias("kinds_after"),
-        )
-        .where("kinds_before IS DISTINCT FROM kinds_after")
+    later = after.join(steps.select(F.col("next_run").alias(run)), run, "left_semi")
+    return before.join(later, [run, "field_name"], "full").where(
+        "field_name IS NOT NULL AND kinds_before IS DISTINCT FROM kinds_after"
     )
 
 

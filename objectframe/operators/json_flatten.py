@@ -7,15 +7,17 @@ large as a schema, leaves the executors. A second pass projects the columns.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import entries, kind, parse_object, raw_record
-from objectframe.functions.names import FieldPath, column
+from objectframe.functions.json_values import KINDS_SQL, entries, parse_object
+from objectframe.functions.names import FieldPath, column, quote
+from objectframe.functions.text import text_list
 from objectframe.operators.flatten import METADATA_FIELD
 
 MAX_PATHS = 100_000
@@ -86,50 +88,64 @@ def find_layouts(records: DataFrame, record: str, group: Column) -> dict[object,
     return {name: Layout.from_types(paths) for name, paths in seen.items()}
 
 
-def flatten_variant(records: DataFrame, record: str, layout: Layout | None = None) -> DataFrame:
+def flatten_variant(
+    records: DataFrame, record: str, layout: Layout | None = None, prefix: str = ""
+) -> DataFrame:
     """Replace the variant column ``record`` by one dotted column per path, without metadata.
 
-    Lists stay whole. A field of changing type stays a variant, so it loses no values.
+    Lists stay whole. A field of changing type stays a variant, so it loses no values. The new
+    columns' names start with ``prefix``.
     """
     if layout is None:
         layout = find_layouts(records, record, F.lit(0)).get(0, Layout({}, frozenset()))
-    others = [name for name in records.columns if name != record]
+    others = [quote(name) for name in records.columns if name != record]
 
-    # Keys may hold any character or differ only in case, so values get made-up names until the end.
-    places: dict[FieldPath, str] = {(): record}
+    # Keys may hold any character or differ only in case, so values get plain names until the end.
+    places: dict[FieldPath, str] = {(): quote(record)}
     children: dict[FieldPath, list[FieldPath]] = defaultdict(list)
     for path in (path[:end] for path in layout.columns for end in range(1, len(path) + 1)):
         if path not in places:
             places[path] = f"_value{len(places)}"
             children[path[:-1]].append(path)
 
-    for level in sorted({len(parent) for parent in children}):
-        opened = {
-            places[parent]: column(places[parent])
-            .try_cast(raw_record(path[-1] for path in below))
-            .cast(raw_record(places[path] for path in below))
-            for parent, below in children.items()
-            if len(parent) == level
-        }
-        records = records.withColumns({f"_open{name}": value for name, value in opened.items()})
-        records = records.select("*", *(f"`_open{name}`.*" for name in opened))
-
-    def leaf(path: FieldPath, data_type: str) -> Column:
-        value = F.col(places[path])
+    def fields_of(parent: FieldPath) -> str:
+        types = {p: "variant" if p in layout.objects else layout.columns[p] for p in children[parent]}
+        by_key = ", ".join(f"{quote(path[-1])} {name}" for path, name in types.items())
+        by_place = ", ".join(f"{places[path]} {name}" for path, name in types.items())
+        return f"CAST(try_cast({places[parent]} AS struct<{by_key}>) AS struct<{by_place}>)"
+
+    for level, parents in groupby(sorted(children, key=len), key=len):
+        opened = {f"_fields{level}_{n}": fields_of(parent) for n, parent in enumerate(parents)}
+        records = records.selectExpr("*", *(f"{sql} AS {name}" for name, sql in opened.items()))
+        records = records.selectExpr("*", *(f"{name}.*" for name in opened))
+
+    def leaf(path: FieldPath, data_type: str) -> str:
+        value = places[path]
         if data_type == "variant" or path in layout.objects:
-            value = F.when(kind(value) != "object", value)
-        return value.try_cast(data_type).alias(".".join(path))
+            is_plain = f"left(schema_of_variant({value}), 3) NOT IN ('OBJ', 'VOI')"
+            value = f"if({is_plain}, try_cast({value} AS {data_type}), NULL)"
+        return f"{value} AS {quote(prefix + '.'.join(path))}"
 
-    leaves = (leaf(path, data_type) for path, data_type in layout.columns.items())
-    return records.select(*map(column, others), *leaves)
+    return records.selectExpr(*others, *starmap(leaf, layout.columns.items()))
 
 
 def flatten_json(frame: DataFrame, text: str) -> DataFrame:
-    """``flatten_variant`` for a column of JSON text. Rows that hold no JSON object are skipped."""
+    """Flatten a column of JSON text that holds the records. Rows without an object are skipped."""
     parsed = frame.withColumn(text, parse_object(column(text)))
     return flatten_variant(parsed.where(column(text).isNotNull()), text)
 
 
+def flatten_json_fields(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Flatten columns of JSON text that hold nested records into ``column.path`` columns.
+
+    All rows stay, with null leaves where the text is no JSON object.
+    """
+    for text in texts:
+        parsed = frame.withColumn(text, parse_object(column(text)))
+        frame = flatten_variant(parsed, text, prefix=f"{text}.")
+    return frame
+
+
 def json_cells(wide: DataFrame) -> DataFrame:
     """The non-null cells of flattened JSON, each with the row's first column as its key.
 
@@ -138,12 +154,16 @@ def json_cells(wide: DataFrame) -> DataFrame:
     length of lists.
     """
     key, *fields = wide.schema
-    by_place = wide.toDF(key.name, *(f"_value{place}" for place in range(len(fields))))
-    cells = [
-        _cell(field.name, F.col(place), field.dataType)
-        for field, place in zip(fields, by_place.columns[1:])
-    ] or [_cell("", F.lit(None), T.StringType())]
-    return by_place.select(column(key.name), F.inline(F.array(*cells))).dropna(subset=["kind"])
+    places = [f"_value{place}" for place in range(len(fields))]
+    cells = [_cell(place, field.dataType) for place, field in zip(places, fields)]
+    listed = ", ".join(cells or [_cell("NULL", T.StringType())])
+    name = text_list(field.name for field in fields)[F.col("place")].alias("column_name")
+    return (
+        wide.toDF("key", *places)
+        .selectExpr("key", f"posexplode(array({listed})) AS (place, cell)")
+        .where("cell IS NOT NULL")
+        .select(F.col("key").alias(key.name), name, "cell.*")
+    )
 
 
 def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -> DataFrame:
@@ -174,23 +194,20 @@ def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -
     )
 
 
-def _cell(name: str, value: Column, data_type: T.DataType) -> Column:
-    nothing = F.lit(None)
+def _cell(value: str, data_type: T.DataType) -> str:
+    """SQL for the cell of one column of flattened JSON; null if the value is."""
+    text = number = "NULL"
     if isinstance(data_type, T.VariantType):
-        its_kind = kind(value)
-        text = F.when(its_kind.isin("string", "boolean"), value)
-        length = F.array_size(value.try_cast("array<variant>"))
+        kind = f"try_element_at({KINDS_SQL}, left(schema_of_variant({value}), 3))"
         # Spark may move a variant's cast into the scan, past its guard, so it must not fail.
-        number = F.when(its_kind == "number", value.try_cast("double")).otherwise(length)
+        text = f"if({kind} IN ('string', 'boolean'), try_cast({value} AS string), NULL)"
+        length = f"array_size(try_cast({value} AS array<variant>))"
+        number = f"if({kind} = 'number', try_cast({value} AS double), {length})"
     elif isinstance(data_type, T.ArrayType):
-        its_kind, text, number = "array", nothing, F.array_size(value)
+        kind, number = "'array'", f"array_size({value})"
     elif isinstance(data_type, T.NumericType):
-        its_kind, text, number = "number", nothing, value
+        kind, number = "'number'", value
     else:
-        its_kind, text, number = data_type.typeName(), value, nothing
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.when(value.isNotNull(), its_kind).alias("kind"),
-        text.cast("string").alias("text_value"),
-        number.cast("double").alias("number_value"),
-    )
+        kind, text = f"'{data_type.typeName()}'", value
+    cell = f"struct({kind} AS kind, string({text}) AS text_value, double({number}) AS number_value)"
+    return f"if({value} IS NULL, NULL, {cell})"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from objectframe.functions.names import column
+from objectframe.functions.record_ids import repaired_id
 from objectframe.functions.text import fold_case, whole_number
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.near import one_edit_pairs
@@ -83,6 +84,14 @@ def near_keys(frame: DataFrame, on: str, keys: DataFrame, ignore_case: bool = Fa
     return one_edit_pairs(missing, KEY, stored, "suggestion")
 
 
+def repaired_keys(frame: DataFrame, on: str, keys: DataFrame) -> DataFrame:
+    """For each key that matches no unique id ``on`` until it is repaired, the row it then finds."""
+    distinct = keys.toDF(KEY).dropna().distinct()
+    changed = distinct.withColumn(on, repaired_id(KEY)).where(column(on) != F.col(KEY))
+    missing = join_to_one(changed, frame.select(column(on)), KEY, on, "left_anti")
+    return join_to_one(missing, frame, on, on, sample_from=changed)
+
+
 def key_batches(
     entries: DataFrame,
     key: str,

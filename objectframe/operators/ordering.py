@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
 from objectframe.functions.text import numbered
-from objectframe.operators.reshape import window_by
+from objectframe.operators.reshape import sort_prefix
 from objectframe.operators.skew import HOT_KEY, hot_keys
 from objectframe.sources.scratch import pin_partitions
 
+_PREFIX = "_prefix"
 _SLICE = "_slice"
 _UNSPLIT = -1
 _CARRY = "_carry"
@@ -85,6 +86,7 @@ class Sequences:
                 .withColumn(_SLICE, F.spark_partition_id())
             )
             frame = whole.unionByName(pin_partitions(sliced))
+        frame = frame.withColumn(_PREFIX, sort_prefix(groups))
         sequences = cls(frame, groups, order_by, is_sliced=hot is not None)
         return sequences._without_ties() if drop_copies else sequences
 
@@ -111,7 +113,7 @@ class Sequences:
 
     def frame(self) -> DataFrame:
         """The rows with all added columns."""
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(_PREFIX, _SLICE)
 
     def _without_ties(self) -> Sequences:
         is_first = F.rank().over(self._window()) == F.row_number().over(self._window())
@@ -129,7 +131,7 @@ class Sequences:
 
     def _window(self, backwards: bool = False) -> WindowSpec:
         within = [*self.groups, _SLICE] if self.is_sliced else self.groups
-        return _ordered(within, self.order_by, backwards)
+        return _ordered([_PREFIX, *within], self.order_by, backwards)
 
     def _with_carry(self, summary: Column, across: Column, backwards: bool = False) -> DataFrame:
         """The rows, each with ``across`` taken over the ``summary`` of the slices before it."""
@@ -165,7 +167,7 @@ def number_duplicates(
 
 def _ordered(within: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:
     order = [column(name).desc() if backwards else column(name) for name in order_by]
-    return window_by(within).orderBy(*order)
+    return Window.partitionBy(*map(column, within)).orderBy(*order)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

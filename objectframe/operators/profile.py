@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.names import column
+from objectframe.functions.names import column, quote
+from objectframe.functions.text import text_list
 
 
 def profile_text(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def profile_text(frame: DataFrame, columns: Sequence[str] | None = None) -> Data
         top["value"].alias("top_value"),
         F.coalesce(-top["rank"], F.lit(0)).alias("top_count"),
     )
-    name = F.lit(list(columns))[F.col("place")].alias("column_name")
+    name = text_list(columns)[F.col("place")].alias("column_name")
     return profile.select(name, "*").drop("place")
 
 
@@ -45,15 +46,16 @@ def filled_counts(frame: DataFrame) -> DataFrame:
     totals = frame.toDF(*places).selectExpr(
         "count(*) AS row_count", f"CAST(array({counts}) AS array<bigint>) AS counts"
     )
-    name = F.lit(frame.columns).cast("array<string>")[F.col("place")].alias("column_name")
+    name = text_list(frame.columns)[F.col("place")].alias("column_name")
     per_column = totals.select("row_count", F.posexplode("counts").alias("place", "filled_count"))
     return per_column.select(name, "row_count", "filled_count")
 
 
 def table_summary(frame: DataFrame, record_id: str = "Id") -> DataFrame:
     """One row: ``row_count``, the distinct ``id_count``, ``column_count`` and ``null_cells``."""
-    filled = F.size(F.array_remove(F.array(*(column(name).isNull() for name in frame.columns)), True))
-    rows = frame.select(column(record_id).alias("id"), (len(frame.columns) - filled).alias("nulls"))
+    flags = ", ".join(f"{quote(name)} IS NULL" for name in frame.columns)
+    nulls = f"size(array_remove(array({flags}), false))"
+    rows = frame.selectExpr(f"{quote(record_id)} AS id", f"{nulls} AS nulls")
     return rows.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from objectframe.functions.json_values import as_schema, raw_record
+from objectframe.operators.ordering import Sequences
+from objectframe.operators.skew import stage_if_large
 from objectframe.sources.responses import drop_superseded, page_records, parse_pages
 
 
@@ -45,6 +47,28 @@ def completeness(pages: DataFrame) -> DataFrame:
     )
 
 
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Per request, each range ``from_page`` to ``to_page`` that has no readable delivery.
+
+    ``to_page`` is null if the highest readable page is not marked done, so the end is unknown.
+    """
+    # Page 0 stands for the start of the request, so that a missing first page is a gap too.
+    starts = pages.selectExpr("request_id", "0 AS page_no", "false AS done")
+    readable = parse_pages(pages.where("page_no >= 1"), "Id string").where("records IS NOT NULL")
+    present = (
+        starts.union(readable.select(*starts.columns))
+        .groupBy("request_id", "page_no")
+        .agg(F.bool_or("done").alias("done"))
+    )
+    in_order = Sequences.of(stage_if_large(present), ["request_id"], ["page_no"])
+    return (
+        in_order.following(F.col("page_no"), "next_page")
+        .frame()
+        .where("coalesce(next_page - page_no > 1, NOT done)")
+        .selectExpr("request_id", "page_no + 1L AS from_page", "next_page - 1L AS to_page")
+    )
+
+
 def merge_partial_records(pages: DataFrame, schema: T.StructType | str) -> DataFrame:
     """One record per ``Id`` from responses that selected different fields.
 

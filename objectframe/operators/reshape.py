@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,14 +19,13 @@ def distinct_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select(*map(column, columns)).distinct()
 
 
-def window_by(keys: Sequence[str]) -> WindowSpec:
-    """A window partitioned by ``keys``.
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A column to put before ``keys`` when partitioning a window by them.
 
     Spark sorts on the first eight bytes before it compares rows, and record ids all start alike.
     Leading with a hash of the keys gives the same partitions and a much faster sort.
     """
-    columns = [column(name) for name in keys]
-    return Window.partitionBy(F.hash(*columns), *columns)
+    return F.hash(*map(column, keys))
 
 
 def first_rows(
@@ -37,8 +36,8 @@ def first_rows(
     Spark applies such a limit within each input partition before the shuffle (for counts up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot key sends on only a few rows.
     """
-    place = F.row_number().over(window_by(keys).orderBy(*order_by))
-    return frame.withColumn(name, place).where(column(name) <= count)
+    window = Window.partitionBy(sort_prefix(keys), *map(column, keys)).orderBy(*order_by)
+    return frame.withColumn(name, F.row_number().over(window)).where(column(name) <= count)
 
 
 def keep_last(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -100,8 +99,7 @@ def union_named(batches: Mapping[str, DataFrame], name: str) -> DataFrame:
 def with_placeholder(frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, or a single all-null row if it has none. Stays lazy."""
     empty = frame.limit(1).agg(F.count("*").alias("found")).where("found = 0")
-    nulls = (F.lit(None).cast(field.dataType) for field in frame.schema)
-    return frame.union(empty.select(*nulls))
+    return frame.unionByName(empty.drop("found"), allowMissingColumns=True)
 
 
 def _stack(batches: Sequence[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,38 @@ def history(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
     return periods.frame().select("Id", F.col(STAMP).alias("valid_from"), "valid_to", "state.*")
 
 
+def pull_changes(parsed: DataFrame, run: str = "run_date") -> DataFrame:
+    """Per run of parsed lines, what it changed.
+
+    ``line_count`` counts its lines and ``skipped_lines`` those that are no version. Each record in
+    it is new, updated, repeated or stale, as no earlier run had it or its newest stamp is later
+    than, equal to or earlier than theirs.
+    """
+    per_run = parsed.groupBy(F.when(F.col("is_version"), F.col("Id")).alias("Id"), run).agg(
+        F.count("*").alias("lines"), F.max(STAMP).alias("newest")
+    )
+    # A record now has at most one row per run, however many versions it has.
+    earlier_runs = Window.partitionBy("Id").orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    outcomes = {
+        "new_records": "known IS NULL",
+        "updated_records": "newest > known",
+        "repeated_records": "newest = known",
+        "stale_records": "newest < known",
+    }
+    return (
+        per_run.withColumn("known", F.max("newest").over(earlier_runs))
+        .groupBy(run)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.expr("sum(if(Id IS NULL, lines, 0))").alias("skipped_lines"),
+            *(
+                F.count_if(F.col("Id").isNotNull() & F.expr(test)).alias(name)
+                for name, test in outcomes.items()
+            ),
+        )
+    )
+
+
 def snapshot_diff(versions: DataFrame, was_known: Column, compared: Sequence[str]) -> DataFrame:
     """The records that differ between the versions that meet ``was_known`` and all versions.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence, Set
+from collections.abc import Collection, Iterable, Sequence, Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -40,6 +40,27 @@ def resolve(schema: T.StructType, name: str) -> FieldPath:
 
 
 def select_fields(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named fields in the given order, each under its stored dotted path."""
+    """The named fields in the given order, each once and under its stored dotted path."""
     paths = dict.fromkeys(resolve(frame.schema, name) for name in names)
-    return frame.selectExpr(*(f"{quote(*path)} AS {quote('.'.join(path))}" for path in paths))
+    return frame.selectExpr(*map(_as_column, _outermost(paths)))
+
+
+def lift_nested(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a dotted column for each name that leads into one of the frame's own structs.
+
+    Spark reads a struct whole if its fields are picked only after several joins. Picking them
+    first lets the scan skip the other leaves.
+    """
+    own = (name for name in names if find_name(name.split(".")[0], frame.columns))
+    paths = dict.fromkeys(resolve(frame.schema, name) for name in own)
+    nested = [_as_column(path) for path in _outermost(paths) if len(path) > 1]
+    return frame.selectExpr("*", *nested) if nested else frame
+
+
+def _outermost(paths: Collection[FieldPath]) -> list[FieldPath]:
+    """The paths that do not lie within another one."""
+    return [path for path in paths if not any(path[:end] in paths for end in range(len(path)))]
+
+
+def _as_column(path: FieldPath) -> str:
+    return f"{quote(*path)} AS {quote('.'.join(path))}"

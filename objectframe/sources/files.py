@@ -31,6 +31,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._fs.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything below it."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._fs.open(self._child(name))

@@ -42,8 +42,9 @@ class StoredTable:
     accept its own output and not care how rows were split into loads. Without it, rows pile up.
 
     With ``max_parts=1`` every merge rewrites the table, which suits a few large loads. With more,
-    a merge writes only its own rows and readers combine the parts, until that many have gathered
-    and the next merge folds them into one. That suits many small loads.
+    a merge writes only its own rows and readers combine the parts. Once that many have gathered,
+    the next merge folds them, but leaves alone older parts that outweigh all newer ones together.
+    That suits many small loads into a large table.
     """
 
     def __init__(
@@ -58,6 +59,8 @@ class StoredTable:
         self._combine = combine
         self._max_parts = max_parts
         self._commits = Folder(spark, f"{path}/commits")
+        self._parts = Folder(spark, f"{path}/parts")
+        self._last_seen = _Commit(version=0, parts=[], loads={}, stored_schema={}, columns=[])
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -65,7 +68,7 @@ class StoredTable:
 
     def loads(self) -> dict[str, int]:
         """The names of the applied loads, each with the last number applied."""
-        return self._latest().loads
+        return dict(self._latest().loads)
 
     def has(self, load: Load) -> bool:
         """Whether ``load`` has been applied."""
@@ -88,26 +91,41 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, load: Load) -> None:
         """Combine ``rows`` with the stored ones, unless ``load`` has been applied before."""
-        last = self._latest()
-        if last.loads.get(load.name, -1) >= load.number:
+        if self.has(load):
             return
+        last = self._latest()
         kept_parts = last.parts
-        if len(kept_parts) >= self._max_parts:
-            rows, kept_parts = self._scan(last).unionByName(rows), []
+        if len(last.parts) >= self._max_parts:
+            kept = self._outweighing_parts(last.parts)
+            kept_parts, folded = last.parts[:kept], last._replace(parts=last.parts[kept:])
+            rows = self._scan(folded).unionByName(rows)
         loads = {**last.loads, load.name: load.number}
         self._publish(self._write(self._combine(rows), last, kept_parts, loads))
 
     def unused_parts(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to clear between writes."""
-        written = Folder(self._spark, f"{self.path}/parts").names()
         live = self._latest().parts
-        return [self._part_path(part) for part in written if part not in live]
+        return [self._part_path(part) for part in self._parts.names() if part not in live]
 
     def _latest(self) -> _Commit:
-        names = self._commits.names()
-        if not names:
-            return _Commit(version=0, parts=[], loads={}, stored_schema={}, columns=[])
-        return _Commit(**json.loads(self._commits.read(names[-1])))
+        # Versions have no gaps, so the last one is found without listing a stream's long history.
+        version, step = self._last_seen.version, 1
+        while step:
+            if self._commits.holds(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._last_seen.version:
+            self._last_seen = _Commit(**json.loads(self._commits.read(_commit_name(version))))
+        return self._last_seen
+
+    def _outweighing_parts(self, parts: list[str]) -> int:
+        """How many of the oldest parts to keep as they are."""
+        sizes = [self._parts.size(part) for part in parts]
+        kept = 0
+        while kept < self._max_parts // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
 
     def _write(
         self, rows: DataFrame, last: _Commit, kept_parts: list[str], loads: dict[str, int]
@@ -121,7 +139,7 @@ class StoredTable:
         return _Commit(last.version + 1, [*kept_parts, part], loads, schema, columns)
 
     def _publish(self, commit: _Commit) -> None:
-        self._commits.publish(f"{commit.version:012d}.json", json.dumps(commit._asdict()))
+        self._commits.publish(_commit_name(commit.version), json.dumps(commit._asdict()))
 
     def _scan(self, commit: _Commit) -> DataFrame:
         reader = self._spark.read.schema(T.StructType.fromJson(commit.stored_schema))
@@ -129,3 +147,7 @@ class StoredTable:
 
     def _part_path(self, part: str) -> str:
         return f"{self.path}/parts/{part}"
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

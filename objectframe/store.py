@@ -13,9 +13,10 @@ from objectframe.operators.flatten import Metadata, flatten, leaf_paths
 from objectframe.operators.lookup import Keys, lookup
 from objectframe.operators.reshape import with_placeholder
 from objectframe.plans import query_text
-from objectframe.plans.fields import Fields, field_list, resolve, select_fields
+from objectframe.plans.fields import Fields, field_list, lift_nested, resolve, select_fields
 from objectframe.plans.query_text import Arguments, mentioned_paths
-from objectframe.plans.relationships import Relationship, with_parents
+from objectframe.plans.relationships import RECORD_ID, Relationship, with_parents
+from objectframe.sources.files import Folder
 from objectframe.sources.local import local_frame
 
 Filter = Column | str | None
@@ -44,6 +45,22 @@ class ObjectStore:
         self.relationships = tuple(relationships)
         self._objects = dict(objects)
 
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: str, relationships: Iterable[Relationship] = ()
+    ) -> ObjectStore:
+        """A store with one object for each file or folder ``<name>.parquet`` in ``folder``."""
+        found = (entry for entry in Folder(spark, folder).names() if entry.endswith(".parquet"))
+        paths = {entry.removesuffix(".parquet"): f"{folder}/{entry}" for entry in found}
+        return cls(spark, paths, relationships)
+
+    def with_catalog_relationships(self) -> ObjectStore:
+        """This store, plus the relationships among its objects that the field catalog declares."""
+        own_fields = self.table(FIELD_CATALOG).where(F.col(catalog.OBJECT).isin(*self.names))
+        declared = catalog.relationships(own_fields).where(F.col("parent").isin(*self.names))
+        found = (Relationship(*row) for row in sorted(declared.collect()))
+        return ObjectStore(self.spark, self._objects, [*found, *self.relationships])
+
     def table(self, name: str) -> DataFrame:
         """An object as it is stored. Its files are listed once, on first use."""
         name = self._stored_name(name)
@@ -76,8 +93,7 @@ class ObjectStore:
             placeholder: Return one all-null row rather than no rows.
             metadata: What to do with the service's ``attributes`` entries.
         """
-        rows = self.table(name)
-        names = field_list(fields, rows.columns) or rows.columns
+        rows, names = self._open(name, fields)
         order = field_list(order_by) if isinstance(order_by, str) else order_by
         sort_fields = [key for key in order if isinstance(key, str)]
         rows = self._matching(name, rows, [*names, *sort_fields], where)
@@ -114,8 +130,7 @@ class ObjectStore:
         ``keys`` is a one-column DataFrame of any size, or a collection. Repeated keys do not
         repeat rows, and null or ill-typed keys match nothing.
         """
-        rows = self.table(name)
-        names = field_list(fields, rows.columns) or rows.columns
+        rows, names = self._open(name, fields)
         # The filter goes first where it can, so that fewer rows meet the keys and the parents.
         if self._follows_parents(name, [tuple(on.split(".")), *_filter_paths(where)]):
             rows = self._matching(name, rows, [*names, on], where)
@@ -154,6 +169,10 @@ class ObjectStore:
         result = query_text.run_sql(self.spark, query_text.to_spark_sql(text), objects, args)
         return flatten(query_text.name_by_paths(result), metadata)
 
+    def repeated_ids(self, name: str) -> DataFrame:
+        """The ids that an object holds more than once. A relationship's parent must have none."""
+        return self.table(name).groupBy(RECORD_ID).count().where("count > 1")
+
     def columns(self, name: str) -> list[str]:
         """The columns of an object's full extract, in order, even if it has no rows."""
         return [".".join(path) for path in leaf_paths(self.table(name).schema)]
@@ -187,6 +206,12 @@ class ObjectStore:
             raise KeyError(f"There is no object {name!r} among {list(self.names)}")
         return found
 
+    def _open(self, name: str, fields: Fields) -> tuple[DataFrame, list[str]]:
+        """An object's rows, and the names of the fields to return from them."""
+        rows = self.table(name)
+        names = field_list(fields, rows.columns)
+        return (lift_nested(rows, names), names) if names else (rows, rows.columns)
+
     def _mentioned_objects(self, text: str) -> list[str]:
         words = {path[0].lower() for path in mentioned_paths(text) if len(path) == 1}
         return [name for name in self.names if name.lower() in words]

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from objectframe import get_session
+from objectframe.sources.local import local_frame
 from tests.awkward_export import AwkwardRows, write_export
 from tests.support import LARGE_DATA, settings
 
@@ -28,6 +29,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from DDL text and row tuples."""
+    return lambda schema, *rows: local_frame(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -6,10 +6,13 @@ import contextlib
 import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from objectframe.sources.tables import StoredTable
+
 TABLES = (
     "accounts",
     "leads",
@@ -85,6 +88,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that died."""
+
+
+def stop_before_commit(path_ending: str):
+    """Within a block, stop any write to the matching table after its files are written."""
+    publish = StoredTable._publish
+
+    def publish_or_stop(table: StoredTable, commit) -> None:
+        if table.path.endswith(path_ending):
+            raise Stopped(table.path)
+        publish(table, commit)
+
+    return mock.patch.object(StoredTable, "_publish", publish_or_stop)
+
+
 def _hashable(value):
     return tuple(map(_hashable, value)) if isinstance(value, (list, tuple)) else value
 
