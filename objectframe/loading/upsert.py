@@ -37,8 +37,9 @@ class ObjectCopy:
         if self.records.has(load):
             return
         with cached(parse_versions(lines.select("line_id", "line"), self._schema)) as parsed:
+            skipped = parsed.where("NOT is_version").select("line_id", "line")
+            self.quarantine.merge(skipped.hint("rebalance"), load)
             # The records go last, since they are what marks the load as done.
-            self.quarantine.merge(parsed.where("NOT is_version").select("line_id", "line"), load)
             self.records.merge(only_versions(parsed), load)
 
     def all_records(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import FieldPath, column, find_name
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import SPREAD, join_to_one, with_spread
 
 RECORD_ID = "Id"
 
@@ -50,8 +50,10 @@ def with_parents(
     for first, *rest in paths:
         if not find_name(first, rows.columns) and (name := find_name(first, own)):
             wanted[name].append(tuple(rest))
+    if not wanted:
+        return rows
 
-    joined, spread_by = rows, find_name(RECORD_ID, rows.columns)
+    joined = with_spread(rows)
     for name, below in wanted.items():
         link = own[name]
         deeper = [path for path in below if path]
@@ -59,5 +61,5 @@ def with_parents(
         named = {path[0].lower() for path in deeper}
         fields = [field for field in parent.columns if () in below or field.lower() in named]
         packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(name))
-        joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", spread_by, rows)
-    return joined
+        joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", sample_from=rows)
+    return joined.drop(SPREAD)

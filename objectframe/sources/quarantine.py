@@ -22,7 +22,8 @@ class Unpacked(NamedTuple):
 def quarantine(rejected: DataFrame, folder: str) -> int:
     """Make ``rejected`` the table ``quarantine`` below ``folder``; log and return its row count."""
     table = StoredTable(rejected.sparkSession, f"{folder}/quarantine")
-    table.replace(rejected)
+    # Rejects are few and scattered; without this, every task would write a tiny file.
+    table.replace(rejected.hint("rebalance"))
     if count := table.read().count():
         _log.warning("Quarantined %d rows in %s", count, table.path)
     return count

@@ -88,7 +88,7 @@ def daily_totals(
     # Staging the keys spares every micro-batch their de-duplication.
     listed = stage(keys.toDF(KEY).dropna().distinct())
     dated = rows.where(column(time).isNotNull())
-    first_seen = join_to_one(dated, listed, on, KEY, "left_semi", "Id").dropDuplicates(["Id"])
+    first_seen = join_to_one(dated, listed, on, KEY, "left_semi").dropDuplicates(["Id"])
     counted = first_seen.select(
         column(on),
         column(time).cast("date").alias("day"),

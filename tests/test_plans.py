@@ -47,8 +47,8 @@ def test_only_the_named_leaves_of_a_parent_are_read(spark, export):
 
 def test_filters_reach_the_scan_through_a_salted_join(spark, export, large_data):
     where = "Status = 'Open' AND Account.Industry = 'Retail'"
-    text = plan(open_store(spark, export).extract("Activity", "Id", where))
-    assert "salt" in text
+    text = plan(open_store(spark, export).extract("Activity", "Id, Lead.Email", where))
+    assert len(set(re.findall(r"_many_salt#\d+", text))) == 2
     assert "EqualTo(Status,Open)" in text and "EqualTo(Industry,Retail)" in text
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.ordering import Sequences, number_rows
 from objectframe.operators.skew import hot_keys
+from objectframe.sources.scratch import stage
 from tests.support import LARGE_DATA, assert_rows, rows, settings
 
 ROWS = 12_000
@@ -43,11 +44,12 @@ def test_hot_keys_are_found(spark, facts):
     assert hot_keys(facts, F.col("id")) is None
 
 
-@pytest.mark.parametrize("spread_by", [None, "id"])
+@pytest.mark.parametrize("from_files", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_joins(spark, facts, how, spread_by):
+def test_salted_joins_split_even_exact_copies(spark, facts, how, from_files):
+    facts = stage(facts.select("key")) if from_files else facts.select("key")
     parents = spark.range(500).selectExpr("id AS parent", "-id AS detail")
-    joined = join_to_one(facts, parents, "key", "parent", how, spread_by)
+    joined = join_to_one(facts, parents, "key", "parent", how)
     plain = facts.join(parents, F.col("key") == F.col("parent"), how).drop("parent")
     assert joined.columns == plain.columns
     assert_rows(joined, rows(plain))
