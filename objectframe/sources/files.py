@@ -24,6 +24,10 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def is_file(self) -> bool:
+        """Whether a plain file stands at the folder's path."""
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """Sorted names of the visible entries; none if the folder does not exist."""
         if not self._fs.exists(self._path):

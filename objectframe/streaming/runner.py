@@ -6,6 +6,7 @@ CRM exports arrive months late and must still count.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from objectframe.sources.files import Folder
 from objectframe.sources.tables import Load
 
 # How many micro-batches a table gathers before it is folded into one part.
@@ -47,11 +49,11 @@ def read_stream(
     spark: SparkSession, path: str, schema: T.StructType | str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet folder, or a single file, as a stream of bounded micro-batches."""
-    parent, _, name = path.rstrip("/").rpartition("/")
+    if Folder(spark, path).is_file():
+        # The file source takes a single file only if its name is given as a pattern.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     limit = bytes_per_batch or spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
-    # The file source takes a single file only if the path is a pattern.
-    pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def start(

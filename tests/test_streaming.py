@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from objectframe.jobs import all_jobs
 from objectframe.jobs.sql import expected_results
@@ -59,6 +59,11 @@ def test_shuffled_arrival_with_a_replay_and_a_stop(spark, awkward_export, tmp_pa
     assert_matches_sql(land_and_run(2), expected_results()[name], awkward_export)
 
 
+def test_a_missing_source_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_stream(spark, str(tmp_path / "missing"), PAGE_SCHEMA)
+
+
 def page(page_id: int, page_no: int, hour: int, body: dict | str) -> tuple:
     text = body if isinstance(body, str) else json.dumps({"records": [], **body})
     return page_id, 1, page_no, "Contact", dt.datetime(2024, 1, 1, hour), text
