@@ -71,7 +71,7 @@ def parse_object(text: Column | str, shape: T.StructType | None = None) -> Colum
             mark = mark.try_cast(mark_only)
         else:
             record = record.dropFields(f"`{_END_MARK}`")
-        # Spark also calls a text corrupt if a value does not fit, so such a text gets a second look.
+        # Spark also calls a text corrupt if a value does not fit, so that gets a second look.
         is_valid = parsed["corrupt"].isNull() | parse(mark_only)["corrupt"].isNull()
         return F.when(is_whole & mark[_END_MARK].isNotNull() & is_valid, record)
 

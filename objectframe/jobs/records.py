@@ -95,7 +95,8 @@ def validate_records(spark: SparkSession, folder: str, output: str | None = None
 
 def upsert_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge ``LOADS`` in turn into a stored copy of the opportunities; return its live rows."""
-    copy = ObjectCopy(spark, output_folder(spark, output, "upsert_records"), OPPORTUNITY_COPY_SCHEMA)
+    output = output_folder(spark, output, "upsert_records")
+    copy = ObjectCopy(spark, output, OPPORTUNITY_COPY_SCHEMA)
     lines = _lines(spark, folder)
     for name, condition in LOADS.items():
         copy.apply(lines.where(condition), Load(name))

@@ -43,9 +43,8 @@ def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity with its subject numbered within the account: Call, Call2, Call3."""
-    activities = open_store(spark, folder).extract("Activity", "Id, AccountId, Subject, CreatedDate")
     numbered = ordering.number_duplicates(
-        activities,
+        open_store(spark, folder).extract("Activity", "Id, AccountId, Subject, CreatedDate"),
         "Subject",
         within=["AccountId"],
         order_by=["CreatedDate", "Id"],

@@ -6,7 +6,8 @@ WITH objects AS (
     SELECT line_id, run_date, record ->> '$.Id' AS Id,
         record ->> '$.LastModifiedDate' AS LastModifiedDate,
         coalesce((record -> '$.IsDeleted')::VARCHAR = 'true', false) AS IsDeleted,
-        if(json_type(record, '$.StageName') = 'VARCHAR', record ->> '$.StageName', NULL) AS StageName,
+        if(json_type(record, '$.StageName') = 'VARCHAR', record ->> '$.StageName', NULL)
+            AS StageName,
         if(json_type(record, '$.Amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
             (record ->> '$.Amount')::DOUBLE, NULL) AS Amount
     FROM objects

@@ -18,7 +18,8 @@ SELECT
     if(json_type(record, '$.Tags') = 'ARRAY'
             AND list_has_all(['VARCHAR', 'NULL'], json_type(record, '$.Tags[*]')),
         record ->> '$.Tags[*]', NULL) AS Tags,
-    if(json_type(record, '$.Owner.Name') = 'VARCHAR', record ->> '$.Owner.Name', NULL) AS Owner_Name,
+    if(json_type(record, '$.Owner.Name') = 'VARCHAR', record ->> '$.Owner.Name', NULL)
+        AS Owner_Name,
     if(json_type(record, '$.Owner.Manager.Name') = 'VARCHAR',
         record ->> '$.Owner.Manager.Name', NULL) AS Owner_Manager_Name
 FROM objects

@@ -61,7 +61,8 @@ class ConversionModel:
         total, positive = seen["total"] or 0, seen["positive"] or 0
         if positive in (0, total):
             weights = [0.0] * (len(buckets) * _BUCKETS + len(numbers))
-            return cls(categories, sizes, math.log((positive + 1) / (total - positive + 1)), weights)
+            odds = (positive + 1) / (total - positive + 1)
+            return cls(categories, sizes, math.log(odds), weights)
 
         fitted = LogisticRegression(
             weightCol="count",

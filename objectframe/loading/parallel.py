@@ -23,5 +23,7 @@ def for_each_object(
     """
     with ThreadPoolExecutor(_MAX_WRITES) as pool:
         # Each write needs its own copy of the caller's job group and other local properties.
-        writes = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in names}
+        writes = {
+            name: pool.submit(inheritable_thread_target(spark)(write), name) for name in names
+        }
     return {name: running.result() for name, running in writes.items()}

@@ -73,7 +73,7 @@ def apply_labels(frame: DataFrame, labels: Mapping[str, str | None]) -> DataFram
 def relationships(fields: DataFrame) -> DataFrame:
     """The lookup fields, as ``child``, the relationship's ``name``, ``field`` and ``parent``.
 
-    The service names the relationship of ``OwnerId`` ``Owner``, and that of ``Site__c`` ``Site__r``.
+    The relationship of ``OwnerId`` is called ``Owner``, and that of ``Site__c`` is ``Site__r``.
     """
     name = F.regexp_replace(F.regexp_replace(API_NAME, r"(?<=.)Id\z", ""), r"__c\z", "__r")
     parent = F.regexp_extract("DataType", r"\ALookup\((.+)\)\z", 1)

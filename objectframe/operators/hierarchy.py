@@ -3,9 +3,10 @@
 A record's parent is the record whose unique key equals its parent field. A null or unknown value
 there means no parent. Links may form cycles.
 
-Every pass doubles the distance that each record has covered, so a chain of length n takes about
-log2(n) passes, and no pass holds more than one row per record. Pairs of ancestor and descendant are
-never built. Each pass is written to shared storage, so losing an executor repeats only that pass.
+Every pass at least doubles the distance that each record has covered, so a chain of length n takes
+about log2(n) passes. No pass holds more than one row per record, and pairs of ancestor and
+descendant are never built. Each pass is written to shared storage, so losing an executor repeats
+only that pass.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from objectframe.functions.names import column
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.reshape import union_batches
+from objectframe.operators.skew import fits_broadcast
 from objectframe.sources.scratch import stage, stage_measured
 
+# While the links fit a broadcast, further hops within a pass cost no shuffle and save passes.
+_BROADCAST_HOPS = 7
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """For links (``node``, ``next``), where each walk ends: ``node``, ``end`` and ``steps``.
@@ -31,13 +36,14 @@ def follow_links(links: DataFrame) -> DataFrame:
     while True:
         ahead = union_batches([walking, *arrived])
         ahead = ahead.selectExpr("node", "struct(end, steps, arrived) AS ahead")
-        moved = join_to_one(walking, ahead, "end", "node", "left").selectExpr(
-            "node",
-            "coalesce(ahead.end, end) AS end",
-            "steps + coalesce(ahead.steps, 0) AS steps",
-            "coalesce(ahead.arrived, true) AS arrived",
-        )
-        moved, seen = stage_measured(moved, rows=F.count("*"), arrived=F.count_if("arrived"))
+        for _ in range(_BROADCAST_HOPS if fits_broadcast(ahead) else 1):
+            walking = join_to_one(walking, ahead, "end", "node", "left").selectExpr(
+                "node",
+                "coalesce(ahead.end, end) AS end",
+                "steps + coalesce(ahead.steps, 0) AS steps",
+                "coalesce(ahead.arrived, true) AS arrived",
+            )
+        moved, seen = stage_measured(walking, rows=F.count("*"), arrived=F.count_if("arrived"))
         arrived.append(moved.where("arrived"))
         walking = moved.where("NOT arrived")
         # While any walk can still end, the shortest of them ends in each pass.
@@ -102,7 +108,7 @@ def family_totals(
 
 
 def _links(records: DataFrame, key: str, parent: str, carried: Sequence[str]) -> DataFrame:
-    """``node``, ``next`` and the carried columns, where ``next`` is null unless it names a record."""
+    """``node``, ``next`` and the carried columns; ``next`` is null unless it names a record."""
     nodes = records.select(
         column(key).alias("node"), column(parent).alias("_parent"), *map(column, carried)
     )

@@ -109,7 +109,10 @@ def flatten_variant(
             children[path[:-1]].append(path)
 
     def fields_of(parent: FieldPath) -> str:
-        types = {p: "variant" if p in layout.objects else layout.columns[p] for p in children[parent]}
+        types = {
+            path: "variant" if path in layout.objects else layout.columns[path]
+            for path in children[parent]
+        }
         by_key = ", ".join(f"{quote(path[-1])} {name}" for path, name in types.items())
         by_place = ", ".join(f"{places[path]} {name}" for path, name in types.items())
         return f"CAST(try_cast({places[parent]} AS struct<{by_key}>) AS struct<{by_place}>)"

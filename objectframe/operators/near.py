@@ -1,9 +1,9 @@
 """Pairing texts that are one typing slip apart, exactly and without comparing all pairs.
 
-Two such texts agree on everything before and after the slip, which is used twice. First each text is
-cut into a few blocks, and a block is dropped unless a text of the other side has the same
+Two such texts agree on everything before and after the slip, which is used twice. First each text
+is cut into a few blocks, and a block is dropped unless a text of the other side has the same
 surroundings. Then every position in the remaining blocks emits a hash of its own surroundings, and
-an equi-join on those meets only true pairs. A common domain or prefix creates no pairs, and the
+an equi-join on those meets only true pairs. A common beginning or domain creates no pairs, and the
 shuffles carry hashes and blocks rather than whole texts.
 """
 

@@ -24,9 +24,14 @@ _STRING_OR_COMMENT = re.compile(
 _NAME = r"(?:[^\W\d]\w*|`[^`]+`)"
 _PATH = re.compile(rf"{_NAME}(?:\.{_NAME})*")
 
-# The service's spellings and their Spark SQL: all fields, unquoted times and dates, null tests.
+# The service's spellings and their Spark SQL: all fields, counts, calendar parts, unquoted times
+# and dates, and null tests.
 _SPELLINGS = {
     r"\bFIELDS\s*\(\s*ALL\s*\)": "*",
+    r"\bCOUNT\s*\(\s*\)": "count(*)",
+    r"\bCOUNT_DISTINCT\s*\(": "count(DISTINCT ",
+    r"\bCALENDAR_(YEAR|QUARTER|MONTH)\s*\(": r"\1(",
+    r"\bDAY_ONLY\s*\(": "date(",
     r"\b(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d:?\d\d)": (
         r"convert_timezone('\2', 'UTC', TIMESTAMP_NTZ'\1')"
     ),

@@ -7,8 +7,8 @@ delivered. Field lists, filters and SQL text then need no special treatment for
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,34 +32,47 @@ class Relationship:
     parent: str
 
 
-def with_parents(
-    rows: DataFrame,
-    object_name: str,
-    paths: Iterable[FieldPath],
-    relationships: Iterable[Relationship],
-    read: Callable[[str], DataFrame],
-) -> DataFrame:
-    """Add a struct for each relationship that ``paths`` start with; other paths are passed over.
+@dataclass(frozen=True)
+class RelatedObject:
+    """The object ``name`` among others that ``relationships`` connect and ``read`` opens."""
 
-    Each struct holds only the fields that the paths name, or all if a path ends at it, and is
-    null if the parent is unknown. Grandparents are joined to the parent first, so the child, which
-    is usually the largest table, meets one join per direct parent.
-    """
-    own = {link.name: link for link in relationships if link.child == object_name}
-    wanted: dict[str, list[FieldPath]] = defaultdict(list)
-    for first, *rest in paths:
-        if not find_name(first, rows.columns) and (name := find_name(first, own)):
-            wanted[name].append(tuple(rest))
-    if not wanted:
-        return rows
-
-    joined = with_spread(rows)
-    for name, below in wanted.items():
-        link = own[name]
-        deeper = [path for path in below if path]
-        parent = with_parents(read(link.parent), link.parent, deeper, relationships, read)
-        named = {path[0].lower() for path in deeper}
-        fields = [field for field in parent.columns if () in below or field.lower() in named]
-        packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(name))
-        joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", sample_from=rows)
-    return joined.drop(SPREAD)
+    name: str
+    relationships: Sequence[Relationship]
+    read: Callable[[str], DataFrame]
+
+    def rows(self) -> DataFrame:
+        """The object as it is stored."""
+        return self.read(self.name)
+
+    def needs_parents(self, paths: Iterable[FieldPath]) -> bool:
+        """Whether any of the paths starts with one of the object's relationships."""
+        return bool(self._followed(paths))
+
+    def with_parents(self, rows: DataFrame, paths: Iterable[FieldPath]) -> DataFrame:
+        """Add to rows of the object a struct for each relationship that ``paths`` start with.
+
+        Each struct holds only the fields that the paths name, or all if a path ends at it, and is
+        null if the parent is unknown. Grandparents are joined to the parent first, so the child,
+        which is usually the largest table, meets one join per direct parent.
+        """
+        if not (followed := self._followed(paths)):
+            return rows
+        joined = with_spread(rows)
+        for link, below in followed.items():
+            deeper = [path for path in below if path]
+            above = replace(self, name=link.parent)
+            parent = above.with_parents(above.rows(), deeper)
+            named = {path[0].lower() for path in deeper}
+            fields = [field for field in parent.columns if () in below or field.lower() in named]
+            packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(link.name))
+            joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", sample_from=rows)
+        return joined.drop(SPREAD)
+
+    def _followed(self, paths: Iterable[FieldPath]) -> dict[Relationship, list[FieldPath]]:
+        """The rest of each path by its first relationship. A stored column of that name wins."""
+        own = {link.name: link for link in self.relationships if link.child == self.name}
+        stored, followed = self.rows().columns, defaultdict(list)
+        for first, *rest in paths:
+            if (name := find_name(first, own)) and not find_name(first, stored):
+                followed[own[name]].append(tuple(rest))
+        return followed

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objectframe.functions.names import FieldPath, column, find_name
+from objectframe.functions.names import find_name
 from objectframe.operators import catalog
 from objectframe.operators.flatten import Metadata, flatten, leaf_paths
-from objectframe.operators.lookup import Keys, lookup
+from objectframe.operators.lookup import Keys
 from objectframe.operators.reshape import with_placeholder
 from objectframe.plans import query_text
-from objectframe.plans.fields import Fields, field_list, lift_nested, resolve, select_fields
+from objectframe.plans.extract import (
+    OrderBy,
+    Where,
+    compose,
+    key_filter,
+    matching_rows,
+    where_filter,
+)
+from objectframe.plans.fields import Fields, field_list
 from objectframe.plans.query_text import Arguments, mentioned_paths
-from objectframe.plans.relationships import RECORD_ID, Relationship, with_parents
+from objectframe.plans.relationships import RECORD_ID, RelatedObject, Relationship
 from objectframe.sources.files import Folder
 from objectframe.sources.local import local_frame
 
-Filter = Column | str | None
-
 # The objects in which the service describes its own objects and fields.
 OBJECT_CATALOG = "EntityDefinition"
 FIELD_CATALOG = "FieldDefinition"
@@ -72,10 +78,10 @@ class ObjectStore:
         self,
         name: str,
         fields: Fields = None,
-        where: Filter = None,
+        where: Where = None,
         limit: int | None = None,
         *,
-        order_by: str | Sequence[Column | str] = (),
+        order_by: OrderBy = (),
         labels: bool = False,
         placeholder: bool = False,
         metadata: Metadata | str = Metadata.DROP,
@@ -93,25 +99,19 @@ class ObjectStore:
             placeholder: Return one all-null row rather than no rows.
             metadata: What to do with the service's ``attributes`` entries.
         """
-        rows, names = self._open(name, fields)
-        order = field_list(order_by) if isinstance(order_by, str) else order_by
-        sort_fields = [key for key in order if isinstance(key, str)]
-        rows = self._matching(name, rows, [*names, *sort_fields], where)
-        if order:
-            rows = rows.orderBy(*(_sort_key(rows, key) for key in order))
-        result = flatten(select_fields(rows, names), metadata)
-        if limit is not None:
-            result = result.limit(limit)
+        rows = compose(self._related(name), fields, [where_filter(where)], order_by, limit)
+        result = flatten(rows, metadata)
         if placeholder:
             result = with_placeholder(result)
         return self._labelled(name, result) if labels else result
 
-    def total_size(self, name: str, where: Filter = None, limit: int | None = None) -> DataFrame:
+    def total_size(self, name: str, where: Where = None, limit: int | None = None) -> DataFrame:
         """One row with the ``totalSize`` of the extract that has this filter and limit."""
         if limit is not None and limit < 0:
             raise ValueError("A limit cannot be negative")
         size = F.count("*") if limit is None else F.least(F.count("*"), F.lit(limit))
-        return self._matching(name, self.table(name), [], where).agg(size.alias("totalSize"))
+        rows = matching_rows(self._related(name), [where_filter(where)])
+        return rows.agg(size.alias("totalSize"))
 
     def lookup(
         self,
@@ -121,7 +121,7 @@ class ObjectStore:
         on: str,
         keys: Keys,
         ignore_case: bool = False,
-        where: Filter = None,
+        where: Where = None,
         labels: bool = False,
         metadata: Metadata | str = Metadata.DROP,
     ) -> DataFrame:
@@ -130,14 +130,8 @@ class ObjectStore:
         ``keys`` is a one-column DataFrame of any size, or a collection. Repeated keys do not
         repeat rows, and null or ill-typed keys match nothing.
         """
-        rows, names = self._open(name, fields)
-        # The filter goes first where it can, so that fewer rows meet the keys and the parents.
-        if self._follows_parents(name, [tuple(on.split(".")), *_filter_paths(where)]):
-            rows = self._matching(name, rows, [*names, on], where)
-        else:
-            rows = self._matching(name, rows, [], where)
-        found = lookup(rows, column(*resolve(rows.schema, on)), keys, ignore_case)
-        result = flatten(select_fields(self._matching(name, found, names, None), names), metadata)
+        filters = [where_filter(where), key_filter(on, keys, ignore_case)]
+        result = flatten(compose(self._related(name), fields, filters), metadata)
         return self._labelled(name, result) if labels else result
 
     def query(
@@ -155,8 +149,9 @@ class ObjectStore:
     ) -> DataFrame:
         """Like ``query``, for text written in the service's own dialect.
 
-        It may use ``FIELDS(ALL)``, relationship paths, unquoted dates and times, and ``= null``.
-        Comparisons follow Spark SQL. Child subqueries and relative dates are refused.
+        It may use ``FIELDS(ALL)``, relationship paths, unquoted dates and times, ``= null`` and the
+        service's counting and calendar functions. Comparisons follow Spark SQL. Child subqueries
+        and relative dates are refused.
         """
         paths = mentioned_paths(text)
         # A path may start with the name or the alias of its object.
@@ -164,7 +159,7 @@ class ObjectStore:
         objects = {}
         for name in self._mentioned_objects(text):
             stored = self.table(name)
-            joined = with_parents(stored, name, steps, self.relationships, self.table)
+            joined = self._related(name).with_parents(stored, steps)
             objects[name] = query_text.tag_paths(joined, stored.columns)
         result = query_text.run_sql(self.spark, query_text.to_spark_sql(text), objects, args)
         return flatten(query_text.name_by_paths(result), metadata)
@@ -206,30 +201,13 @@ class ObjectStore:
             raise KeyError(f"There is no object {name!r} among {list(self.names)}")
         return found
 
-    def _open(self, name: str, fields: Fields) -> tuple[DataFrame, list[str]]:
-        """An object's rows, and the names of the fields to return from them."""
-        rows = self.table(name)
-        names = field_list(fields, rows.columns)
-        return (lift_nested(rows, names), names) if names else (rows, rows.columns)
+    def _related(self, name: str) -> RelatedObject:
+        return RelatedObject(self._stored_name(name), self.relationships, self.table)
 
     def _mentioned_objects(self, text: str) -> list[str]:
         words = {path[0].lower() for path in mentioned_paths(text) if len(path) == 1}
         return [name for name in self.names if name.lower() in words]
 
-    def _follows_parents(self, name: str, paths: Iterable[FieldPath]) -> bool:
-        child = self._stored_name(name)
-        steps = [link.name for link in self.relationships if link.child == child]
-        return any(find_name(path[0], steps) for path in paths)
-
-    def _matching(
-        self, name: str, rows: DataFrame, fields: Sequence[str], where: Filter
-    ) -> DataFrame:
-        """The rows that pass ``where``, with the parents that it and ``fields`` lead to."""
-        paths = [*(tuple(field.split(".")) for field in fields), *_filter_paths(where)]
-        rows = with_parents(rows, self._stored_name(name), paths, self.relationships, self.table)
-        is_blank = where is None or (isinstance(where, str) and not where.strip())
-        return rows if is_blank else rows.where(where)
-
     def _labelled(self, name: str, result: DataFrame) -> DataFrame:
         return catalog.apply_labels(result, self.labels(name, result.columns))
 
@@ -242,11 +220,3 @@ class ObjectStore:
             for ordinal, field in enumerate(flatten(self.table(name)).schema, start=1)
         )
         return local_frame(self.spark, rows, catalog.FIELD_SCHEMA)
-
-
-def _filter_paths(where: Filter) -> list[FieldPath]:
-    return mentioned_paths(where) if isinstance(where, str) else []
-
-
-def _sort_key(rows: DataFrame, key: Column | str) -> Column:
-    return column(*resolve(rows.schema, key)) if isinstance(key, str) else key

@@ -23,6 +23,8 @@ ABSENT = object()
 TEXTS = [None, "", " ", "Call", "call", "Call2", "O'Neil", "o'neil", "Émile", "訪問", "😀", "�"]
 LABELS = [None, "", "Name", "NAME", "Name2", "name_email", "a.b", "`x`", "País", "PAÍS"]
 EMAILS = [None, "", " ", "none@unknown.invalid", "NONE@unknown.invalid ", "É@x.example", "😀", "a"]
+NOTES = [None, "", "a\nREFUND", "refund\n", "re\nquote", "re😀quote", "requote", "10%", "100"]
+DATA_TYPES = [None, "Text(8)", "text", "Number", "Checkbox", "Date/Time", "Lookup(User)", "Lookup"]
 TIMES = [
     None,
     dt.datetime(1969, 12, 31, 23, 59, 59),
@@ -30,6 +32,7 @@ TIMES = [
     dt.datetime(2024, 6, 30, 23, 59, 59, 999999),
     dt.datetime(2024, 7, 1),
 ]
+NUMBERS = [None, 0, 7, 8, 77, 2**53, 2**53 + 1, 2**63 - 1, -(2**63)]
 NUMBER_KEYS = [
     *("9007199254740993", " +007\t", "-0", "7.0", "7e0", "7 ", "٧", "7 7", "+", "nan"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "0" * 30 + "8"),
@@ -68,7 +71,7 @@ class AwkwardRows(random.Random):
         return {
             "Id": f"a{index}",
             "Name": self.choice(TEXTS),
-            "AccountNumber": self.choice([None, 0, 7, 8, 77, 2**53, 2**53 + 1, 2**63 - 1, -(2**63)]),
+            "AccountNumber": self.choice(NUMBERS),
             "ParentId": parent if index else None,
             "OwnerId": self.link("u", 6),
             "RecordTypeId": self.link("r", 3),
@@ -102,7 +105,6 @@ class AwkwardRows(random.Random):
         number = self.choice([0, index, index, self.randrange(ROWS)])
         own = AwkwardRows(number)
         owner = own.choice([None, {"Name": own.choice(TEXTS), "attributes": {"type": "User"}}])
-        notes = [None, "", "a\nREFUND", "refund\n", "re\nquote", "re😀quote", "requote", "10%", "100"]
         return {
             "Id": f"t{number}",
             "AccountId": own.link("a", ROWS),
@@ -115,7 +117,7 @@ class AwkwardRows(random.Random):
             "Priority": own.choice([None, "High", "High "]),
             "DurationSeconds": own.choice([None, -5, 0, own.randrange(10**12)]),
             "DueDate": own.choice([None, dt.date(1500, 1, 1), dt.date(2024, 7, 1)]),
-            "Description": own.choice([*notes, "x" * 3000 + "refund"]),
+            "Description": own.choice([*NOTES, "x" * 3000 + "refund"]),
             "CreatedDate": own.time(),
         }
 
@@ -215,7 +217,6 @@ class AwkwardRows(random.Random):
 
     def field_definitions(self, index: int) -> dict:
         names = "Id FirstName LastName Email Phone Name Amount IsDeleted Owner attributes".split()
-        types = [None, "Text(8)", "text", "Number", "Checkbox", "Date/Time", "Lookup(User)", "Lookup"]
         is_hot = index % 3 == 0
         objects = ["Lead", "Opportunity", "lead", f"X{index % 13}__c"]
         return {
@@ -224,7 +225,7 @@ class AwkwardRows(random.Random):
             "Id": self.choice(TEXTS),
             "Label": "Name" if is_hot else self.choice(LABELS),
             "QualifiedApiName": self.choice([*names, f"F{self.randrange(200)}__c"]),
-            "DataType": self.choice(types),
+            "DataType": self.choice(DATA_TYPES),
         }
 
     def link(self, prefix: str, count: int) -> str | None:
@@ -234,7 +235,8 @@ class AwkwardRows(random.Random):
 
     def email(self) -> str | None:
         own = f"p{self.randrange(ROWS)}@x.example"
-        return self.choice(["Hot@x.example", "hot@X.example", own, own.upper(), self.choice(EMAILS)])
+        odd = self.choice(EMAILS)
+        return self.choice(["Hot@x.example", "hot@X.example", own, own.upper(), odd])
 
     def time(self) -> dt.datetime | None:
         usual = dt.datetime(2024, 1, 1) + dt.timedelta(days=self.randrange(366))

@@ -47,10 +47,10 @@ def parents(request):
 
 
 def test_roots(frame, parents):
-    paths = {node: walk(parents, node) for node in parents}
+    paths = [walk(parents, node) for node in parents]
     assert_rows(
         hierarchy.roots(frame("id int, up int", *parents.items()), "id", "up"),
-        [(n, path[-1], len(path) - 1) for n, path in paths.items() if parents[path[-1]] not in parents],
+        [(path[0], path[-1], len(path) - 1) for path in paths if parents[path[-1]] not in parents],
     )
 
 

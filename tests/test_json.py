@@ -43,8 +43,10 @@ def test_exactly_the_valid_objects_are_accepted(frame, shape):
     texts = [good[start:stop] for start in range(len(good)) for stop in range(start, len(good) + 1)]
     for _ in range(3000):
         at = rng.randrange(len(good) + 1)
-        texts.append(good[:at] + rng.choice([*"{}[],:\"'\\ \t0x", ""]) + good[at + rng.randrange(2) :])
-    texts += [good * 2, f"{good},{good}", f"[{good}]", '{"id":NaN}', '{"id":1,}', '{"id":1}//', "null"]
+        slip = rng.choice([*"{}[],:\"'\\ \t0x", ""])
+        texts.append(good[:at] + slip + good[at + rng.randrange(2) :])
+    texts += [good * 2, f"{good},{good}", f"[{good}]"]
+    texts += ['{"id":NaN}', '{"id":1,}', '{"id":1}//', "null"]
     parsed = frame("text string", *zip(texts)).select(
         "text", parse_object("text", shape and as_schema(shape)).alias("record")
     )
@@ -65,7 +67,7 @@ def test_exactly_the_valid_objects_are_accepted(frame, shape):
         ("array<string>", {"[]": [], '["a",null]': ["a", None]}, ['["a",1]', '"a"']),
         ("array<double>", {"[1,null,2.5]": [1.0, None, 2.5]}, ['[1,"2"]', "{}"]),
         ("array<struct<x int>>", {'[{"x":1},{"x":"y"}]': [(1,), (None,)]}, ["[1]"]),
-        ("struct<x string>", {'{"x":"a","y":1}': ("a",), '{"X":"a"}': (None,)}, ["[{}]", '""', "1"]),
+        ("struct<x int>", {'{"x":1,"y":2}': (1,), '{"X":1}': (None,)}, ["[{}]", '""', "1"]),
     ],
 )
 def test_a_value_of_another_kind_is_null_and_spoils_nothing(frame, data_type, kept, refused):

@@ -76,7 +76,8 @@ def test_without_both_outcomes_the_base_rate_is_the_score(frame, outcomes, score
     schema = "won boolean, source string, size int"
     history = frame(schema, *((outcome, "web", 1) for outcome in outcomes))
     model = ConversionModel.fit(history, "won", ["source"], ["size"])
-    assert rows(frame(schema, (None, None, None)).select(model.score())) == [(pytest.approx(score),)]
+    scored = frame(schema, (None, None, None)).select(model.score())
+    assert rows(scored) == [(pytest.approx(score),)]
 
 
 def test_the_matcher_learns_legal_forms_nicknames_and_namesakes(frame):

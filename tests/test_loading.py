@@ -127,10 +127,12 @@ def test_validation_quarantines_raw_lines_with_their_first_fault(frame, tmp_path
     good = {"Id": "a", "LastModifiedDate": "2024-03-01T10:00:00.000+0000", "Amount": None}
     faults = {"bad_id": {"Id": "", "Amount": "1"}, "bad_amount": {"Amount": "1", "CloseDate": 1}}
     texts = {verdict: json.dumps(good | fault) for verdict, fault in faults.items()}
-    bad = [(n, text, verdict) for n, (verdict, text) in enumerate({**texts, "not_object": None}.items())]
+    texts["not_object"] = None
+    bad = [(n, text, verdict) for n, (verdict, text) in enumerate(texts.items())]
     lines = frame("line_id int, line string", (9, json.dumps(good)), *(row[:2] for row in bad))
     accepted, rejected = validate_lines(lines, OPPORTUNITY_RULES, str(tmp_path))
-    assert [kind for _, kind in accepted.dtypes[1:]] == ["string", "timestamp_ntz", "double", "date"]
+    types = [data_type for _, data_type in accepted.dtypes[1:]]
+    assert types == ["string", "timestamp_ntz", "double", "date"]
     assert values(accepted) == [9]
     assert_rows(rejected, bad)
 

@@ -18,7 +18,9 @@ from tests.support import assert_rows, database, rows
 
 @pytest.fixture(params=["large", "awkward_export", "empty_export"])
 def folder(request, data_root) -> str:
-    return f"{data_root}/sf0.1" if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large":
+        return f"{data_root}/sf0.1"
+    return request.getfixturevalue(request.param)
 
 
 def fetch(folder: str, sql: str) -> list[tuple]:
@@ -117,9 +119,8 @@ def test_listed_columns_are_the_leaves_of_the_files(spark, folder):
             if pa.types.is_struct(field.type):
                 yield from leaves(field.type, f"{prefix}{field.name}.")
 
-    expected = [
-        (name, number, leaf)
-        for name, table in DATA_TABLES.items()
-        for number, leaf in enumerate(leaves(pq.ParquetDataset(f"{folder}/{table}.parquet").schema), 1)
-    ]
+    expected = []
+    for name, table in DATA_TABLES.items():
+        schema = pq.ParquetDataset(f"{folder}/{table}.parquet").schema
+        expected += [(name, number, leaf) for number, leaf in enumerate(leaves(schema), start=1)]
     assert_rows(catalogs.list_columns(spark, folder), expected)

@@ -88,7 +88,9 @@ def test_clashing_names_are_refused(frame):
 
 
 def test_keep_last_tells_null_from_empty_and_is_idempotent(frame):
-    entries = frame("at int, key string", (1, None), (5, None), (2, ""), (4, "a"), (3, "a"), (0, "A"))
+    entries = frame(
+        "at int, key string", (1, None), (5, None), (2, ""), (4, "a"), (3, "a"), (0, "A")
+    )
     last = keep_last(entries.repartition(3), ["key"], ["at"])
     assert_rows(last, [(5, None), (2, ""), (4, "a"), (0, "A")])
     assert_rows(keep_last(last, ["key"], ["at"]), rows(last))

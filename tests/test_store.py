@@ -26,7 +26,9 @@ def store(spark, frame):
         ("a3", None, (None, "Oslo"), "FIELDS(ALL) = null", "a1", None, None),
         ("a4", None, None, None, "gone", "u1", dt.datetime(2024, 1, 4)),
     )
-    users = frame("Id string, Name string, IsActive boolean", ("u1", "Kim", True), ("u2", "Al", False))
+    users = frame(
+        "Id string, Name string, IsActive boolean", ("u1", "Kim", True), ("u2", "Al", False)
+    )
     labels = [
         ("Id", "Name"),
         ("Name", "Name"),
@@ -36,12 +38,13 @@ def store(spark, frame):
         ("Created", None),
         ("Site.city", "Town `or` city."),
     ]
-    fields = [("Account", place, "f", label, api, "Text") for place, (api, label) in enumerate(labels)]
+    fields = [("Account", n, "f", label, api, "Text") for n, (api, label) in enumerate(labels)]
+    fields.append(("User", 99, "f", "Name", "Id", "Id"))
     objects = {
         "Account": accounts,
         "User": users,
         "Empty": accounts.limit(0),
-        "FieldDefinition": frame(FIELD_SCHEMA, ("User", 99, "f", "Name", "Id", "Id"), *fields[::-1]),
+        "FieldDefinition": frame(FIELD_SCHEMA, *fields[::-1]),
     }
     links = [
         Relationship("Account", "Parent", "ParentId", "Account"),
@@ -141,7 +144,9 @@ def test_lookup_on_own_nested_and_parent_fields(store):
     assert values(store.lookup("Account", on="Site.city", keys=["Oslo"])) == ["a3"]
     found = store.lookup("Account", "Id, Owner.Id", on="Owner.Name", keys=["KIM"], ignore_case=True)
     assert_rows(found, [("a1", "u1"), ("a4", "u1")])
-    found = store.lookup("Account", "Owner.Name", on="Id", keys=["a1", "a2"], where="Owner.IsActive")
+    found = store.lookup(
+        "Account", "Owner.Name", on="Id", keys=["a1", "a2"], where="Owner.IsActive"
+    )
     assert values(found) == ["Kim"]
 
 
@@ -196,9 +201,15 @@ def test_saved_query_groups_by_a_parent_field(store):
     assert (result.columns, rows(result)) == (["Owner.Name", "n"], [("Kim", 2)])
 
 
+def test_saved_query_counts(store):
+    counts = store.saved_query("SELECT COUNT(), COUNT_DISTINCT(OwnerId) FROM Account")
+    assert rows(counts) == [(4, 2)]
+
+
 @pytest.mark.parametrize(
     ("where", "ids"),
     [
+        ("CALENDAR_YEAR(Created) = 2024 AND DAY_ONLY(Created) = 2024-01-01", ["a1"]),
         ("Name = null", ["a4"]),
         ("ParentId!=NULL AND OwnerId <> null", ["a2", "a4"]),
         ("Name = 'FIELDS(ALL) = null'", ["a3"]),
@@ -253,7 +264,8 @@ def test_labelled_columns_are_unique_in_any_case(store):
 def test_a_store_without_catalogs_describes_its_own_objects(spark, store):
     bare = ObjectStore(spark, {"User": store.table("User")})
     assert rows(bare.objects()) == [("User", None)]
-    assert [row.DataType for row in bare.fields("User").collect()] == ["string", "string", "boolean"]
+    types = [row.DataType for row in bare.fields("User").collect()]
+    assert types == ["string", "string", "boolean"]
     assert bare.extract("User", labels=True).columns == ["Id", "Name", "IsActive"]
 
 
