@@ -13,6 +13,7 @@ from objectframe.loading.upsert import ObjectCopy
 from objectframe.loading.validation import ACCEPTED, Rule, validate_lines
 from objectframe.operators import json_checks, json_flatten, versions
 from objectframe.operators.flatten import nested_columns, underscored
+from objectframe.operators.json_cells import json_cells
 from objectframe.operators.reshape import union_batches, union_named
 from objectframe.sources.json_lines import read_json_lines, write_json_lines
 from objectframe.sources.local import local_frame
@@ -59,7 +60,7 @@ def flatten_json(spark: SparkSession, folder: str, output: str | None = None) ->
     """
     wide = StoredTable(spark, f"{output_folder(spark, output, 'flatten_json')}/wide")
     wide.replace(json_flatten.flatten_json(_lines(spark, folder).select("line_id", "line"), "line"))
-    return json_flatten.json_cells(wide.read())
+    return json_cells(wide.read())
 
 
 def detect_nested(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,11 +52,13 @@ def flatten(frame: DataFrame, metadata: Metadata | str = Metadata.DROP) -> DataF
 
     Rows, values and lists are unchanged, and a null struct gives null leaves.
     """
-    paths = leaf_paths(frame.schema, metadata)
+    return select_paths(frame, leaf_paths(frame.schema, metadata))
+
+
+def select_paths(frame: DataFrame, paths: Sequence[FieldPath]) -> DataFrame:
+    """The value at each path, in a column named by the dotted path."""
     names = _checked([".".join(path) for path in paths])
-    return frame.selectExpr(
-        *(f"{quote(*path)} AS {quote(name)}" for path, name in zip(paths, names))
-    )
+    return frame.select([quote(*path) for path in paths]).toDF(*names)
 
 
 def underscored(frame: DataFrame) -> DataFrame:

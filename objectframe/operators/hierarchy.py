@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from objectframe.functions.names import column
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.reshape import union_batches
-from objectframe.operators.skew import fits_broadcast
+from objectframe.operators.skew import fits_broadcast, stage_if_large
 from objectframe.sources.scratch import stage, stage_measured
 
 # While the links fit a broadcast, further hops within a pass cost no shuffle and save passes.
@@ -90,7 +90,7 @@ def family_totals(
         *(F.max(column(name)).alias(name) for name in maxima),
     ]
     own = stage(_links(records, key, parent, measures))
-    pushed = _push_up(own, sums, maxima, totals)
+    pushed = stage_if_large(_push_up(own, sums, maxima, totals))
 
     # Sums went around each cycle more than once. A cycle's true total is that of its own records
     # and of the trees that hang on them, and the least key in the family tells cycles apart.

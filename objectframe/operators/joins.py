@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
-from objectframe.operators.skew import HOT_KEY, PIECES, fits_broadcast, hot_keys
-
-SPREAD = "_spread"
+from objectframe.operators.skew import (
+    HOT_KEY,
+    PIECES,
+    SPREAD,
+    fits_broadcast,
+    hot_keys,
+    with_spread,
+)
 
 _ONE_KEY = "_one_key"
 _ONE_SALT = "_one_salt"
 _MANY_SALT = "_many_salt"
-_STREAM_PIECES = 8
 
 
 def join_to_one(
@@ -32,54 +35,25 @@ def join_to_one(
 
     A side within the session's broadcast threshold is left for Spark to broadcast. Beyond that,
     a sample of ``key`` is counted now. Rows of a hot key, null included, are then salted over
-    several tasks, and only that key's single partner is copied to each. A stream cannot be
-    sampled ahead, so there every key is split a few ways.
+    several tasks, and only that key's single partner is copied to each.
 
     ``sample_from`` is a frame with the same keys as ``many`` that is cheaper to compute.
     """
     key = column(key) if isinstance(key, str) else key
     one = one.withColumnRenamed(one_key, _ONE_KEY)
     condition = key == F.col(_ONE_KEY)
-    split = None if fits_broadcast(one) else _with_pieces(many, one, key, sample_from or many)
-    if split is None:
-        return many.join(one, condition, how).drop(_ONE_KEY)
-
-    pieces = F.coalesce(F.col(PIECES), F.lit(1))
-    helpers = [PIECES] if SPREAD in many.columns else [PIECES, SPREAD]
-    salted = split[0].withColumn(_MANY_SALT, F.pmod(SPREAD, pieces)).drop(*helpers)
-    copied = split[1].withColumn(_ONE_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    condition &= F.col(_MANY_SALT) == F.col(_ONE_SALT)
-    return salted.join(copied, condition, how).drop(_ONE_KEY, _ONE_SALT, _MANY_SALT, PIECES)
-
-
-def with_spread(frame: DataFrame) -> DataFrame:
-    """Add the number that salts are taken from, unless the frame has it already.
-
-    It must differ between exact copies and be the same when a task is run again. A row's place in
-    its Parquet file is best, as filters can be pushed past it. Otherwise its partition serves.
-    """
-    if SPREAD in frame.columns:
-        return frame
-    try:
-        file = frame.metadataColumn("_metadata")
-        return frame.withColumn(SPREAD, F.hash(file["file_size"], file["row_index"]))
-    except AnalysisException:
-        return frame.withColumn(SPREAD, F.spark_partition_id())
-
-
-def _with_pieces(
-    many: DataFrame, one: DataFrame, key: Column, sample_from: DataFrame
-) -> tuple[DataFrame, DataFrame] | None:
-    """Both sides with the number of pieces of each row's key; None if no key needs splitting."""
-    if many.isStreaming:
-        pieces = F.lit(_STREAM_PIECES)
-        return with_spread(many).withColumn(PIECES, pieces), one.withColumn(PIECES, pieces)
-    hot = hot_keys(sample_from, key)
-    if hot is None:
-        return None
-
-    def marked(side: DataFrame, side_key: Column) -> DataFrame:
-        is_hot = side_key.eqNullSafe(F.col(HOT_KEY))
-        return side.join(F.broadcast(hot), is_hot, "left").drop(HOT_KEY)
-
-    return marked(with_spread(many), key), marked(one, F.col(_ONE_KEY))
+    hot = None if fits_broadcast(one) else hot_keys(sample_from or many, key)
+    if hot is not None:
+        pieces = F.col(PIECES)
+        many = _with_pieces(with_spread(many), key, hot)
+        many = many.withColumn(_MANY_SALT, F.pmod(SPREAD, pieces)).drop(SPREAD, PIECES)
+        one = _with_pieces(one, F.col(_ONE_KEY), hot)
+        one = one.withColumn(_ONE_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(PIECES)
+        condition &= F.col(_MANY_SALT) == F.col(_ONE_SALT)
+    return many.join(one, condition, how).drop(_ONE_KEY, _ONE_SALT, _MANY_SALT)
+
+
+def _with_pieces(side: DataFrame, key: Column, hot: DataFrame) -> DataFrame:
+    """Add the number of pieces that each row's key is split into."""
+    marked = side.join(F.broadcast(hot), key.eqNullSafe(F.col(HOT_KEY)), "left")
+    return marked.withColumn(PIECES, F.coalesce(PIECES, F.lit(1))).drop(HOT_KEY)

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import KINDS_SQL, entries, parse_object
-from objectframe.functions.names import FieldPath, column, quote
-from objectframe.functions.text import text_list
+from objectframe.functions.json_values import entries, kind, parse_object
+from objectframe.functions.names import FieldPath, column
 from objectframe.operators.flatten import METADATA_FIELD
 
 MAX_PATHS = 100_000
@@ -27,13 +26,13 @@ _FIRST_DEPTH = 4
 # A column gets the first type that can hold all that was seen at its path, else it is a variant.
 # HUGE is a whole number that a double would not hold exactly.
 _COLUMN_TYPES = {
-    "string": {"STRING"},
-    "boolean": {"BOOLEAN"},
-    "bigint": {"BIGINT", "HUGE"},
-    "double": {"BIGINT", "DEC", "DOU"},
-    "array<string>": {"ARRAY<VOID>", "ARRAY<STRING>"},
-    "array<boolean>": {"ARRAY<VOID>", "ARRAY<BOOLEAN>"},
-    "array<bigint>": {"ARRAY<VOID>", "ARRAY<BIGINT>"},
+    T.StringType(): {"STRING"},
+    T.BooleanType(): {"BOOLEAN"},
+    T.LongType(): {"BIGINT", "HUGE"},
+    T.DoubleType(): {"BIGINT", "DEC", "DOU"},
+    T.ArrayType(T.StringType()): {"ARRAY<VOID>", "ARRAY<STRING>"},
+    T.ArrayType(T.BooleanType()): {"ARRAY<VOID>", "ARRAY<BOOLEAN>"},
+    T.ArrayType(T.LongType()): {"ARRAY<VOID>", "ARRAY<BIGINT>"},
 }
 
 
@@ -41,7 +40,7 @@ _COLUMN_TYPES = {
 class Layout:
     """The columns that a set of records needs, and the paths that ever hold an object."""
 
-    columns: Mapping[FieldPath, str]
+    columns: Mapping[FieldPath, T.DataType]
     objects: frozenset[FieldPath]
 
     @classmethod
@@ -53,8 +52,8 @@ class Layout:
         for path in sorted(seen, key=lambda path: (path[:-1], path[-1])):
             values = seen[path] - {"OBJ", "VOI"}
             if METADATA_FIELD not in path and (values or path not in objects):
-                fitting = (name for name, holds in _COLUMN_TYPES.items() if values <= holds)
-                columns[path] = next(fitting, "variant")
+                fitting = (fit for fit, holds in _COLUMN_TYPES.items() if values <= holds)
+                columns[path] = next(fitting, T.VariantType())
         return cls(columns, frozenset(objects))
 
     def mixed_paths(self) -> list[FieldPath]:
@@ -63,7 +62,7 @@ class Layout:
 
     def leaves_only(self) -> Layout:
         """This layout without columns for the plain values at mixed paths."""
-        leaves = {path: name for path, name in self.columns.items() if path not in self.objects}
+        leaves = {path: self.columns[path] for path in self.columns if path not in self.objects}
         return Layout(leaves, self.objects)
 
 
@@ -98,38 +97,36 @@ def flatten_variant(
     """
     if layout is None:
         layout = find_layouts(records, record, F.lit(0)).get(0, Layout({}, frozenset()))
-    others = [quote(name) for name in records.columns if name != record]
+    others = [name for name in records.columns if name != record]
 
     # Keys may hold any character or differ only in case, so values get plain names until the end.
-    places: dict[FieldPath, str] = {(): quote(record)}
+    places: dict[FieldPath, str] = {(): record}
     children: dict[FieldPath, list[FieldPath]] = defaultdict(list)
     for path in (path[:end] for path in layout.columns for end in range(1, len(path) + 1)):
         if path not in places:
             places[path] = f"_value{len(places)}"
             children[path[:-1]].append(path)
 
-    def fields_of(parent: FieldPath) -> str:
-        types = {
-            path: "variant" if path in layout.objects else layout.columns[path]
-            for path in children[parent]
-        }
-        by_key = ", ".join(f"{quote(path[-1])} {name}" for path, name in types.items())
-        by_place = ", ".join(f"{places[path]} {name}" for path, name in types.items())
-        return f"CAST(try_cast({places[parent]} AS struct<{by_key}>) AS struct<{by_place}>)"
+    def fields_of(parent: FieldPath) -> Column:
+        by_key, by_place = T.StructType(), T.StructType()
+        for path in children[parent]:
+            data_type = T.VariantType() if path in layout.objects else layout.columns[path]
+            by_key.add(path[-1], data_type)
+            by_place.add(places[path], data_type)
+        return column(places[parent]).try_cast(by_key).cast(by_place)
 
     for level, parents in groupby(sorted(children, key=len), key=len):
         opened = {f"_fields{level}_{n}": fields_of(parent) for n, parent in enumerate(parents)}
-        records = records.selectExpr("*", *(f"{sql} AS {name}" for name, sql in opened.items()))
-        records = records.selectExpr("*", *(f"{name}.*" for name in opened))
+        records = records.withColumns(opened).select("*", *(f"{name}.*" for name in opened))
 
-    def leaf(path: FieldPath, data_type: str) -> str:
-        value = places[path]
-        if data_type == "variant" or path in layout.objects:
-            is_plain = f"left(schema_of_variant({value}), 3) NOT IN ('OBJ', 'VOI')"
-            value = f"if({is_plain}, try_cast({value} AS {data_type}), NULL)"
-        return f"{value} AS {quote(prefix + '.'.join(path))}"
+    def leaf(path: FieldPath, data_type: T.DataType) -> Column | str:
+        if path not in layout.objects and data_type != T.VariantType():
+            return places[path]
+        value = F.col(places[path])
+        return F.when(kind(value) != "object", value.try_cast(data_type))
 
-    return records.selectExpr(*others, *starmap(leaf, layout.columns.items()))
+    flat = records.select([*map(column, others), *starmap(leaf, layout.columns.items())])
+    return flat.toDF(*others, *(prefix + ".".join(path) for path in layout.columns))
 
 
 def flatten_json(frame: DataFrame, text: str) -> DataFrame:
@@ -149,26 +146,6 @@ def flatten_json_fields(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
     return frame
 
 
-def json_cells(wide: DataFrame) -> DataFrame:
-    """The non-null cells of flattened JSON, each with the row's first column as its key.
-
-    This long form has the same columns whatever the records hold: ``column_name``, the JSON
-    ``kind``, ``text_value`` for strings and booleans, and ``number_value`` for numbers and for the
-    length of lists.
-    """
-    key, *fields = wide.schema
-    places = [f"_value{place}" for place in range(len(fields))]
-    cells = [_cell(place, field.dataType) for place, field in zip(places, fields)]
-    listed = ", ".join(cells or [_cell("NULL", T.StringType())])
-    name = text_list(field.name for field in fields)[F.col("place")].alias("column_name")
-    return (
-        wide.toDF("key", *places)
-        .selectExpr("key", f"posexplode(array({listed})) AS (place, cell)")
-        .where("cell IS NOT NULL")
-        .select(F.col("key").alias(key.name), name, "cell.*")
-    )
-
-
 def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -> DataFrame:
     """The distinct (group, path, type) down to ``depth``, in one scan."""
     keys = [f"key{level}" for level in range(depth)]
@@ -195,22 +172,3 @@ def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -
         .distinct()
         .select("group", F.array_compact(F.array(*keys)).alias("path"), "type")
     )
-
-
-def _cell(value: str, data_type: T.DataType) -> str:
-    """SQL for the cell of one column of flattened JSON; null if the value is."""
-    text = number = "NULL"
-    if isinstance(data_type, T.VariantType):
-        kind = f"try_element_at({KINDS_SQL}, left(schema_of_variant({value}), 3))"
-        # Spark may move a variant's cast into the scan, past its guard, so it must not fail.
-        text = f"if({kind} IN ('string', 'boolean'), try_cast({value} AS string), NULL)"
-        length = f"array_size(try_cast({value} AS array<variant>))"
-        number = f"if({kind} = 'number', try_cast({value} AS double), {length})"
-    elif isinstance(data_type, T.ArrayType):
-        kind, number = "'array'", f"array_size({value})"
-    elif isinstance(data_type, T.NumericType):
-        kind, number = "'number'", value
-    else:
-        kind, text = f"'{data_type.typeName()}'", value
-    cell = f"struct({kind} AS kind, string({text}) AS text_value, double({number}) AS number_value)"
-    return f"if({value} IS NULL, NULL, {cell})"

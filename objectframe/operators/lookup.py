@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from objectframe.functions.names import column
 from objectframe.functions.record_ids import repaired_id
-from objectframe.functions.text import fold_case, whole_number
+from objectframe.functions.text import fold_case, strict_date, whole_number
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.near import one_edit_pairs
 from objectframe.operators.ordering import Sequences, number_rows
@@ -49,9 +49,7 @@ def lookup(
     if not isinstance(keys, DataFrame):
         keys, count = _local_keys(frame.sparkSession, keys)
         is_short = count <= _MAX_LITERALS
-    key = _as_type(keys, value_type)
-    if ignore_case and isinstance(value_type, T.StringType):
-        key, value = fold_case(key), fold_case(value)
+    key, value = _comparable(keys, value, value_type, ignore_case)
     keys = keys.select(key.alias(KEY)).dropna()
 
     if is_short and isinstance(value_type, (T.StringType, T.IntegralType)):
@@ -150,12 +148,13 @@ def lookup_as_of(
 
 def _tally(frame: DataFrame, on: str, keys: DataFrame, ignore_case: bool) -> DataFrame:
     """How often each non-null value occurs on either side, from one pre-aggregated shuffle."""
-    values = frame.select(column(on).alias(KEY), F.lit(False).alias("is_entry"))
-    entries = keys.select(_as_type(keys, values.schema[0].dataType), F.lit(True))
+    value_type = frame.select(column(on)).schema[0].dataType
+    key, value = _comparable(keys, column(on), value_type, ignore_case)
     return (
-        values.union(entries)
+        frame.select(value.alias(KEY), F.lit(False).alias("is_entry"))
+        .union(keys.select(key, F.lit(True)))
         .where(F.col(KEY).isNotNull())
-        .groupBy(fold_case(KEY).alias(KEY) if ignore_case else KEY)
+        .groupBy(KEY)
         .agg(
             F.count_if("is_entry").alias("entry_count"),
             F.count_if(~F.col("is_entry")).alias("match_count"),
@@ -163,19 +162,31 @@ def _tally(frame: DataFrame, on: str, keys: DataFrame, ignore_case: bool) -> Dat
     )
 
 
-def _as_type(keys: DataFrame, target: T.DataType) -> Column:
-    """The only column of ``keys`` as ``target``; null where that would change the value."""
+def _comparable(
+    keys: DataFrame, value: Column, value_type: T.DataType, ignore_case: bool
+) -> tuple[Column, Column]:
+    """The only column of ``keys`` and a stored value, in the form in which they are compared."""
     if len(keys.columns) != 1:
         raise ValueError(f"Keys must have exactly one column, not {keys.columns}")
-    key, source = column(keys.columns[0]), keys.schema[0].dataType
-    if source == target:
-        return key
-    if isinstance(source, T.StringType):
-        return (whole_number(key) if isinstance(target, T.IntegralType) else key).try_cast(target)
-    converted = key.try_cast(target)
-    if isinstance(source, T.NullType):
-        return converted
-    return F.when(converted.try_cast(source) == key, converted)
+    key = _as_type(column(keys.columns[0]), keys.schema[0].dataType, value_type)
+    if ignore_case and isinstance(value_type, T.StringType):
+        return fold_case(key), fold_case(value)
+    return key, value
+
+
+def _as_type(key: Column, source: T.DataType, target: T.DataType) -> Column:
+    """A key as ``target``; null where that would change its value."""
+    if source in (target, T.NullType()):
+        return key.cast(target)
+    if not isinstance(source, T.StringType):
+        converted = key.try_cast(target)
+        return F.when(converted.try_cast(source) == key, converted)
+    if isinstance(target, T.IntegralType):
+        return whole_number(key).try_cast(target)
+    if isinstance(target, T.DecimalType):
+        finest = T.DecimalType(38, 38 - target.precision + target.scale)
+        return _as_type(key.try_cast(finest), finest, target)
+    return strict_date(F.trim(key)) if isinstance(target, T.DateType) else key.try_cast(target)
 
 
 def _local_keys(spark: SparkSession, keys: Iterable) -> tuple[DataFrame, int]:
@@ -186,7 +197,8 @@ def _local_keys(spark: SparkSession, keys: Iterable) -> tuple[DataFrame, int]:
     try:
         array = pa.array(values, type=None if values else pa.string())
     except (pa.ArrowInvalid, pa.ArrowTypeError, OverflowError):
-        array = pa.array([str(value) for value in values])
+        whole = (int(v) if isinstance(v, float) and v.is_integer() else v for v in values)
+        array = pa.array([str(value) for value in whole])
     is_wall_clock = pa.types.is_timestamp(array.type) and array.type.tz is None
     schema = f"{KEY} timestamp_ntz" if is_wall_clock else None
     return spark.createDataFrame(pa.table({KEY: array}), schema), len(values)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from objectframe.functions.names import column
 from objectframe.functions.text import numbered
 from objectframe.operators.reshape import sort_prefix
-from objectframe.operators.skew import HOT_KEY, hot_keys
+from objectframe.operators.skew import HOT_KEY, hot_keys, is_small, shuffle_partitions
 from objectframe.sources.scratch import pin_partitions
 
 _PREFIX = "_prefix"
@@ -28,12 +28,9 @@ def number_rows(frame: DataFrame, order_by: Sequence[Column | str], name: str) -
     """Sort the whole frame and add each row's position, from 1 without gaps.
 
     Each range partition counts its own rows and is shifted by the sizes of those before it; only
-    those sizes, one per partition, are collected. Ties are broken by input partition, so even a
-    mass of equal rows is spread over several ranges.
+    those sizes, one per partition, are collected.
     """
-    keys = [*order_by, "_origin"]
-    ranged = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys)
-    ordered = ranged.sortWithinPartitions(*keys).drop("_origin")
+    ordered = _in_ranges(frame, order_by).sortWithinPartitions(*order_by)
     pinned = pin_partitions(ordered.withColumn(name, F.monotonically_increasing_id()))
 
     partition = F.shiftright(column(name), _ROW_BITS).cast("int")
@@ -79,12 +76,9 @@ class Sequences:
             hot, is_hot = F.broadcast(hot), group == F.col(HOT_KEY)
             whole = frame.join(hot, is_hot, "left_anti").withColumn(_SLICE, F.lit(_UNSPLIT))
             large = frame.join(hot, is_hot, "left_semi")
-            sliced = (
-                (large.distinct() if drop_copies else large)
-                .withColumn(_SLICE, F.spark_partition_id())
-                .repartitionByRange(*map(column, [*groups, *order_by, _SLICE]))
-                .withColumn(_SLICE, F.spark_partition_id())
-            )
+            order = [column(name) for name in (*groups, *order_by)]
+            sliced = _in_ranges(large.distinct() if drop_copies else large, order)
+            sliced = sliced.withColumn(_SLICE, F.spark_partition_id())
             frame = whole.unionByName(pin_partitions(sliced))
         frame = frame.withColumn(_PREFIX, sort_prefix(groups))
         sequences = cls(frame, groups, order_by, is_sliced=hot is not None)
@@ -165,6 +159,18 @@ def number_duplicates(
     return counted.withColumn(name, numbered(column(text), F.col("_nth"))).drop("_nth")
 
 
+def _in_ranges(frame: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into partitions that are consecutive ranges of the order.
+
+    Ties are broken by input partition, so even a mass of equal rows is spread over several ranges.
+    Such rows compress to almost nothing, so the number of ranges is stated, or adaptive execution
+    would merge them again.
+    """
+    count = [] if is_small(frame) else [shuffle_partitions(frame)]
+    marked = frame.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*count, *order_by, "_origin").drop("_origin")
+
+
 def _ordered(within: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:
     order = [column(name).desc() if backwards else column(name) for name in order_by]
     return Window.partitionBy(*map(column, within)).orderBy(*order)

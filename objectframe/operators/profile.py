@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.names import column, quote
+from objectframe.functions.names import column
 from objectframe.functions.text import text_list
 
 
@@ -41,7 +41,7 @@ def profile_text(frame: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def filled_counts(frame: DataFrame) -> DataFrame:
     """Per ``column_name``, the frame's ``row_count`` and the column's non-null ``filled_count``."""
-    places = [f"c{place}" for place in range(len(frame.columns))]
+    places = _places(frame)
     counts = ", ".join(f"count({place})" for place in places)
     totals = frame.toDF(*places).selectExpr(
         "count(*) AS row_count", f"CAST(array({counts}) AS array<bigint>) AS counts"
@@ -53,12 +53,20 @@ def filled_counts(frame: DataFrame) -> DataFrame:
 
 def table_summary(frame: DataFrame, record_id: str = "Id") -> DataFrame:
     """One row: ``row_count``, the distinct ``id_count``, ``column_count`` and ``null_cells``."""
-    flags = ", ".join(f"{quote(name)} IS NULL" for name in frame.columns)
-    nulls = f"size(array_remove(array({flags}), false))"
-    rows = frame.selectExpr(f"{quote(record_id)} AS id", f"{nulls} AS nulls")
+    places = _places(frame)
+    flags = ", ".join(f"{place} IS NULL" for place in places)
+    rows = frame.toDF(*places).selectExpr(
+        f"{places[frame.columns.index(record_id)]} AS id",
+        f"size(array_remove(array({flags}), false)) AS nulls",
+    )
     return rows.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),
         F.lit(len(frame.columns)).alias("column_count"),
         F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_cells"),
     )
+
+
+def _places(frame: DataFrame) -> list[str]:
+    """Plain stand-ins for the column names, which may be odd or differ only in case."""
+    return [f"c{place}" for place in range(len(frame.columns))]

@@ -75,7 +75,7 @@ def merge_partial_records(pages: DataFrame, schema: T.StructType | str) -> DataF
     Each field of ``schema`` comes from the most recently fetched record that has its key. An
     explicit null therefore clears a value, while a field that was not selected leaves it standing.
     """
-    schema = as_schema(schema)
+    schema = T.StructType([field for field in as_schema(schema) if field.name != "Id"])
     place = F.struct("fetched_at", "page_id", "record_no")
     latest = []
     for field in schema:

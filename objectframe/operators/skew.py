@@ -6,6 +6,9 @@ off can cost time but never changes a result.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +16,20 @@ from objectframe.sources.scratch import stage
 
 HOT_KEY = "_hot_key"
 PIECES = "_pieces"
+SPREAD = "_spread"
 
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLED_ROWS = 8
 _PIECES_PER_PARTITION = 4
 
+# Plan steps after which a row still stems from exactly one row of their first input.
+_ROW_KEEPING_STEPS = ("Project", "Filter", "Generate", "Join")
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many partitions the frame's session shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold. Reads no rows."""
@@ -47,14 +59,29 @@ def hot_keys(frame: DataFrame, key: Column) -> DataFrame | None:
     """
     if is_small(frame):
         return None
-    spark = frame.sparkSession
-    all_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    all_pieces = shuffle_partitions(frame) * _PIECES_PER_PARTITION
     sampled = frame.select(key.alias(HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0)
     counts = sampled.groupBy(HOT_KEY).count()
     piece = counts.agg(F.greatest(F.sum("count") / all_pieces, F.lit(_MIN_SAMPLED_ROWS))).scalar()
     split = counts.select(HOT_KEY, F.ceil(F.col("count") / piece).alias(PIECES))
     hot = split.where(F.col(PIECES) > 1).toArrow()
-    return spark.createDataFrame(hot, split.schema) if hot.num_rows else None
+    return frame.sparkSession.createDataFrame(hot, split.schema) if hot.num_rows else None
+
+
+def with_spread(frame: DataFrame) -> DataFrame:
+    """Add a number that differs between exact copies and is the same when a task is run again.
+
+    A row's place in its Parquet file is best, as filters can be pushed past it. Where there is no
+    such place, the row's partition serves.
+    """
+    step = frame._jdf.queryExecution().analyzed()
+    while step.nodeName() in _ROW_KEEPING_STEPS:
+        step = step.children().head()
+    if step.nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):
+            file = frame.metadataColumn("_metadata")
+            return frame.withColumn(SPREAD, F.hash(file["file_size"], file["row_index"]))
+    return frame.withColumn(SPREAD, F.spark_partition_id())
 
 
 def _plan(frame: DataFrame):

@@ -32,7 +32,8 @@ def parse_versions(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
 
     ``is_version`` tells versions from other lines, and only the others keep their ``line``.
     """
-    full = T.StructType([T.StructField("Id", T.StringType()), *as_schema(schema)])
+    fields = (field for field in as_schema(schema) if field.name not in ("Id", STAMP, DELETED))
+    full = T.StructType([T.StructField("Id", T.StringType()), *fields])
     full = full.add(STAMP, T.StringType()).add(DELETED, T.BooleanType())
     parsed = parse_lines(lines, full)
     flat = flatten(parsed.select(*lines.columns, *typed_fields(F.col("record"), full)))

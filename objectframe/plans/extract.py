@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from objectframe.plans.query_text import mentioned_paths
 from objectframe.plans.relationships import RelatedObject
 
 Where = Column | str | None
-OrderBy = str | Sequence[Column | str]
+OrderBy = Column | str | Sequence[Column | str]
 
 
 class RowFilter(NamedTuple):
@@ -67,14 +68,27 @@ def compose(
 ) -> DataFrame:
     """The chosen fields of the first matching rows, with nested records still whole."""
     names = field_list(fields, source.rows().columns)
-    order = field_list(order_by) if isinstance(order_by, str) else order_by
-    rows = matching_rows(source, filters, [*names, *(key for key in order if isinstance(key, str))])
+    order = _sort_keys(order_by)
+    sort_fields = [key for key, _ in order if isinstance(key, str)]
+    rows = matching_rows(source, filters, [*names, *sort_fields])
     if order:
-        rows = rows.orderBy(*(_field(rows, key) if isinstance(key, str) else key for key in order))
+        keys = [(_field(rows, key) if isinstance(key, str) else key, down) for key, down in order]
+        rows = rows.orderBy(*(key.desc() if down else key for key, down in keys))
     selected = select_fields(rows, names or source.rows().columns)
     return selected if limit is None else selected.limit(limit)
 
 
+def _sort_keys(order_by: OrderBy) -> list[tuple[Column | str, bool]]:
+    """Each field name or sort Column, and whether the word ``DESC`` followed it."""
+    if isinstance(order_by, (Column, str)):
+        order_by = field_list(order_by) if isinstance(order_by, str) else [order_by]
+    keys = []
+    for key in order_by:
+        worded = isinstance(key, str) and re.fullmatch(r"(.+?)\s+(ASC|DESC)", key, re.IGNORECASE)
+        keys.append((worded[1], worded[2].upper() == "DESC") if worded else (key, False))
+    return keys
+
+
 def _paths(names: Sequence[str]) -> list[FieldPath]:
     return [tuple(name.split(".")) for name in names]
 

@@ -7,7 +7,8 @@ from collections.abc import Collection, Iterable, Sequence, Set
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from objectframe.functions.names import FieldPath, find_name, quote
+from objectframe.functions.names import FieldPath, find_name
+from objectframe.operators.flatten import select_paths
 
 Fields = str | Iterable[str] | None
 
@@ -25,24 +26,30 @@ def field_list(fields: Fields, stored_order: Sequence[str] = ()) -> list[str]:
     return names
 
 
-def resolve(schema: T.StructType, name: str) -> FieldPath:
-    """The stored path of a name in any case: a column if one is called so, else a dotted path."""
-    if whole := find_name(name, schema.names):
-        return (whole,)
-    path, level = [], schema
-    for step in name.split("."):
-        choices = level.names if isinstance(level, T.StructType) else []
-        if (found := find_name(step, choices)) is None:
-            raise KeyError(f"There is no field {name!r}: {step!r} is not among {choices}")
-        path.append(found)
+def find_path(schema: T.StructType, path: FieldPath) -> FieldPath | None:
+    """The stored spelling of a path into nested records, given in any case, if it exists."""
+    stored, level = [], schema
+    for step in path:
+        found = find_name(step, level.names if isinstance(level, T.StructType) else [])
+        if found is None:
+            return None
+        stored.append(found)
         level = level[found].dataType
-    return tuple(path)
+    return tuple(stored)
+
+
+def resolve(schema: T.StructType, name: str) -> FieldPath:
+    """The stored path of a name: a column if one is called so, else a dotted path."""
+    found = find_path(schema, (name,)) or find_path(schema, tuple(name.split(".")))
+    if found is None:
+        raise KeyError(f"There is no field {name!r} among or within {schema.names}")
+    return found
 
 
 def select_fields(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named fields in the given order, each once and under its stored dotted path."""
     paths = dict.fromkeys(resolve(frame.schema, name) for name in names)
-    return frame.selectExpr(*map(_as_column, _outermost(paths)))
+    return select_paths(frame, _outermost(paths))
 
 
 def lift_nested(frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -53,14 +60,10 @@ def lift_nested(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     own = (name for name in names if find_name(name.split(".")[0], frame.columns))
     paths = dict.fromkeys(resolve(frame.schema, name) for name in own)
-    nested = [_as_column(path) for path in _outermost(paths) if len(path) > 1]
-    return frame.selectExpr("*", *nested) if nested else frame
+    nested = [path for path in _outermost(paths) if len(path) > 1]
+    return select_paths(frame, [*zip(frame.columns), *nested]) if nested else frame
 
 
 def _outermost(paths: Collection[FieldPath]) -> list[FieldPath]:
     """The paths that do not lie within another one."""
     return [path for path in paths if not any(path[:end] in paths for end in range(len(path)))]
-
-
-def _as_column(path: FieldPath) -> str:
-    return f"{quote(*path)} AS {quote('.'.join(path))}"

@@ -1,20 +1,21 @@
 """Running query text over named objects. Spark SQL does all the parsing.
 
 Saved queries in the service's dialect differ from Spark SQL in two ways. A few things are spelled
-otherwise, which substitutions cover, and relationship paths stand in for joins, which works once
-the parents are struct columns.
+otherwise, which substitutions cover. And paths such as ``Account.Name`` stand in for joins, which
+works once each path is the name of a column.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from objectframe.functions.names import FieldPath, column, quote
+from objectframe.functions.names import FieldPath, find_name, quote
+from objectframe.plans.fields import lift_nested, resolve
+from objectframe.plans.relationships import RelatedObject
 
 Arguments = Mapping[str, object] | Sequence[object] | None
 
@@ -22,12 +23,13 @@ _STRING_OR_COMMENT = re.compile(
     r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)""", re.DOTALL
 )
 _NAME = r"(?:[^\W\d]\w*|`[^`]+`)"
-_PATH = re.compile(rf"{_NAME}(?:\.{_NAME})*")
+_PATH = rf"{_NAME}(?:\.{_NAME})*"
+_ALL_FIELDS = r"\bFIELDS\s*\(\s*ALL\s*\)(?=[\s\S]*?\bFROM\s+(\w+))"
 
-# The service's spellings and their Spark SQL: all fields, counts, calendar parts, unquoted times
-# and dates, and null tests.
+# The service's spellings and their Spark SQL: a catalogued field's object, counts, calendar parts,
+# unquoted times and dates, and null tests.
 _SPELLINGS = {
-    r"\bFIELDS\s*\(\s*ALL\s*\)": "*",
+    r"\bEntityDefinition\.QualifiedApiName\b": "object_name",
     r"\bCOUNT\s*\(\s*\)": "count(*)",
     r"\bCOUNT_DISTINCT\s*\(": "count(DISTINCT ",
     r"\bCALENDAR_(YEAR|QUARTER|MONTH)\s*\(": r"\1(",
@@ -40,24 +42,10 @@ _SPELLINGS = {
     r"(?<![<>])=\s*NULL\b": " IS NULL",
 }
 
-_PATH_TAG = "objectframe.path"
-_JOINED_TAG = "objectframe.joined"
-
 
 def mentioned_paths(text: str) -> list[FieldPath]:
     """Every name or dotted path outside strings and comments. Keywords are included."""
-    code = " ".join(_STRING_OR_COMMENT.split(text)[::2])
-    return [
-        tuple(name.strip("`") for name in re.findall(_NAME, path)) for path in _PATH.findall(code)
-    ]
-
-
-def to_spark_sql(text: str) -> str:
-    """Replace the service's spellings, leaving strings and comments as they are."""
-    pieces = _STRING_OR_COMMENT.split(text)
-    for spelling, sql in _SPELLINGS.items():
-        pieces[::2] = [re.sub(spelling, sql, code, flags=re.IGNORECASE) for code in pieces[::2]]
-    return "".join(pieces)
+    return list(map(_steps, re.findall(_PATH, " ".join(_STRING_OR_COMMENT.split(text)[::2]))))
 
 
 def run_sql(
@@ -79,39 +67,55 @@ def run_sql(
                 spark.catalog.dropTempView(view)
 
 
-def tag_paths(frame: DataFrame, own_columns: Sequence[str]) -> DataFrame:
-    """Record each nested field's path in its metadata, for ``name_by_paths`` to read.
-
-    SQL calls the result of ``SELECT Account.Name`` just ``Name``, but it keeps the metadata.
-    """
-    selected = []
-    for field in frame.schema:
-        value = column(field.name)
-        if isinstance(field.dataType, T.StructType):
-            metadata = {_JOINED_TAG: field.name not in own_columns}
-            value = value.cast(_tagged(field.dataType, field.name))
-            value = value.alias(field.name, metadata=metadata)
-        selected.append(value)
-    return frame.select(*selected)
-
-
-def name_by_paths(result: DataFrame) -> DataFrame:
-    """Give unaliased nested fields their dotted path, and hide parents that ``*`` brought in."""
-    by_place = result.toDF(*(f"c{place}" for place in range(len(result.columns))))
-    selected = []
-    for place, field in zip(by_place.columns, result.schema):
-        path = field.metadata.get(_PATH_TAG, "")
-        name = path if path.lower().endswith("." + field.name.lower()) else field.name
-        if not field.metadata.get(_JOINED_TAG):
-            selected.append(column(place).alias(name))
-    return by_place.select(*selected)
-
-
-def _tagged(record: T.StructType, above: str) -> T.StructType:
-    tagged = T.StructType()
-    for field in record:
-        path, data_type = f"{above}.{field.name}", field.dataType
-        if isinstance(data_type, T.StructType):
-            data_type = _tagged(data_type, path)
-        tagged.add(field.name, data_type, metadata={_PATH_TAG: path})
-    return tagged
+def run_saved(
+    spark: SparkSession, text: str, sources: Sequence[RelatedObject], args: Arguments = None
+) -> DataFrame:
+    """Run one query in the service's dialect over ``sources``."""
+    paths = [path for path in mentioned_paths(text) if len(path) > 1]
+    objects = {source.name: _with_path_columns(source, paths) for source in sources}
+    added = {s.name: objects[s.name].columns[len(s.rows().columns) :] for s in sources}
+    path_columns = [name for names in added.values() for name in names]
+
+    def as_column(match: re.Match) -> str:
+        path = _steps(match.group())
+        for start in (0, 1):
+            if name := find_name(".".join(path[start:]), path_columns):
+                return quote(*path[:start], name)
+        return match.group()
+
+    def own_fields(match: re.Match) -> str:
+        hidden = added.get(find_name(match.group(1), added))
+        return f"* EXCEPT ({', '.join(map(quote, hidden))})" if hidden else "*"
+
+    for pattern, replacement in {_PATH: as_column, _ALL_FIELDS: own_fields, **_SPELLINGS}.items():
+        text = _substitute(text, pattern, replacement)
+    return run_sql(spark, text, objects, args)
+
+
+def _with_path_columns(source: RelatedObject, paths: Sequence[FieldPath]) -> DataFrame:
+    """An object with a further, dotted column for each path that leads somewhere from it."""
+    wanted: dict[str, FieldPath] = {}
+    for path in paths:
+        if found := source.find(path):
+            wanted[".".join(found)] = found
+        elif found := source.find(path[1:]):
+            # The first step is the object's own name, or else an alias of it.
+            if find_name(path[0], [source.name]):
+                wanted[".".join((source.name, *found))] = found
+            elif len(found) > 1:
+                wanted[".".join(found)] = found
+    stored, dotted = source.rows(), [".".join(path) for path in wanted.values()]
+    joined = source.with_parents(lift_nested(stored, dotted), wanted.values())
+    selected = (quote(*resolve(joined.schema, name)) for name in [*stored.columns, *dotted])
+    return joined.select(*selected).toDF(*stored.columns, *wanted)
+
+
+def _steps(path: str) -> FieldPath:
+    return tuple(name.strip("`") for name in re.findall(_NAME, path))
+
+
+def _substitute(text: str, pattern: str, replacement: str | Callable[[re.Match], str]) -> str:
+    """Replace a pattern, in any case, everywhere but in strings and comments."""
+    pieces = _STRING_OR_COMMENT.split(text)
+    pieces[::2] = [re.sub(pattern, replacement, code, flags=re.IGNORECASE) for code in pieces[::2]]
+    return "".join(pieces)

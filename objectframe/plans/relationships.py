@@ -1,7 +1,7 @@
 """Following paths such as ``Account.Owner.Name`` from a child object to its parents.
 
 A followed parent becomes a struct column of the child, just like a nested record that the service
-delivered. Field lists, filters and SQL text then need no special treatment for it.
+delivered. Field lists and filters then need no special treatment for it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import FieldPath, column, find_name
-from objectframe.operators.joins import SPREAD, join_to_one, with_spread
+from objectframe.operators.joins import join_to_one
+from objectframe.plans.fields import find_path
 
 RECORD_ID = "Id"
 
@@ -48,6 +49,13 @@ class RelatedObject:
         """Whether any of the paths starts with one of the object's relationships."""
         return bool(self._followed(paths))
 
+    def find(self, path: FieldPath) -> FieldPath | None:
+        """The stored spelling of a path through relationships and nested records, if it exists."""
+        for link, (below,) in self._followed([path]).items():
+            found = replace(self, name=link.parent).find(below) if below else ()
+            return None if found is None else (link.name, *found)
+        return find_path(self.rows().schema, path)
+
     def with_parents(self, rows: DataFrame, paths: Iterable[FieldPath]) -> DataFrame:
         """Add to rows of the object a struct for each relationship that ``paths`` start with.
 
@@ -55,10 +63,8 @@ class RelatedObject:
         null if the parent is unknown. Grandparents are joined to the parent first, so the child,
         which is usually the largest table, meets one join per direct parent.
         """
-        if not (followed := self._followed(paths)):
-            return rows
-        joined = with_spread(rows)
-        for link, below in followed.items():
+        joined = rows
+        for link, below in self._followed(paths).items():
             deeper = [path for path in below if path]
             above = replace(self, name=link.parent)
             parent = above.with_parents(above.rows(), deeper)
@@ -66,7 +72,7 @@ class RelatedObject:
             fields = [field for field in parent.columns if () in below or field.lower() in named]
             packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(link.name))
             joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", sample_from=rows)
-        return joined.drop(SPREAD)
+        return joined
 
     def _followed(self, paths: Iterable[FieldPath]) -> dict[Relationship, list[FieldPath]]:
         """The rest of each path by its first relationship. A stored column of that name wins."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from objectframe.functions.json_values import as_schema, parse_object
+from objectframe.functions.json_values import as_schema, parse_object, typed
 from objectframe.operators.flatten import Metadata, flatten
 from objectframe.operators.reshape import keep_last
 from objectframe.sources.quarantine import Unpacked, quarantine
@@ -35,11 +35,11 @@ def parse_pages(pages: DataFrame, schema: T.StructType | str | None = None) -> D
     ``records`` is null, and only there is ``body`` kept.
     """
     record = T.VariantType() if schema is None else as_schema(schema)
-    envelope = as_schema("totalSize bigint, done boolean").add("records", T.ArrayType(record))
+    envelope = as_schema("totalSize variant, done boolean").add("records", T.ArrayType(record))
     records = F.col("_page.records")
     columns = {
         "body": F.when(records.isNull(), F.col("body")),
-        "totalSize": F.col("_page.totalSize"),
+        "totalSize": typed(F.col("_page.totalSize"), T.LongType()),
         "done": F.col("_page.done").eqNullSafe(True),
         "records": records,
     }

@@ -94,6 +94,10 @@ class StoredTable:
         if self.has(load):
             return
         last = self._latest()
+        if last.parts:
+            stored = T.StructType.fromJson(last.stored_schema).simpleString()
+            if (given := self._combine(rows).schema.simpleString()) != stored:
+                raise ValueError(f"Cannot merge {given} into {self.path}, which holds {stored}")
         kept_parts = last.parts
         if len(last.parts) >= self._max_parts:
             kept = self._outweighing_parts(last.parts)

@@ -94,7 +94,7 @@ class ObjectStore:
             where: SQL text or a Column; nothing means all rows. It may use fields that are not
                 returned, and as text also relationship paths.
             limit: At most this many rows, taken after the filter and the order.
-            order_by: Field names, which sort ascending with nulls first, or sort Columns.
+            order_by: Field names, each with an optional ``DESC``, or sort Columns. Nulls are least.
             labels: Name the columns by their display labels instead of their API names.
             placeholder: Return one all-null row rather than no rows.
             metadata: What to do with the service's ``attributes`` entries.
@@ -153,16 +153,8 @@ class ObjectStore:
         service's counting and calendar functions. Comparisons follow Spark SQL. Child subqueries
         and relative dates are refused.
         """
-        paths = mentioned_paths(text)
-        # A path may start with the name or the alias of its object.
-        steps = [steps for path in paths for steps in (path, path[1:]) if len(steps) > 1]
-        objects = {}
-        for name in self._mentioned_objects(text):
-            stored = self.table(name)
-            joined = self._related(name).with_parents(stored, steps)
-            objects[name] = query_text.tag_paths(joined, stored.columns)
-        result = query_text.run_sql(self.spark, query_text.to_spark_sql(text), objects, args)
-        return flatten(query_text.name_by_paths(result), metadata)
+        sources = [self._related(name) for name in self._mentioned_objects(text)]
+        return flatten(query_text.run_saved(self.spark, text, sources, args), metadata)
 
     def repeated_ids(self, name: str) -> DataFrame:
         """The ids that an object holds more than once. A relationship's parent must have none."""

@@ -11,7 +11,8 @@ from objectframe.functions.names import column
 from objectframe.functions.text import fold_case
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.lookup import KEY
-from objectframe.sources.scratch import stage
+from objectframe.operators.skew import fits_broadcast
+from objectframe.sources.scratch import cached, stage
 from objectframe.sources.tables import Load, StoredTable
 from objectframe.streaming.runner import MAX_PARTS, RunningStream, start_merging
 
@@ -70,6 +71,9 @@ def daily_totals(
 
     ``keys`` is a static one-column frame. Each ``Id`` counts once towards ``row_count`` and
     ``sums``, which maps result names to the columns to add up. A late row counts for its own day.
+
+    Keys that fit a broadcast filter the rows first, which keeps the state small. More keys than
+    that meet only the daily totals, where the busiest key weighs no more than any other.
     """
     measures = ["row_count", *sums]
 
@@ -78,17 +82,20 @@ def daily_totals(
         return counted.groupBy(column(on), "day").agg(*totals)
 
     table = StoredTable(rows.sparkSession, f"{folder}/totals", per_day, MAX_PARTS)
+    listed = stage(keys.toDF(KEY).dropna().distinct())
+    filters_first = fits_broadcast(listed)
+
+    def only_listed(frame: DataFrame) -> DataFrame:
+        return frame.join(listed, column(on) == F.col(KEY), "left_semi")
 
     def merge(batch: DataFrame, load: Load) -> None:
-        if table.has(load):
-            # A replayed batch must still be run, or the ids in it would not enter the state.
-            batch.count()
-        table.merge(batch, load)
+        with cached(per_day(batch)) as totals:
+            # Even a replayed batch must be run to its end, or its ids would not enter the state.
+            totals.count()
+            table.merge(totals if filters_first else only_listed(totals), load)
 
-    # Staging the keys spares every micro-batch their de-duplication.
-    listed = stage(keys.toDF(KEY).dropna().distinct())
-    dated = rows.where(column(time).isNotNull())
-    first_seen = join_to_one(dated, listed, on, KEY, "left_semi").dropDuplicates(["Id"])
+    usable = rows.where(column(on).isNotNull() & column(time).isNotNull())
+    first_seen = (only_listed(usable) if filters_first else usable).dropDuplicates(["Id"])
     counted = first_seen.select(
         column(on),
         column(time).cast("date").alias("day"),

@@ -53,6 +53,11 @@ def write_export(folder: Path, like: str, rows_by_table: dict[str, list[dict]])
     return str(folder)
 
 
+def shuffled(index: int) -> int:
+    """A unique number for each index, in another order. The modulus is prime."""
+    return index * 7919 % 100_003
+
+
 class AwkwardRows(random.Random):
     """Makes the rows of every table from one seed."""
 
@@ -153,7 +158,7 @@ class AwkwardRows(random.Random):
             records=self.choice([ABSENT, None, {}, "", *[records] * 30]),
         )
         return {
-            "page_id": index * 7 % 601,
+            "page_id": shuffled(index),
             "request_id": request,
             "page_no": self.choice([0, 1, 1, 1, 1, 2, 2, 3]),
             "object_name": name,
@@ -201,7 +206,7 @@ class AwkwardRows(random.Random):
         )
         day = self.choice([(1, 1), (6, 30), (7, 1), (9, 30), (10, 1), (12, 1 + index % 31)])
         return {
-            "line_id": index * 7 % (ROWS + 11),
+            "line_id": shuffled(index),
             "run_date": dt.date(2024, *day),
             "landed_at": TIMES[-1],
             "line": self.json_text({} if day == (12, 24) else record),
@@ -220,7 +225,7 @@ class AwkwardRows(random.Random):
         is_hot = index % 3 == 0
         objects = ["Lead", "Opportunity", "lead", f"X{index % 13}__c"]
         return {
-            "ordinal": index * 7 % (ROWS + 11),
+            "ordinal": shuffled(index),
             "object_name": "X0__c" if is_hot else self.choice(objects),
             "Id": self.choice(TEXTS),
             "Label": "Name" if is_hot else self.choice(LABELS),

@@ -12,11 +12,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from objectframe import Metadata
+from objectframe import Metadata, flatten
 from objectframe.functions.json_values import as_schema, parse_object, typed_fields
 from objectframe.functions.text import strict_date, strict_timestamp
 from objectframe.operators import json_flatten
-from objectframe.operators.json_flatten import flatten_json, flatten_json_fields, json_cells
+from objectframe.operators.json_cells import json_cells
+from objectframe.operators.json_flatten import flatten_json, flatten_json_fields
 from objectframe.sources.json_lines import parse_lines, read_json_lines, write_json_lines
 from objectframe.sources.responses import PAGE_SCHEMA, unpack_responses
 from objectframe.sources.tables import StoredTable
@@ -158,6 +159,12 @@ def test_json_text_columns_are_flattened_under_their_names(frame):
     assert_rows(flat, [(1, 2, "z"), (2, None, None)])
 
 
+def test_keys_are_never_read_as_sql_variables(frame):
+    name = "${spark.app.name}"
+    wide = flatten(flatten_json(frame("text string", (json.dumps({name: {name: 1}}),)), "text"))
+    assert (wide.columns, rows(wide)) == ([f"{name}.{name}"], [(1,)])
+
+
 def test_records_that_use_data_as_keys_are_refused(frame, monkeypatch):
     monkeypatch.setattr(json_flatten, "MAX_PATHS", 5)
     with pytest.raises(ValueError, match="distinct paths"):

@@ -87,6 +87,14 @@ def test_merges_apply_once_and_fold_without_rewriting_a_large_part(spark, frame,
     assert part_counts == [2, 3, 3, 2, 2, 3] and bulk < parts()
 
 
+def test_a_load_of_another_shape_is_refused(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_parts=3)
+    table.merge(frame("key int, n int", (1, 1)), Load("first"))
+    with pytest.raises(ValueError, match="n:string"):
+        table.merge(frame("key int, n string", (2, "x")), Load("second"))
+    assert rows(table.read()) == [(1, 1)]
+
+
 def test_a_stopped_export_redoes_only_unfinished_objects(spark, frame, tmp_path):
     listed = frame("QualifiedApiName string, Label string", *[("A", "x"), ("A", "y"), ("B", None)])
     data = frame("Id int, attributes struct<t int>, Up struct<n int>", *[(1, (2,), (3,))] * 2)

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 import string
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -46,6 +47,7 @@ def accounts(frame):
         ("Number", [" +007\n"], ["7"]),
         ("Number", pd.Series([7, None]), ["7"]),
         ("Number", [10**30, 7], ["7"]),
+        ("Number", [7.0, 2**53 + 1], ["7", "id2"]),
         ("Small", [2**32 + 1, 2], ["id2"]),
         ("Small", [1.5, 2.0, float("inf")], ["id2"]),
         ("Created", [dt.datetime(2024, 1, 2)], ["id2"]),
@@ -58,6 +60,19 @@ def test_keys_as_a_collection(accounts, on, keys, ids):
     assert sorted(ids + values(lookup(accounts, on, keys, exclude=True))) == values(accounts)
 
 
+@pytest.mark.parametrize(
+    ("data_type", "stored", "exact", "inexact"),
+    [
+        ("decimal(5, 1)", Decimal("7.1"), "7.10", ["7.06", "7.14"]),
+        ("date", dt.date(2024, 1, 1), "2024-01-01", ["2024", "2024-01-01 or so"]),
+    ],
+)
+def test_text_keys_are_not_cut_to_fit(frame, data_type, stored, exact, inexact):
+    table = frame(f"value {data_type}", (stored,))
+    assert values(lookup(table, "value", [exact])) == [stored]
+    assert values(lookup(table, "value", inexact)) == []
+
+
 @pytest.mark.parametrize("count", [0, 1, 301])
 def test_keys_as_a_table(accounts, frame, count):
     keys = frame("key string", *[("id1",), (None,), ("absent",)] * count)

@@ -45,6 +45,13 @@ def test_only_the_named_leaves_of_a_parent_are_read(spark, export):
     assert "BillingAddress:struct<country:string>" in read
 
 
+def test_a_saved_query_is_pruned_and_pushed_down_like_an_extract(spark, export):
+    saved = "SELECT Id, Campaign.Name, Lead.Email FROM Activity WHERE Account.Industry = 'Retail'"
+    text = plan(open_store(spark, export).saved_query(saved))
+    assert "Campaign:struct<Name:string>" in details(text, "ReadSchema")
+    assert "EqualTo(Industry,Retail)" in details(text, "PushedFilters")
+
+
 def test_filters_reach_the_scan_through_a_salted_join(spark, export, large_data):
     where = "Status = 'Open' AND Account.Industry = 'Retail'"
     text = plan(open_store(spark, export).extract("Activity", "Id, Lead.Email", where))

@@ -10,7 +10,7 @@ from objectframe.operators.joins import join_to_one
 from objectframe.operators.ordering import Sequences, number_rows
 from objectframe.operators.skew import hot_keys
 from objectframe.sources.scratch import stage
-from tests.support import LARGE_DATA, assert_rows, rows, settings
+from tests.support import LARGE_DATA, assert_rows, plan, rows, settings
 
 ROWS = 12_000
 
@@ -56,6 +56,12 @@ def test_salted_joins_split_even_exact_copies(spark, facts, how, from_files):
     assert largest_share(joined) < 0.2 < 0.33 < largest_share(plain)
 
 
+def test_a_salt_never_depends_on_which_of_several_copies_survived(spark, facts):
+    parents = spark.range(500).toDF("parent")
+    assert "row_index" in plan(join_to_one(stage(facts), parents, "key", "parent"))
+    assert "row_index" not in plan(join_to_one(stage(facts).distinct(), parents, "key", "parent"))
+
+
 def test_sliced_windows(facts):
     sequences = Sequences.of(facts, ["key"], ["time", "id"])
     rare = F.col("rare")

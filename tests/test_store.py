@@ -116,8 +116,10 @@ def test_a_broken_link_makes_everything_beyond_it_null(store):
 
 
 def test_order_comes_before_the_limit_and_may_use_any_field(store):
-    ordered = store.extract("Account", "Id", limit=3, order_by=["Owner.Name", F.desc("Id")])
-    assert rows(ordered) == [("a3",), ("a2",), ("a4",)]
+    for order_by in (["Owner.Name", F.desc("Id")], "Owner.Name ASC, id desc"):
+        ordered = store.extract("Account", "Id", limit=3, order_by=order_by)
+        assert rows(ordered) == [("a3",), ("a2",), ("a4",)]
+    assert values(store.extract("Account", "Id", limit=1, order_by=F.desc("Id"))) == ["a4"]
 
 
 @pytest.mark.parametrize(("limit", "size"), [(None, 4), (0, 0), (3, 3), (9, 4)])
@@ -157,6 +159,11 @@ def test_bound_values_are_never_query_text(store):
     assert values(store.query(text.replace(":name", "?"), ["Acme"])) == ["a2"]
 
 
+@pytest.mark.parametrize("value", ["\\' OR true --", "${spark.app.name}", ":value ? {x}", "a\nb"])
+def test_bound_values_arrive_unchanged(store, value):
+    assert rows(store.query("SELECT :value AS same", {"value": value})) == [(value,)]
+
+
 def test_query_text_may_use_all_of_spark_sql(store):
     text = """
         WITH owned AS (SELECT OwnerId, count(*) AS n FROM account GROUP BY 1) -- it's {fine}
@@ -201,6 +208,25 @@ def test_saved_query_groups_by_a_parent_field(store):
     assert (result.columns, rows(result)) == (["Owner.Name", "n"], [("Kim", 2)])
 
 
+def test_a_parent_field_does_not_hide_the_own_field_of_that_name(store):
+    text = "SELECT Id, Parent.Name FROM Account ORDER BY Name DESC"
+    assert [row.Id for row in store.saved_query(text).collect()] == ["a1", "a3", "a2", "a4"]
+
+
+def test_a_path_may_start_with_the_name_of_its_object(spark, frame, store):
+    links = [*store.relationships, Relationship("Task", "Account", "AccountId", "Account")]
+    objects = {"Account": store.table("Account"), "Task": frame("AccountId string", ("a2",))}
+    text = """SELECT Account.Name FROM Account
+              WHERE Id IN (SELECT AccountId FROM Task WHERE Account.Name = 'Acme')"""
+    assert values(ObjectStore(spark, objects, links).saved_query(text)) == ["Acme"]
+
+
+def test_saved_query_finds_fields_by_their_object(store):
+    text = "SELECT FIELDS(ALL) FROM FieldDefinition WHERE EntityDefinition.QualifiedApiName = :name"
+    found = store.saved_query(text, {"name": "User"})
+    assert rows(found) == [("User", 99, "f", "Name", "Id", "Id")]
+
+
 def test_saved_query_counts(store):
     counts = store.saved_query("SELECT COUNT(), COUNT_DISTINCT(OwnerId) FROM Account")
     assert rows(counts) == [(4, 2)]
