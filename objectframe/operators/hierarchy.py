@@ -23,7 +23,7 @@ from objectframe.operators.skew import fits_broadcast, stage_if_large
 from objectframe.sources.scratch import stage, stage_measured
 
 # While the links fit a broadcast, further hops within a pass cost no shuffle and save passes.
-_BROADCAST_HOPS = 7
+_BROADCAST_HOPS = 3
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from objectframe.functions.names import column
 
@@ -13,8 +14,10 @@ from objectframe.functions.names import column
 _COUNT_PRECISION = 14
 _SET_PRECISION = 15
 
-# Sketches are merged in this many groups first, so no task receives one from every partition.
-_MERGE_GROUPS = 64
+# For a rank error below 0.04% of a group's size in 99 of 100 cases.
+_QUANTILE_SIZE = 8192
+
+_MERGE_GROUPS = 256
 
 
 def distinct_estimates(frame: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
@@ -32,7 +35,7 @@ def distinct_estimates(frame: DataFrame, columns: Sequence[str], period: Column)
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(column(name))).alias(name) for name in columns
     )
-    per_period = frame.groupBy(period.alias("period")).agg(*sketches)
+    per_period = _in_merge_groups(frame, period.alias("period")).agg(*sketches)
     periods = F.explode(F.array_compact(F.array("period", F.lit("all"))))
     no_rows = frame.sparkSession.sql("SELECT 'all' AS period")
     return (
@@ -46,21 +49,28 @@ def distinct_estimates(frame: DataFrame, columns: Sequence[str], period: Column)
 
 
 def quantile_estimates(
-    frame: DataFrame, by: str, value: str, quantiles: Mapping[str, float], accuracy: int = 10_000
+    frame: DataFrame, by: str, value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per non-null ``by``, the exact ``value_count`` and the named quantiles of ``value``.
+    """Per non-null ``by``, the exact ``value_count`` and the named quantiles of a number.
 
-    Each is a value of the group, off in rank by at most ``1 / accuracy`` of the group's size.
+    Each estimate is a value that occurs in the group.
     """
-    estimates = F.percentile_approx(column(value), list(quantiles.values()), accuracy)
-    return (
-        frame.where(column(by).isNotNull() & column(value).isNotNull())
+    is_whole = isinstance(frame.schema[value].dataType, T.IntegralType)
+    number = "bigint" if is_whole else "double"
+    values = frame.select(column(by), column(value).cast(number).alias("_value"))
+    values = values.where(column(by).isNotNull() & F.col("_value").isNotNull())
+    merged = (
+        _in_merge_groups(values, column(by))
+        .agg(F.expr(f"kll_sketch_agg_{number}(_value, {_QUANTILE_SIZE}) AS sketch"))
         .groupBy(column(by))
-        .agg(
-            F.count("*").alias("value_count"),
-            *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
-        )
+        .agg(F.expr(f"kll_merge_agg_{number}(sketch, {_QUANTILE_SIZE}) AS sketch"))
     )
+    estimates = (
+        F.expr(f"kll_sketch_get_quantile_{number}(sketch, double({quantile}))").alias(name)
+        for name, quantile in quantiles.items()
+    )
+    count = F.expr(f"kll_sketch_get_n_{number}(sketch) AS value_count")
+    return merged.select(column(by), count, *estimates)
 
 
 def frequent_keys(frame: DataFrame, key: str, share: float) -> DataFrame:
@@ -96,13 +106,16 @@ def overlap_estimate(keys: DataFrame, values: DataFrame) -> DataFrame:
         for side, frame in zip(sides, (keys, values))
     ]
     merged = (
-        hashed[0]
-        .unionByName(hashed[1], allowMissingColumns=True)
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
+        _in_merge_groups(hashed[0].unionByName(hashed[1], allowMissingColumns=True))
         .agg(*(F.theta_sketch_agg(side, _SET_PRECISION).alias(side) for side in sides))
         .agg(*(F.theta_union_agg(side, _SET_PRECISION).alias(side) for side in sides))
     )
     sizes = [F.theta_sketch_estimate(side) for side in sides]
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection(*sides)), *sizes)
     return merged.select(*sizes, shared).toDF("key_estimate", "value_estimate", "shared_estimate")
+
+
+def _in_merge_groups(frame: DataFrame, *keys: Column) -> GroupedData:
+    """Group for a first, partial merge, so that no task receives a sketch from every partition."""
+    spread = frame.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return spread.groupBy(*keys, "_merge_group")

@@ -19,6 +19,12 @@ from pyspark.sql import types as T
 from objectframe.functions.names import unique_names
 from objectframe.sources.files import Folder
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Load(NamedTuple):
     """Names one change. Under one name, numbers must rise, as a stream's batch ids do."""
@@ -48,11 +54,7 @@ class StoredTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_parts: int = 1,
+        self, spark: SparkSession, path: str, combine: Step = _unchanged, max_parts: int = 1
     ):
         self.path = path
         self._spark = spark
@@ -74,12 +76,16 @@ class StoredTable:
         """Whether ``load`` has been applied."""
         return self.loads().get(load.name, -1) >= load.number
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
+    def read(self, narrow: Step = _unchanged) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame.
+
+        ``narrow`` may pick whole keys before the parts are combined, which spares the other keys
+        their shuffle.
+        """
         commit = self._latest()
         if not commit.parts:
             raise FileNotFoundError(f"No write to {self.path} has completed")
-        rows = self._scan(commit)
+        rows = narrow(self._scan(commit))
         return rows if len(commit.parts) == 1 else self._combine(rows)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:

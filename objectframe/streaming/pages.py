@@ -71,7 +71,8 @@ def announce_complete(pages: DataFrame, folder: str, every: str | None = None) -
     def merge(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             arrived.merge(batch, load)
-            touched = lookup(arrived.read(), "request_id", batch.select("request_id"))
+            requests = batch.select("request_id")
+            touched = arrived.read(lambda stored: lookup(stored, "request_id", requests))
             complete.merge(_completions(touched), load)
 
     readable = parse_pages(pages.where("page_no >= 1"), "Id string").where("records IS NOT NULL")

@@ -12,7 +12,7 @@ import pytest
 
 from objectframe.jobs import catalogs, extracts, profiles, relationships
 from objectframe.jobs.crm import DATA_TABLES
-from objectframe.operators.sketches import frequent_keys, overlap_estimate
+from objectframe.operators.sketches import frequent_keys, overlap_estimate, quantile_estimates
 from tests.support import assert_rows, database, rows
 
 
@@ -58,6 +58,19 @@ def test_quantile_estimates(spark, folder):
             assert bisect_right(exact[channel], estimate) >= (quantile - 0.001) * count - 1
 
 
+def test_quantiles_of_groups_far_larger_than_the_sketch(spark):
+    count, start = 2_000_000, 2**60 + 1
+    odd = spark.range(count, numPartitions=40).selectExpr("'all' AS kind", f"{start} + 2 * id AS n")
+    ((_, found, median),) = rows(quantile_estimates(odd, "kind", "n", {"p50": 0.5}))
+    assert found == count and median % 2 == 1
+    assert abs((median - start) / 2 / count - 0.5) <= 0.001
+
+
+def test_quantiles_of_fractions(frame):
+    fractions = frame("kind string, n double", ("a", 0.5), ("a", 2.5), ("a", 1.5), ("b", None))
+    assert rows(quantile_estimates(fractions, "kind", "n", {"p50": 0.5})) == [("a", 3, 1.5)]
+
+
 def test_overlap_estimates(spark, folder):
     sides = {
         "buyer_emails": ("lower(key_value)", "lower(Email) FROM leads"),
