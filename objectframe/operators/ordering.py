@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from objectframe.functions.names import column
 from objectframe.functions.text import numbered
 from objectframe.operators.reshape import sort_prefix
-from objectframe.operators.skew import HOT_KEY, hot_keys, is_small, shuffle_partitions
+from objectframe.operators.skew import HOT_KEY, hot_keys, is_small
+from objectframe.session import shuffle_partitions
 from objectframe.sources.scratch import pin_partitions
 
 _PREFIX = "_prefix"
@@ -166,7 +167,7 @@ def _in_ranges(frame: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     Such rows compress to almost nothing, so the number of ranges is stated, or adaptive execution
     would merge them again.
     """
-    count = [] if is_small(frame) else [shuffle_partitions(frame)]
+    count = [] if is_small(frame) else [shuffle_partitions(frame.sparkSession)]
     marked = frame.withColumn("_origin", F.spark_partition_id())
     return marked.repartitionByRange(*count, *order_by, "_origin").drop("_origin")
 

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from objectframe.session import shuffle_partitions
 from objectframe.sources.scratch import stage
 
 HOT_KEY = "_hot_key"
@@ -26,11 +27,6 @@ _PIECES_PER_PARTITION = 4
 _ROW_KEEPING_STEPS = ("Project", "Filter", "Generate", "Join")
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """Into how many partitions the frame's session shuffles."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold. Reads no rows."""
     return _size(_plan(frame)) <= _threshold(frame)
@@ -59,7 +55,7 @@ def hot_keys(frame: DataFrame, key: Column) -> DataFrame | None:
     """
     if is_small(frame):
         return None
-    all_pieces = shuffle_partitions(frame) * _PIECES_PER_PARTITION
+    all_pieces = shuffle_partitions(frame.sparkSession) * _PIECES_PER_PARTITION
     sampled = frame.select(key.alias(HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0)
     counts = sampled.groupBy(HOT_KEY).count()
     piece = counts.agg(F.greatest(F.sum("count") / all_pieces, F.lit(_MIN_SAMPLED_ROWS))).scalar()

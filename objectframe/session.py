@@ -1,10 +1,11 @@
-"""Session settings that suit the library's jobs.
+"""Starting a session that suits the library's jobs, and asking about a given one.
 
-Every job gives the same result in any session; these settings only make it cheaper.
+Every job gives the same result in any session; ``SETTINGS`` only make it cheaper.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,3 +33,13 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs within one machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_MAX_SEGMENT = 200
+
 
 def folder_name(name: str) -> str:
     """Any text as one path segment that is not hidden, holds no glob and cannot leave its parent.
 
     Different texts give different segments.
     """
-    return re.sub(r"^_|[^A-Za-z0-9_]", lambda odd: f"-{ord(odd.group()):x}-", name) or "-"
+    segment = re.sub(r"^_|[^A-Za-z0-9_]", lambda odd: f"-{ord(odd.group()):x}-", name)
+    if 0 < len(segment) <= _MAX_SEGMENT:
+        return segment
+    return f"--{hashlib.sha256(segment.encode()).hexdigest()}"
 
 
 class Folder:

@@ -5,7 +5,6 @@ Everything goes below the folder that the cluster names in ``spark.checkpoint.di
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from objectframe.session import is_local
 from objectframe.sources.files import Folder
 
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="objectframe-")
     if not context.getCheckpointDir():

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from objectframe.session import is_local, shuffle_partitions
 from objectframe.sources.files import Folder
 from objectframe.sources.tables import Load
 
 # How many micro-batches a table gathers before it is folded into one part.
 MAX_PARTS = 16
 
-_BYTES_PER_CORE = 512 * 2**20
+_BYTES_PER_PARTITION = 128 * 2**20
 
 # State is never evicted, so it must live on disk and be checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -52,7 +53,7 @@ def read_stream(
     if Folder(spark, path).is_file():
         # The file source takes a single file only if its name is given as a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    limit = bytes_per_batch or spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    limit = bytes_per_batch or shuffle_partitions(spark) * _BYTES_PER_PARTITION
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
@@ -62,8 +63,11 @@ def start(
     """Start a writer. It polls ``every`` such interval, or without one stops when caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**_STATE_SETTINGS, **partitions}):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Spark's default would open 200 state stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start()
 
 

@@ -35,9 +35,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_names_from_the_data_cannot_leave_or_share_a_folder():
-    names = ["Case", "../Case", "a/b", "a-2f-b", "_hidden", ".", "", "-", "*", "é"]
+    names = ["Case", "../Case", "a/b", "a-2f-b", "_hidden", ".", "", "-", "*", "é", "é" * 99]
     segments = [folder_name(name) for name in names]
     assert segments[0] == "Case" and len(set(segments)) == len(names)
+    assert max(map(len, segments)) <= 255
     assert not any(set(segment) & set("./*") or segment[0] == "_" for segment in segments)
 
 
