@@ -53,6 +53,7 @@ def lookup(
     keys = keys.select(key.alias(KEY)).dropna()
 
     if is_short and isinstance(value_type, (T.StringType, T.IntegralType)):
+        # These are the caller's own few values, now converted to the column's type.
         listed = value.isin([row[0] for row in keys.collect()])
         return frame.where(value.isNull() | ~listed if exclude else listed)
     return join_to_one(frame, keys.distinct(), value, KEY, "left_anti" if exclude else "left_semi")

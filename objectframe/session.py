@@ -1,6 +1,6 @@
 """Starting a session that suits the library's jobs, and asking about a given one.
 
-Every job gives the same result in any session; ``SETTINGS`` only make it cheaper.
+No result depends on ``SETTINGS``; they only make the jobs cheaper.
 """
 
 from __future__ import annotations

@@ -39,6 +39,7 @@ class _Commit(NamedTuple):
     loads: dict[str, int]
     stored_schema: dict
     columns: list[str]
+    must_combine: bool = False
 
 
 class StoredTable:
@@ -85,8 +86,10 @@ class StoredTable:
         commit = self._latest()
         if not commit.parts:
             raise FileNotFoundError(f"No write to {self.path} has completed")
+        if commit.must_combine and self._combine is _unchanged:
+            raise ValueError(f"{self.path} must be opened with the combine step that wrote it")
         rows = narrow(self._scan(commit))
-        return rows if len(commit.parts) == 1 else self._combine(rows)
+        return self._combine(rows) if commit.must_combine else rows
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole table, unless the files hold other than ``expected_rows``."""
@@ -146,7 +149,8 @@ class StoredTable:
         part = uuid.uuid4().hex
         stored.write.parquet(self._part_path(part))
         schema = stored.schema.jsonValue()
-        return _Commit(last.version + 1, [*kept_parts, part], loads, schema, columns)
+        must_combine = bool(kept_parts) and self._combine is not _unchanged
+        return _Commit(last.version + 1, [*kept_parts, part], loads, schema, columns, must_combine)
 
     def _publish(self, commit: _Commit) -> None:
         self._commits.publish(_commit_name(commit.version), json.dumps(commit._asdict()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
@@ -34,20 +34,11 @@ def track_keys(
     key, value = F.col(KEY), column(on)
     if ignore_case:
         key, value = fold_case(key), fold_case(value)
-    totals = [
-        F.sum("entry_count").alias("entry_count"),
-        F.max("last_entry_id").alias("last_entry_id"),
-        F.min("first_listed_at").alias("first_listed_at"),
-    ]
     targets = records.select(*map(column, dict.fromkeys(["Id", on])))
-
-    def per_record(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*map(column, targets.columns)).agg(*totals)
-
-    matches = StoredTable(records.sparkSession, f"{folder}/matches", per_record, MAX_PARTS)
+    matches = matches_table(records.sparkSession, folder)
 
     def merge(batch: DataFrame, load: Load) -> None:
-        matches.merge(join_to_one(targets, batch.groupBy(KEY).agg(*totals), value, KEY), load)
+        matches.merge(join_to_one(targets, _add_entries(batch), value, KEY), load)
 
     counted = entries.where(F.col(KEY).isNotNull()).select(
         key.alias(KEY),
@@ -58,6 +49,11 @@ def track_keys(
     return RunningStream(start_merging(counted, merge, folder, every), matches.read)
 
 
+def matches_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that ``track_keys`` keeps in ``folder``."""
+    return StoredTable(spark, f"{folder}/matches", _add_entries, MAX_PARTS)
+
+
 def daily_totals(
     rows: DataFrame,
     on: str,
@@ -75,13 +71,7 @@ def daily_totals(
     Keys that fit a broadcast filter the rows first, which keeps the state small. More keys than
     that meet only the daily totals, where the busiest key weighs no more than any other.
     """
-    measures = ["row_count", *sums]
-
-    def per_day(counted: DataFrame) -> DataFrame:
-        totals = (F.sum(column(name)).alias(name) for name in measures)
-        return counted.groupBy(column(on), "day").agg(*totals)
-
-    table = StoredTable(rows.sparkSession, f"{folder}/totals", per_day, MAX_PARTS)
+    table = totals_table(rows.sparkSession, folder)
     listed = stage(keys.toDF(KEY).dropna().distinct())
     filters_first = fits_broadcast(listed)
 
@@ -89,7 +79,7 @@ def daily_totals(
         return frame.join(listed, column(on) == F.col(KEY), "left_semi")
 
     def merge(batch: DataFrame, load: Load) -> None:
-        with cached(per_day(batch)) as totals:
+        with cached(_add_days(batch)) as totals:
             # Even a replayed batch must be run to its end, or its ids would not enter the state.
             totals.count()
             table.merge(totals if filters_first else only_listed(totals), load)
@@ -103,3 +93,21 @@ def daily_totals(
         *(F.coalesce(column(source), F.lit(0)).alias(name) for name, source in sums.items()),
     )
     return RunningStream(start_merging(counted, merge, folder, every), table.read)
+
+
+def totals_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that ``daily_totals`` keeps in ``folder``."""
+    return StoredTable(spark, f"{folder}/totals", _add_days, MAX_PARTS)
+
+
+def _add_entries(counted: DataFrame) -> DataFrame:
+    """Merge the entry totals of rows that agree in all other columns."""
+    totals = {"entry_count": F.sum, "last_entry_id": F.max, "first_listed_at": F.min}
+    keys = (column(name) for name in counted.columns if name not in totals)
+    return counted.groupBy(*keys).agg(*(total(name).alias(name) for name, total in totals.items()))
+
+
+def _add_days(counted: DataFrame) -> DataFrame:
+    key, day, *measures = counted.columns
+    sums = (F.sum(column(name)).alias(name) for name in measures)
+    return counted.groupBy(column(key), column(day)).agg(*sums)

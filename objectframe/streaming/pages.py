@@ -66,7 +66,7 @@ def announce_complete(pages: DataFrame, folder: str, every: str | None = None) -
     """
     spark = pages.sparkSession
     arrived = StoredTable(spark, f"{folder}/arrived", _first_arrivals, MAX_PARTS)
-    complete = StoredTable(spark, f"{folder}/complete", _earliest_completions, MAX_PARTS)
+    complete = complete_table(spark, folder)
 
     def merge(batch: DataFrame, load: Load) -> None:
         with cached(batch):
@@ -80,6 +80,11 @@ def announce_complete(pages: DataFrame, folder: str, every: str | None = None) -
     return RunningStream(start_merging(arrivals, merge, folder, every), complete.read)
 
 
+def complete_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table of complete requests that ``announce_complete`` keeps in ``folder``."""
+    return StoredTable(spark, f"{folder}/complete", _earliest_completions, MAX_PARTS)
+
+
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy(*PAGE_KEY).agg(
         F.min("fetched_at").alias("fetched_at"), F.bool_or("done").alias("done")

@@ -86,6 +86,8 @@ def test_merges_apply_once_and_fold_without_rewriting_a_large_part(spark, frame,
     assert_rows(table().read().where("n > 0"), [(9, 4), (0, 1), (1, 1), (2, 1), (3, 1)])
     assert table().loads() == {"bulk": 0, "feed": 3}
     assert part_counts == [2, 3, 3, 2, 2, 3] and bulk < parts()
+    with pytest.raises(ValueError, match="combine"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_a_load_of_another_shape_is_refused(spark, frame, tmp_path):

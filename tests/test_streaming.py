@@ -15,7 +15,12 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from objectframe.jobs import all_jobs
 from objectframe.jobs.sql import expected_results
 from objectframe.sources.responses import PAGE_SCHEMA
-from objectframe.streaming.pages import announce_complete, flatten_pages, quarantined_pages
+from objectframe.streaming.pages import (
+    announce_complete,
+    complete_table,
+    flatten_pages,
+    quarantined_pages,
+)
 from objectframe.streaming.runner import read_stream
 from tests.support import TABLES, assert_matches_sql, assert_rows, rows, stop_before_commit
 
@@ -87,6 +92,7 @@ def test_a_request_is_announced_when_its_last_missing_page_arrives(spark, frame,
         assert after(page(7, 2, 5, {"done": True})) == [(2, 5)]
     finally:
         running.query.stop()
+    assert_rows(complete_table(spark, str(tmp_path / "output")).read(), rows(running.read()))
 
 
 def test_a_page_delivered_again_adds_only_what_changed(spark, frame, tmp_path):
