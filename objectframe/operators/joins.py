@@ -26,7 +26,7 @@ def join_to_one(
     key: Column | str,
     one_key: str,
     how: str = "inner",
-    sample_from: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a side that holds each ``one_key`` once, however skewed ``key`` is.
 
@@ -34,15 +34,16 @@ def join_to_one(
     ``many``, then those of ``one`` other than its key. Null keys match nothing.
 
     A side within the session's broadcast threshold is left for Spark to broadcast. Beyond that,
-    a sample of ``key`` is counted now. Rows of a hot key, null included, are then salted over
-    several tasks, and only that key's single partner is copied to each.
+    the rows of a hot key, null included, are salted over several tasks, and only that key's single
+    partner is copied to each. No row is read before the result is.
 
-    ``sample_from`` is a frame with the same keys as ``many`` that is cheaper to compute.
+    ``hot`` gives the ``hot_keys`` of a frame that is cheaper to compute than ``many``, or of
+    several keys at once. Joins that are given the same one share its scan.
     """
     key = column(key) if isinstance(key, str) else key
     one = one.withColumnRenamed(one_key, _ONE_KEY)
     condition = key == F.col(_ONE_KEY)
-    hot = None if fits_broadcast(one) else hot_keys(sample_from or many, key)
+    hot = None if fits_broadcast(one) else hot or hot_keys(many, key)
     if hot is not None:
         pieces = F.col(PIECES)
         many = _with_pieces(with_spread(many), key, hot)

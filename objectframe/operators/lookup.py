@@ -20,6 +20,7 @@ from objectframe.functions.text import fold_case, strict_date, whole_number
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.near import one_edit_pairs
 from objectframe.operators.ordering import Sequences, number_rows
+from objectframe.operators.skew import hot_keys
 from objectframe.sources.scratch import stage
 
 Keys = DataFrame | Iterable
@@ -88,7 +89,7 @@ def repaired_keys(frame: DataFrame, on: str, keys: DataFrame) -> DataFrame:
     distinct = keys.toDF(KEY).dropna().distinct()
     changed = distinct.withColumn(on, repaired_id(KEY)).where(column(on) != F.col(KEY))
     missing = join_to_one(changed, frame.select(column(on)), KEY, on, "left_anti")
-    return join_to_one(missing, frame, on, on, sample_from=changed)
+    return join_to_one(missing, frame, on, on, hot=hot_keys(changed, column(on)))
 
 
 def key_batches(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from objectframe.functions.names import column
 from objectframe.functions.text import numbered
 from objectframe.operators.reshape import sort_prefix
-from objectframe.operators.skew import HOT_KEY, hot_keys, is_small
+from objectframe.operators.skew import HOT_KEY, fetch_hot_keys, is_small
 from objectframe.session import shuffle_partitions
 from objectframe.sources.scratch import pin_partitions
 
@@ -72,7 +72,7 @@ class Sequences:
         kept. That shares its shuffle and sort with the steps that follow.
         """
         group = F.struct(*map(column, groups))
-        hot = hot_keys(frame, group)
+        hot = fetch_hot_keys(frame, group)
         if hot is not None:
             hot, is_hot = F.broadcast(hot), group == F.col(HOT_KEY)
             whole = frame.join(hot, is_hot, "left_anti").withColumn(_SLICE, F.lit(_UNSPLIT))

@@ -19,7 +19,7 @@ HOT_KEY = "_hot_key"
 PIECES = "_pieces"
 SPREAD = "_spread"
 
-_SAMPLE_FRACTION = 0.02
+_SAMPLE_ONE_IN = 50
 _MIN_SAMPLED_ROWS = 8
 _PIECES_PER_PARTITION = 4
 
@@ -46,22 +46,40 @@ def stage_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else stage(frame)
 
 
-def hot_keys(frame: DataFrame, key: Column) -> DataFrame | None:
-    """The values of ``key`` that should be split, with the number of pieces for each, if any.
+def hot_keys(frame: DataFrame, *keys: Column) -> DataFrame | None:
+    """The values of ``keys`` that should be split, with the number of pieces for each.
 
-    A piece is a quarter of a shuffle partition's fair share of the rows, and a key is hot if it
-    has more than one. There are thus fewer than four hot keys per shuffle partition however large
-    ``frame`` is, which makes them safe to collect and broadcast. Null counts as a value.
+    Nothing is read until the result is used, and then one scan serves all ``keys``, which must be
+    of one type. A small frame needs no splitting and gives None.
+
+    A piece is a quarter of a shuffle partition's fair share of the rows, and a value is hot if it
+    has more than one. Each key thus has fewer than four hot values per shuffle partition however
+    large ``frame`` is, which makes them safe to broadcast. Null counts as a value.
+
+    Both sides of a join consult the result, so it must be the same each time it is computed. Rows
+    are therefore sampled by their place in their file; rows without one are all counted.
     """
     if is_small(frame):
         return None
-    all_pieces = shuffle_partitions(frame.sparkSession) * _PIECES_PER_PARTITION
-    sampled = frame.select(key.alias(HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sampled.groupBy(HOT_KEY).count()
-    piece = counts.agg(F.greatest(F.sum("count") / all_pieces, F.lit(_MIN_SAMPLED_ROWS))).scalar()
+    values = F.posexplode(F.array(*keys)).alias("which", HOT_KEY)
+    least_rows = _MIN_SAMPLED_ROWS * _SAMPLE_ONE_IN
+    if (place := _file_place(frame)) is not None:
+        frame = frame.withColumn(SPREAD, place).where(F.pmod(SPREAD, F.lit(_SAMPLE_ONE_IN)) == 0)
+        least_rows = _MIN_SAMPLED_ROWS
+    counts = frame.select(values).groupBy("which", HOT_KEY).count()
+    all_pieces = shuffle_partitions(frame.sparkSession) * _PIECES_PER_PARTITION * len(keys)
+    piece = counts.agg(F.greatest(F.sum("count") / all_pieces, F.lit(least_rows))).scalar()
     split = counts.select(HOT_KEY, F.ceil(F.col("count") / piece).alias(PIECES))
-    hot = split.where(F.col(PIECES) > 1).toArrow()
-    return frame.sparkSession.createDataFrame(hot, split.schema) if hot.num_rows else None
+    hot = split.where(F.col(PIECES) > 1)
+    return hot if len(keys) == 1 else hot.groupBy(HOT_KEY).agg(F.max(PIECES).alias(PIECES))
+
+
+def fetch_hot_keys(frame: DataFrame, key: Column) -> DataFrame | None:
+    """``hot_keys`` computed now, for plans that depend on whether there are any."""
+    hot = hot_keys(frame, key)
+    if hot is None or not (fetched := hot.toArrow()).num_rows:
+        return None
+    return frame.sparkSession.createDataFrame(fetched, hot.schema)
 
 
 def with_spread(frame: DataFrame) -> DataFrame:
@@ -70,14 +88,21 @@ def with_spread(frame: DataFrame) -> DataFrame:
     A row's place in its Parquet file is best, as filters can be pushed past it. Where there is no
     such place, the row's partition serves.
     """
+    place = _file_place(frame)
+    return frame.withColumn(SPREAD, F.spark_partition_id() if place is None else place)
+
+
+def _file_place(frame: DataFrame) -> Column | None:
+    """A hash of where each row lies in its Parquet file, if it stems from one such row."""
     step = frame._jdf.queryExecution().analyzed()
     while step.nodeName() in _ROW_KEEPING_STEPS:
         step = step.children().head()
     if step.nodeName() == "LogicalRelation":
         with suppress(AnalysisException):
             file = frame.metadataColumn("_metadata")
-            return frame.withColumn(SPREAD, F.hash(file["file_size"], file["row_index"]))
-    return frame.withColumn(SPREAD, F.spark_partition_id())
+            if "row_index" in frame.select(file).schema[0].dataType.names:
+                return F.hash(file["file_size"], file["row_index"])
+    return None
 
 
 def _plan(frame: DataFrame):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from objectframe.functions.names import FieldPath, column, find_name
 from objectframe.operators.joins import join_to_one
+from objectframe.operators.skew import hot_keys
 from objectframe.plans.fields import find_path
 
 RECORD_ID = "Id"
@@ -71,7 +72,8 @@ class RelatedObject:
             named = {path[0].lower() for path in deeper}
             fields = [field for field in parent.columns if () in below or field.lower() in named]
             packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(link.name))
-            joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", sample_from=rows)
+            hot = hot_keys(rows, column(link.field))
+            joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", hot)
         return joined
 
     def _followed(self, paths: Iterable[FieldPath]) -> dict[Relationship, list[FieldPath]]:

@@ -41,7 +41,7 @@ def largest_share(frame) -> float:
 
 def test_hot_keys_are_found(spark, facts):
     assert {row[0] for row in hot_keys(facts, F.col("key")).collect()} == {0, None}
-    assert hot_keys(facts, F.col("id")) is None
+    assert hot_keys(facts, F.col("id")).isEmpty()
 
 
 @pytest.mark.parametrize("from_files", [False, True])
