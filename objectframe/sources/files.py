@@ -30,6 +30,10 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether a plain file stands at the folder's path."""
         return self._fs.isFile(self._path)

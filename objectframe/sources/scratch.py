@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from objectframe.session import is_local
 from objectframe.sources.files import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="objectframe-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary("objectframe")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,6 +37,11 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
     return chosen or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for files that last until the application ends."""
+    return f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table that lasts until the application ends.
 
@@ -42,7 +49,7 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     each later reader skip the columns it does not need.
     """
     spark = frame.sparkSession
-    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -70,6 +77,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, Spark drops a query's shuffle files as soon as that query has finished.
+
+    Nothing reads the shuffles behind a staged table again, yet they would otherwise hold their
+    disk space until some later garbage collection.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @lru_cache(maxsize=8)
 def _staging_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("staging")
