@@ -144,7 +144,8 @@ def _push_up(
             (~inflow["fed"] | (inflow["least"] < F.col("least"))).alias("unsettled"),
         )
         moved, seen = stage_measured(moved, unsettled=F.count_if("unsettled"))
-        if not seen["unsettled"]:
+        # Every node starts out as fed, so the first pass cannot yet tell trees from cycles.
+        if finished and not seen["unsettled"]:
             return union_batches([*finished, moved])
         finished.append(moved.where("jump IS NULL AND NOT fed"))
         active = moved.where("jump IS NOT NULL OR fed")

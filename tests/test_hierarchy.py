@@ -29,7 +29,15 @@ def tangled_parents() -> dict[int, int | None]:
     return parents
 
 
-SHAPES = {"tangled": tangled_parents(), "one_cycle": {n: (n + 1) % 11 for n in range(11)}}
+SHAPES = {
+    "tangled": tangled_parents(),
+    "one_cycle": {n: (n + 1) % 11 for n in range(11)},
+    "rising_chain": {n: n - 1 if n else None for n in range(6)},
+    "falling_chain": {n: n + 1 if n < 5 else None for n in range(6)},
+    "star": {n: 0 if n else None for n in range(6)},
+    "single_link": {0: None, 1: 0},
+    "forest": {n: n // 3 if n > 2 else None for n in range(1, 40)},
+}
 
 
 def walk(parents: dict, node: int) -> list[int]:
@@ -72,7 +80,7 @@ def test_family_totals(frame, parents):
 
 
 def test_descendants(frame, parents):
-    listed = [-1, None, *list(parents)[3::45] * 2]
+    listed = [-1, None, *(list(parents)[3::45] or [0]) * 2]
     expected = []
     for node, parent in parents.items():
         above = [(n, steps) for steps, n in enumerate(walk(parents, node)) if n in listed]
@@ -81,6 +89,22 @@ def test_descendants(frame, parents):
     assert_rows(hierarchy.descendants(records, "id", "up", keys), expected)
 
 
+def test_clusters(frame, parents):
+    # Each link is a record that shares one key with its siblings and one with its own children.
+    trees = {node: path for node in parents if parents[(path := walk(parents, node))[-1]] is None}
+    records = [
+        (node, *((node, parents[node]) if len(path) % 2 else (parents[node], node)))
+        for node, path in trees.items()
+    ]
+    members = defaultdict(list)
+    for node, path in trees.items():
+        members[path[-1]].append(node)
+    assert_rows(
+        identity_clusters(frame("id int, a int, b int", *records), "id", [F.col("a"), F.col("b")]),
+        [(node, min(tree), len(tree)) for tree in members.values() for node in tree],
+    )
+
+
 def test_clusters_follow_long_chains_in_any_id_order(frame):
     rng = random.Random(8)
     ids = rng.sample(range(400), 400)
