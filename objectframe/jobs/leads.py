@@ -42,9 +42,11 @@ def lead_conversion_score(spark: SparkSession, folder: str) -> DataFrame:
 def lead_account_match(spark: SparkSession, folder: str) -> DataFrame:
     """The account that each lead since July 2024 means, learned from the conversions before."""
     store = open_store(spark, folder)
+    newer = store.extract("Lead", "Id, Company", _IS_NEWER)
     matcher = NameMatcher.fit(
         store.extract("Account", "Id, Name"),
         store.extract("Lead", "Company, ConvertedAccountId", _IS_OLDER),
+        upcoming=newer.select("Company"),
     )
-    suggested = matcher.suggest(store.extract("Lead", "Id, Company", _IS_NEWER), "Company")
+    suggested = matcher.suggest(newer, "Company")
     return suggested.selectExpr("Id", "suggested_id AS AccountId", "confidence")

@@ -26,7 +26,6 @@ from objectframe.sources.scratch import stage, stage_measured
 _UNRELIABLE_RATE = 0.15
 _MIN_RECORDS = 3
 _MIN_RECORD_SHARE = 0.002
-_MAX_UNRELIABLE_WORDS = 200
 
 # How far each resemblance is trusted before any example is seen, worth this many examples.
 _PRIOR_PRECISION = {"same name": 0.95, "same core": 0.85, "near name": 0.7, "near core": 0.5}
@@ -41,12 +40,18 @@ class NameMatcher:
     precision: Mapping[str, float]
     index: DataFrame
     aliases: DataFrame
+    searched: DataFrame
+    candidates: DataFrame
 
     @classmethod
-    def fit(cls, records: DataFrame, examples: DataFrame) -> NameMatcher:
+    def fit(
+        cls, records: DataFrame, examples: DataFrame, upcoming: DataFrame | None = None
+    ) -> NameMatcher:
         """Learn from ``records`` (unique id, name) and ``examples`` (typed name, id of a record).
 
-        Examples without a name or a known record are ignored.
+        Examples without a name or a known record are ignored. ``upcoming`` is one column of names
+        that ``suggest`` will be asked about. Nothing is learned from them; they only share the
+        examples' search of the records' names, which spares a second one.
         """
         names = records.toDF("id", "name").select("id", _spelling("name").alias("name"))
         typed = examples.toDF("typed", "id").select(_spelling("typed").alias("typed"), "id")
@@ -55,7 +60,11 @@ class NameMatcher:
 
         unreliable = _unreliable_words(pairs, seen["rows"])
         index = stage(_index(names, pairs, unreliable))
-        return cls(unreliable, _precision(pairs, index, unreliable), index, _aliases(pairs))
+        searched = pairs.select("typed")
+        if upcoming is not None:
+            searched = searched.union(upcoming.toDF("typed").select(_spelling("typed")))
+        found = stage(_candidates(searched, index, unreliable))
+        return cls(unreliable, _precision(pairs, found), index, _aliases(pairs), searched, found)
 
     def suggest(self, rows: DataFrame, name: str, min_confidence: float = 0.05) -> DataFrame:
         """The rows with the best ``suggested_id`` for the column ``name``, and a ``confidence``.
@@ -64,9 +73,12 @@ class NameMatcher:
         records at all. Both are null where no candidate reaches ``min_confidence``.
         """
         spelled = rows.withColumn("_typed", _spelling(column(name)))
-        typed = spelled.select(F.col("_typed").alias("typed"))
+        typed = spelled.select(F.col("_typed").alias("typed")).dropna().distinct()
+        unsearched, found = typed.join(self.searched.distinct(), "typed", "anti"), self.candidates
+        if not unsearched.isEmpty():
+            found = found.unionByName(_candidates(unsearched, self.index, self.unreliable_words))
         precision = F.create_map(*(F.lit(part) for item in self.precision.items() for part in item))
-        by_spelling = _candidates(typed, self.index, self.unreliable_words).select(
+        by_spelling = found.select(
             "typed", "id", (precision[F.col("evidence")] * F.col("share")).alias("confidence")
         )
         candidates = union_batches([by_spelling, self.aliases])
@@ -113,8 +125,8 @@ def _unreliable_words(pairs: DataFrame, pair_count: int) -> list[str]:
     )
     enough = max(_MIN_RECORDS, _MIN_RECORD_SHARE * pair_count)
     unreliable = rates.where((F.col("rate") >= _UNRELIABLE_RATE) & (F.col("records") >= enough))
-    commonest = unreliable.orderBy(F.desc("records"), "word").limit(_MAX_UNRELIABLE_WORDS)
-    return sorted(row.word for row in commonest.collect())
+    # Each such word is in a fixed share of the examples, so their number does not grow with these.
+    return sorted(row.word for row in unreliable.collect())
 
 
 def _index(names: DataFrame, pairs: DataFrame, unreliable: Sequence[str]) -> DataFrame:
@@ -156,9 +168,9 @@ def _candidates(spellings: DataFrame, index: DataFrame, unreliable: Sequence[str
     return matches.withColumn("evidence", evidence)
 
 
-def _precision(pairs: DataFrame, index: DataFrame, unreliable: Sequence[str]) -> dict[str, float]:
+def _precision(pairs: DataFrame, candidates: DataFrame) -> dict[str, float]:
     """Per kind of evidence, how often it led to the name of the record that was meant."""
-    found = _candidates(pairs, index, unreliable).select("typed", "form", "evidence")
+    found = candidates.select("typed", "form", "evidence")
     tried = pairs.groupBy("typed").agg(F.sum("count").alias("tried"))
     true_forms = pairs.select("typed", "count", F.explode(_forms("name", unreliable)).alias("form"))
     right = true_forms.groupBy("typed", "form").agg(F.sum("count").alias("right"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from objectframe.jobs.leads import lead_account_match, lead_conversion_score
+from objectframe.learning import name_matching
 from objectframe.learning.conversion import ConversionModel
 from objectframe.learning.name_matching import NameMatcher
+from objectframe.operators.near import one_edit_pairs
 from tests.support import assert_rows, rows
 
 CUTOFF = "2024-07-01"
@@ -106,3 +110,19 @@ def test_the_matcher_works_without_examples(frame):
     matcher = NameMatcher.fit(frame("id int, name string", (1, "Alder")), frame("t string, id int"))
     suggested = matcher.suggest(frame("typed string", ("ALDER",), ("Aldr",)), "typed")
     assert_rows(suggested.drop("confidence"), [("ALDER", 1), ("Aldr", 1)])
+
+
+def test_every_unreliable_word_is_kept(frame):
+    names = frame("id int, name string", *((n, f"firm{n} form{n % 250}") for n in range(750)))
+    examples = frame("typed string, id int", *((f"firm{n}", n) for n in range(750)))
+    assert NameMatcher.fit(names, examples).unreliable_words == sorted(
+        f"form{n}" for n in range(250)
+    )
+
+
+def test_upcoming_names_share_the_search_of_the_examples(frame):
+    names, typed = frame("id int, name string", (1, "Alder")), frame("typed string", ("Aldr",))
+    with mock.patch.object(name_matching, "one_edit_pairs", wraps=one_edit_pairs) as search:
+        matcher = NameMatcher.fit(names, frame("t string, id int", ("Alde", 1)), upcoming=typed)
+        assert_rows(matcher.suggest(typed, "typed").drop("confidence"), [("Aldr", 1)])
+    assert search.call_count == 1
