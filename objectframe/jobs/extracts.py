@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,25 @@ SAVED_QUERIES = {
         SELECT Id, Name, Parent.Name, RecordType.Name FROM Account
         WHERE Id IN (SELECT ConvertedAccountId FROM Lead WHERE CreatedDate >= 2024-07-01T00:00:00Z)
     """,
+    "accounts_never_won": """
+        SELECT Id FROM Account WHERE Id NOT IN (SELECT ConvertedAccountId FROM Lead)
+    """,
+    "other_known_industries": """
+        SELECT Id, Industry FROM Account WHERE Industry NOT IN ('Retail', null)
+    """,
     "queryable_custom_objects": r"""
         SELECT QualifiedApiName, Label FROM EntityDefinition
         WHERE QualifiedApiName LIKE '%\_\_c' AND IsQueryable = true
     """,
 }
 
+DATED_FILTERS = {
+    "overdue": "DueDate < TODAY AND Status = 'Open'",
+    "recent": "CreatedDate = LAST_N_DAYS:30",
+    "later": "DueDate > NEXT_N_DAYS:7 AND CreatedDate <= YESTERDAY",
+    "last_month": "CreatedDate = LAST_MONTH",
+}
+
 
 def scan_object(spark: SparkSession, folder: str) -> DataFrame:
     """Every row and field of the accounts, flat and without the service's metadata."""
@@ -91,13 +106,12 @@ def empty_placeholder(spark: SparkSession, folder: str) -> DataFrame:
 def total_size(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows four extracts of the activities would return."""
     store = open_store(spark, folder)
-    sizes = {
-        "all": store.total_size("Activity"),
-        "open": store.total_size("Activity", _IS_OPEN),
+    unlimited = store.total_sizes("Activity", {"all": None, "open": _IS_OPEN})
+    limited = {
         "open_limit_200": store.total_size("Activity", _IS_OPEN, limit=_PREVIEW_ROWS),
         "open_limit_0": store.total_size("Activity", _IS_OPEN, limit=0),
     }
-    return reshape.union_named(sizes, "extract_name")
+    return unlimited.unionByName(reshape.union_named(limited, "extract_name"))
 
 
 def order_by(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +152,25 @@ def native_query_text(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder)
     results = {name: underscored(store.saved_query(text)) for name, text in SAVED_QUERIES.items()}
     return reshape.union_named(results, "query_name")
+
+
+def relative_date_queries(
+    spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 10, 15)
+) -> DataFrame:
+    """The standard fields of the activities that each of ``DATED_FILTERS`` finds on a given day."""
+    store, start = open_store(spark, folder), "SELECT FIELDS(STANDARD) FROM Activity WHERE"
+    results = {
+        name: store.saved_query(f"{start} {condition}", as_of=as_of)
+        for name, condition in DATED_FILTERS.items()
+    }
+    return underscored(reshape.union_named(results, "query_name"))
+
+
+def catalog_parent_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogued field with the name and the current label of its object."""
+    text = """
+        SELECT Id, Label, QualifiedApiName, DataType,
+            EntityDefinition.QualifiedApiName, EntityDefinition.Label
+        FROM FieldDefinition
+    """
+    return underscored(open_store(spark, folder).saved_query(text))

@@ -10,7 +10,7 @@ from objectframe.operators import children, hierarchy
 from objectframe.operators.flatten import underscored
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.lookup import lookup
-from objectframe.operators.reshape import union_batches
+from objectframe.operators.reshape import union_named
 
 
 def parent_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,17 +73,12 @@ def grouped_query(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """The parent ids that accounts, leads and activities point to but the export lacks."""
     store = open_store(spark, folder)
-    return union_batches(
-        [
-            children.orphans(store.table(link.child), link.field, store.table(link.parent)).select(
-                F.lit(DATA_TABLES[link.child]).alias("table_name"),
-                F.lit(link.field).alias("field_name"),
-                "*",
-            )
-            for link in store.relationships
-            if link.child in ("Account", "Lead", "Activity")
-        ]
-    )
+    reports = {}
+    for child in ("Account", "Lead", "Activity"):
+        links = (link for link in store.relationships if link.child == child)
+        parents = {link.field: store.table(link.parent) for link in links}
+        reports[DATA_TABLES[child]] = children.orphans(store.table(child), parents)
+    return union_named(reports, "table_name")
 
 
 def sample_related_records(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

@@ -16,6 +16,11 @@ LEFT JOIN accounts parent ON parent.Id = account.ParentId
 LEFT JOIN record_types record_type ON record_type.Id = account.RecordTypeId
 WHERE account.Id IN (SELECT ConvertedAccountId FROM leads WHERE CreatedDate >= '2024-07-01')
 UNION ALL BY NAME
+SELECT 'accounts_never_won' AS query_name, Id
+FROM accounts ANTI JOIN leads ON accounts.Id = leads.ConvertedAccountId
+UNION ALL BY NAME
+SELECT 'other_known_industries' AS query_name, Id, Industry FROM accounts WHERE Industry != 'Retail'
+UNION ALL BY NAME
 SELECT 'queryable_custom_objects' AS query_name, QualifiedApiName, Label
 FROM entity_definitions
 WHERE ends_with(QualifiedApiName, '__c') AND IsQueryable

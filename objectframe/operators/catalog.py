@@ -32,6 +32,19 @@ def list_objects(objects: DataFrame) -> DataFrame:
     return distinct_rows(objects, [API_NAME, "Label"]).withColumnRenamed(API_NAME, "Api")
 
 
+def current_objects(objects: DataFrame) -> DataFrame:
+    """Each object's entry with the greatest version and then the least label, nulls last."""
+    version = [F.desc_nulls_last("Version")] if "Version" in objects.columns else []
+    newest_first = [*version, F.asc_nulls_last("Label")]
+    return first_rows(objects, [API_NAME], newest_first, 1, "_place").drop("_place")
+
+
+def field_parents(objects: DataFrame, fields: DataFrame) -> DataFrame:
+    """One entry for each object that has fields: its current one, or if unlisted just its name."""
+    named = fields.select(F.col(OBJECT).alias(API_NAME)).distinct()
+    return named.join(current_objects(objects), API_NAME, "left")
+
+
 def field_catalog(fields: DataFrame) -> DataFrame:
     """Every catalog row, with ``Label_index`` numbering an object's repeated labels."""
     described = fields.select(OBJECT, "ordinal", "Id", "Label", API_NAME, "DataType")
@@ -83,9 +96,7 @@ def relationships(fields: DataFrame) -> DataFrame:
 
 def data_dictionary(objects: DataFrame, fields: DataFrame) -> DataFrame:
     """One overview row for each object that either catalog knows."""
-    newest_first = [F.desc_nulls_last("Version"), F.asc_nulls_last("Label")]
-    listed = first_rows(objects, [API_NAME], newest_first, 1, "place")
-    listed = listed.select(F.col(API_NAME).alias("Api"), "Label", "place")
+    listed = current_objects(objects).selectExpr(f"{API_NAME} AS Api", "Label", "true AS listed")
     counts = {
         "field_count": F.count("*"),
         "unlabelled_fields": F.count_if(F.col("Label").isNull()),
@@ -99,7 +110,7 @@ def data_dictionary(objects: DataFrame, fields: DataFrame) -> DataFrame:
     return listed.join(counted, "Api", "full").select(
         "Api",
         "Label",
-        F.col("place").isNotNull().alias("is_listed"),
+        F.col("listed").isNotNull().alias("is_listed"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
+from objectframe.functions.text import text_list
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.reshape import collect_ordered, union_batches
 
@@ -44,11 +45,36 @@ def with_newest_children(
     )
 
 
-def orphans(children: DataFrame, link: str, parents: DataFrame) -> DataFrame:
-    """Each non-null value of ``link`` that names no parent: ``missing_id`` and ``child_count``."""
-    links = children.select("Id", column(link).alias("missing_id")).dropna(subset=["missing_id"])
-    dangling = join_to_one(links, parents.select("Id"), "missing_id", "Id", "left_anti")
-    return dangling.groupBy("missing_id").agg(F.count_distinct("Id").alias("child_count"))
+def orphans(children: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Per link in ``parents``, each non-null value that names no row of that link's parent.
+
+    The columns are ``field_name``, ``missing_id`` and ``child_count``. All links share one join.
+    """
+    values = F.posexplode(F.array(*map(column, parents))).alias("link", "missing_id")
+    links = children.select("Id", values).dropna(subset=["missing_id"])
+    known = union_batches(
+        [
+            parent.select(F.expr(f"struct({link} AS link, Id AS missing_id) AS known"))
+            for link, parent in enumerate(parents.values())
+        ]
+    )
+    dangling = join_to_one(links, known, F.struct("link", "missing_id"), "known", "left_anti")
+    field_name = text_list(parents)[F.col("link")].alias("field_name")
+    return dangling.groupBy(field_name, "missing_id").agg(
+        F.count_distinct("Id").alias("child_count")
+    )
+
+
+def with_measures(parents: DataFrame, *summaries: DataFrame) -> DataFrame:
+    """The parents with the measures of each summary, which are zero where it lacks the parent.
+
+    A summary has one row per parent id, in its first column. Children are thus reduced before any
+    join, and neither a busy parent nor several kinds of children multiply rows.
+    """
+    for summary in summaries:
+        measures = summary.columns[1:]
+        parents = parents.join(summary.toDF("Id", *measures), "Id", "left").fillna(0, measures)
+    return parents
 
 
 def is_sampled(key: Column, fraction: float, seed: int) -> Column:

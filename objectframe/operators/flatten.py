@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from enum import Enum
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -28,6 +29,8 @@ class Metadata(str, Enum):
     """Also drop every nested leaf whose path below its column holds the word, in any case."""
     KEEP_OWN = "keep_own"
     """Keep the record's own entry and drop those of its nested records."""
+    KEEP_OWN_DROP_SUBSTRING = "keep_own_drop_substring"
+    """Keep the record's own entry, and drop nested leaves as ``DROP_SUBSTRING`` does."""
     KEEP = "keep"
     """Drop nothing."""
 
@@ -35,9 +38,10 @@ class Metadata(str, Enum):
         """Whether the leaf at ``path`` survives this rule."""
         if self is Metadata.KEEP:
             return True
-        if path[0] == METADATA_FIELD and self is not Metadata.KEEP_OWN:
+        keeps_own = self in (Metadata.KEEP_OWN, Metadata.KEEP_OWN_DROP_SUBSTRING)
+        if path[0] == METADATA_FIELD and not keeps_own:
             return False
-        if self is Metadata.DROP_SUBSTRING:
+        if self in (Metadata.DROP_SUBSTRING, Metadata.KEEP_OWN_DROP_SUBSTRING):
             return not any(METADATA_FIELD in name.lower() for name in path[1:])
         return METADATA_FIELD not in path[1:]
 
@@ -55,6 +59,23 @@ def flatten(frame: DataFrame, metadata: Metadata | str = Metadata.DROP) -> DataF
     return select_paths(frame, leaf_paths(frame.schema, metadata))
 
 
+def flatten_numbered(frame: DataFrame, metadata: Metadata | str = Metadata.DROP) -> DataFrame:
+    """``flatten`` for a frame whose column names may repeat, as those of a join do.
+
+    A repeat, in any case, gets the next free number: ``Name``, ``Name2``, ``Name3``.
+    """
+    placed = frame.toDF(*map(str, range(len(frame.columns))))
+    leaves = {leaf: (frame.columns[int(leaf[0])], *leaf[1:]) for leaf in _walk(placed.schema, ())}
+    kept = {leaf: ".".join(path) for leaf, path in leaves.items() if Metadata(metadata).keeps(path)}
+    given, names = {name.lower() for name in kept.values()}, {}
+    for name in kept.values():
+        if name.lower() in names:
+            numbered = (f"{name}{number}" for number in count(2))
+            name = next(one for one in numbered if one.lower() not in given | names.keys())
+        names[name.lower()] = name
+    return placed.select([quote(*leaf) for leaf in kept]).toDF(*names.values())
+
+
 def select_paths(frame: DataFrame, paths: Sequence[FieldPath]) -> DataFrame:
     """The value at each path, in a column named by the dotted path."""
     names = _checked([".".join(path) for path in paths])

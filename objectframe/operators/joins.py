@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
@@ -20,13 +24,36 @@ _ONE_SALT = "_one_salt"
 _MANY_SALT = "_many_salt"
 
 
+class Salt(NamedTuple):
+    """The ``hot_keys`` of a join key, and the column in which rows carry their salt for it."""
+
+    hot: DataFrame | None
+    column: str = _MANY_SALT
+
+
+def shared_salts(rows: DataFrame, names: Iterable[str]) -> dict[str, Salt]:
+    """A salt for each named column. Columns of one type share one scan for their hot keys.
+
+    These salts stay on the joined rows, so that a second join on a column needs no new shuffle.
+    """
+    by_type = defaultdict(list)
+    for name in dict.fromkeys(names):
+        by_type[rows.select(column(name)).dtypes[0][1]].append(name)
+    salts: dict[str, Salt] = {}
+    for alike in by_type.values():
+        hot = hot_keys(rows, *map(column, alike))
+        for name in alike:
+            salts[name] = Salt(hot, f"_{len(salts)}{_MANY_SALT}")
+    return salts
+
+
 def join_to_one(
     many: DataFrame,
     one: DataFrame,
     key: Column | str,
     one_key: str,
     how: str = "inner",
-    hot: DataFrame | None = None,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Join rows to a side that holds each ``one_key`` once, however skewed ``key`` is.
 
@@ -37,23 +64,42 @@ def join_to_one(
     the rows of a hot key, null included, are salted over several tasks, and only that key's single
     partner is copied to each. No row is read before the result is.
 
-    ``hot`` gives the ``hot_keys`` of a frame that is cheaper to compute than ``many``, or of
-    several keys at once. Joins that are given the same one share its scan.
+    Without ``salt``, the hot keys are sought in ``many``, which is then read twice.
     """
     key = column(key) if isinstance(key, str) else key
     one = one.withColumnRenamed(one_key, _ONE_KEY)
     condition = key == F.col(_ONE_KEY)
-    hot = None if fits_broadcast(one) else hot or hot_keys(many, key)
+    hot, salted = Salt(None) if fits_broadcast(one) else salt or Salt(hot_keys(many, key))
     if hot is not None:
         pieces = F.col(PIECES)
-        many = _with_pieces(with_spread(many), key, hot)
-        many = many.withColumn(_MANY_SALT, F.pmod(SPREAD, pieces)).drop(SPREAD, PIECES)
+        if salted not in many.columns:
+            many = _with_pieces(with_spread(many), key, hot)
+            many = many.withColumn(salted, F.pmod(SPREAD, pieces)).drop(SPREAD, PIECES)
         one = _with_pieces(one, F.col(_ONE_KEY), hot)
         one = one.withColumn(_ONE_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(PIECES)
-        condition &= F.col(_MANY_SALT) == F.col(_ONE_SALT)
+        condition &= F.col(salted) == F.col(_ONE_SALT)
     return many.join(one, condition, how).drop(_ONE_KEY, _ONE_SALT, _MANY_SALT)
 
 
+def join_few_to_one(few: DataFrame, one: DataFrame, key: str, one_key: str) -> DataFrame:
+    """A left ``join_to_one`` for rows that a small limit bounds. ``one`` is not shuffled.
+
+    Spark can broadcast the few rows only in an inner join. So each probes twice: for its partner,
+    and for a blank row that is kept if there is none. The rows are computed just once, which
+    matters because a limit may pick others the next time.
+    """
+    one = one.withColumnRenamed(one_key, _ONE_KEY).dropna(subset=[_ONE_KEY])
+    blank = few.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("_is_blank"))
+    partners = one.withColumn("_is_blank", F.lit(False)).unionByName(blank, True)
+    probes = few.withColumn("_row", F.monotonically_increasing_id())
+    probes = probes.withColumn("_seeks_blank", F.explode(F.array(F.lit(False), F.lit(True))))
+    sought = F.when(~F.col("_seeks_blank"), column(key))
+    meets = (F.col("_seeks_blank") == F.col("_is_blank")) & sought.eqNullSafe(F.col(_ONE_KEY))
+    choice = F.row_number().over(Window.partitionBy("_row").orderBy("_is_blank"))
+    met = F.broadcast(probes).join(partners, meets).withColumn("_choice", choice)
+    return met.where("_choice = 1").drop("_row", "_seeks_blank", "_is_blank", "_choice", _ONE_KEY)
+
+
 def _with_pieces(side: DataFrame, key: Column, hot: DataFrame) -> DataFrame:
     """Add the number of pieces that each row's key is split into."""
     marked = side.join(F.broadcast(hot), key.eqNullSafe(F.col(HOT_KEY)), "left")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from objectframe.functions.names import column
 from objectframe.functions.record_ids import repaired_id
 from objectframe.functions.text import fold_case, strict_date, whole_number
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.near import one_edit_pairs
 from objectframe.operators.ordering import Sequences, number_rows
 from objectframe.operators.skew import hot_keys
@@ -34,7 +34,12 @@ _MAX_LITERALS = 1000
 
 
 def lookup(
-    frame: DataFrame, on: Column | str, keys: Keys, ignore_case: bool = False, exclude: bool = False
+    frame: DataFrame,
+    on: Column | str,
+    keys: Keys,
+    ignore_case: bool = False,
+    exclude: bool = False,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """The rows whose ``on`` is among ``keys``, or with ``exclude`` all the others.
 
@@ -42,7 +47,8 @@ def lookup(
     such as a list or a pandas Series. A short collection becomes a filter that reaches the scan.
 
     Keys take the type of the column, and one that does not fit it exactly matches nothing.
-    ``ignore_case`` lower-cases both sides of a text lookup; nothing is trimmed.
+    ``ignore_case`` lower-cases both sides of a text lookup; nothing is trimmed. ``salt`` is as in
+    ``join_to_one``.
     """
     value = column(on) if isinstance(on, str) else on
     value_type = frame.select(value).schema[0].dataType
@@ -57,7 +63,15 @@ def lookup(
         # These are the caller's own few values, now converted to the column's type.
         listed = value.isin([row[0] for row in keys.collect()])
         return frame.where(value.isNull() | ~listed if exclude else listed)
-    return join_to_one(frame, keys.distinct(), value, KEY, "left_anti" if exclude else "left_semi")
+    how = "left_anti" if exclude else "left_semi"
+    return join_to_one(frame, keys.distinct(), value, KEY, how, salt)
+
+
+def mark_listed(frame: DataFrame, value: Column, keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, with a column ``flag`` that is true for those that ``lookup`` finds, else null."""
+    key, value = _comparable(keys, value, frame.select(value).schema[0].dataType, False)
+    listed = keys.select(key.alias(KEY)).dropna().distinct()
+    return join_to_one(frame, listed.withColumn(flag, F.lit(True)), value, KEY, "left")
 
 
 def key_outcomes(
@@ -89,7 +103,7 @@ def repaired_keys(frame: DataFrame, on: str, keys: DataFrame) -> DataFrame:
     distinct = keys.toDF(KEY).dropna().distinct()
     changed = distinct.withColumn(on, repaired_id(KEY)).where(column(on) != F.col(KEY))
     missing = join_to_one(changed, frame.select(column(on)), KEY, on, "left_anti")
-    return join_to_one(missing, frame, on, on, hot=hot_keys(changed, column(on)))
+    return join_to_one(missing, frame, on, on, salt=Salt(hot_keys(changed, column(on))))
 
 
 def key_batches(

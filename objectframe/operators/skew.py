@@ -6,6 +6,7 @@ off can cost time but never changes a result.
 
 from __future__ import annotations
 
+import re
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,9 @@ _PIECES_PER_PARTITION = 4
 # Plan steps after which a row still stems from exactly one row of their first input.
 _ROW_KEEPING_STEPS = ("Project", "Filter", "Generate", "Join")
 
+# Plan steps whose choice of rows depends on the order in which these arrive.
+_CHANCE_STEP = re.compile(r"^[ :+-]*(?:GlobalLimit|Offset|Sample|Tail)\b", re.MULTILINE)
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold. Reads no rows."""
@@ -46,7 +50,7 @@ def stage_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else stage(frame)
 
 
-def hot_keys(frame: DataFrame, *keys: Column) -> DataFrame | None:
+def hot_keys(frame: DataFrame, *keys: Column, draw: Column | None = None) -> DataFrame | None:
     """The values of ``keys`` that should be split, with the number of pieces for each.
 
     Nothing is read until the result is used, and then one scan serves all ``keys``, which must be
@@ -57,14 +61,17 @@ def hot_keys(frame: DataFrame, *keys: Column) -> DataFrame | None:
     large ``frame`` is, which makes them safe to broadcast. Null counts as a value.
 
     Both sides of a join consult the result, so it must be the same each time it is computed. Rows
-    are therefore sampled by their place in their file; rows without one are all counted.
+    are therefore sampled by ``draw``, a hash that differs from row to row, or else by their place
+    in their file; without either, all are counted. A frame that may give other rows the next time,
+    as after a limit, is not split.
     """
-    if is_small(frame):
+    if is_small(frame) or not _is_repeatable(frame):
         return None
     values = F.posexplode(F.array(*keys)).alias("which", HOT_KEY)
     least_rows = _MIN_SAMPLED_ROWS * _SAMPLE_ONE_IN
-    if (place := _file_place(frame)) is not None:
-        frame = frame.withColumn(SPREAD, place).where(F.pmod(SPREAD, F.lit(_SAMPLE_ONE_IN)) == 0)
+    draw = _file_place(frame) if draw is None else draw
+    if draw is not None:
+        frame = frame.withColumn(SPREAD, draw).where(F.pmod(SPREAD, F.lit(_SAMPLE_ONE_IN)) == 0)
         least_rows = _MIN_SAMPLED_ROWS
     counts = frame.select(values).groupBy("which", HOT_KEY).count()
     all_pieces = shuffle_partitions(frame.sparkSession) * _PIECES_PER_PARTITION * len(keys)
@@ -92,6 +99,11 @@ def with_spread(frame: DataFrame) -> DataFrame:
     return frame.withColumn(SPREAD, F.spark_partition_id() if place is None else place)
 
 
+def _is_repeatable(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().analyzed()
+    return plan.deterministic() and not _CHANCE_STEP.search(plan.toString())
+
+
 def _file_place(frame: DataFrame) -> Column | None:
     """A hash of where each row lies in its Parquet file, if it stems from one such row."""
     step = frame._jdf.queryExecution().analyzed()

@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from objectframe.functions.names import FieldPath, column
+from objectframe.functions.names import FieldPath, column, find_name
+from objectframe.operators.joins import Salt, shared_salts
 from objectframe.operators.lookup import Keys, lookup
 from objectframe.plans.fields import Fields, field_list, lift_nested, resolve, select_fields
 from objectframe.plans.query_text import mentioned_paths
@@ -17,45 +19,63 @@ from objectframe.plans.relationships import RelatedObject
 Where = Column | str | None
 OrderBy = Column | str | Sequence[Column | str]
 
+# So many rows may be broadcast to their parents, which spares the parents a shuffle.
+_FEW_ROWS = 1000
+
 
 class RowFilter(NamedTuple):
-    """A way to narrow rows, and the field paths that it may look at."""
+    """A way to narrow rows, the field paths that it may look at, and any field it joins on."""
 
     paths: Sequence[FieldPath]
-    apply: Callable[[DataFrame], DataFrame]
+    apply: Callable[[DataFrame, Salt | None], DataFrame]
+    joins_on: str = ""
+
+
+def condition(where: Where) -> Column:
+    """SQL text or a Column as a Column. None or blank text is true."""
+    return where if isinstance(where, Column) else F.expr((where or "").strip() or "true")
 
 
 def where_filter(where: Where) -> RowFilter:
-    """Keep the rows that SQL text or a Column is true for. None or blank text keeps all."""
-    if isinstance(where, Column):
-        return RowFilter([], lambda rows: rows.where(where))
-    text = (where or "").strip()
-    return RowFilter(mentioned_paths(text), lambda rows: rows.where(text) if text else rows)
+    """Keep the rows that meet a ``condition``."""
+    paths = mentioned_paths(where) if isinstance(where, str) else []
+    return RowFilter(paths, lambda rows, _: rows.where(condition(where)))
 
 
 def key_filter(on: str, keys: Keys, ignore_case: bool) -> RowFilter:
     """Keep the rows whose field ``on`` is among ``keys``."""
-    return RowFilter(_paths([on]), lambda rows: lookup(rows, _field(rows, on), keys, ignore_case))
+
+    def apply(rows: DataFrame, salt: Salt | None) -> DataFrame:
+        return lookup(rows, _field(rows, on), keys, ignore_case, salt=salt)
+
+    return RowFilter(_paths([on]), apply, "" if ignore_case else on)
 
 
 def matching_rows(
-    source: RelatedObject, filters: Sequence[RowFilter], fields: Sequence[str] = ()
+    source: RelatedObject,
+    filters: Sequence[RowFilter],
+    fields: Sequence[str] = (),
+    paths: Sequence[FieldPath] = (),
 ) -> DataFrame:
-    """The rows that pass all filters, with the parents that the filters and ``fields`` lead to.
+    """The rows that pass all filters, with the parents that the filters and ``paths`` lead to.
 
-    Filters on the object's own fields go first, so that hot keys are sought among the rows that
-    will really be joined.
+    Nested ``fields`` become columns. Filters on the object's own fields go first, and one sample of
+    what the plain ones leave finds the hot keys for all joins.
     """
-    rows, on_parents = lift_nested(source.rows(), fields), []
-    for row_filter in filters:
-        if source.needs_parents(row_filter.paths):
-            on_parents.append(row_filter)
+    on_parents = [one for one in filters if source.needs_parents(one.paths)]
+    paths = [*paths, *(path for one in on_parents for path in one.paths)]
+    rows, joining = lift_nested(source.rows(), fields), []
+    for own in (one for one in filters if one not in on_parents):
+        if field := find_name(own.joins_on, rows.columns):
+            joining.append((field, own))
         else:
-            rows = row_filter.apply(rows)
-    filter_paths = [path for row_filter in on_parents for path in row_filter.paths]
-    rows = source.with_parents(rows, [*_paths(fields), *filter_paths])
+            rows = own.apply(rows, None)
+    salts = shared_salts(rows, [*dict(joining), *source.foreign_keys(paths)])
+    for field, own in joining:
+        rows = own.apply(rows, salts[field])
+    rows = source.with_parents(rows, paths, salts)
     for row_filter in on_parents:
-        rows = row_filter.apply(rows)
+        rows = row_filter.apply(rows, None)
     return rows
 
 
@@ -66,16 +86,34 @@ def compose(
     order_by: OrderBy = (),
     limit: int | None = None,
 ) -> DataFrame:
-    """The chosen fields of the first matching rows, with nested records still whole."""
+    """The chosen fields of the first matching rows, with nested records still whole.
+
+    Unless a filter or the order may need a parent, the limit is taken before parents are joined.
+    """
     names = field_list(fields, source.rows().columns)
     order = _sort_keys(order_by)
     sort_fields = [key for key, _ in order if isinstance(key, str)]
-    rows = matching_rows(source, filters, [*names, *sort_fields])
-    if order:
-        keys = [(_field(rows, key) if isinstance(key, str) else key, down) for key, down in order]
-        rows = rows.orderBy(*(key.desc() if down else key for key, down in keys))
-    selected = select_fields(rows, names or source.rows().columns)
-    return selected if limit is None else selected.limit(limit)
+    used = [*names, *sort_fields]
+    deciding = [*_paths(sort_fields), *(path for one in filters for path in one.paths)]
+    limit_first = (
+        limit is not None
+        and len(sort_fields) == len(order)
+        and source.needs_parents(_paths(names))
+        and not source.needs_parents(deciding)
+    )
+    if limit_first:
+        first = _sorted(matching_rows(source, filters, used), order).limit(limit)
+        add_parents = source.with_few_parents if limit <= _FEW_ROWS else source.with_parents
+        rows = add_parents(first, _paths(names))
+    else:
+        rows = matching_rows(source, filters, used, _paths(used))
+    selected = select_fields(_sorted(rows, order), names or source.rows().columns)
+    return selected if limit is None or limit_first else selected.limit(limit)
+
+
+def _sorted(rows: DataFrame, order: Sequence[tuple[Column | str, bool]]) -> DataFrame:
+    keys = [(_field(rows, key) if isinstance(key, str) else key, down) for key, down in order]
+    return rows.orderBy(*(key.desc() if down else key for key, down in keys)) if keys else rows
 
 
 def _sort_keys(order_by: OrderBy) -> list[tuple[Column | str, bool]]:

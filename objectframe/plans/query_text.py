@@ -1,51 +1,38 @@
 """Running query text over named objects. Spark SQL does all the parsing.
 
 Saved queries in the service's dialect differ from Spark SQL in two ways. A few things are spelled
-otherwise, which substitutions cover. And paths such as ``Account.Name`` stand in for joins, which
-works once each path is the name of a column.
+otherwise, which ``dialect`` covers. And paths such as ``Account.Name``, like subqueries after
+``IN``, stand in for joins, which works once each is the name of a column.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from objectframe.functions.names import FieldPath, find_name, quote
+from objectframe.functions.names import FieldPath, column, find_name, quote
+from objectframe.operators.lookup import mark_listed
+from objectframe.plans.dialect import NAME, PATH, mask, to_spark_sql, unmask
 from objectframe.plans.fields import lift_nested, resolve
 from objectframe.plans.relationships import RelatedObject
 
 Arguments = Mapping[str, object] | Sequence[object] | None
 
-_STRING_OR_COMMENT = re.compile(
-    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)""", re.DOTALL
-)
-_NAME = r"(?:[^\W\d]\w*|`[^`]+`)"
-_PATH = rf"{_NAME}(?:\.{_NAME})*"
-_ALL_FIELDS = r"\bFIELDS\s*\(\s*ALL\s*\)(?=[\s\S]*?\bFROM\s+(\w+))"
-
-# The service's spellings and their Spark SQL: a catalogued field's object, counts, calendar parts,
-# unquoted times and dates, and null tests.
-_SPELLINGS = {
-    r"\bEntityDefinition\.QualifiedApiName\b": "object_name",
-    r"\bCOUNT\s*\(\s*\)": "count(*)",
-    r"\bCOUNT_DISTINCT\s*\(": "count(DISTINCT ",
-    r"\bCALENDAR_(YEAR|QUARTER|MONTH)\s*\(": r"\1(",
-    r"\bDAY_ONLY\s*\(": "date(",
-    r"\b(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d:?\d\d)": (
-        r"convert_timezone('\2', 'UTC', TIMESTAMP_NTZ'\1')"
-    ),
-    r"\b(\d{4}-\d\d-\d\d)\b": r"DATE'\1'",
-    r"(?:!=|<>)\s*NULL\b": " IS NOT NULL",
-    r"(?<![<>])=\s*NULL\b": " IS NULL",
-}
+_FIELD_SET = re.compile(r"\bFIELDS\s*\(\s*(ALL|STANDARD|CUSTOM)\s*\)", re.IGNORECASE)
+_FROM = re.compile(rf"\bFROM\s+({NAME})", re.IGNORECASE)
+_IN_SUBQUERY = re.compile(rf"({PATH})\s+(NOT\s+)?IN\s*(?=\(\s*SELECT\b)", re.IGNORECASE)
+_CUSTOM_SUFFIX = "__c"
 
 
 def mentioned_paths(text: str) -> list[FieldPath]:
     """Every name or dotted path outside strings and comments. Keywords are included."""
-    return list(map(_steps, re.findall(_PATH, " ".join(_STRING_OR_COMMENT.split(text)[::2]))))
+    return list(map(_steps, re.findall(PATH, mask(text)[0])))
 
 
 def run_sql(
@@ -56,7 +43,7 @@ def run_sql(
     for name, view in views.items():
         objects[name].createTempView(view)
     bindings = ", ".join(f"{quote(name)} AS (TABLE {view})" for name, view in views.items())
-    query = f"({text.rstrip().rstrip(';')}\n)"
+    query = f"({unmask(*mask(text))})"
     values = dict(args) if isinstance(args, Mapping) else list(args or ())
     try:
         return spark.sql(f"WITH {bindings} {query}" if views else query, values)
@@ -68,28 +55,85 @@ def run_sql(
 
 
 def run_saved(
-    spark: SparkSession, text: str, sources: Sequence[RelatedObject], args: Arguments = None
+    spark: SparkSession,
+    text: str,
+    sources: Sequence[RelatedObject],
+    args: Arguments,
+    today: dt.date,
 ) -> DataFrame:
     """Run one query in the service's dialect over ``sources``."""
-    paths = [path for path in mentioned_paths(text) if len(path) > 1]
-    objects = {source.name: _with_path_columns(source, paths) for source in sources}
-    added = {s.name: objects[s.name].columns[len(s.rows().columns) :] for s in sources}
-    path_columns = [name for names in added.values() for name in names]
-
-    def as_column(match: re.Match) -> str:
-        path = _steps(match.group())
-        for start in (0, 1):
-            if name := find_name(".".join(path[start:]), path_columns):
-                return quote(*path[:start], name)
-        return match.group()
-
-    def own_fields(match: re.Match) -> str:
-        hidden = added.get(find_name(match.group(1), added))
-        return f"* EXCEPT ({', '.join(map(quote, hidden))})" if hidden else "*"
-
-    for pattern, replacement in {_PATH: as_column, _ALL_FIELDS: own_fields, **_SPELLINGS}.items():
-        text = _substitute(text, pattern, replacement)
-    return run_sql(spark, text, objects, args)
+    code, strings = mask(text)
+    if not isinstance(args, Mapping):
+        # A subquery is run by itself, so its markers cannot go by position.
+        numbers = count()
+        code = re.sub(r"\?", lambda _: f":value{next(numbers)}", code)
+        args = {f"value{number}": value for number, value in enumerate(args or ())}
+    by_name = {source.name: source for source in sources}
+    return _SavedQuery(spark, by_name, strings, args, today).run(code)
+
+
+@dataclass(frozen=True)
+class _SavedQuery:
+    """What a saved query shares with its subqueries."""
+
+    spark: SparkSession
+    sources: Mapping[str, RelatedObject]
+    strings: list[str]
+    args: Mapping[str, object]
+    today: dt.date
+
+    def run(self, code: str) -> DataFrame:
+        lookups = {}
+        while found := _IN_SUBQUERY.search(code):
+            end, flag = _closing_bracket(code, found.end()), f"_listed{len(lookups)}"
+            name = self._object(_FROM.findall(code, 0, found.start())[-1:])
+            lookups[flag] = name, _steps(found[1]), self.run(code[found.end() + 1 : end])
+            test = f"({flag} IS NULL)" if found[2] else f"({flag} IS NOT NULL)"
+            code = code[: found.start()] + test + code[end + 1 :]
+        if re.search(r"\bIN\s*\(\s*SELECT\b", code, re.IGNORECASE):
+            raise ValueError("Only a field can be looked up in a subquery")
+
+        paths = [*mentioned_paths(code), *(path for _, path, _ in lookups.values())]
+        paths = [path for path in paths if len(path) > 1]
+        objects = {name: _with_path_columns(one, paths) for name, one in self.sources.items()}
+        code = re.sub(PATH, lambda path: _as_column(path[0], objects), code)
+        code = _FIELD_SET.sub(self._field_set, code)
+        for flag, (name, path, keys) in lookups.items():
+            rows = objects[name]
+            field = find_name(".".join(path), rows.columns) or ".".join(path[1:] or path)
+            objects[name] = mark_listed(rows, column(field), keys, flag)
+        sql = unmask(to_spark_sql(code, self.today), self.strings)
+        return run_sql(self.spark, sql, objects, self.args).drop(*lookups)
+
+    def _object(self, names: list[str]) -> str:
+        name = find_name("".join(names).strip("`"), self.sources)
+        if name is None:
+            raise KeyError(f"The query must read one of the objects {list(self.sources)}")
+        return name
+
+    def _field_set(self, match: re.Match) -> str:
+        stored = self.sources[self._object(_FROM.findall(match.string, match.end())[:1])].rows()
+        is_custom = {"ALL": (False, True), "STANDARD": (False,), "CUSTOM": (True,)}[match[1].upper()]
+        names = [name for name in stored.columns if name.endswith(_CUSTOM_SUFFIX) in is_custom]
+        # An empty struct holds the place in the list, and flattens to no column.
+        return ", ".join(map(quote, names)) or "struct()"
+
+
+def _closing_bracket(code: str, opening: int) -> int:
+    depths = list(accumulate({"(": 1, ")": -1}.get(character, 0) for character in code[opening:]))
+    if 0 not in depths:
+        raise ValueError("A subquery lacks its closing bracket")
+    return opening + depths.index(0)
+
+
+def _as_column(text: str, objects: Mapping[str, DataFrame]) -> str:
+    """A path, with or without an alias before it, as the dotted column that holds it, if any."""
+    path = _steps(text)
+    dotted = [name for rows in objects.values() for name in rows.columns if "." in name]
+    for start in (0, 1):
+        if name := find_name(".".join(path[start:]), dotted):
+            return quote(*path[:start], name)
+    return text
 
 
 def _with_path_columns(source: RelatedObject, paths: Sequence[FieldPath]) -> DataFrame:
@@ -105,17 +149,10 @@ def _with_path_columns(source: RelatedObject, paths: Sequence[FieldPath]) -> Dat
             elif len(found) > 1:
                 wanted[".".join(found)] = found
     stored, dotted = source.rows(), [".".join(path) for path in wanted.values()]
-    joined = source.with_parents(lift_nested(stored, dotted), wanted.values())
+    joined = source.with_parents(lift_nested(stored, dotted), list(wanted.values()))
     selected = (quote(*resolve(joined.schema, name)) for name in [*stored.columns, *dotted])
     return joined.select(*selected).toDF(*stored.columns, *wanted)
 
 
 def _steps(path: str) -> FieldPath:
-    return tuple(name.strip("`") for name in re.findall(_NAME, path))
-
-
-def _substitute(text: str, pattern: str, replacement: str | Callable[[re.Match], str]) -> str:
-    """Replace a pattern, in any case, everywhere but in strings and comments."""
-    pieces = _STRING_OR_COMMENT.split(text)
-    pieces[::2] = [re.sub(pattern, replacement, code, flags=re.IGNORECASE) for code in pieces[::2]]
-    return "".join(pieces)
+    return tuple(name.strip("`") for name in re.findall(NAME, path))

@@ -7,15 +7,14 @@ delivered. Field lists and filters then need no special treatment for it.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import FieldPath, column, find_name
-from objectframe.operators.joins import join_to_one
-from objectframe.operators.skew import hot_keys
+from objectframe.operators.joins import Salt, join_few_to_one, join_to_one, shared_salts
 from objectframe.plans.fields import find_path
 
 RECORD_ID = "Id"
@@ -23,15 +22,16 @@ RECORD_ID = "Id"
 
 @dataclass(frozen=True)
 class Relationship:
-    """From ``child``, the path step ``name`` leads to the ``parent`` whose ``Id`` is in ``field``.
+    """From ``child``, the path step ``name`` leads to the ``parent`` whose ``key`` is ``field``.
 
-    The parent must hold each ``Id`` once, or its children are repeated.
+    The parent must hold each ``key`` once, or its children are repeated.
     """
 
     child: str
     name: str
     field: str
     parent: str
+    key: str = RECORD_ID
 
 
 @dataclass(frozen=True)
@@ -57,24 +57,40 @@ class RelatedObject:
             return None if found is None else (link.name, *found)
         return find_path(self.rows().schema, path)
 
-    def with_parents(self, rows: DataFrame, paths: Iterable[FieldPath]) -> DataFrame:
+    def foreign_keys(self, paths: Iterable[FieldPath]) -> list[str]:
+        """The object's fields through which the paths lead to parents."""
+        return [link.field for link in self._followed(paths)]
+
+    def with_parents(
+        self, rows: DataFrame, paths: Sequence[FieldPath], salts: Mapping[str, Salt] | None = None
+    ) -> DataFrame:
         """Add to rows of the object a struct for each relationship that ``paths`` start with.
 
         Each struct holds only the fields that the paths name, or all if a path ends at it, and is
         null if the parent is unknown. Grandparents are joined to the parent first, so the child,
-        which is usually the largest table, meets one join per direct parent.
+        which is usually the largest table, meets one join per direct parent. ``salts`` are the
+        ``shared_salts`` of the ``foreign_keys``, if the caller has them already.
         """
-        joined = rows
+        salts = salts or shared_salts(rows, self.foreign_keys(paths))
+        for link, parent in self._parents(paths):
+            rows = join_to_one(rows, parent, link.field, link.key, "left", salts[link.field])
+        return rows
+
+    def with_few_parents(self, rows: DataFrame, paths: Sequence[FieldPath]) -> DataFrame:
+        """``with_parents`` for rows that a small limit bounds; no direct parent is shuffled."""
+        for link, parent in self._parents(paths):
+            rows = join_few_to_one(rows, parent, link.field, link.key)
+        return rows
+
+    def _parents(self, paths: Iterable[FieldPath]) -> Iterator[tuple[Relationship, DataFrame]]:
+        """Each followed relationship, with its parent as a key and one struct."""
         for link, below in self._followed(paths).items():
             deeper = [path for path in below if path]
             above = replace(self, name=link.parent)
             parent = above.with_parents(above.rows(), deeper)
-            named = {path[0].lower() for path in deeper}
-            fields = [field for field in parent.columns if () in below or field.lower() in named]
-            packed = parent.select(RECORD_ID, F.struct(*map(column, fields)).alias(link.name))
-            hot = hot_keys(rows, column(link.field))
-            joined = join_to_one(joined, packed, link.field, RECORD_ID, "left", hot)
-        return joined
+            named = [*(path[0] for path in deeper), *(above.rows().columns if () in below else ())]
+            fields = [column(field) for field in parent.columns if find_name(field, named)]
+            yield link, parent.select(column(link.key), F.struct(*fields).alias(link.name))
 
     def _followed(self, paths: Iterable[FieldPath]) -> dict[Relationship, list[FieldPath]]:
         """The rest of each path by its first relationship. A stored column of that name wins."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import find_name
+from objectframe.functions.text import text_list
 from objectframe.operators import catalog
-from objectframe.operators.flatten import Metadata, flatten, leaf_paths
+from objectframe.operators.flatten import Metadata, flatten, flatten_numbered, leaf_paths
 from objectframe.operators.lookup import Keys
 from objectframe.operators.reshape import with_placeholder
 from objectframe.plans import query_text
@@ -17,6 +19,7 @@ from objectframe.plans.extract import (
     OrderBy,
     Where,
     compose,
+    condition,
     key_filter,
     matching_rows,
     where_filter,
@@ -31,6 +34,11 @@ from objectframe.sources.local import local_frame
 OBJECT_CATALOG = "EntityDefinition"
 FIELD_CATALOG = "FieldDefinition"
 
+# A field's parent is its object's current entry, as the object catalog may hold several.
+_FIELD_PARENT = Relationship(
+    FIELD_CATALOG, OBJECT_CATALOG, catalog.OBJECT, f"current {OBJECT_CATALOG}", catalog.API_NAME
+)
+
 
 class ObjectStore:
     """Named objects and the relationships between them.
@@ -109,9 +117,16 @@ class ObjectStore:
         """One row with the ``totalSize`` of the extract that has this filter and limit."""
         if limit is not None and limit < 0:
             raise ValueError("A limit cannot be negative")
-        size = F.count("*") if limit is None else F.least(F.count("*"), F.lit(limit))
-        rows = matching_rows(self._related(name), [where_filter(where)])
-        return rows.agg(size.alias("totalSize"))
+        rows = matching_rows(self._related(name), [where_filter(where)]).select()
+        return (rows if limit is None else rows.limit(limit)).agg(F.count("*").alias("totalSize"))
+
+    def total_sizes(self, name: str, filters: Mapping[str, Where]) -> DataFrame:
+        """Per ``extract_name`` in ``filters``, the ``totalSize`` of its extract, from one scan."""
+        paths = [path for where in filters.values() for path in where_filter(where).paths]
+        sizes = F.array(*(F.count_if(condition(where)) for where in filters.values()))
+        counted = matching_rows(self._related(name), [], paths=paths).agg(sizes.alias("sizes"))
+        named = F.map_from_arrays(text_list(filters), F.col("sizes").cast("array<bigint>"))
+        return counted.select(F.explode(named).alias("extract_name", "totalSize"))
 
     def lookup(
         self,
@@ -140,21 +155,33 @@ class ObjectStore:
         """Run a Spark SQL query in which the objects are tables, and flatten its result.
 
         ``args`` are bound to ``:name`` or ``?`` markers as values, never read as query text.
+        Columns that share a name are numbered: ``Name``, ``Name2``.
         """
         objects = {name: self.table(name) for name in self._mentioned_objects(text)}
-        return flatten(query_text.run_sql(self.spark, text, objects, args), metadata)
+        return flatten_numbered(query_text.run_sql(self.spark, text, objects, args), metadata)
 
     def saved_query(
-        self, text: str, args: Arguments = None, metadata: Metadata | str = Metadata.DROP
+        self,
+        text: str,
+        args: Arguments = None,
+        metadata: Metadata | str = Metadata.DROP,
+        *,
+        as_of: dt.date | None = None,
     ) -> DataFrame:
         """Like ``query``, for text written in the service's own dialect.
 
-        It may use ``FIELDS(ALL)``, relationship paths, unquoted dates and times, ``= null`` and the
-        service's counting and calendar functions. Comparisons follow Spark SQL. Child subqueries
-        and relative dates are refused.
+        It may use ``FIELDS(ALL)``, ``STANDARD`` or ``CUSTOM``, relationship paths, unquoted dates
+        and times, and the service's counting and calendar functions. Relative dates such as
+        ``LAST_N_DAYS:30`` span whole UTC days, counted from ``as_of`` or else from today.
+
+        Null is a value, so a null field meets every negated condition. ``[NOT] IN (SELECT ...)``
+        works as a lookup does, where null keys match nothing. Text compares exactly. Child
+        subqueries and fiscal periods are refused.
         """
         sources = [self._related(name) for name in self._mentioned_objects(text)]
-        return flatten(query_text.run_saved(self.spark, text, sources, args), metadata)
+        today = as_of or dt.datetime.now(dt.timezone.utc).date()
+        rows = query_text.run_saved(self.spark, text, sources, args, today)
+        return flatten_numbered(rows, metadata)
 
     def repeated_ids(self, name: str) -> DataFrame:
         """The ids that an object holds more than once. A relationship's parent must have none."""
@@ -194,7 +221,17 @@ class ObjectStore:
         return found
 
     def _related(self, name: str) -> RelatedObject:
-        return RelatedObject(self._stored_name(name), self.relationships, self.table)
+        links = (_FIELD_PARENT, *self.relationships)
+        return RelatedObject(self._stored_name(name), links, self._table_or_parent)
+
+    def _table_or_parent(self, name: str) -> DataFrame:
+        if name != _FIELD_PARENT.parent:
+            return self.table(name)
+        if OBJECT_CATALOG in self.names:
+            listed = self.table(OBJECT_CATALOG)
+        else:
+            listed = self.objects().withColumnRenamed("Api", catalog.API_NAME)
+        return catalog.field_parents(listed, self.table(FIELD_CATALOG))
 
     def _mentioned_objects(self, text: str) -> list[str]:
         words = {path[0].lower() for path in mentioned_paths(text) if len(path) == 1}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from objectframe.sources.tables import StoredTable
@@ -57,12 +59,41 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """The frame has the column names, types and rows that the SQL gives on the same export."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str, summed: bool = False) -> None:
+    """The frame has the column names, types and rows that the SQL gives on the same export.
+
+    With ``summed``, the last column is a sum of doubles, whose last digits depend on its order.
+    """
     with database(folder) as connection:
         expected = connection.sql(sql)
         assert frame.dtypes == list(zip(expected.columns, map(_spark_type, expected.types)))
-        assert_rows(frame, expected.fetchall())
+        wanted = expected.fetchall()
+    if not summed:
+        return assert_rows(frame, wanted)
+    found = rows(frame)
+    assert len(found) == len(wanted)
+    assert _sums(found) == pytest.approx(_sums(wanted), rel=1e-12, nan_ok=True)
+
+
+def scans(frame: DataFrame, path: str) -> list[int]:
+    """Run the frame, and give the rows read by each scan of files whose path holds ``path``."""
+    frame.collect()
+    pending, read = [frame._jdf.queryExecution().executedPlan()], {}
+    while pending:
+        step = pending.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(step.plan())
+        elif kind.startswith("Reused"):
+            pending.append(step.child())
+        elif kind == "FileSourceScanExec" and path in str(step.relation().location().rootPaths()):
+            metric = step.metrics().apply("numOutputRows")
+            read[metric.id()] = metric.value()
+        for below in (step.children(), step.subqueries()):
+            pending += (below.apply(place) for place in range(below.size()))
+    return list(read.values())
 
 
 def plan(frame: DataFrame, mode: str = "formatted") -> str:
@@ -104,6 +135,10 @@ def stop_before_commit(path_ending: str):
     return mock.patch.object(StoredTable, "_publish", publish_or_stop)
 
 
+def _sums(table: list[tuple]) -> dict:
+    return {row[:-1]: math.nan if row[-1] is None else row[-1] for row in table}
+
+
 def _hashable(value):
     return tuple(map(_hashable, value)) if isinstance(value, (list, tuple)) else value
 

@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from objectframe import ObjectStore
+from objectframe import ObjectStore, Relationship
 from objectframe.jobs import all_jobs
 from objectframe.jobs.crm import open_store
-from tests.support import plan, rows
+from tests.support import plan, rows, scans, settings
 
 JOBS = all_jobs()
 
@@ -105,3 +105,45 @@ def test_composing_an_extract_reads_no_rows(spark):
 def test_sorted_jobs_deliver_their_rows_in_order(spark, export, name):
     keys = [row[0] for row in rows(JOBS[name](spark, export))]
     assert keys and keys == sorted(keys)
+
+
+@pytest.mark.parametrize("limit", [None, 5, 5000])
+def test_composing_with_a_parent_path_reads_no_rows(spark, large_data, limit):
+    unreadable = spark.range(5).selectExpr("string(raise_error('a row was read')) AS Id")
+    objects = {"Task": unreadable.toDF("ThingId"), "Thing": unreadable}
+    store = ObjectStore(spark, objects, [Relationship("Task", "Thing", "ThingId", "Thing")])
+    assert store.extract("Task", "Thing.Id", limit=limit).columns == ["Thing.Id"]
+
+
+def test_a_limited_size_counts_no_more_than_its_limit(spark, export):
+    store = open_store(spark, export)
+    assert "Scan parquet" not in plan(store.total_size("Activity", limit=0))
+    limited = plan(store.total_size("Activity", limit=200), "simple")
+    assert re.search(r"count\(1\).*LocalLimit 200.*ReadSchema: struct<>", limited, re.DOTALL)
+    assert len(scans(JOBS["total_size"](spark, export), "activities")) == 2
+
+
+def test_a_preview_neither_samples_the_child_nor_shuffles_the_parent(spark, export, large_data):
+    preview = open_store(spark, export).extract("Activity", "Id, Account.Name", limit=5)
+    text = plan(preview, "simple")
+    assert "BroadcastHashJoin" in text and not re.search("SortMergeJoin|ShuffledHash|_salt", text)
+    assert len(scans(preview, "activities")) == len(scans(preview, "accounts")) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["parent_fields", "listed_accounts_open_activities", "orphan_references"]
+)
+def test_the_fact_table_is_read_once_and_sampled_once(spark, export, large_data, name):
+    assert "_many_salt" in plan(JOBS[name](spark, export))
+    # A sample that finds no hot key would otherwise vanish from the final plan.
+    pruning = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    with settings(spark, {"spark.sql.adaptive.optimizer.excludedRules": pruning}):
+        assert len(scans(JOBS[name](spark, export), "activities")) == 2
+
+
+def test_a_saved_anti_join_does_not_broadcast_its_subquery(spark, export, large_data):
+    saved = "SELECT Id FROM Account WHERE Id NOT IN (SELECT ConvertedAccountId FROM Lead)"
+    result = open_store(spark, export).saved_query(saved)
+    broadcasts = re.findall(r"Broadcast\w+Join .*", plan(result, "simple"))
+    assert all("_hot_key" in join for join in broadcasts)
+    assert "_many_salt" in plan(result) and not result.isEmpty()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from objectframe import Metadata, ObjectStore, Relationship
 from objectframe.operators.catalog import FIELD_SCHEMA
+from objectframe.plans import dates
 from tests.support import assert_rows, rows, settings, values
 
 ACCOUNT_COLUMNS = ["Id", "Name", "ParentId", "OwnerId", "Created", "Site.city", "Site.geo.lat"]
@@ -254,7 +255,7 @@ def test_saved_query_spellings(spark, store, where, ids):
     "text",
     [
         "SELECT Id, (SELECT Id FROM Children) FROM Account",
-        "SELECT Id FROM Account WHERE Created = LAST_N_DAYS:30",
+        "SELECT Id FROM Account WHERE Created = LAST_FISCAL_YEAR",
     ],
 )
 def test_unsupported_saved_queries_fail_rather_than_mislead(store, text):
@@ -262,6 +263,111 @@ def test_unsupported_saved_queries_fail_rather_than_mislead(store, text):
         store.saved_query(text)
 
 
+@pytest.mark.parametrize(
+    ("where", "ids"),
+    [
+        ("OwnerId != 'u1'", "a2 a3"),
+        ("NOT OwnerId = 'u1'", "a2 a3"),
+        ("NOT (OwnerId = 'u1' OR Name = 'Acme') AND Id > 'a'", "a3"),
+        ("(NOT Name LIKE '%e%')", "a3 a4"),
+        ("Name NOT LIKE '%e%'", "a3 a4"),
+        ("NOT Owner.IsActive", "a2 a3"),
+        ("NOT Created < 2024-01-02T00:00:00Z", "a2 a3 a4"),
+        ("Name IS NOT NULL AND NOT CALENDAR_YEAR(Created) = 2024", "a3"),
+        ("OwnerId IN ('u2', null)", "a2 a3"),
+        ("OwnerId IN ('u2', 'null')", "a2"),
+        ("OwnerId NOT IN ('u1')", "a2 a3"),
+        ("OwnerId NOT IN ('u1', null)", "a2"),
+        ("Owner.Name NOT IN (null, 'Al (not) in')", "a1 a2 a4"),
+        ("Id NOT IN (SELECT ParentId FROM Account)", "a2 a3 a4"),
+        ("OwnerId NOT IN (SELECT Id FROM User WHERE Name IN ('Kim', ')'))", "a2 a3"),
+        ("Parent.OwnerId IN (SELECT Id FROM User) OR Id = 'a4'", "a2 a3 a4"),
+        ("ParentId IN (SELECT Id FROM Account WHERE OwnerId IN (SELECT Id FROM User))", "a2 a3"),
+    ],
+)
+def test_null_is_a_value_in_saved_queries(store, where, ids):
+    found = store.saved_query(f"SELECT FIELDS(ALL) FROM Account WHERE {where}")
+    assert (found.columns, values(found)) == (ACCOUNT_COLUMNS, ids.split())
+
+
+def test_positional_values_reach_a_subquery(store):
+    text = "SELECT Id FROM Account WHERE Id > ? AND OwnerId IN (SELECT Id FROM User WHERE Name = ?)"
+    assert values(store.saved_query(text, ["a1", "Kim"])) == ["a4"]
+
+
+@pytest.mark.parametrize(
+    ("where", "ids"),
+    [
+        ("Created = TODAY", "a2"),
+        ("Created != today", "a1 a3 a4"),
+        ("NOT Created <= YESTERDAY", "a2 a3 a4"),
+        ("Created < TODAY OR Name = 'Created = TODAY'", "a1"),
+        ("Created >= TOMORROW", "a4"),
+        ("Created > NEXT_N_DAYS:1", "a4"),
+        ("Parent.Created = LAST_N_DAYS:1", "a2 a3"),
+    ],
+)
+def test_relative_dates_count_from_the_given_day(store, where, ids):
+    found = store.saved_query(f"SELECT Id FROM Account WHERE {where}", as_of=dt.date(2024, 1, 2))
+    assert values(found) == ids.split()
+
+
+@pytest.mark.parametrize(
+    ("words", "first", "after"),
+    [
+        ("LAST_N_DAYS:30", "2024-01-15", "2024-02-15"),
+        ("NEXT_90_DAYS", "2024-02-15", "2024-05-15"),
+        ("N_DAYS_AGO:14", "2024-01-31", "2024-02-01"),
+        ("THIS_WEEK", "2024-02-12", "2024-02-19"),
+        ("LAST_N_MONTHS:2", "2023-12-01", "2024-02-01"),
+        ("NEXT_QUARTER", "2024-04-01", "2024-07-01"),
+        ("LAST_YEAR", "2023-01-01", "2024-01-01"),
+    ],
+)
+def test_spans_of_relative_dates(words, first, after):
+    assert tuple(map(str, dates.span(words, dt.date(2024, 2, 14)))) == (first, after)
+
+
+def test_standard_and_custom_fields(spark, frame, store):
+    custom = ObjectStore(spark, {"Site": frame("Id int, Area__c int, Name int", (1, 2, 3))})
+    assert custom.saved_query("SELECT FIELDS(STANDARD) FROM Site").columns == ["Id", "Name"]
+    assert custom.saved_query("SELECT FIELDS(CUSTOM) FROM Site").columns == ["Area__c"]
+    assert store.saved_query("SELECT FIELDS(CUSTOM), Id FROM User").columns == ["Id"]
+
+
+def test_a_field_has_its_objects_current_entry_as_parent(spark, frame, store):
+    entries = frame(
+        "QualifiedApiName string, Label string, Version int, IsQueryable boolean",
+        *[("User", "Old", 1, True), ("User", "Staff", 2, False), ("User", "Team", 2, True)],
+    )
+    both = ObjectStore(
+        spark, {"EntityDefinition": entries, "FieldDefinition": store.table("FieldDefinition")}
+    )
+    text = """SELECT EntityDefinition.QualifiedApiName, EntityDefinition.Label FROM FieldDefinition
+              WHERE QualifiedApiName = 'Id' AND EntityDefinition.IsQueryable != true"""
+    found = both.saved_query(text)
+    assert found.columns == ["EntityDefinition.QualifiedApiName", "EntityDefinition.Label"]
+    assert_rows(found, [("Account", None), ("User", "Staff")])
+
+
+def test_a_join_numbers_its_repeated_column_names(store):
+    join = "FROM Account a JOIN User u ON u.Id = a.OwnerId WHERE a.Id = 'a2'; -- one row"
+    names = store.query(f"SELECT a.Name, u.name, 1 AS Name2 {join}")
+    assert (names.columns, rows(names)) == (["Name", "name3", "Name2"], [("Acme", "Al", 1)])
+    everything = store.query("SELECT * FROM Account a JOIN Account b ON b.Id = a.ParentId")
+    assert sorted(everything.columns) == sorted(c + n for c in ACCOUNT_COLUMNS for n in ("", "2"))
+    assert_rows(everything.select("Id", "Id2"), [("a2", "a1"), ("a3", "a1")])
+
+
+@pytest.mark.parametrize("limit", [0, 3, 5000])
+def test_a_limit_before_the_parents_gives_the_same_first_rows(store, large_data, limit):
+    fields = "Id, Site.city, Owner.Name, Parent.Owner.Name"
+    whole = rows(store.extract("Account", fields, order_by="Name DESC"))
+    assert rows(store.extract("Account", fields, None, limit, order_by="Name DESC")) == whole[:limit]
+    any_rows = rows(store.extract("Account", fields, limit=limit))
+    assert len(set(any_rows)) == min(limit, 4) and set(any_rows) <= set(whole)
+
+
 def test_fields_come_in_arrival_order_with_numbered_labels(store):
     numbered = [row.Label_index for row in store.fields("Account").collect()]
     assert numbered == ["Name", "Name2", "Name2", "stale", "NAME", None, "Town `or` city."]
