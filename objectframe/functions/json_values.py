@@ -6,13 +6,15 @@ an ordinary column cannot tell. ``typed`` turns raw values into ordinary columns
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_END_MARK = "objectframe.end"
+# Drawn anew in each process, so that no input can hold it.
+_END_MARK = f"end{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -18,7 +18,7 @@ from objectframe.operators.reshape import union_batches, union_named
 from objectframe.sources.json_lines import read_json_lines, write_json_lines
 from objectframe.sources.local import local_frame
 from objectframe.sources.scratch import output_folder
-from objectframe.sources.tables import Load, StoredTable
+from objectframe.sources.tables import StoredTable
 
 OPPORTUNITY_SCHEMA = """
     Id string, Name string, AccountId string,
@@ -100,7 +100,7 @@ def upsert_records(spark: SparkSession, folder: str, output: str | None = None)
     copy = ObjectCopy(spark, output, OPPORTUNITY_COPY_SCHEMA)
     lines = _lines(spark, folder)
     for name, condition in LOADS.items():
-        copy.apply(lines.where(condition), Load(name))
+        copy.catch_up(lines.where(condition), name)
     return copy.live_records()
 
 
@@ -115,6 +115,14 @@ def record_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.history(found, ["StageName", "Amount", "IsDeleted"])
 
 
+def opportunity_stage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """After every pull, how many opportunities stood in each stage, entered it, and their amount."""
+    found = _versions(spark, folder, "StageName string, Amount double")
+    pulls = _lines(spark, folder).select("run_date")
+    trend = versions.state_trend(found, pulls, group="StageName", amount="Amount")
+    return trend.withColumnRenamed("record_count", "opportunity_count")
+
+
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The opportunities added, removed or changed since the pulls of the first half-year."""
     schema = "Amount double, CloseDate string, Owner struct<Name string>, StageName string"

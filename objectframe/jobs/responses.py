@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from objectframe.jobs.crm import pages_of, read_table
 from objectframe.loading.landing import land_by_object
+from objectframe.loading.parallel import gather_reports
 from objectframe.operators import requests
 from objectframe.operators.flatten import Metadata, underscored
+from objectframe.operators.json_cells import json_cells
 from objectframe.operators.profile import filled_counts
-from objectframe.operators.reshape import union_named
+from objectframe.operators.reshape import union_batches
 from objectframe.sources.local import local_frame
-from objectframe.sources.responses import unpack_children, unpack_responses
+from objectframe.sources.responses import RECORD_KEY, unpack_children, unpack_responses
 from objectframe.sources.scratch import output_folder
 
 CONTACT_SCHEMA = """
@@ -72,8 +75,24 @@ def land_responses_by_object(
     """Write one flat table per object in the landed pages, and report how full each column is."""
     output = output_folder(spark, output, "land_responses_by_object")
     tables = land_by_object(read_table(spark, folder, "response_pages"), output)
-    if not tables:
-        schema = "object_name string, column_name string, row_count bigint, filled_count bigint"
-        return local_frame(spark, [], schema)
-    reports = {name: filled_counts(table.read()) for name, table in tables.items()}
-    return union_named(reports, "object_name")
+
+    def report(name: str) -> DataFrame:
+        return filled_counts(tables[name].read()).withColumn("object_name", F.lit(name))
+
+    schema = "object_name string, column_name string, row_count bigint, filled_count bigint"
+    return gather_reports(spark, tables, report, schema)
+
+
+def schemaless_response_metadata(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write one wide table per object in the landed pages, keeping each record's own metadata.
+
+    The tables differ in their columns, so they are returned as one row per non-null cell.
+    """
+    output = output_folder(spark, output, "schemaless_response_metadata")
+    pages = read_table(spark, folder, "response_pages")
+    tables = land_by_object(pages, output, Metadata.KEEP_OWN_DROP_SUBSTRING, keyed=True)
+    none = local_frame(spark, [], "request_id bigint, page_no int, record_no int")
+    wide = [table.read() for table in tables.values()] or [none]
+    return union_batches([json_cells(table, len(RECORD_KEY)) for table in wide])

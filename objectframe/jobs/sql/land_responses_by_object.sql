@@ -23,8 +23,8 @@ WITH RECURSIVE readable AS (
     SELECT object_name, count(*) AS row_count FROM records GROUP BY 1
 )
 SELECT object_name, path AS column_name, row_count,
-    count(*) FILTER (json_type(value) != 'NULL') AS filled_count
+    count(*) FILTER (json_type(value) NOT IN ('NULL', 'OBJECT')) AS filled_count
 FROM nodes JOIN sizes USING (object_name)
 WHERE path IS NOT NULL
 GROUP BY 1, 2, 3
-HAVING count(*) FILTER (json_type(value) = 'OBJECT') = 0
+HAVING count(*) FILTER (json_type(value) = 'OBJECT') = 0 OR filled_count > 0

@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectframe.loading.parallel import for_each_object
-from objectframe.operators.json_flatten import find_layouts, flatten_variant
+from objectframe.operators.flatten import Metadata
+from objectframe.operators.json_flatten import flatten_variant
 from objectframe.sources import responses
-from objectframe.sources.files import folder_name
+from objectframe.sources.files import Folder, folder_name
 from objectframe.sources.quarantine import quarantine
 from objectframe.sources.scratch import stage
 from objectframe.sources.tables import StoredTable
 
-_log = logging.getLogger(__name__)
-
 
-def land_by_object(pages: DataFrame, folder: str) -> dict[str, StoredTable]:
+def land_by_object(
+    pages: DataFrame, folder: str, metadata: Metadata | str = Metadata.DROP, keyed: bool = False
+) -> dict[str, StoredTable]:
     """Replace the table ``objects/<name>`` below ``folder`` for each object that has records.
 
-    Unreadable pages go to the table ``quarantine``. A path that holds an object in any record is
-    no column itself, and a warning names it if it also holds plain values.
+    A table of an earlier run whose object now has none is emptied. Unreadable pages go to the table
+    ``quarantine``. With ``keyed``, each table starts with the ``RECORD_KEY``, and for that to be
+    unique a page supersedes its earlier deliveries whatever object they named.
 
-    The bodies are parsed once and staged by object, so each table's write reads only its own part.
+    The bodies are parsed once and staged by object. Each object's columns are then found, and its
+    table is written, from its own part alone, so objects share no limit on their paths.
     """
-    name = F.col("object_name")
-    parsed = responses.parse_pages(pages)
-    parsed = responses.drop_superseded(parsed, ["object_name", *responses.PAGE_KEY])
+    spark, name = pages.sparkSession, F.col("object_name")
+    key = responses.RECORD_KEY if keyed else ()
+    page_key = responses.PAGE_KEY if keyed else ("object_name", *responses.PAGE_KEY)
+    parsed = responses.drop_superseded(responses.parse_pages(pages), page_key)
     parsed = stage(parsed.withColumn("object_hash", F.xxhash64(name)), partition_by="object_hash")
     quarantine(responses.unreadable(parsed).drop("object_hash"), folder)
 
-    records = responses.page_records(parsed)
-    layouts = {}
-    for object_name, found in sorted(find_layouts(records, "record", name).items()):
-        if mixed := found.mixed_paths():
-            _log.warning("%s has plain values where others have objects: %s", object_name, mixed)
-        if found.leaves_only().columns:
-            layouts[object_name] = found.leaves_only()
-
-    def land(object_name: str) -> StoredTable:
+    def land(object_name: str) -> StoredTable | None:
         own_hash = F.col("object_hash") == F.xxhash64(F.lit(object_name))
-        own = records.where(own_hash & (name == object_name)).select("record")
-        table = StoredTable(pages.sparkSession, f"{folder}/objects/{folder_name(object_name)}")
-        table.replace(flatten_variant(own, "record", layouts[object_name]))
+        records = responses.page_records(parsed.where(own_hash & (name == object_name)))
+        flat = flatten_variant(records.select(*key, "record"), "record", metadata)
+        if len(flat.columns) == len(key):
+            return None
+        table = StoredTable(spark, f"{folder}/objects/{folder_name(object_name)}")
+        table.replace(flat)
         return table
 
-    return for_each_object(pages.sparkSession, layouts, land)
+    names = sorted(row.object_name for row in parsed.select(name).dropna().distinct().collect())
+    landed = {one: table for one, table in for_each_object(spark, names, land).items() if table}
+    _empty_others(spark, f"{folder}/objects", set(map(folder_name, landed)))
+    return landed
+
+
+def _empty_others(spark: SparkSession, folder: str, current: set[str]) -> None:
+    def empty(name: str) -> None:
+        table = StoredTable(spark, f"{folder}/{name}")
+        if table.exists():
+            table.replace(table.read().limit(0))
+
+    for_each_object(spark, set(Folder(spark, folder).names()) - current, empty)

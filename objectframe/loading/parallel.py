@@ -7,7 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from objectframe.sources.files import folder_name
+from objectframe.sources.local import local_frame
+from objectframe.sources.scratch import scratch_path
 
 Result = TypeVar("Result")
 
@@ -27,3 +31,17 @@ def for_each_object(
             name: pool.submit(inheritable_thread_target(spark)(write), name) for name in names
         }
     return {name: running.result() for name, running in writes.items()}
+
+
+def gather_reports(
+    spark: SparkSession, names: Iterable[str], report: Callable[[str], DataFrame], schema: str
+) -> DataFrame:
+    """Append each name's report to one staged table, whose plan is the same for any number."""
+    path = scratch_path(spark)
+
+    def write(name: str) -> None:
+        report(name).write.parquet(f"{path}/{folder_name(name)}")
+
+    if not for_each_object(spark, names, write):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)

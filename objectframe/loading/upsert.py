@@ -12,6 +12,7 @@ from objectframe.sources.scratch import cached
 from objectframe.sources.tables import Load, StoredTable
 
 _QUARANTINE_PARTS = 64
+_BEFORE_ALL_LINES = -(2**63)
 
 
 class ObjectCopy:
@@ -19,11 +20,11 @@ class ObjectCopy:
 
     ``schema`` declares the fields to keep besides ``Id``, the stamp and the delete flag. Deleted
     records stay stored, because only their stamp can stop a late older version from reviving them.
-    ``max_parts`` is as in ``StoredTable``.
+    A load writes only the records that it touches; ``max_parts`` is as in ``StoredTable``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: T.StructType | str, max_parts: int = 1
+        self, spark: SparkSession, folder: str, schema: T.StructType | str, max_parts: int = 16
     ):
         self._schema = schema
         self.records = StoredTable(spark, f"{folder}/records", latest_versions, max_parts)
@@ -42,6 +43,19 @@ class ObjectCopy:
             # The records go last, since they are what marks the load as done.
             self.records.merge(only_versions(parsed), load)
 
+    def catch_up(self, lines: DataFrame, name: str) -> None:
+        """Apply the lines of a growing source that were delivered since its last load.
+
+        Loads of one ``name`` are numbered by their greatest ``line_id``, the order of delivery.
+        """
+        if (applied := self.records.loads().get(name)) is not None:
+            lines = lines.where(F.col("line_id") > applied)
+        (last,) = lines.agg(F.coalesce(F.max("line_id"), F.lit(_BEFORE_ALL_LINES))).first()
+        # A load that stopped halfway is finished as it was, or its rejects would be stored twice.
+        for number in sorted({self.quarantine.loads().get(name, last), last}):
+            self.apply(lines.where(F.col("line_id") <= number), Load(name, number))
+            lines = lines.where(F.col("line_id") > number)
+
     def all_records(self) -> DataFrame:
         """Every record with its ``IsDeleted`` flag and the ``line_id`` that it came from."""
         records = self.records.read()

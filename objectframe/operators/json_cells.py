@@ -10,22 +10,23 @@ from objectframe.functions.json_values import KINDS_SQL
 from objectframe.functions.text import text_list
 
 
-def json_cells(wide: DataFrame) -> DataFrame:
-    """The non-null cells of flattened JSON, each with the row's first column as its key.
+def json_cells(wide: DataFrame, key_columns: int = 1) -> DataFrame:
+    """The non-null cells of flattened JSON, each with its row's first ``key_columns``.
 
     A cell has its ``column_name``, its JSON ``kind``, a ``text_value`` for strings and booleans,
     and a ``number_value`` for numbers and for the length of lists.
     """
-    key, *fields = wide.schema
+    fields = wide.schema.fields[key_columns:]
+    keys = {f"_key{place}": name for place, name in enumerate(wide.columns[:key_columns])}
     places = [f"_value{place}" for place in range(len(fields))]
     cells = [_cell(place, field.dataType) for place, field in zip(places, fields)]
     listed = ", ".join(cells or [_cell("NULL", T.StringType())])
     name = text_list(field.name for field in fields)[F.col("place")].alias("column_name")
     return (
-        wide.toDF("key", *places)
-        .selectExpr("key", f"posexplode(array({listed})) AS (place, cell)")
+        wide.toDF(*keys, *places)
+        .selectExpr(*keys, f"posexplode(array({listed})) AS (place, cell)")
         .where("cell IS NOT NULL")
-        .select(F.col("key").alias(key.name), name, "cell.*")
+        .select(*(F.col(place).alias(key) for place, key in keys.items()), name, "cell.*")
     )
 
 

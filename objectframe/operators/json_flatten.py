@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from objectframe.functions.json_values import entries, kind, parse_object
 from objectframe.functions.names import FieldPath, column
-from objectframe.operators.flatten import METADATA_FIELD
-
-MAX_PATHS = 100_000
+from objectframe.operators.flatten import METADATA_FIELD, Metadata
+from objectframe.sources.scratch import stage
 
 _FIRST_DEPTH = 4
 
@@ -44,59 +43,42 @@ class Layout:
     objects: frozenset[FieldPath]
 
     @classmethod
-    def from_types(cls, seen: Mapping[FieldPath, set[str]]) -> Layout:
+    def from_types(cls, seen: Mapping[FieldPath, set[str]], metadata: Metadata) -> Layout:
         """Decide from the types seen at each path. Plain fields precede nested ones, by name."""
         objects = {path[:end] for path in seen for end in range(1, len(path))}
         objects |= {path for path, types in seen.items() if "OBJ" in types}
         columns = {}
         for path in sorted(seen, key=lambda path: (path[:-1], path[-1])):
             values = seen[path] - {"OBJ", "VOI"}
-            if METADATA_FIELD not in path and (values or path not in objects):
+            if metadata.keeps(path) and (values or path not in objects):
                 fitting = (fit for fit, holds in _COLUMN_TYPES.items() if values <= holds)
                 columns[path] = next(fitting, T.VariantType())
         return cls(columns, frozenset(objects))
 
-    def mixed_paths(self) -> list[FieldPath]:
-        """The paths that hold an object in some records and a plain value in others."""
-        return [path for path in self.columns if path in self.objects]
-
-    def leaves_only(self) -> Layout:
-        """This layout without columns for the plain values at mixed paths."""
-        leaves = {path: self.columns[path] for path in self.columns if path not in self.objects}
-        return Layout(leaves, self.objects)
-
 
-def find_layouts(records: DataFrame, record: str, group: Column) -> dict[object, Layout]:
-    """The layout of the variant column ``record`` for each value of ``group``, from all rows.
-
-    Records that use data as keys have no sensible table, so more than ``MAX_PATHS`` findings are
-    an error.
-    """
+def find_layout(records: DataFrame, record: str, metadata: Metadata = Metadata.DROP) -> Layout:
+    """The layout of the variant column ``record``, from all rows and with every path."""
     depth = _FIRST_DEPTH
     while True:
-        found = _types_by_path(records, record, group, depth).limit(MAX_PATHS + 1).collect()
-        if len(found) > MAX_PATHS:
-            raise ValueError(f"The records have more than {MAX_PATHS} distinct paths and types")
-        unopened = (row for row in found if len(row.path) == depth and row.type == "OBJ")
-        if all(row.path[-1] == METADATA_FIELD for row in unopened):
-            break
+        seen: dict[FieldPath, set[str]] = defaultdict(set)
+        for path, type_name in _types_by_path(records, record, depth, metadata).collect():
+            seen[tuple(path)].add(type_name)
+        unopened = (path for path in seen if len(path) == depth and "OBJ" in seen[path])
+        if not any(map(metadata.keeps, unopened)):
+            return Layout.from_types(seen, metadata)
         depth *= 2
-    seen: dict[object, dict[FieldPath, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for row in found:
-        seen[row.group][tuple(row.path)].add(row.type)
-    return {name: Layout.from_types(paths) for name, paths in seen.items()}
 
 
 def flatten_variant(
-    records: DataFrame, record: str, layout: Layout | None = None, prefix: str = ""
+    records: DataFrame, record: str, metadata: Metadata | str = Metadata.DROP, prefix: str = ""
 ) -> DataFrame:
-    """Replace the variant column ``record`` by one dotted column per path, without metadata.
+    """Replace the variant column ``record`` by one dotted column per path that ``metadata`` keeps.
 
-    Lists stay whole. A field of changing type stays a variant, so it loses no values. The new
-    columns' names start with ``prefix``.
+    Lists stay whole. A field of changing type stays a variant, so it loses no values, and a path
+    that holds objects is also a column if it ever holds a plain value. The new columns' names start
+    with ``prefix``.
     """
-    if layout is None:
-        layout = find_layouts(records, record, F.lit(0)).get(0, Layout({}, frozenset()))
+    layout = find_layout(records, record, Metadata(metadata))
     others = [name for name in records.columns if name != record]
 
     # Keys may hold any character or differ only in case, so values get plain names until the end.
@@ -129,10 +111,15 @@ def flatten_variant(
     return flat.toDF(*others, *(prefix + ".".join(path) for path in layout.columns))
 
 
-def flatten_json(frame: DataFrame, text: str) -> DataFrame:
-    """Flatten a column of JSON text that holds the records. Rows without an object are skipped."""
+def flatten_json(
+    frame: DataFrame, text: str, metadata: Metadata | str = Metadata.DROP
+) -> DataFrame:
+    """Flatten a column of JSON text that holds the records. Rows without an object are skipped.
+
+    The text is parsed once, into a staged table that both passes read.
+    """
     parsed = frame.withColumn(text, parse_object(column(text)))
-    return flatten_variant(parsed.where(column(text).isNotNull()), text)
+    return flatten_variant(stage(parsed.where(column(text).isNotNull())), text, metadata)
 
 
 def flatten_json_fields(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
@@ -146,15 +133,15 @@ def flatten_json_fields(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
     return frame
 
 
-def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -> DataFrame:
-    """The distinct (group, path, type) down to ``depth``, in one scan."""
+def _types_by_path(records: DataFrame, record: str, depth: int, metadata: Metadata) -> DataFrame:
+    """The distinct (path, type) down to ``depth``, in one scan. Dropped metadata stays unopened."""
     keys = [f"key{level}" for level in range(depth)]
     value = F.col("value")
-    nodes = records.select(
-        group.alias("group"), F.explode(entries(column(record))).alias(keys[0], "value")
-    )
-    for above, key in zip(keys, keys[1:]):
-        inner = F.when(F.col(above) != METADATA_FIELD, entries(value))
+    nodes = records.select(F.explode(entries(column(record))).alias(keys[0], "value"))
+    for level, (above, key) in enumerate(zip(keys, keys[1:])):
+        inner = entries(value)
+        if not metadata.keeps((*keys[:level], METADATA_FIELD)):
+            inner = F.when(F.col(above) != METADATA_FIELD, inner)
         nodes = nodes.select("*", F.explode_outer(inner).alias(key, "inner"))
         nodes = nodes.withColumn("value", F.coalesce("inner", "value")).drop("inner")
 
@@ -168,7 +155,7 @@ def _types_by_path(records: DataFrame, record: str, group: Column, depth: int) -
     )
     return (
         nodes.withColumn("type", F.schema_of_variant(value))
-        .select("group", *keys, short_name.alias("type"))
+        .select(*keys, short_name.alias("type"))
         .distinct()
-        .select("group", F.array_compact(F.array(*keys)).alias("path"), "type")
+        .select(F.array_compact(F.array(*keys)).alias("path"), "type")
     )

@@ -106,6 +106,52 @@ def pull_changes(parsed: DataFrame, run: str = "run_date") -> DataFrame:
     )
 
 
+def state_trend(versions: DataFrame, runs: DataFrame, group: str, amount: str) -> DataFrame:
+    """Per run and value of ``group``, totals of the live records as they were known after that run.
+
+    ``runs`` has one column, which the versions have too. The totals are ``record_count``,
+    ``entered_count`` for the records that the run before did not have in that group, and
+    ``total_amount``. A record that a run leaves unchanged is carried forward.
+
+    Records are added up per period in which they stay unchanged, and only those sums are repeated
+    for each run of the period. So the work does not grow with records times runs.
+    """
+    (run,) = runs.columns
+    state = F.when(~F.col(DELETED), F.struct(column(group).alias("group")))
+    version = F.struct(*_ORDER, state.alias("state"), column(amount).alias("amount"))
+    by_run = Window.partitionBy("Id").orderBy(run)
+    known = (
+        versions.groupBy("Id", run)
+        .agg(F.max(version).alias("newest"))
+        .select("Id", run, F.max("newest").over(by_run).alias("known"))
+        .select("Id", run, "known.state", "known.amount")
+    )
+    entered = ~F.col("state").eqNullSafe(F.lag("state").over(by_run))
+    periods = (
+        known.withColumns({"entered": entered, "until": F.lead(run).over(by_run)})
+        .where("state IS NOT NULL")
+        .groupBy(F.col(run).alias("since"), "until", "state.group")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if("entered").alias("entered"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    covered = F.expr("filter(runs, run -> run >= since AND (until IS NULL OR run < until))")
+    return (
+        periods.withColumn("runs", runs.agg(F.collect_set(run)).scalar())
+        .withColumn(run, F.explode(covered))
+        .groupBy(run, F.col("group").alias(group))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum(F.col("entered") * (F.col(run) == F.col("since")).cast("int")).alias(
+                "entered_count"
+            ),
+            F.sum("amount").alias("total_amount"),
+        )
+    )
+
+
 def snapshot_diff(versions: DataFrame, was_known: Column, compared: Sequence[str]) -> DataFrame:
     """The records that differ between the versions that meet ``was_known`` and all versions.
 

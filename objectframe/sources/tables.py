@@ -9,6 +9,7 @@ never disturbed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -51,16 +52,22 @@ class StoredTable:
     With ``max_parts=1`` every merge rewrites the table, which suits a few large loads. With more,
     a merge writes only its own rows and readers combine the parts. Once that many have gathered,
     the next merge folds them, but leaves alone older parts that outweigh all newer ones together.
-    That suits many small loads into a large table.
+    That suits many small loads into a large table. ``arrange`` lays out the rows of each part.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Step = _unchanged, max_parts: int = 1
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Step = _unchanged,
+        max_parts: int = 1,
+        arrange: Step = _unchanged,
     ):
         self.path = path
         self._spark = spark
         self._combine = combine
         self._max_parts = max_parts
+        self._arrange = arrange
         self._commits = Folder(spark, f"{path}/commits")
         self._parts = Folder(spark, f"{path}/parts")
         self._last_seen = _Commit(version=0, parts=[], loads={}, stored_schema={}, columns=[])
@@ -75,7 +82,7 @@ class StoredTable:
 
     def has(self, load: Load) -> bool:
         """Whether ``load`` has been applied."""
-        return self.loads().get(load.name, -1) >= load.number
+        return self.loads().get(load.name, -math.inf) >= load.number
 
     def read(self, narrow: Step = _unchanged) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame.
@@ -145,7 +152,7 @@ class StoredTable:
     ) -> _Commit:
         # JSON keys may differ only in case, which Spark refuses within one Parquet file.
         columns = rows.columns
-        stored = rows.toDF(*unique_names(columns, map(str, range(len(columns)))))
+        stored = self._arrange(rows).toDF(*unique_names(columns, map(str, range(len(columns)))))
         part = uuid.uuid4().hex
         stored.write.parquet(self._part_path(part))
         schema = stored.schema.jsonValue()

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from objectframe import Metadata, flatten
 from objectframe.functions.json_values import as_schema, parse_object, typed_fields
 from objectframe.functions.text import strict_date, strict_timestamp
-from objectframe.operators import json_flatten
 from objectframe.operators.json_cells import json_cells
 from objectframe.operators.json_flatten import flatten_json, flatten_json_fields
 from objectframe.sources.json_lines import parse_lines, read_json_lines, write_json_lines
@@ -165,10 +164,27 @@ def test_keys_are_never_read_as_sql_variables(frame):
     assert (wide.columns, rows(wide)) == ([f"{name}.{name}"], [(1,)])
 
 
-def test_records_that_use_data_as_keys_are_refused(frame, monkeypatch):
-    monkeypatch.setattr(json_flatten, "MAX_PATHS", 5)
-    with pytest.raises(ValueError, match="distinct paths"):
-        flatten_json(frame("text string", *((f'{{"id{n}":1}}',) for n in range(6))), "text")
+@pytest.mark.parametrize(
+    ("metadata", "kept"),
+    [
+        ("drop", ["Up.ExtraAttributes"]),
+        ("drop_substring", []),
+        ("keep_own", ["Up.ExtraAttributes", "attributes.url"]),
+        ("keep_own_drop_substring", ["attributes.url"]),
+        ("keep", ["Up.ExtraAttributes", "Up.attributes.url", "attributes.url"]),
+    ],
+)
+def test_records_without_a_schema_take_every_metadata_rule(frame, metadata, kept):
+    nested = {"attributes": {"url": "b"}, "ExtraAttributes": "c"}
+    text = json.dumps({"Id": "x", "attributes": {"url": "a"}, "Up": nested})
+    flat = flatten_json(frame("text string", (text,)), "text", metadata)
+    assert flat.columns == ["Id", *kept] and None not in flat.first()
+
+
+def test_a_record_cannot_hide_trailing_text_behind_a_guessed_end_mark(frame):
+    # A hostile line, made up for this test.
+    forged = '{"Id":"d"},{"objectframe.end":true}]} junk'
+    assert rows(flatten_json(frame("text string", (forged,), ('{"Id":"e"}',)), "text")) == [("e",)]
 
 
 KEYS = st.sampled_from(["a", "A", "b", "", "attributes", "` $['\"]", "text", "id"])

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from objectframe import ObjectStore
-from objectframe.jobs.records import OPPORTUNITY_RULES
+from objectframe.jobs.records import OPPORTUNITY_RULES, upsert_records
 from objectframe.loading.export import export_objects
 from objectframe.loading.landing import land_by_object
 from objectframe.loading.upsert import ObjectCopy
 from objectframe.loading.validation import validate_lines
+from objectframe.operators.json_flatten import Layout
 from objectframe.sources.files import Folder, folder_name
 from objectframe.sources.responses import PAGE_SCHEMA
 from objectframe.sources.scratch import shared_folder, stage
@@ -126,14 +129,34 @@ def test_landing_again_replaces_the_tables(spark, frame, tmp_path):
     for _ in range(2):
         tables = land_by_object(pages, str(tmp_path))
     assert {name: table.read().columns for name, table in tables.items()} == {
-        "../odd": ["Up.N"],
+        "../odd": ["Up", "Up.N"],
         "Case": ["Id", "id", "Up.N"],
     }
     assert_rows(tables["Case"].read(), [("a", 1, None), (None, None, None)])
+    assert_rows(tables["../odd"].read(), [(None, 1), ("plain", None)])
     assert values(StoredTable(spark, f"{tmp_path}/quarantine").read()) == [3]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["objects", "quarantine"]
 
 
+def test_landing_again_empties_an_object_whose_records_vanished(spark, frame, tmp_path):
+    first = (1, 1, 1, "Case", None, '{"records":[{"Id":"a"}]}')
+    table = land_by_object(frame(PAGE_SCHEMA, first), str(tmp_path))["Case"]
+    assert values(table.read()) == ["a"]
+    emptied = (2, 1, 1, "Case", None, '{"records":[]}')
+    assert land_by_object(frame(PAGE_SCHEMA, first, emptied), str(tmp_path)) == {}
+    assert (table.read().columns, values(table.read())) == (["Id"], [])
+
+
+def test_wide_objects_are_laid_out_one_at_a_time(frame, tmp_path):
+    records = {f"O{n}": {f"f{n}_{field}": field for field in range(150)} for n in range(6)}
+    bodies = ((name, json.dumps({"records": [record]})) for name, record in records.items())
+    pages = frame(PAGE_SCHEMA, *((n, n, 1, o, None, b) for n, (o, b) in enumerate(bodies)))
+    with mock.patch.object(Layout, "from_types", wraps=Layout.from_types) as decide:
+        tables = land_by_object(pages, str(tmp_path))
+    assert [len(call.args[0]) for call in decide.call_args_list] == [150] * 6
+    assert {name: table.read().first().asDict() for name, table in tables.items()} == records
+
+
 def test_validation_quarantines_raw_lines_with_their_first_fault(frame, tmp_path):
     good = {"Id": "a", "LastModifiedDate": "2024-03-01T10:00:00.000+0000", "Amount": None}
     faults = {"bad_id": {"Id": "", "Amount": "1"}, "bad_amount": {"Amount": "1", "CloseDate": 1}}
@@ -172,3 +195,28 @@ def test_a_copy_survives_late_versions_replays_and_stops(spark, frame, tmp_path)
     assert live() == {"kept": 1, "back": 7, "new": 8}
     assert values(copy().quarantine.read()) == [4, 9]
     assert list(copy().records.loads()) == ["first", "second"]
+
+
+def test_a_rerun_takes_in_new_lines_and_leaves_the_large_part_alone(spark, frame, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "copy")
+
+    def land_and_run(*versions):
+        lines = (
+            (n, dt.date(2024, 12, 1), json.dumps({"Id": key, "LastModifiedDate": stamp}))
+            for n, key, stamp in versions
+        )
+        landed = frame("line_id bigint, run_date date, line string", *lines)
+        landed.write.mode("append").parquet(f"{landing}/record_lines.parquet")
+        return upsert_records(spark, landing, output)
+
+    before = set(land_and_run(*((n, f"r{n}", "1") for n in range(500))).inputFiles())
+    with stop_before_commit("/records"), pytest.raises(Stopped):
+        land_and_run((500, "r0", "2"), (501, None, "2"))
+    after = land_and_run((502, "new", "1"), (503, None, "2"))
+
+    current = {row.Id: row.line_id for row in after.collect()}
+    assert current == {f"r{n}": n for n in range(500)} | {"r0": 500, "new": 502}
+    assert values(StoredTable(spark, f"{output}/quarantine").read()) == [501, 503]
+    assert before < set(after.inputFiles())
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() == 2
+    assert set(upsert_records(spark, landing, output).inputFiles()) == set(after.inputFiles())
