@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
 from objectframe.functions.text import fold_case
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.lookup import KEY
-from objectframe.operators.skew import fits_broadcast
+from objectframe.operators.skew import fetch_hot_keys, fits_broadcast
+from objectframe.sources.ranges import clustered, covering_filter
 from objectframe.sources.scratch import cached, stage
 from objectframe.sources.tables import Load, StoredTable
 from objectframe.streaming.runner import MAX_PARTS, RunningStream, start_merging
 
+_KEY_HASH = "_key_hash"
+
 
 def track_keys(
     entries: DataFrame,
@@ -30,15 +33,25 @@ def track_keys(
     Entries have ``entry_id``, ``key_value`` and ``listed_at``, and records a unique ``Id``. Each
     match has its ``entry_count``, ``last_entry_id`` and ``first_listed_at``. A micro-batch is
     reduced to one row per key before the join, so a key frequent on both sides makes no pairs.
+
+    The records are folded, sorted by the hash of their key and searched for hot keys once per
+    start. A micro-batch then reads only the stretches of them that can hold its keys.
     """
     key, value = F.col(KEY), column(on)
     if ignore_case:
         key, value = fold_case(key), fold_case(value)
-    targets = records.select(*map(column, dict.fromkeys(["Id", on])))
+    key = key.try_cast(records.select(value).schema[0].dataType)
+    targets = records.select(*map(column, dict.fromkeys(["Id", on])), value.alias(KEY))
+    targets = targets.dropna(subset=[KEY]).withColumn(_KEY_HASH, F.xxhash64(KEY))
+    targets = stage(clustered(targets, [_KEY_HASH, "Id"]))
+    salt = Salt(fetch_hot_keys(targets, F.col(KEY)))
     matches = matches_table(records.sparkSession, folder)
 
     def merge(batch: DataFrame, load: Load) -> None:
-        matches.merge(join_to_one(targets, _add_entries(batch), value, KEY), load)
+        with cached(_add_entries(batch)) as totals:
+            hashes = totals.select(F.xxhash64(KEY).alias(_KEY_HASH))
+            near = targets.where(covering_filter(hashes, _KEY_HASH))
+            matches.merge(join_to_one(near, totals, KEY, KEY, salt=salt).drop(KEY, _KEY_HASH), load)
 
     counted = entries.where(F.col(KEY).isNotNull()).select(
         key.alias(KEY),
@@ -62,30 +75,31 @@ def daily_totals(
     sums: Mapping[str, str],
     folder: str,
     every: str | None = None,
+    salts: int = 16,
 ) -> RunningStream:
     """Keep totals per listed value of ``on`` and ``day`` for a stream of rows.
 
     ``keys`` is a static one-column frame. Each ``Id`` counts once towards ``row_count`` and
     ``sums``, which maps result names to the columns to add up. A late row counts for its own day.
 
-    Keys that fit a broadcast filter the rows first, which keeps the state small. More keys than
-    that meet only the daily totals, where the busiest key weighs no more than any other.
+    Only listed rows enter the state, so a row that comes again after its key was added counts then.
+    Where the keys are too many to broadcast, each is copied to ``salts`` tasks that share its rows.
     """
     table = totals_table(rows.sparkSession, folder)
     listed = stage(keys.toDF(KEY).dropna().distinct())
-    filters_first = fits_broadcast(listed)
-
-    def only_listed(frame: DataFrame) -> DataFrame:
-        return frame.join(listed, column(on) == F.col(KEY), "left_semi")
+    is_listed = column(on) == F.col(KEY)
+    if not fits_broadcast(listed):
+        listed = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        is_listed &= F.pmod(F.hash("Id"), F.lit(salts)) == F.col("_salt")
 
     def merge(batch: DataFrame, load: Load) -> None:
         with cached(_add_days(batch)) as totals:
             # Even a replayed batch must be run to its end, or its ids would not enter the state.
             totals.count()
-            table.merge(totals if filters_first else only_listed(totals), load)
+            table.merge(totals, load)
 
     usable = rows.where(column(on).isNotNull() & column(time).isNotNull())
-    first_seen = (only_listed(usable) if filters_first else usable).dropDuplicates(["Id"])
+    first_seen = usable.join(listed, is_listed, "left_semi").dropDuplicates(["Id"])
     counted = first_seen.select(
         column(on),
         column(time).cast("date").alias("day"),

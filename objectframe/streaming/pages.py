@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from objectframe.operators.flatten import flatten
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.lookup import lookup
+from objectframe.sources.ranges import clustered, covering_filter
 from objectframe.sources.responses import PAGE_KEY, parse_pages
 from objectframe.sources.scratch import cached
 from objectframe.sources.tables import Load, StoredTable
@@ -62,17 +65,20 @@ def announce_complete(pages: DataFrame, folder: str, every: str | None = None) -
     then updates the published row.
 
     Arrivals are stored as one row per page rather than as one list per request, so a request may
-    have any number of pages.
+    have any number of pages. They are sorted by request, and a micro-batch reads only the
+    stretches that can hold its own requests.
     """
     spark = pages.sparkSession
-    arrived = StoredTable(spark, f"{folder}/arrived", _first_arrivals, MAX_PARTS)
+    by_request = partial(clustered, order=PAGE_KEY)
+    arrived = StoredTable(spark, f"{folder}/arrived", _first_arrivals, MAX_PARTS, by_request)
     complete = complete_table(spark, folder)
 
     def merge(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             arrived.merge(batch, load)
             requests = batch.select("request_id")
-            touched = arrived.read(lambda stored: lookup(stored, "request_id", requests))
+            near = covering_filter(requests, "request_id")
+            touched = arrived.read(lambda rows: lookup(rows.where(near), "request_id", requests))
             complete.merge(_completions(touched), load)
 
     readable = parse_pages(pages.where("page_no >= 1"), "Id string").where("records IS NOT NULL")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,8 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from objectframe.jobs import all_jobs
 from objectframe.jobs.sql import expected_results
 from objectframe.sources.responses import PAGE_SCHEMA
+from objectframe.sources.tables import StoredTable
+from objectframe.streaming.lookups import daily_totals, track_keys
 from objectframe.streaming.pages import (
     announce_complete,
     complete_table,
@@ -22,7 +25,16 @@ from objectframe.streaming.pages import (
     quarantined_pages,
 )
 from objectframe.streaming.runner import read_stream
-from tests.support import TABLES, assert_matches_sql, assert_rows, rows, stop_before_commit
+from tests.support import (
+    LARGE_DATA,
+    TABLES,
+    assert_matches_sql,
+    assert_rows,
+    rows,
+    scans,
+    settings,
+    stop_before_commit,
+)
 
 # Each stream's source table, and the stored table that it commits last in a micro-batch.
 STREAMS = {
@@ -109,3 +121,56 @@ def test_a_page_delivered_again_adds_only_what_changed(spark, frame, tmp_path):
     assert len(running.query.recentProgress) == 3
     assert rows(quarantined_pages(spark, output)) == [(3, 1, "<html>")]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("plans", [{}, LARGE_DATA], ids=["broadcast", "salted"])
+def test_rows_that_come_again_count_once_their_key_is_listed(spark, frame, tmp_path, plans):
+    schema, landing = "Id string, Account string, At date", str(tmp_path / "rows")
+    day = dt.date(2024, 1, 1)
+    for listed in ("A", "AB"):
+        frame(schema, ("1", "A", day), ("2", "B", day)).write.mode("append").parquet(landing)
+        with settings(spark, plans):
+            stream, keys = read_stream(spark, landing, schema), frame("key string", *zip(listed))
+            running = daily_totals(stream, "Account", keys, "At", {}, str(tmp_path / "output"))
+            assert_rows(running.result(), [(key, day, 1) for key in listed])
+
+
+@contextmanager
+def rows_read_for(table_name: str, path: str):
+    """Within a block, list per merge into a table the rows that it reads from files at ``path``."""
+    merge, read = StoredTable.merge, []
+
+    def counting(table, new_rows, load):
+        if table.path.endswith(table_name):
+            read.append(sum(scans(new_rows, path)))
+        merge(table, new_rows, load)
+
+    with mock.patch.object(StoredTable, "merge", counting):
+        yield read
+
+
+SMALL_PAGES = {"parquet.page.row.count.limit": "100"}
+
+
+def test_a_small_batch_of_keys_reads_few_of_the_prepared_records(spark, frame, tmp_path):
+    schema = "entry_id bigint, key_value string, listed_at date"
+    landing, leads = str(tmp_path / "keys"), str(tmp_path / "leads")
+    spark.range(5000).selectExpr("id AS Id", "'Mail' || id AS Email").write.parquet(leads)
+    for entry in [(1, "MAIL7", None), (2, "mail4321", None)]:
+        frame(schema, entry).coalesce(1).write.mode("append").parquet(landing)
+    with settings(spark, SMALL_PAGES), rows_read_for("/matches", "") as read:
+        entries = read_stream(spark, landing, schema, bytes_per_batch=1)
+        running = track_keys(entries, spark.read.parquet(leads), "Email", str(tmp_path), True)
+        assert_rows(running.result().select("Id", "last_entry_id"), [(7, 1), (4321, 2)])
+    assert len(read) == 2 and all(0 < count <= 500 for count in read)
+
+
+def test_a_late_page_reads_few_of_the_earlier_arrivals(spark, frame, tmp_path):
+    landing, output, fetched = str(tmp_path / "pages"), str(tmp_path), dt.datetime(2024, 1, 1)
+    last_pages = [(n, n, 2, "Case", fetched, '{"done":true,"records":[]}') for n in range(5000)]
+    with settings(spark, SMALL_PAGES), rows_read_for("/complete", "/arrived/") as read:
+        for pages in (last_pages, [(5000, 77, 1, "Case", fetched, '{"records":[]}')]):
+            frame(PAGE_SCHEMA, *pages).write.mode("append").parquet(landing)
+            complete = announce_complete(read_stream(spark, landing, PAGE_SCHEMA), output).result()
+    assert rows(complete) == [(77, 2, fetched)]
+    assert 0 < read[-1] <= 500
