@@ -17,6 +17,7 @@ from objectframe.jobs import (
     extracts,
     leads,
     lookups,
+    overviews,
     profiles,
     records,
     relationships,
@@ -35,6 +36,7 @@ _MODULES = (
     records,
     leads,
     profiles,
+    overviews,
     exports,
     streams,
 )

@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from objectframe.functions.json_values import as_schema, raw_record
 from objectframe.operators.ordering import Sequences
 from objectframe.operators.skew import stage_if_large
-from objectframe.sources.responses import drop_superseded, page_records, parse_pages
+from objectframe.sources.quarantine import quarantine
+from objectframe.sources.responses import drop_superseded, page_records, parse_pages, unreadable
+from objectframe.sources.scratch import stage
 
 
 def completeness(pages: DataFrame) -> DataFrame:
@@ -69,11 +71,14 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def merge_partial_records(pages: DataFrame, schema: T.StructType | str) -> DataFrame:
+def merge_partial_records(
+    pages: DataFrame, schema: T.StructType | str, quarantine_in: str | None = None
+) -> DataFrame:
     """One record per ``Id`` from responses that selected different fields.
 
     Each field of ``schema`` comes from the most recently fetched record that has its key. An
     explicit null therefore clears a value, while a field that was not selected leaves it standing.
+    With ``quarantine_in``, the pages are parsed now and the unreadable ones stored below it.
     """
     schema = T.StructType([field for field in as_schema(schema) if field.name != "Id"])
     place = F.struct("fetched_at", "page_id", "record_no")
@@ -84,6 +89,9 @@ def merge_partial_records(pages: DataFrame, schema: T.StructType | str) -> DataF
         last = F.max_by(raw.try_cast(field.dataType), F.when(raw.isNotNull(), place))
         latest.append(last.alias(field.name))
     parsed = parse_pages(pages, raw_record(schema.names).add("Id", T.StringType()))
+    if quarantine_in:
+        parsed = stage(parsed)
+        quarantine(unreadable(parsed), quarantine_in)
     return (
         page_records(drop_superseded(parsed))
         .groupBy(F.col("record.Id").alias("Id"))
