@@ -2,42 +2,15 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
+from objectframe.command_line import run_command
 from objectframe.jobs import all_jobs
-from objectframe.session import get_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or save its result."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="objectframe", description="Run jobs on a CRM export.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe the jobs")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", help="a name that the list command shows")
-    run.add_argument("folder", help="the folder that holds the export's Parquet tables")
-    run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
-    run.add_argument("--output", metavar="PATH", help="where the job keeps tables and progress")
-    args = parser.parse_args(argv)
-
-    if args.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if args.job not in jobs:
-        run.error(f"there is no job {args.job!r}; see the list command")
-    job = jobs[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
-        run.error(f"{args.job} keeps no tables; use --save to store its result")
-    options = {"output": args.output} if args.output else {}
-    result = job(get_session(), args.folder, **options)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    """List or run the jobs over a CRM export."""
+    run_command("objectframe", all_jobs(), argv)
 
 
 if __name__ == "__main__":
