@@ -8,6 +8,7 @@ with few pages.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Set
 from dataclasses import dataclass
 from itertools import compress, groupby
@@ -39,7 +40,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _CONTAINERS = frozenset("center div form main section table tbody td tr".split())
 _LINK_LISTS = frozenset("div dl ol section ul".split())
 _MENU_LINK_SHARE = 0.8
-_DOMINANT_SHARE = 0.8
+_TITLED_STORY_SHARE, _UNTITLED_STORY_SHARE = 0.25, 0.6
 
 # What an element's markup says about it. A suspect is furniture unless it wraps the content.
 _PLAIN, _MAIN, _ARTICLE, _HEADER, _SUSPECT, _FURNITURE = range(6)
@@ -50,6 +51,7 @@ class _Subtree:
     """What is known of an element and of the surviving elements below it."""
 
     role: int
+    classes: str
     size: int
     in_article: bool = False
     deleted: bool = False
@@ -65,7 +67,7 @@ def main_text(page: Page, template: Set[int], pervasive: Set[int]) -> str:
     Subtrees whose hash is in ``template`` are deleted. Within an element that is marked as the
     article, where a recurring line is more likely a quotation, only those in ``pervasive`` are.
     """
-    subtrees = [_Subtree(_role(element), element.own_size) for element in page.elements]
+    subtrees = list(map(_described, page.elements))
     for element, own in zip(page.elements[1:], subtrees[1:]):
         parent = subtrees[element.parent]
         own.in_article = parent.in_article or own.role == _ARTICLE
@@ -87,16 +89,16 @@ def main_text(page: Page, template: Set[int], pervasive: Set[int]) -> str:
     return "\n".join(filter(None, blocks))
 
 
-def _role(element: Element) -> int:
-    tag, values, words = element.tag, {}, frozenset()
-    if tag in _FURNITURE_TAGS:
-        return _FURNITURE
-    if element.attributes:
-        found = _ATTRIBUTE.findall(element.attributes)
-        values = {name.lower(): "".join(value) for name, *value in found}
-    role = values.get("role", "").lower()
+def _described(element: Element) -> _Subtree:
+    found = _ATTRIBUTE.findall(element.attributes) if element.attributes else ()
+    values = {name.lower(): "".join(value) for name, *value in found}
+    return _Subtree(_role(element.tag, values), values.get("class", ""), element.own_size)
+
+
+def _role(tag: str, values: dict[str, str]) -> int:
+    role, words = values.get("role", "").lower(), frozenset()
     hidden = "hidden" in values or ("style" in values and _INVISIBLE.search(values["style"]))
-    if hidden or role in _FURNITURE_ROLES:
+    if hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         return _FURNITURE
     if "main" in (tag, role):
         return _MAIN
@@ -140,7 +142,7 @@ def _delete_furniture(elements: list[Element], subtrees: list[_Subtree]) -> None
 
 
 def _content_roots(elements: list[Element], subtrees: list[_Subtree]) -> list[int]:
-    """The marked articles, else the marked main part, else the container that dominates the page.
+    """The marked articles, else the marked main part, else what the layout shows as the story.
 
     Marked elements without the page's title must hold a third of its text, or they are teasers.
     """
@@ -151,13 +153,36 @@ def _content_roots(elements: list[Element], subtrees: list[_Subtree]) -> list[in
             return titled
         if marked and 3 * sum(subtrees[place].size for place in marked) >= subtrees[0].size:
             return marked
+    return _story(elements, subtrees, alive)
 
-    prose = {elements[place].parent for place in alive if elements[place].tag in ("p", *HEADINGS)}
-    root = 0
-    for place in alive:
-        if elements[place].parent == root and elements[place].tag in _CONTAINERS:
-            own, whole = subtrees[place], subtrees[root]
-            dominates = own.size >= _DOMINANT_SHARE * whole.size
-            if dominates and own.has_title == whole.has_title and root not in prose:
-                root = place
-    return [root]
+
+def _story(elements: list[Element], subtrees: list[_Subtree], alive: list[int]) -> list[int]:
+    """The container with the most text of its own, and its siblings of the same make.
+
+    It is widened to its parents until it has the page's title and a fair share of the text.
+    """
+    children, prose, has_paragraphs = defaultdict(list), Counter({0: elements[0].own_size}), set()
+    for place in alive[1:]:
+        element = elements[place]
+        children[element.parent].append(place)
+        if element.tag in _CONTAINERS:
+            prose[place] = element.own_size
+        elif element.parent in prose:
+            prose[element.parent] += subtrees[place].size
+        if element.tag == "p":
+            has_paragraphs.add(element.parent)
+
+    def make(place: int) -> tuple:
+        return elements[place].tag, subtrees[place].classes, place in has_paragraphs
+
+    root, page = max(prose, key=prose.get), subtrees[0]
+    while root:
+        parent = elements[root].parent
+        alike = [place for place in children[parent] if make(place) == make(root)]
+        share = sum(subtrees[place].size for place in alike) / page.size
+        if any(subtrees[place].has_title for place in alike) and share >= _TITLED_STORY_SHARE:
+            return alike
+        if not page.has_title and not prose[parent] and share >= _UNTITLED_STORY_SHARE:
+            return alike
+        root = parent
+    return [0]

@@ -42,6 +42,15 @@ def by_markup(markup: str) -> str:
         ("<form><div class='sidebar-left'><main><p>a</main><aside>s</aside></div></form>", "a"),
         ("<div class='has-sidebar'><h2 id=share-prices>Shares</h2></div>", "Shares"),
         ("<div>hi</div><div><h1>Title</h1><p>the whole story</div>", "Title\nthe whole story"),
+        (
+            "<div class=x><h1>T</h1><p>first part<p>second part</div>"
+            "<div class=y><div><p>I liked it</div><div><p>So did I</div></div>",
+            "T\nfirst part\nsecond part",
+        ),
+        ("<section><h1>T</h1><p>a long start</section><section><p>end", "T\na long start\nend"),
+        ("<div><h1>T</h1></div><div><p>the body<table><tr><td>1<td>2", "T\nthe body\n1\n2"),
+        ("<div>a long first block</div><h2>then</h2><div>more", "a long first block\nthen\nmore"),
+        ("<table><tr><td>side<td><h1>T</h1><p>the story<tr><td>imprint", "T\nthe story"),
         ("<nav>only a menu</nav>", ""),
         ("plain text", "plain text"),
     ],
