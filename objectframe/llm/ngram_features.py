@@ -1,7 +1,7 @@
 """Texts as sparse vectors of hashed word n-grams.
 
 A text is read twice: as its words, and as their shapes. A shape is the kinds of characters in a
-word, its rough length, and whether it continues a word pair that the text has had before. Shapes
+word, its rough length, and whether it repeats the word before or an earlier pair of words. Shapes
 let a model judge shouting, symbol noise and repetition in words that it has never seen.
 """
 
@@ -84,6 +84,6 @@ def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     numbers = coded.indices.to_numpy()
     words = hashes[numbers]
-    pairs = (np.where(changes(row), 0, np.roll(words, 1)) + row) * _MIXER + words
-    echoes = pd.Index(pairs).duplicated()
-    return row, words, (shapes[numbers] << 1 | echoes).astype(np.uint64)
+    before = np.where(changes(row), 0, np.roll(words, 1))
+    echoes = pd.Index((before + row) * _MIXER + words).duplicated()
+    return row, words, (shapes[numbers] << 2 | echoes << 1 | (words == before)).astype(np.uint64)

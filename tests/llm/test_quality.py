@@ -41,6 +41,14 @@ def test_a_texts_features_do_not_depend_on_its_neighbours():
         assert alone.value @ alone.value == pytest.approx(float(bool(text.split())))
 
 
+def test_doubled_words_have_shapes_that_plain_text_lacks():
+    plain, doubled, other = (
+        set(hashed_ngrams(pa.array([text]), 18, 1).feature)
+        for text in (b"ab cd ef gh", b"ab ab cd cd", b"ef ef gh gh")
+    )
+    assert len(doubled & other - plain) == 1
+
+
 def test_odd_documents_and_labels(frame):
     # The junk is made up: one word over and over.
     documents = [(n, prose(n, 30) if n % 2 else f"{prose(n, 1)} " * 30) for n in range(60)]
