@@ -1,8 +1,8 @@
 """Ready-made jobs that run one operator over a whole corpus and report on every row.
 
 Each takes a session and the folder that holds the tables ``documents``, ``labels``, ``benchmark``,
-``pages`` and ``embeddings`` as ``<name>.parquet``. Vocabularies are read from ``tokenizer_folder``,
-by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+``pages``, ``conversations`` and ``embeddings`` as ``<name>.parquet``. Vocabularies are read from
+``tokenizer_folder``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectframe.llm import byte_bpe
+from objectframe.llm.chat import format_chats
 from objectframe.llm.decontamination import BenchmarkIndex
 from objectframe.llm.frames import utf8
 from objectframe.llm.merge_replay import Vocabulary
@@ -102,6 +103,11 @@ def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, with its loss mask."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain at least 80% of the five-word shingles of a benchmark item."""
     index = BenchmarkIndex.build(read_table(spark, folder, "benchmark"))
