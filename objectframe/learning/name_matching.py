@@ -64,7 +64,8 @@ class NameMatcher:
         if upcoming is not None:
             searched = searched.union(upcoming.toDF("typed").select(_spelling("typed")))
         found = stage(_candidates(searched, index, unreliable))
-        return cls(unreliable, _precision(pairs, found), index, _aliases(pairs), searched, found)
+        precision = _precision(pairs, found, unreliable)
+        return cls(unreliable, precision, index, _aliases(pairs), searched, found)
 
     def suggest(self, rows: DataFrame, name: str, min_confidence: float = 0.05) -> DataFrame:
         """The rows with the best ``suggested_id`` for the column ``name``, and a ``confidence``.
@@ -168,9 +169,9 @@ def _candidates(spellings: DataFrame, index: DataFrame, unreliable: Sequence[str
     return matches.withColumn("evidence", evidence)
 
 
-def _precision(pairs: DataFrame, candidates: DataFrame) -> dict[str, float]:
+def _precision(pairs: DataFrame, found: DataFrame, unreliable: Sequence[str]) -> dict[str, float]:
     """Per kind of evidence, how often it led to the name of the record that was meant."""
-    found = candidates.select("typed", "form", "evidence")
+    found = found.select("typed", "form", "evidence")
     tried = pairs.groupBy("typed").agg(F.sum("count").alias("tried"))
     true_forms = pairs.select("typed", "count", F.explode(_forms("name", unreliable)).alias("form"))
     right = true_forms.groupBy("typed", "form").agg(F.sum("count").alias("right"))
