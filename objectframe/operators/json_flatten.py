@@ -81,6 +81,9 @@ def flatten_variant(
     layout = find_layout(records, record, Metadata(metadata))
     others = [name for name in records.columns if name != record]
 
+    # A bare cast would move into a Parquet scan, whose settings expand keys such as "${name}".
+    records = records.withColumn(record, F.coalesce(column(record), F.parse_json(F.lit("null"))))
+
     # Keys may hold any character or differ only in case, so values get plain names until the end.
     places: dict[FieldPath, str] = {(): record}
     children: dict[FieldPath, list[FieldPath]] = defaultdict(list)
