@@ -116,7 +116,7 @@ def record_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opportunity_stage_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """After every pull, how many opportunities stood in each stage, entered it, and their amount."""
+    """After every pull, the opportunities that stood in each stage, entered it, and their sum."""
     found = _versions(spark, folder, "StageName string, Amount double")
     pulls = _lines(spark, folder).select("run_date")
     trend = versions.state_trend(found, pulls, group="StageName", amount="Amount")

@@ -27,7 +27,6 @@ Arguments = Mapping[str, object] | Sequence[object] | None
 _FIELD_SET = re.compile(r"\bFIELDS\s*\(\s*(ALL|STANDARD|CUSTOM)\s*\)", re.IGNORECASE)
 _FROM = re.compile(rf"\bFROM\s+({NAME})", re.IGNORECASE)
 _IN_SUBQUERY = re.compile(rf"({PATH})\s+(NOT\s+)?IN\s*(?=\(\s*SELECT\b)", re.IGNORECASE)
-_CUSTOM_SUFFIX = "__c"
 
 
 def mentioned_paths(text: str) -> list[FieldPath]:
@@ -113,8 +112,11 @@ class _SavedQuery:
 
     def _field_set(self, match: re.Match) -> str:
         stored = self.sources[self._object(_FROM.findall(match.string, match.end())[:1])].rows()
-        is_custom = {"ALL": (False, True), "STANDARD": (False,), "CUSTOM": (True,)}[match[1].upper()]
-        names = [name for name in stored.columns if name.endswith(_CUSTOM_SUFFIX) in is_custom]
+        names = [
+            name
+            for name in stored.columns
+            if match[1].upper() in ("ALL", "CUSTOM" if name.endswith("__c") else "STANDARD")
+        ]
         # An empty struct holds the place in the list, and flattens to no column.
         return ", ".join(map(quote, names)) or "struct()"
 

@@ -363,7 +363,8 @@ def test_a_join_numbers_its_repeated_column_names(store):
 def test_a_limit_before_the_parents_gives_the_same_first_rows(store, large_data, limit):
     fields = "Id, Site.city, Owner.Name, Parent.Owner.Name"
     whole = rows(store.extract("Account", fields, order_by="Name DESC"))
-    assert rows(store.extract("Account", fields, None, limit, order_by="Name DESC")) == whole[:limit]
+    first = store.extract("Account", fields, limit=limit, order_by="Name DESC")
+    assert rows(first) == whole[:limit]
     any_rows = rows(store.extract("Account", fields, limit=limit))
     assert len(set(any_rows)) == min(limit, 4) and set(any_rows) <= set(whole)
 

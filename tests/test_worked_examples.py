@@ -96,11 +96,15 @@ EXAMPLES = {
         [("gone", "removed", None), ("back", "added", None)],
     ),
     "snapshot_diff: changed fields are named in a fixed order": (
-        lines(version("a", 1, Amount=1), version("a", 2, AUGUST, StageName="", Owner={"Name": "K"})),
+        lines(
+            version("a", 1, Amount=1), version("a", 2, AUGUST, StageName="", Owner={"Name": "K"})
+        ),
         [("a", "changed", "Amount,Owner.Name,StageName")],
     ),
     "snapshot_diff: late old versions and other fields change nothing": (
-        lines(version("a", 5), version("a", 4, AUGUST, Amount=3), version("a", 6, AUGUST, Name="N")),
+        lines(
+            version("a", 5), version("a", 4, AUGUST, Amount=3), version("a", 6, AUGUST, Name="N")
+        ),
         [],
     ),
     "opportunity_stage_trend: records carry forward through a pull without versions": (
@@ -191,7 +195,9 @@ EXAMPLES = {
         [("A", "Z", True, 0, 0, 0)],
     ),
     "data_dictionary: a field counts once, as last delivered": (
-        fields(("A", "f", "L", "Text"), ("A", "f", None, "Lookup(B)"), ("A", "g", "L", "lookup(B)")),
+        fields(
+            ("A", "f", "L", "Text"), ("A", "f", None, "Lookup(B)"), ("A", "g", "L", "lookup(B)")
+        ),
         [("A", None, False, 2, 1, 1)],
     ),
     "label_collisions: a numbered label clashes with one that is written so, in any case": (
