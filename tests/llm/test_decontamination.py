@@ -36,7 +36,8 @@ def test_no_leak_near_the_threshold_is_missed_in_any_size_partition(frame, broad
 
 def test_odd_documents_and_items(frame):
     item = "what is the écart between seven and nine, exactly?"
-    items = [(1, item), (1, item), (None, item), (2, None), (3, "?!"), (4, "too short"), (5, "ha " * 9)]
+    items = [(1, item), (1, item), (None, item), (2, None), (3, "?!")]
+    items += [(4, "too short"), (5, "ha " * 9)]
     leaked = [
         (1, f"{prose(1, 50_000)}\n{item.upper().replace(' ', ' - ')}{prose(2, 50_000)}"),
         (2, item),

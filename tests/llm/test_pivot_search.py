@@ -29,7 +29,8 @@ def best_by_scoring(queries: list[tuple], vectors: list[tuple], k: int) -> list[
 
 def test_clusters_copies_and_unequal_lengths_in_small_blocks(frame):
     rng = np.random.default_rng(1)
-    points = rng.integers(-300, 300, (6, 5))[rng.integers(6, size=900)] + rng.integers(-9, 9, (900, 5))
+    points = rng.integers(-300, 300, (6, 5))[rng.integers(6, size=900)]
+    points += rng.integers(-9, 9, (900, 5))
     points[::3] = points[0]
     vectors = list(enumerate(points.tolist()))
     index = PivotIndex.build(frame(VECTORS, *vectors), pivots=8, sample_rows=100)
@@ -41,7 +42,8 @@ def test_a_query_does_not_travel_to_pivots_that_the_bound_rules_out(frame):
     corners = [[1000, 0], [0, 1000], [-1000, 0], [0, -1000]]
     vectors = [(n, [*corners[n % 4], n % 7]) for n in range(80)]
     index = PivotIndex.build(frame(VECTORS, *vectors), pivots=4)
-    with mock.patch.object(PivotIndex, "_visit", autospec=True, side_effect=PivotIndex._visit) as visit:
+    spy = mock.patch.object(PivotIndex, "_visit", autospec=True, side_effect=PivotIndex._visit)
+    with spy as visit:
         assert_rows(index.search(frame(VECTORS, *vectors), 3), best_by_scoring(vectors, vectors, 3))
     assert [call.args[1].count() for call in visit.call_args_list] == [80, 0]
 

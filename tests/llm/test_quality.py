@@ -62,7 +62,8 @@ def test_odd_documents_and_labels(frame):
     )
 
     unseen = frame(DOCUMENTS, (1, prose(99, 100_000)), (1, "spam " * 9000), (None, None), (2, " "))
-    good, bad, null, blank = (row.score for row in model.score(with_clashing_columns(unseen)).collect())
+    scored = model.score(with_clashing_columns(unseen))
+    good, bad, null, blank = (row.score for row in scored.collect())
     assert 0 <= bad < 0.3 < good <= 1
     assert null == blank == sigmoid(model.weights[-1])
 

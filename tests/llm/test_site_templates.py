@@ -36,9 +36,9 @@ def by_markup(markup: str) -> str:
         ("<div class='cookieNotice'>c</div><div id=ad-2>d</div><p class='read loaded'>a", "a"),
         ("<p>a<form><label>Mail</label><button>Go</button></form><p hidden>h<p>b", "a\nb"),
         ("<div><a href=/>Home</a> | <a href=/x>More</a></div><p>See <a href=/y>it</a>", "See it"),
-        ("<p>out<article><header><h1>T</h1></header><p>a<div class=comments>c</div></article>", "T\na"),
+        ("<p>out<article><header><h1>T</h1></header><p>a<div class=comments>c", "T\na"),
         ("<article><h1>T</h1><p>a</article><section><article>a long comment</article>", "T\na"),
-        ("<h1>T</h1><p>the story itself</p><div><article>ad</article></div>", "T\nthe story itself\nad"),
+        ("<h1>T</h1><p>the story</p><div><article>box</article></div>", "T\nthe story\nbox"),
         ("<form><div class='sidebar-left'><main><p>a</main><aside>s</aside></div></form>", "a"),
         ("<div class='has-sidebar'><h2 id=share-prices>Shares</h2></div>", "Shares"),
         ("<div>hi</div><div><h1>Title</h1><p>the whole story</div>", "Title\nthe whole story"),
@@ -59,7 +59,9 @@ def test_markup(markup, text):
     assert by_markup(markup) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<li>", "<article>", "<"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<li>", "<article>", "<"]
+)
 def test_endless_broken_markup_is_read_in_one_pass(piece):
     assert by_markup("<p>start&#" + "9" * 5000 + piece * 50_000).startswith("start")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ def test_each_window_is_in_one_segment_and_equal_ones_share_an_anchor(texts, gra
         for at in range(start, end - window + 1):
             places.append((text, at))
             anchors[texts[text][at : at + window]].append((anchor, recurs))
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = [len(text) - window + 1 for text in texts]
+    assert places == [(number, at) for number, count in enumerate(counts) for at in range(count)]
     assert all(set(seen) == {(seen[0][0], True)} for seen in anchors.values() if len(seen) > 1)
 
 
@@ -100,16 +102,14 @@ def test_odd_documents(frame):
     assert result.columns[:-3] == given_rows.drop("removed_spans", "kept_text").columns
 
 
-def test_a_crowded_anchor_is_split_without_changing_the_result(frame, monkeypatch):
-    line, merged = prose(9, 30)[:30], []
+def test_a_crowded_anchor_is_split_without_changing_the_result(frame, large_data):
+    line = prose(9, 30)[:30]
     documents = [(n, f"{prose(n % 150, 4)}{line}{prose(n % 101 + 500, 4)}") for n in range(200)]
-    spans = suffix_dedup._removed_spans
-    monkeypatch.setattr(
-        suffix_dedup, "_removed_spans", lambda found, size: merged.append(found) or spans(found, size)
-    )
-    result = remove_repeats(frame(DOCUMENTS, *documents), 40, group_segments=8)
+    spy = mock.patch.object(suffix_dedup, "_removed_spans", wraps=suffix_dedup._removed_spans)
+    with spy as merged:
+        result = remove_repeats(frame(DOCUMENTS, *documents), 40, group_segments=8)
     assert_like_counting(result, documents, 40)
-    sizes = merged[0].groupBy("anchor").agg(F.count_distinct("digest"))
+    sizes = merged.call_args.args[0].groupBy("anchor").agg(F.count_distinct("digest"))
     assert max(size for _, size in rows(sizes)) <= 8
 
 

@@ -19,7 +19,8 @@ from tests.llm.support import DOCUMENTS, prose, read_rows, tokenizer_file, with_
 from tests.support import assert_rows, rows
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*"as'1.é日 \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000", "  ", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*"as'1.!|<é日 \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000"]
+FRAGMENTS += ["  ", "\n\n", "<|endoftext|>"]
 
 
 def encode_whole(tokenizer: Tokenizer, text: str | None) -> list[int]:

@@ -41,7 +41,8 @@ def test_each_record_is_a_frame_that_needs_the_leading_dictionary(spark, archive
         assert zstandard.get_frame_parameters(packed).dict_id == dictionary.dict_id() != 0
         record = zstandard.ZstdDecompressor(dictionary).decompress(packed, allow_extra_data=False)
         head, _, rest = record.partition(b"\r\n\r\n")
-        assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and rest.endswith(b"\r\n\r\n")
+        assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+        assert rest.endswith(b"\r\n\r\n")
         assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
         with_dictionary += len(packed)
         without += len(zstandard.compress(record, 6))
