@@ -27,8 +27,11 @@ _PIECES_PER_PARTITION = 4
 # Plan steps after which a row still stems from exactly one row of their first input.
 _ROW_KEEPING_STEPS = ("Project", "Filter", "Generate", "Join")
 
-# Plan steps whose choice of rows depends on the order in which these arrive.
-_CHANCE_STEP = re.compile(r"^[ :+-]*(?:GlobalLimit|Offset|Sample|Tail)\b", re.MULTILINE)
+# Plan steps and functions whose outcome depends on the order in which rows arrive.
+_BY_CHANCE = re.compile(
+    r"^[ :+-]*(?:GlobalLimit|Offset|Sample|Tail)\b|\b(?:monotonically_increasing_id|randn?|uuid)\(",
+    re.MULTILINE,
+)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -100,8 +103,7 @@ def with_spread(frame: DataFrame) -> DataFrame:
 
 
 def _is_repeatable(frame: DataFrame) -> bool:
-    plan = frame._jdf.queryExecution().analyzed()
-    return plan.deterministic() and not _CHANCE_STEP.search(plan.toString())
+    return not _BY_CHANCE.search(frame._jdf.queryExecution().analyzed().toString())
 
 
 def _file_place(frame: DataFrame) -> Column | None:

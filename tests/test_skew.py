@@ -56,6 +56,14 @@ def test_salted_joins_split_even_exact_copies(spark, facts, how, from_files):
     assert largest_share(joined) < 0.2 < 0.33 < largest_share(plain)
 
 
+def test_a_second_join_is_salted_too_but_rows_chosen_by_chance_are_not(spark, facts):
+    parents = spark.range(500).toDF("parent")
+    joined = join_to_one(facts, parents, "time", "parent", "left")
+    assert largest_share(join_to_one(joined, parents, "key", "parent", "left")) < 0.2
+    for unsteady in (facts.limit(9000), facts.sample(0.9), facts.where("rand() < 0.9")):
+        assert hot_keys(unsteady, F.col("key")) is None
+
+
 def test_a_salt_never_depends_on_which_of_several_copies_survived(spark, facts):
     parents = spark.range(500).toDF("parent")
     assert "row_index" in plan(join_to_one(stage(facts), parents, "key", "parent"))
