@@ -6,10 +6,12 @@ differ. And ``2 q.x = |q|^2 + |x|^2 - distance^2``, so that least distance bound
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-from objectframe.llm.batches import flat_lists
+from objectframe.llm.batches import flat_lists, offsets_of, owners
 
 NO_SCORE = -np.iinfo(np.int64).max
 
@@ -47,7 +49,35 @@ def score_bound(query_norm, distance, inner, outer, greatest_norm) -> np.ndarray
     return (norms - gap**2) / 2 + _SLACK * (norms + distance**2 + outer**2)
 
 
-def choose_pivots(sample: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
+class Cells(NamedTuple):
+    """Wide rings that divide the space: per cell its ``pivot`` and where it ``starts``."""
+
+    pivots: np.ndarray
+    pivot: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, pivots: int, cell_points: int) -> Cells:
+        """Cells around at most so many ``pivots``, each with about ``cell_points`` of a sample."""
+        centres = _choose_pivots(sample, pivots) if sample.size else np.zeros((1, 0))
+        apart = distances(sample, centres)
+        owner, distance = apart.argmin(axis=1), apart.min(axis=1)
+        starts = [
+            np.unique([0, *np.sort(distance[owner == pivot])[cell_points::cell_points]])
+            for pivot in range(len(centres))
+        ]
+        return cls(centres, owners(offsets_of(list(map(len, starts)))), np.concatenate(starts))
+
+    def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell, and its distance from that cell's pivot, which is its nearest."""
+        apart = distances(vectors, self.pivots)
+        pivot, distance = apart.argmin(axis=1), apart.min(axis=1)
+        # Complex numbers sort by their real part, and then by their imaginary part.
+        cell = (self.pivot + 1j * self.starts).searchsorted(pivot + 1j * distance, "right") - 1
+        return cell, distance
+
+
+def _choose_pivots(sample: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     """At most ``count`` cluster centres of a sample, from farthest-first seeds."""
     points = np.unique(sample, axis=0).astype(float)
     pivots = points[:1]

@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, through a pivot-distance index (Jagadish and others, 2005).
 
-Every vector is keyed by its nearest pivot and its distance from it. A query first searches around
-its own pivot, which gives it a k-th score to beat. It then travels only to the pivots that the
-triangle inequality cannot rule out. Around each pivot it expands sorted rings (``annuli``).
+Every vector is keyed by its nearest pivot and its distance from it, and a range of such keys is a
+cell. A query first searches its own cell, which gives it a k-th score to beat. It then travels only
+to the cells that the triangle inequality cannot rule out. In each it expands sorted rings until the
+same bound stops it (``annuli``).
 
-A task sees one block of a pivot's vectors and one block of its queries, so a pivot may hold any
-share of either. Beyond the sample for the pivots, only one summary row per pivot is collected.
+A task sees one block of a cell's vectors and one block of its queries, so a cell may hold any share
+of either. Beyond the sample that the cells are fitted on, only one row per cell is collected.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 
 from objectframe.llm.annuli import (
     NO_SCORE,
+    Cells,
     as_matrix,
-    choose_pivots,
     distances,
     score_bound,
     search_rings,
@@ -32,11 +33,12 @@ from objectframe.llm.annuli import (
 from objectframe.llm.frames import Carried, bounded_sample
 from objectframe.sources.scratch import releasing_shuffles, stage
 
-_KEYED = "id long, vector array<long>, pivot long, distance double, norm double"
-_VISITS = "id long, vector array<long>, variant long, floor long, pivot long, distance double"
+_KEYED = "id long, vector array<long>, cell long, distance double, norm double"
+_VISITS = "id long, vector array<long>, variant long, floor long, cell long, distance double"
 _FOUND = "id long, variant long, vec_id long, score long"
 _QUERY = ["id", "variant"]
 _ROWS_AT_ONCE = 1024
+_MIN_CELL_POINTS = 4
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -47,11 +49,12 @@ def quantize(vector: Column, scale: int = 256) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class PivotIndex:
-    """Keyed vectors, and per pivot their ``rows``, ``inner`` and ``outer`` radius and ``norm``."""
+    """Keyed vectors, and the ``contents`` of each cell: its rows, radii and greatest norm."""
 
     entries: DataFrame
-    pivots: np.ndarray
-    cells: dict[str, np.ndarray]
+    cells: Cells
+    contents: dict[str, np.ndarray]
+    block_rows: int
 
     @classmethod
     def build(
@@ -60,27 +63,29 @@ class PivotIndex:
         *,
         pivots: int = 64,
         sample_rows: int = 8192,
+        block_rows: int = 16_384,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> PivotIndex:
-        """Index every integer vector. The pivots are fitted on at most ``sample_rows`` of them.
+        """Index every integer vector. The cells are fitted on at most ``sample_rows`` of them.
 
         Rows take no part if their id or vector is null, the vector holds a null, or its squared
         length overflows 64 bits. Vectors of different lengths are compared as if filled with zeros.
-        Pivots affect the speed alone. Other columns are ignored.
+        A task gets about ``block_rows`` vectors at most; like the pivots, that affects the speed
+        alone. Other columns are ignored.
         """
         usable = stage(_usable(vectors, id_column, vector_column))
         sample = bounded_sample(usable, F.struct("id", "vector"), sample_rows).toArrow()
-        sample = as_matrix(sample["vector"])
-        centres = choose_pivots(sample, pivots) if sample.size else np.zeros((1, 0))
-        entries = stage(usable.mapInArrow(partial(_key_by_pivot, centres), _KEYED))
-        summary = entries.groupBy("pivot").agg(
+        cell_points = max(block_rows * len(sample) // max(usable.count(), 1), _MIN_CELL_POINTS)
+        cells = Cells.fit(as_matrix(sample["vector"]), pivots, cell_points)
+        entries = stage(usable.mapInArrow(partial(_add_keys, cells), _KEYED))
+        summary = entries.groupBy("cell").agg(
             F.count("*").alias("rows"),
             F.min("distance").alias("inner"),
             F.max("distance").alias("outer"),
             F.max("norm").alias("norm"),
         )
-        return cls(entries, centres, _per_pivot(summary, len(centres)))
+        return cls(entries, cells, _per_cell(summary, cells), block_rows)
 
     def search(
         self,
@@ -89,43 +94,41 @@ class PivotIndex:
         *,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        block_rows: int = 16_384,
     ) -> DataFrame:
         """Each query's ``k`` highest scores as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A query is never matched with its own id. Ties go to the smaller id, and a query with fewer
         than ``k`` candidates gets them all. A repeated candidate counts each time, while a repeated
         query is answered once; different vectors under one id are separate queries. Queries take
-        part by the same rules as indexed rows. A block has about ``block_rows`` rows at most.
+        part by the same rules as indexed rows.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         with releasing_shuffles(queries.sparkSession):
             asked = _usable(queries, id_column, vector_column).distinct()
-            asked = asked.mapInArrow(partial(_key_by_pivot, self.pivots), _KEYED)
+            asked = asked.mapInArrow(partial(_add_keys, self.cells), _KEYED)
             asked = stage(asked.withColumn("variant", F.xxhash64("vector")))
-            home = self._visit(asked.withColumn("floor", F.lit(NO_SCORE)), k, block_rows)
-            home = stage(_ranked(home, k))
+            home = stage(_ranked(self._visit(asked.withColumn("floor", F.lit(NO_SCORE)), k), k))
 
             floors = home.where(F.col("rank") == k).select(*_QUERY, "score")
             asked = asked.join(floors, _QUERY, "left")
             asked = asked.withColumn("floor", F.coalesce("score", F.lit(NO_SCORE)))
-            visits = stage(asked.mapInArrow(partial(_route, self.pivots, self.cells), _VISITS))
-            found = home.drop("rank").unionByName(self._visit(visits, k, block_rows))
+            visits = stage(asked.mapInArrow(partial(_route, self.cells, self.contents), _VISITS))
+            found = home.drop("rank").unionByName(self._visit(visits, k))
         return _ranked(found, k).select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
 
-    def _visit(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
-        """Search each block of a pivot's vectors with each block of the queries that visit it."""
-        visitors = _per_pivot(visits.groupBy("pivot").count(), len(self.pivots))["count"]
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """Search each block of a cell's vectors with each block of the queries that visit it."""
+        visitors = _per_cell(visits.groupBy("cell").count(), self.cells)["count"]
         query_blocks, entry_blocks = (
-            F.lit(np.ceil(rows / block_rows).astype(np.int32))[F.col("pivot").cast("int")]
-            for rows in (visitors, self.cells["rows"])
+            F.lit(np.ceil(rows / self.block_rows).astype(np.int32))[F.col("cell").cast("int")]
+            for rows in (visitors, self.contents["rows"])
         )
 
         def in_blocks(rows: DataFrame, own: str, own_count: Column, other: str, count: Column):
             rows = rows.where(count > 0).withColumn(own, F.pmod(F.hash("id", "vector"), own_count))
             rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), count - 1)))
-            return rows.groupBy("pivot", "query_block", "entry_block")
+            return rows.groupBy("cell", "query_block", "entry_block")
 
         queries = in_blocks(visits, "query_block", query_blocks, "entry_block", entry_blocks)
         entries = in_blocks(self.entries, "entry_block", entry_blocks, "query_block", query_blocks)
@@ -144,12 +147,12 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where(F.col("id").isNotNull() & (norm < 2.0**63))
 
 
-def _per_pivot(summary: DataFrame, pivots: int) -> dict[str, np.ndarray]:
-    """The columns of a frame with at most one row per ``pivot``; zero where it has none."""
+def _per_cell(summary: DataFrame, cells: Cells) -> dict[str, np.ndarray]:
+    """The columns of a frame with at most one row per ``cell``; zero where it has none."""
     table = summary.toArrow()
     return {
-        name: np.bincount(table["pivot"].to_numpy(), table[name].to_numpy(), pivots)
-        for name in table.drop_columns("pivot").column_names
+        name: np.bincount(table["cell"].to_numpy(), table[name].to_numpy(), len(cells.pivot))
+        for name in table.drop_columns("cell").column_names
     }
 
 
@@ -165,27 +168,24 @@ def _with_matrices(batches: Iterator[pa.RecordBatch]):
             yield rows, as_matrix(rows["vector"])
 
 
-def _key_by_pivot(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]):
+def _add_keys(cells: Cells, batches: Iterator[pa.RecordBatch]):
     for rows, matrix in _with_matrices(batches):
-        apart = distances(matrix, pivots)
-        key = {"pivot": apart.argmin(axis=1), "distance": apart.min(axis=1)}
-        yield pa.record_batch(
-            {"id": rows["id"], "vector": rows["vector"], **key, "norm": squared_norms(matrix)}
-        )
+        columns = [rows["id"], rows["vector"], *cells.locate(matrix), squared_norms(matrix)]
+        yield pa.record_batch(columns, ["id", "vector", "cell", "distance", "norm"])
 
 
-def _route(pivots: np.ndarray, cells: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch]):
-    """A row per query and further pivot around which its floor might be reached."""
+def _route(cells: Cells, held: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch]):
+    """A row per query and further cell in which its floor might be reached."""
     for rows, matrix in _with_matrices(batches):
-        apart, norms = distances(matrix, pivots), squared_norms(matrix)[:, None]
-        bounds = score_bound(norms, apart, cells["inner"], cells["outer"], cells["norm"])
-        hopeful = (bounds >= rows["floor"].to_numpy()[:, None]) & (cells["rows"] > 0)
-        hopeful[np.arange(len(rows)), rows["pivot"].to_numpy()] = False
+        apart, norms = distances(matrix, cells.pivots)[:, cells.pivot], squared_norms(matrix)
+        bounds = score_bound(norms[:, None], apart, held["inner"], held["outer"], held["norm"])
+        hopeful = (bounds >= rows["floor"].to_numpy()[:, None]) & (held["rows"] > 0)
+        hopeful[np.arange(len(rows)), rows["cell"].to_numpy()] = False
         queries, trips = rows.select(["id", "vector", "variant", "floor"]), np.argwhere(hopeful)
         for start in range(0, len(trips), _ROWS_AT_ONCE):
-            who, pivot = trips[start : start + _ROWS_AT_ONCE].T.copy()
-            visits = queries.take(who).append_column("pivot", pa.array(pivot))
-            yield visits.append_column("distance", pa.array(apart[who, pivot]))
+            who, cell = trips[start : start + _ROWS_AT_ONCE].T.copy()
+            visits = queries.take(who).append_column("cell", pa.array(cell))
+            yield visits.append_column("distance", pa.array(apart[who, cell]))
 
 
 def _search_block(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:

@@ -33,8 +33,8 @@ def test_clusters_copies_and_unequal_lengths_in_small_blocks(frame):
     points += rng.integers(-9, 9, (900, 5))
     points[::3] = points[0]
     vectors = list(enumerate(points.tolist()))
-    index = PivotIndex.build(frame(VECTORS, *vectors), pivots=8, sample_rows=100)
-    found = index.search(frame(VECTORS, *vectors[::4]), 5, block_rows=64)
+    index = PivotIndex.build(frame(VECTORS, *vectors), pivots=8, sample_rows=100, block_rows=64)
+    found = index.search(frame(VECTORS, *vectors[::4]), 5)
     assert_rows(found, best_by_scoring(vectors[::4], vectors, 5))
 
 
@@ -48,6 +48,18 @@ def test_a_query_does_not_travel_to_pivots_that_the_bound_rules_out(frame):
     assert [call.args[1].count() for call in visit.call_args_list] == [80, 0]
 
 
+def test_a_large_pivot_is_cut_into_cells_of_which_a_query_visits_few(frame):
+    angles = np.linspace(0, np.pi, 600)
+    points = (10_000 * np.column_stack((np.cos(angles), np.sin(angles)))).astype(np.int64)
+    vectors = list(enumerate(points.tolist()))
+    index = PivotIndex.build(frame(VECTORS, *vectors), pivots=1, block_rows=50)
+    spy = mock.patch.object(PivotIndex, "_visit", autospec=True, side_effect=PivotIndex._visit)
+    with spy as visit:
+        found = index.search(frame(VECTORS, *vectors[::6]), 3)
+    assert_rows(found, best_by_scoring(vectors[::6], vectors, 3))
+    assert len(index.cells.pivot) == 12 and visit.call_args.args[1].count() < 100
+
+
 def test_rings_stop_early_and_stay_exact():
     angles = np.random.default_rng(2).uniform(0, np.pi, 8192)
     points = (10_000 * np.column_stack((np.cos(angles), np.sin(angles)))).astype(np.int64)
