@@ -32,7 +32,7 @@ from objectframe.sources.scratch import releasing_shuffles, stage
 _SPANS = "array<struct<start: long, end: long>>"
 _LOCATION = "id_hash long, text_hash long, start long"
 _MERGE_BYTES = 1 << 18
-_CUT_BYTES = 1 << 20
+_CUT_ROWS = 8192
 
 
 def remove_repeats(
@@ -131,20 +131,21 @@ def _cut(pieces: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _cut_batches(window: int, gram: int, batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        for rows in slabs(flat_bytes(batch["bytes"])[1], _CUT_BYTES):
-            pieces = batch[rows]
-            data, offsets = flat_bytes(pieces["bytes"])
-            text, start, end, anchor, _ = cut_segments(data, offsets, window, gram)
-            if "wanted" in pieces.schema.names:
-                wanted, bounds = flat_lists(pieces["wanted"])
-                keep = np.isin(offsets[text] + start, offsets[owners(bounds)] + wanted)
-                text, start, end, anchor = text[keep], start[keep], end[keep], anchor[keep]
+    for pieces in batches:
+        data, offsets = flat_bytes(pieces["bytes"])
+        found = cut_segments(data, offsets, window, gram)
+        chosen = np.arange(len(found.text))
+        if "wanted" in pieces.schema.names:
+            wanted, bounds = flat_lists(pieces["wanted"])
+            places = np.sort(offsets[owners(bounds)] + wanted)
+            chosen = np.searchsorted(offsets[found.text] + found.start, places)
+        for first in range(0, len(chosen), _CUT_ROWS):
+            text, start, end, anchor, _ = (one[chosen[first:][:_CUT_ROWS]] for one in found)
             cuts = map(slice, (offsets[text] + start).tolist(), (offsets[text] + end).tolist())
             columns = {name: pieces[name].take(text) for name in ROW_KEY}
             columns["start"] = pieces["start"].to_numpy()[text] + start
             columns["anchor"] = anchor
-            columns["bytes"] = pa.array(map(data.tobytes().__getitem__, cuts), pa.binary())
+            columns["bytes"] = pa.array([data[cut].tobytes() for cut in cuts], pa.binary())
             yield pa.record_batch(columns)
 
 
