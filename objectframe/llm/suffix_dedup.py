@@ -25,8 +25,9 @@ from objectframe.llm.anchors import WORD_BYTES, cut_segments
 from objectframe.llm.batches import changes, flat_bytes, flat_lists, owners, slabs
 from objectframe.llm.frames import ROW_KEY, Carried, utf8
 from objectframe.llm.repeats import repeated_spans
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.reshape import union_batches
+from objectframe.operators.skew import hot_keys
 from objectframe.sources.scratch import releasing_shuffles, stage
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -156,7 +157,9 @@ def _removed_spans(segments: DataFrame, window: int) -> DataFrame:
     repeats = grouped.mapInArrow(partial(_merge_groups, window), f"digest binary, spans {_SPANS}")
     repeats = stage(repeats.where(F.size("spans") > 0))
 
-    located = join_to_one(segments.select(*ROW_KEY, "start", "digest"), repeats, "digest", "digest")
+    occurrences = segments.select(*ROW_KEY, "start", "digest")
+    salt = Salt(hot_keys(occurrences, F.col("digest"), draw=F.hash(*ROW_KEY, "start")))
+    located = join_to_one(occurrences, repeats, "digest", "digest", salt=salt)
     span = F.struct(*((F.col("start") + F.col("span")[at]).alias(at) for at in ("start", "end")))
     gathered = (
         located.withColumn("span", F.explode("spans"))
