@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.reshape import union_batches
-from objectframe.operators.skew import fits_broadcast, stage_if_large
+from objectframe.operators.skew import fits_broadcast, hot_keys, stage_if_large
 from objectframe.sources.scratch import stage, stage_measured
 
 # While the links fit a broadcast, further hops within a pass cost no shuffle and save passes.
@@ -132,7 +132,8 @@ def _push_up(
         inflows = active.where("jump IS NOT NULL").groupBy(F.col("jump").alias("node"))
         received = active.join(inflows.agg(handed.alias("inflow")), "node", "left")
         further = active.selectExpr("node", "jump AS further")
-        moved = join_to_one(received, further, "jump", "node", "left").select(
+        salt = Salt(hot_keys(active, F.col("jump")))
+        moved = join_to_one(received, further, "jump", "node", "left", salt).select(
             "node",
             "next",
             *((column(name) + F.coalesce(inflow[name], F.lit(0))).alias(name) for name in sums),
