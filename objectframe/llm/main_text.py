@@ -54,6 +54,7 @@ class _Subtree:
     classes: str
     size: int
     in_article: bool = False
+    in_code: bool = False
     deleted: bool = False
     link_size: int = 0
     links: int = 0
@@ -71,6 +72,10 @@ def main_text(page: Page, template: Set[int], pervasive: Set[int]) -> str:
     for element, own in zip(page.elements[1:], subtrees[1:]):
         parent = subtrees[element.parent]
         own.in_article = parent.in_article or own.role == _ARTICLE
+        own.in_code = parent.in_code or element.tag in ("code", "pre")
+        if parent.in_code and own.role == _SUSPECT:
+            # Highlighted source code has classes such as "comment".
+            own.role = _PLAIN
         recurs = element.digest in (pervasive if own.in_article else template)
         own.deleted = parent.deleted or own.role == _FURNITURE or (recurs and element.tag in BLOCKS)
     _delete_furniture(page.elements, subtrees)

@@ -14,6 +14,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import tiktoken
 import xxhash
+from hypothesis import settings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from objectframe.llm.byte_bpe import SPLIT_PATTERN
 
 DOCUMENTS = "doc_id long, text string"
 
+# Property tests draw the same examples on every run.
+repeatable = settings(max_examples=300, deadline=None, derandomize=True, database=None)
+
 # Names that the operators use for their own work and results, and one that needs quoting.
 CLASHING = (
     "_given0 _given1 id_hash text_hash bytes spans start anchor digest key host template label "

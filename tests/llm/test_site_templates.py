@@ -6,16 +6,15 @@ import html
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from objectframe.llm import jobs
 from objectframe.llm.html_tree import Page
 from objectframe.llm.main_text import main_text
 from objectframe.llm.site_templates import extract_main_text
-from tests import support
-from tests.llm.support import prose, read_rows, with_clashing_columns
-from tests.support import LARGE_DATA, assert_rows, rows
+from tests.llm.support import prose, read_rows, repeatable, with_clashing_columns
+from tests.support import LARGE_DATA, assert_rows, rows, settings
 
 PAGES = "page_id long, url string, html string"
 
@@ -51,6 +50,7 @@ def by_markup(markup: str) -> str:
         ("<div><h1>T</h1></div><div><p>the body<table><tr><td>1<td>2", "T\nthe body\n1\n2"),
         ("<div>a long first block</div><h2>then</h2><div>more", "a long first block\nthen\nmore"),
         ("<table><tr><td>side<td><h1>T</h1><p>the story<tr><td>imprint", "T\nthe story"),
+        ("<pre>x = 1 <span class=hljs-comment># one</span></pre>", "x = 1 # one"),
         ("<nav>only a menu</nav>", ""),
         ("plain text", "plain text"),
     ],
@@ -66,7 +66,7 @@ def test_endless_broken_markup_is_read_in_one_pass(piece):
     assert by_markup("<p>start&#" + "9" * 5000 + piece * 50_000).startswith("start")
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.lists(st.sampled_from("< > / p li td a article nav script = ' ! -- & x".split() + [" "])))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = by_markup("".join(pieces))
@@ -87,7 +87,7 @@ def test_recurring_subtrees_go_from_their_own_host_only(spark, frame, plans):
         cases.append((None, unmarked, f"{slogan}\n{story} said"))
     cases.append(("http://other.example/", cases[0][1], cases[3][2]))
     pages = frame(PAGES, *((n, url, markup) for n, (url, markup, _) in enumerate(cases)))
-    with support.settings(spark, plans):
+    with settings(spark, plans):
         found = extract_main_text(pages).select("page_id", "text")
         assert_rows(found, [(n, text) for n, (*_, text) in enumerate(cases)])
 

@@ -9,7 +9,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tests.llm.support import (
     DOCUMENTS,
     prose,
     read_rows,
+    repeatable,
     repeats_by_counting,
     sha256,
     with_clashing_columns,
@@ -38,7 +39,7 @@ def assert_like_counting(result, documents: list[tuple], window: int) -> None:
     )
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 70))
 def test_the_merge_orders_all_suffixes_and_finds_their_common_prefixes(shards, depth):
     transforms, suffixes = [], []
@@ -53,7 +54,7 @@ def test_the_merge_orders_all_suffixes_and_finds_their_common_prefixes(shards, d
     assert list(common[1:]) == [len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:])]
 
 
-@settings(deadline=None)
+@repeatable
 @given(TEXTS, st.integers(8, 12), st.integers(0, 6))
 def test_each_window_is_in_one_segment_and_equal_ones_share_an_anchor(texts, gram, slack):
     window, texts = gram + slack, [*texts, texts[0][3:] * 2]

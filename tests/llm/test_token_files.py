@@ -7,16 +7,22 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from objectframe.llm import jobs
 from objectframe.llm.piece_encoder import PieceEncoder
 from objectframe.llm.token_files import TokenFiles, TokenShard, write_token_files
-from tests import support
-from tests.llm.support import DOCUMENTS, prose, read_rows, tokenizer_file, with_clashing_columns
-from tests.support import assert_rows, rows
+from tests.llm.support import (
+    DOCUMENTS,
+    prose,
+    read_rows,
+    repeatable,
+    tokenizer_file,
+    with_clashing_columns,
+)
+from tests.support import assert_rows, rows, settings
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 FRAGMENTS = [*"as'1.!|<é日 \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000"]
@@ -33,7 +39,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(parse_special_tokens):
     tokenizer.encode_special_tokens = not parse_special_tokens
     encoder = PieceEncoder(tokenizer.to_str(), parse_special_tokens)
 
-    @settings(deadline=None, max_examples=300)
+    @repeatable
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
     def check(texts):
         found = encoder.encode(pa.array(texts, pa.binary())).to_pylist()
@@ -73,7 +79,7 @@ def test_the_job_writes_one_stream_of_ids_over_several_shards(spark, export, tmp
         ids = [*encode_whole(tokenizer, text), 2]
         expected.append((key, len(stream), len(ids), zlib.crc32(np.array(ids, "<u4"))))
         stream += ids
-    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(jobs.token_files(spark, export, str(tmp_path)), expected)
 
     manifest = TokenFiles(spark, str(tmp_path)).manifest.collect()
