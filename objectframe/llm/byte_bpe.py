@@ -32,7 +32,8 @@ from objectframe.llm.merge_replay import Vocabulary, encode_words
 # The words of the usual 50,000-token vocabularies: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_DECODED_IDS = 1 << 20
+_REPLAY_BYTES = 8 << 20
+_DECODED_IDS = 1 << 19
 
 
 def encode(
@@ -41,7 +42,7 @@ def encode(
     *,
     pattern: str = SPLIT_PATTERN,
     text_column: str = "text",
-    replay_bytes: int = 16 << 20,
+    replay_bytes: int = _REPLAY_BYTES,
 ) -> DataFrame:
     """Add ``token_ids``, in place of any column of that name. There are no special tokens.
 
@@ -49,13 +50,10 @@ def encode(
     are not UTF-8 count as the replacement character. Rows are independent, so repeated rows stay.
     ``replay_bytes`` is the text that shares one replay; a longer text is replayed alone and whole.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("The split pattern must not capture; write its groups as (?:...)")
+    _check_pattern(pattern)
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slabs(batch, replay_bytes):
-                yield encode_texts(texts, vocabulary, pattern)
+        return _encoded(batches, vocabulary, pattern, replay_bytes)
 
     # Were it deterministic, Spark could copy the call into each expression that reads the ids.
     encoder = F.arrow_udf(encode_batches, "array<int>").asNondeterministic()
@@ -72,15 +70,34 @@ def decode(
     """
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in slabs(batch.offsets.to_numpy().astype(np.int64), _DECODED_IDS):
-                yield decode_ids(batch[rows], vocabulary)
+        return (decode_ids(ids, vocabulary) for ids in _in_slabs(batches))
 
     given = Carried(documents)
     decoded = F.arrow_udf(decode_batches, "binary")(given[ids_column])
     return given.restore(given.frame, decoded=decoded)
 
 
+def round_trip(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+    replay_bytes: int = _REPLAY_BYTES,
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python process per task where those need two."""
+    _check_pattern(pattern)
+
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _in_slabs(_encoded(batches, vocabulary, pattern, replay_bytes)):
+            yield pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "bytes"])
+
+    both = F.arrow_udf(encode_batches, "ids array<int>, bytes binary").asNondeterministic()
+    given = Carried(documents)
+    coded = given.frame.withColumn("coded", both(utf8(given[text_column])))
+    return given.restore(coded, token_ids=F.col("coded.ids"), decoded=F.col("coded.bytes"))
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
     """The ids of each binary text, from one replay over their distinct words."""
     split = regex.compile(pattern).findall
@@ -105,3 +122,20 @@ def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
         raise ValueError(f"The vocabulary has no token {ids[np.argmax(tokens.is_null())]}")
     data, bounds = flat_bytes(tokens)
     return binary_array(data, bounds[offsets]).cast(pa.binary())
+
+
+def _check_pattern(pattern: str) -> None:
+    if regex.compile(pattern).groups:
+        raise ValueError("The split pattern must not capture; write its groups as (?:...)")
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary, pattern: str, replay_bytes: int):
+    for batch in batches:
+        for texts in text_slabs(batch, replay_bytes):
+            yield encode_texts(texts, vocabulary, pattern)
+
+
+def _in_slabs(batches: Iterator[pa.ListArray]) -> Iterator[pa.ListArray]:
+    for batch in batches:
+        for rows in slabs(batch.offsets.to_numpy().astype(np.int64), _DECODED_IDS):
+            yield batch[rows]

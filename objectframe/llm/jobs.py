@@ -86,10 +86,8 @@ def bpe_round_trip(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoding."""
-    vocabulary = byte_vocabulary(tokenizer_folder)
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(documents, vocabulary).drop("text")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(documents, byte_vocabulary(tokenizer_folder)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -39,7 +39,8 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        self._pairs, self._merges = np.array([*pairs, (np.iinfo(np.int64).max, _NO_MERGE)]).T.copy()
+        table = np.array([*pairs, (np.iinfo(np.int64).max, _NO_MERGE)])
+        self._pairs, self._merges = table[:, 0].copy(), table[:, 1].astype(np.int32)
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -61,7 +62,7 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """
     chain = _TokenChain(words, vocabulary)
     index = _PairIndex()
-    index.add(np.arange(len(chain.merge)), chain.merge)
+    index.add(np.arange(len(chain.merge), dtype=np.int32), chain.merge)
     while index:
         rank, positions = index.pop()
         positions = positions[chain.merge[positions] == rank]
@@ -95,7 +96,7 @@ class _PairIndex:
         """The lowest rank, with its positions from left to right."""
         rank = heapq.heappop(self._ranks)
         positions = np.sort(np.concatenate(self._positions.pop(rank)))
-        return rank, positions[changes(positions)]
+        return rank, positions[changes(positions)].astype(np.intp)
 
 
 class _TokenChain:
@@ -111,9 +112,9 @@ class _TokenChain:
         self._merge_of = vocabulary.merge_of
         self._gaps = offsets + np.arange(len(offsets))
         self._token = np.insert(tokens, offsets, _VACANT)
-        self._before = np.arange(len(self._token)) - 1
+        self._before = np.arange(len(self._token), dtype=np.int32) - 1
         self._after = self._before + 2
-        self.merge = self._merge_of(self._token, np.roll(self._token, -1)).astype(np.int32)
+        self.merge = self._merge_of(self._token, np.roll(self._token, -1))
 
     def apply(self, rank: int, positions: np.ndarray) -> np.ndarray:
         """Merge pairs of one rank from left to right. Returns the positions to index anew."""
