@@ -64,10 +64,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     They replace any columns of those names. A null text has no tokens.
     """
-    given, vocabulary = Carried(docs), byte_vocabulary()
-    encoded = byte_bpe.encode(given.frame, vocabulary, text_column=given.alias("text"))
+    given = Carried(docs)
     return given.restore(
-        byte_bpe.decode(encoded, vocabulary),
+        byte_bpe.round_trip(given.frame, byte_vocabulary(), text_column=given.alias("text")),
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("long"),
         round_trip=F.col("decoded") == utf8(given["text"]),
