@@ -54,6 +54,7 @@ class _Subtree:
     classes: str
     size: int
     in_article: bool = False
+    in_content: bool = False
     in_code: bool = False
     deleted: bool = False
     link_size: int = 0
@@ -65,19 +66,12 @@ class _Subtree:
 def main_text(page: Page, template: Set[int], pervasive: Set[int]) -> str:
     """The blocks of the main text, one per line.
 
-    Subtrees whose hash is in ``template`` are deleted. Within an element that is marked as the
-    article, where a recurring line is more likely a quotation, only those in ``pervasive`` are.
+    Subtrees whose hash is in ``template`` are deleted. In and around an element that is marked as
+    the content, what recurs is more likely a quotation or a reprint, so there it must also be in
+    ``pervasive``.
     """
     subtrees = list(map(_described, page.elements))
-    for element, own in zip(page.elements[1:], subtrees[1:]):
-        parent = subtrees[element.parent]
-        own.in_article = parent.in_article or own.role == _ARTICLE
-        own.in_code = parent.in_code or element.tag in ("code", "pre")
-        if parent.in_code and own.role == _SUSPECT:
-            # Highlighted source code has classes such as "comment".
-            own.role = _PLAIN
-        recurs = element.digest in (pervasive if own.in_article else template)
-        own.deleted = parent.deleted or own.role == _FURNITURE or (recurs and element.tag in BLOCKS)
+    _delete_template(page.elements, subtrees, template, pervasive)
     _delete_furniture(page.elements, subtrees)
 
     kept, reached = bytearray(len(page.pieces)), 0
@@ -118,8 +112,29 @@ def _role(tag: str, values: dict[str, str]) -> int:
     return _HEADER if tag == "header" or words & _HEADER_WORDS else _PLAIN
 
 
+def _delete_template(
+    elements: list[Element], subtrees: list[_Subtree], template: Set[int], pervasive: Set[int]
+) -> None:
+    """Go from parents to children, and also tell each element what it lies in."""
+    around_content = set()
+    for place in reversed(range(len(elements))):
+        if subtrees[place].role in (_ARTICLE, _MAIN) or place in around_content:
+            around_content.add(elements[place].parent)
+    for place, (element, own) in enumerate(zip(elements, subtrees)):
+        parent = subtrees[element.parent]
+        own.in_article = parent.in_article or own.role == _ARTICLE
+        own.in_content = parent.in_content or own.role in (_ARTICLE, _MAIN)
+        own.in_code = parent.in_code or element.tag in ("code", "pre")
+        if parent.in_code and own.role == _SUSPECT:
+            # Highlighted source code has classes such as "comment".
+            own.role = _PLAIN
+        recurring = pervasive if own.in_content or place in around_content else template
+        recurs = element.tag in BLOCKS and element.digest in recurring
+        own.deleted = parent.deleted or own.role == _FURNITURE or recurs
+
+
 def _delete_furniture(elements: list[Element], subtrees: list[_Subtree]) -> None:
-    """Judge children before parents, so that a wrapper is not blamed for the menus in it."""
+    """Go from children to parents, so that a wrapper is not blamed for the menus in it."""
     total = sum(own.size for own in subtrees if not own.deleted)
     for element, own in zip(elements[:0:-1], subtrees[:0:-1]):
         if own.deleted:

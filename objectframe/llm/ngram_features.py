@@ -2,7 +2,7 @@
 
 A text is read twice: as its words, and as their shapes. A shape is the kinds of characters in a
 word, its rough length, and whether it repeats the word before or an earlier pair of words. Shapes
-let a model judge shouting, symbol noise and repetition in words that it has never seen.
+let a model see shouting, symbol noise and repetition in words that it has never seen.
 """
 
 from __future__ import annotations

@@ -84,8 +84,10 @@ def test_recurring_subtrees_go_from_their_own_host_only(spark, frame, plans):
         marked = f"<article><p>{story}{quote}<p>Subscribe now</article>"
         cases.append((f"//b.example?{n}", marked, story + f"\n{slogan}" * (n % 3 == 0)))
         cases.append((f"http://copies.example/{n}", f"<!-- {n} --><p>Same story", "Same story"))
+        report = story if n % 3 else "A reprint"
+        cases.append((f"//c.example/{n}", f"<nav>{n}</nav><div><main><p>{report}", report))
         cases.append((None, unmarked, f"{slogan}\n{story} said"))
-    cases.append(("http://other.example/", cases[0][1], cases[3][2]))
+    cases.append(("http://other.example/", cases[0][1], f"{slogan}\n{cases[0][2]}"))
     pages = frame(PAGES, *((n, url, markup) for n, (url, markup, _) in enumerate(cases)))
     with settings(spark, plans):
         found = extract_main_text(pages).select("page_id", "text")
