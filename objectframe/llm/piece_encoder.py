@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from objectframe.llm.batches import binary_array, flat_bytes, list_array, spell_out, text_slabs
 
 _CALL_BYTES = 1 << 15
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 48 << 20
 
 # UTF-8 lead bytes of the white space beyond ASCII: of two-byte and of three-byte characters.
 _SPACE_LEAD_OF_TWO = 0xC2
@@ -23,9 +26,9 @@ _SPACE_LEADS_OF_THREE = (0xE1, 0xE2, 0xE3)
 class PieceEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A plain byte-level tokenizer never joins a visible character to the white space after it. Texts
-    can be cut there, and the model only has to see the pieces that it has not seen before. Any
-    other tokenizer is given the whole texts.
+    A plain byte-level tokenizer never joins a visible character to the white space after it, nor a
+    letter to the punctuation after it. Texts can be cut there, and the model only has to see the
+    pieces that it has not seen before. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, tokenizer_json: str, parse_special_tokens: bool):
@@ -36,6 +39,8 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not parse_special_tokens
         self._by_piece = _splits_before_spaces(self._tokenizer)
+        added = "".join(one.content for one in self._tokenizer.get_added_tokens_decoder().values())
+        self._is_gap = _byte_set(set(" \n" + string.punctuation) - set(added))
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -45,15 +50,18 @@ class PieceEncoder:
         if self._pieces.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, offsets = flat_bytes(texts)
-        cuts = _piece_bounds(data, offsets)
+        cuts = _piece_bounds(data, offsets, self._is_gap)
         pieces = binary_array(data, cuts).dictionary_encode()
-        numbers = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        known = pc.index_in(self._pieces, pieces.dictionary)
+        numbers = np.full(len(pieces.dictionary), -1)
+        numbers[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
         new = np.flatnonzero(numbers < 0)
         numbers[new] = len(self._pieces) + np.arange(len(new))
         unseen = pieces.dictionary.take(new)
         self._pieces = pa.concat_arrays([self._pieces, unseen])
         self._ids = pa.concat_arrays([self._ids, self._run_model(unseen)])
-        return spell_out(self._ids, numbers[pieces.indices.to_numpy()], cuts.searchsorted(offsets))
+        ids = self._ids.take(numbers)
+        return spell_out(ids, pieces.indices.to_numpy(), cuts.searchsorted(offsets))
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
@@ -78,21 +86,27 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and not getattr(tokenizer.model, "dropout", None)
         and not any(
-            added.lstrip or added.rstrip or any(map(str.isspace, added.content))
+            added.lstrip or added.rstrip or added.single_word or re.search(r"\s", added.content)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space or line feed that surely follows a visible character."""
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+def _piece_bounds(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray) -> np.ndarray:
+    """The texts' bounds, and each gap after a letter or, if white, after a visible character."""
+    gaps = np.flatnonzero(is_gap[data])
     back = [data.take(gaps - distance, mode="clip") for distance in (1, 2, 3)]
+    follows_letter = _byte_set(string.ascii_letters)[back[0]]
     follows_visible = (
         (back[0] > ord(" "))
         & (back[1] != _SPACE_LEAD_OF_TWO)
         & ~np.isin(back[2], _SPACE_LEADS_OF_THREE)
     )
+    cuts = gaps[follows_letter | (follows_visible & (data[gaps] <= ord(" ")))]
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[gaps[follows_visible]] = is_bound[offsets] = True
+    is_bound[cuts] = is_bound[offsets] = True
     return np.flatnonzero(is_bound)
+
+
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))

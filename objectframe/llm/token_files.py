@@ -21,7 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -60,12 +60,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     greatest = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
-    write = partial(
-        _write_shard,
-        _data_uri(spark, folder),
-        partial(PieceEncoder, tokenizer, parse_special_tokens),
-        np.array(end_id, "<u2" if greatest < 1 << 16 else "<u4"),
-    )
+    end = np.array(end_id, "<u2" if greatest < 1 << 16 else "<u4")
+    setup = spark.sparkContext.broadcast({"arguments": (tokenizer, parse_special_tokens)})
+    write = partial(_write_shard, _data_uri(spark, folder), setup, end)
 
     given = Carried(documents)
     texts = given.frame.select(
@@ -80,6 +77,7 @@ def write_token_files(
 
     # One short row per partition.
     manifest = shards.toArrow().sort_by("shard")
+    setup.unpersist()
     for size, base in (("documents", "document_base"), ("tokens", "token_base")):
         manifest = manifest.append_column(base, [offsets_of(manifest[size].to_numpy())[:-1]])
     spark.createDataFrame(manifest).coalesce(1).write.parquet(f"{folder}/manifest")
@@ -134,11 +132,18 @@ def _data_uri(spark: SparkSession, folder: str) -> str:
     return Folder(spark, f"{folder}/data").uri()
 
 
-def _write_shard(uri: str, new_encoder, end_id: np.ndarray, batches: Iterator[pa.RecordBatch]):
+def _worker_encoder(setup: Broadcast) -> PieceEncoder:
+    """A worker keeps a broadcast value from task to task, and with it all pieces encoded so far."""
+    if "encoder" not in setup.value:
+        setup.value["encoder"] = PieceEncoder(*setup.value["arguments"])
+    return setup.value["encoder"]
+
+
+def _write_shard(uri: str, setup: Broadcast, end_id: np.ndarray, batches: Iterator[pa.RecordBatch]):
     batch = next(batches, None)
     if batch is None:
         return
-    folder, name, encoder = TaskFolder(uri), attempt_name(), new_encoder()
+    folder, name, encoder = TaskFolder(uri), attempt_name(), _worker_encoder(setup)
     documents = tokens = 0
     with (
         folder.create(f"{name}.tokens") as token_file,
