@@ -92,31 +92,40 @@ def chat_digests(sections: DataFrame, template: ChatTemplate = ChatTemplate()) -
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line feed, text and line feed of each
     turn; ``loss_chars`` and ``loss_sha256`` of the text under the loss mask; ``formatted_chars``.
-    Sections are parsed where they lie. SHA-256 cannot be pieced together, so this audit, unlike the
-    formatting, needs the text of a conversation to fit in one value.
+
+    Sections are parsed where they lie, and only further sections move, to join section 0. SHA-256
+    cannot be pieced together, so this audit needs the text of a conversation to fit in one value.
     """
     formatted = F.col("formatted")
-    parsed = sections.withColumn("turns", template.parse(formatted))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = F.struct(
-        F.isnull("section"),
+    findings = F.struct(
+        F.isnull("section").alias("unnumbered"),
         "section",
         F.array_join(lines, "").alias("turns"),
         template.masked_text(formatted, F.col("loss_spans")).alias("loss"),
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        _in_order(read).alias("read"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
+    read = sections.withColumn("turns", template.parse(formatted))
+    read = read.select(*_SECTION, F.array(findings).alias("read"))
+
+    stays = F.col("conv_id").isNotNull() & F.col("section").eqNullSafe(0)
+    # A bare constant would be folded out of the join's keys, and section 0 be shuffled again.
+    destination = F.min(F.lit(0).cast("long")).alias("section")
+    further = F.flatten(F.collect_list("read")).alias("further")
+    moved = read.where(~stays).groupBy("conv_id").agg(destination, further)
+    whole = read.where(stays).join(moved, _SECTION, "full")
+    both = F.flatten(F.array_compact(F.array("read", "further")))
+    whole = whole.select("conv_id", F.sort_array(both).alias("read"))
+
     loss = F.array_join("read.loss", "")
     return whole.select(
         "conv_id",
-        "n_turns",
+        _total("n_turns"),
         F.sha2(F.array_join("read.turns", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        _total("formatted_chars"),
     )
 
 
@@ -168,3 +177,7 @@ def _ordered_parts(given: Carried, content_column: str, section_turns: int) -> D
 def _in_order(entry: Column) -> Column:
     """The non-null structs of a group, sorted by their fields."""
     return F.sort_array(F.collect_list(entry))
+
+
+def _total(name: str) -> Column:
+    return F.expr(f"aggregate(read.{name}, 0L, (total, one) -> total + one) AS {name}")

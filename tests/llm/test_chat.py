@@ -110,6 +110,15 @@ def test_a_long_conversation_is_formatted_in_sections_with_one_shuffle_and_no_py
     assert "".join(texts) == "".join(f"<s>user[:]{n}</s>" for n in range(1000))
 
 
+def test_the_audit_shuffles_only_further_sections_a_second_time(frame):
+    turns = frame(TURNS, (1, 0, "user", "a"), (2, 0, "user", "b"), (2, 900, "user", "c"))
+    read = chat_digests(format_chats(turns))
+    first_sections = plan(read, "simple").partition("FullOuter")[2].partition("LocalTableScan")[0]
+    assert first_sections.count("Exchange") == 1
+    expected = [digests(1, ("user", "a")), digests(2, ("user", "b"), ("user", "c"))]
+    assert_rows(read.drop("formatted_chars"), expected)
+
+
 def test_marks_that_escaping_could_not_keep_apart_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(turn_start="<<SYS>>")
