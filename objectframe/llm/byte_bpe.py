@@ -7,10 +7,7 @@ of all tasks would save some replays, but cost a shuffle of every occurrence to
 
 from __future__ import annotations
 
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +25,7 @@ from objectframe.llm.batches import (
 )
 from objectframe.llm.frames import Carried, utf8
 from objectframe.llm.merge_replay import Vocabulary, encode_words
-
-# The words of the usual 50,000-token vocabularies: contractions, letters, digits, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from objectframe.llm.word_split import SPLIT_PATTERN, split_words
 
 _REPLAY_BYTES = 8 << 20
 _DECODED_IDS = 1 << 19
@@ -100,15 +95,8 @@ def round_trip(
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
     """The ids of each binary text, from one replay over their distinct words."""
-    split = regex.compile(pattern).findall
-    numbers = defaultdict(count().__next__)
-    occurrences, offsets = array("i"), [0]
-    for text in texts:
-        words = filter(None, split(text.as_py().decode(errors="replace"), concurrent=False))
-        occurrences.extend(map(numbers.__getitem__, words))
-        offsets.append(len(occurrences))
-    ids = encode_words(pa.array(list(numbers), pa.large_binary()), vocabulary)
-    return spell_out(ids, np.asarray(occurrences), np.array(offsets))
+    words, occurrences, offsets = split_words(texts, pattern)
+    return spell_out(encode_words(words, vocabulary), occurrences, offsets)
 
 
 def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
