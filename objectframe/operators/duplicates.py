@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from objectframe.functions.names import column
 from objectframe.operators.hierarchy import follow_links
 from objectframe.operators.joins import join_to_one
-from objectframe.sources.scratch import stage, stage_measured
+from objectframe.sources.scratch import LatestPass
 
 
 def duplicates(records: DataFrame, record_id: str, key: str, created: str) -> DataFrame:
@@ -61,23 +61,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least nodes themselves get no row. In each pass every node attaches to its least smaller
     neighbour and the resulting trees shrink to their roots. The nodes at least halve every two
-    passes, so long chains cost a logarithmic number of them.
+    passes, so long chains cost a logarithmic number of them. A finished pass leaves only its
+    merges in shared storage, and none of its edges.
     """
     merges: list[DataFrame] = []
+    open_edges, attachments, labels = LatestPass(), LatestPass(), LatestPass()
     while True:
         downward = edges.where("node != next").selectExpr(
             "greatest(node, next) AS node", "least(node, next) AS next"
         )
-        edges, seen = stage_measured(downward.distinct(), rows=F.count("*"))
-        if not seen["rows"]:
+        edges = open_edges.stage(downward.distinct())
+        if edges.isEmpty():
             break
-        attached = stage(edges.groupBy("node").agg(F.min("next").alias("next")))
+        attached = attachments.stage(edges.groupBy("node").agg(F.min("next").alias("next")))
         merges.append(follow_links(attached).drop("steps"))
         edges = _relabel(_relabel(edges, "node", merges[-1]), "next", merges[-1])
 
     least = merges.pop() if merges else edges.toDF("node", "end")
     for merge in reversed(merges):
-        least = stage(least.unionByName(_relabel(merge, "end", least)))
+        least = labels.stage(least.unionByName(_relabel(merge, "end", least)))
     return least
 
 

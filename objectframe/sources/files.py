@@ -81,3 +81,15 @@ class Folder:
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
+
+
+class OwnFolder(Folder):
+    """A new temporary folder below ``parent``. Only a folder that was made here can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = Folder(spark, parent).make_temporary(prefix)
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._path, True)

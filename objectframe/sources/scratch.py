@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from objectframe.session import is_local
-from objectframe.sources.files import Folder
+from objectframe.sources.files import Folder, OwnFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,10 +48,7 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, the table tells the planner its true size and lets
     each later reader skip the columns it does not need.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(frame.sparkSession), partition_by)
 
 
 def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -61,6 +58,22 @@ def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return staged, measured.asDict()
 
 
+class LatestPass:
+    """Stages one table of a loop pass after pass, and keeps only its latest version."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Stage ``frame``, then remove the version before, of which it must be the last reader."""
+        folder = OwnFolder(frame.sparkSession, _staging_folder(frame.sparkSession), "pass")
+        staged = _written(frame, f"{folder.path}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return staged
+
+
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame``, which fixes its partitions and the order of the rows in them."""
     shared_folder(frame.sparkSession)
@@ -92,6 +105,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @lru_cache(maxsize=8)
 def _staging_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("staging")
