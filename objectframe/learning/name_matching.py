@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
 from objectframe.functions.text import fold_case, text_list
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.near import one_edit_pairs
 from objectframe.operators.reshape import first_rows, union_batches, union_named
+from objectframe.operators.skew import hot_keys
 from objectframe.sources.scratch import stage, stage_measured
 
 # A word is unreliable if, for this share of the records whose names involve it, it is on only one
@@ -164,7 +165,12 @@ def _candidates(spellings: DataFrame, index: DataFrame, unreliable: Sequence[str
     same = forms.where("form IS NOT NULL")
     unmatched = forms.select("typed", "sought").join(same, "typed", "left_anti")
     near = one_edit_pairs(stage(unmatched.select("sought").distinct()), "sought", index, "form")
-    matches = union_named({"same": same, "near": unmatched.join(near, "sought")}, "closeness")
+    # Any number of spellings may share a form, but its length bounds the forms one slip from it.
+    near = near.groupBy("sought").agg(F.collect_list(F.struct(*index.columns)).alias("near"))
+    salt = Salt(hot_keys(forms, F.col("sought")))
+    slips = join_to_one(unmatched, near, "sought", "sought", salt=salt)
+    slips = slips.select("typed", "sought", F.inline("near"))
+    matches = union_named({"same": same, "near": slips}, "closeness")
     evidence = F.concat_ws(" ", "closeness", F.substring_index("form", ":", 1))
     return matches.withColumn("evidence", evidence)
 

@@ -112,6 +112,17 @@ def test_the_matcher_works_without_examples(frame):
     assert_rows(suggested.drop("confidence"), [("ALDER", 1), ("Aldr", 1)])
 
 
+def test_spellings_that_share_a_mistyped_core_get_the_best_of_its_neighbours(frame, large_data):
+    names = ["Alder GmbH", "Birch GmbH", "Cedar GmbH", "Larch", "Larch", "Lurch"]
+    matcher = NameMatcher.fit(
+        frame("id int, name string", *enumerate(names)),
+        frame("typed string, id int", ("alder", 0), ("birch", 1), ("cedar", 2)),
+    )
+    typed = ["Lorch" + " GmbH" * repeats for repeats in range(1, 40)]
+    suggested = matcher.suggest(frame("typed string", *zip(typed)), "typed")
+    assert_rows(suggested.drop("confidence"), [(spelling, 5) for spelling in typed])
+
+
 def test_every_unreliable_word_is_kept(frame):
     names = frame("id int, name string", *((n, f"firm{n} form{n % 250}") for n in range(750)))
     examples = frame("typed string, id int", *((f"firm{n}", n) for n in range(750)))
