@@ -48,6 +48,8 @@ _SPELLINGS = {
     r"\bCOUNT\s*\(\s*\)": "count(*)",
     r"\bCOUNT_DISTINCT\s*\(": "count(DISTINCT ",
     r"\bCALENDAR_(YEAR|QUARTER|MONTH)\s*\(": r"\1(",
+    r"\bDAY_IN_(WEEK|MONTH|YEAR)\s*\(": r"dayof\1(",
+    r"\bHOUR_IN_DAY\s*\(": "hour(",
     r"\bDAY_ONLY\s*\(": "date(",
     r"\b(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d:?\d\d)": (
         r"convert_timezone('\2', 'UTC', TIMESTAMP_NTZ'\1')"

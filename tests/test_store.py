@@ -237,6 +237,8 @@ def test_saved_query_counts(store):
     ("where", "ids"),
     [
         ("CALENDAR_YEAR(Created) = 2024 AND DAY_ONLY(Created) = 2024-01-01", ["a1"]),
+        ("DAY_IN_WEEK(Created) = 2 AND HOUR_IN_DAY(Created) = 12", ["a1"]),
+        ("DAY_IN_MONTH(Created) = 2 OR day_in_year(Created) = 4", ["a2", "a4"]),
         ("Name = null", ["a4"]),
         ("ParentId!=NULL AND OwnerId <> null", ["a2", "a4"]),
         ("Name = 'FIELDS(ALL) = null'", ["a3"]),
