@@ -31,6 +31,13 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 
+# Places and shapes that are run together with those words, as in "sitefooter" or "commentlist".
+_PLACES = "bottom left main page post reader right side site sub top user".split()
+_SHAPES = "area bar box buttons container form links list posts section slot wrap wrapper".split()
+_FURNITURE_NAME = re.compile(
+    "(?:{})?(?:{})(?:{})?".format(*map("|".join, (_PLACES, sorted(_FURNITURE_WORDS), _SHAPES)))
+)
+
 # Class names such as "has-sidebar" or "tag-social" describe a page without marking a part of it.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -105,7 +112,8 @@ def _role(tag: str, values: dict[str, str]) -> int:
         # A heading's id is usually made from its text.
         names = values.get("class", "") + " " + ("" if tag in HEADINGS else values.get("id", ""))
         words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
-    if tag == "form" or words & _FURNITURE_WORDS:
+    is_comment = values.get("itemprop") == "comment"
+    if tag == "form" or is_comment or any(map(_FURNITURE_NAME.fullmatch, words)):
         return _SUSPECT
     if "article" in (tag, role):
         return _ARTICLE

@@ -59,6 +59,20 @@ def test_markup(markup, text):
     assert by_markup(markup) == text
 
 
+@pytest.mark.parametrize(
+    "mark",
+    "class=commentlist class=usercomments id=sitefooter class=topnav id=leftsidebar class=adslot "
+    "id=cookiebar class=sharebuttons class=relatedposts itemprop=comment".split(),
+)
+def test_furniture_is_known_by_names_that_run_together(mark):
+    assert by_markup(f"<article><h1>T</h1><p>the story</p><div {mark}><p>x</div>") == "T\nthe story"
+
+
+@pytest.mark.parametrize("name", "commentary shareholders naval address lead subhead".split())
+def test_words_that_merely_contain_such_a_name_mark_nothing(name):
+    assert by_markup(f"<article><h1>T</h1><div class={name}><p>the story</div>") == "T\nthe story"
+
+
 @pytest.mark.parametrize(
     "piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<li>", "<article>", "<"]
 )
