parent_fields: keep child rows narrow between joins

Symptom: parent_fields wrote 171 MB of shuffle and read 171 MB for 0.07 GB of input.
Evidence: Accounts were joined first, so every activity took five account fields through the shuffle for its lead (94 MB). The shuffle before it (44 MB) also held each row's file position, only to salt that later join.
Fix: An extract joins the parents with the fewest fields first and broadcast ones last, with all salts set before the first shuffle. Extracts that filter on a parent or look up keys keep their order. No further table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 383 -> 319 s, shuffle 1.90 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 273 -> 243 MB; at 6 GB of input CPU 1180 -> 1268 s, shuffle 11.44 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 344 -> 352 MB; with hot keys, at 1 GB of input CPU 330 -> 283 s, shuffle 1.78 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -47,6 +47,14 @@ def shared_salts(rows: DataFrame, names: Iterable[str]) -> dict[str, Salt]:
     return salts
 
 
+def with_salt(rows: DataFrame, key: Column, salt: Salt) -> DataFrame:
+    """Add the salt's column, unless the rows carry it already or are not to be split."""
+    if salt.hot is None or salt.column in rows.columns:
+        return rows
+    marked = _with_pieces(with_spread(rows), key, salt.hot)
+    return marked.withColumn(salt.column, F.pmod(SPREAD, PIECES)).drop(SPREAD, PIECES)
+
+
 def join_to_one(
     many: DataFrame,
     one: DataFrame,
@@ -72,9 +80,7 @@ def join_to_one(
     hot, salted = Salt(None) if fits_broadcast(one) else salt or Salt(hot_keys(many, key))
     if hot is not None:
         pieces = F.col(PIECES)
-        if salted not in many.columns:
-            many = _with_pieces(with_spread(many), key, hot)
-            many = many.withColumn(salted, F.pmod(SPREAD, pieces)).drop(SPREAD, PIECES)
+        many = with_salt(many, key, Salt(hot, salted))
         one = _with_pieces(one, F.col(_ONE_KEY), hot)
         one = one.withColumn(_ONE_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(PIECES)
         condition &= F.col(salted) == F.col(_ONE_SALT)

@@ -73,7 +73,8 @@ def matching_rows(
     salts = shared_salts(rows, [*dict(joining), *source.foreign_keys(paths)])
     for field, own in joining:
         rows = own.apply(rows, salts[field])
-    rows = source.with_parents(rows, paths, salts)
+    # A join that drops rows or shares a lookup's shuffle must not be put off.
+    rows = source.with_parents(rows, paths, salts, reorder=not (on_parents or joining))
     for row_filter in on_parents:
         rows = row_filter.apply(rows, None)
     return rows

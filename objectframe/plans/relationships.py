@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import FieldPath, column, find_name
-from objectframe.operators.joins import Salt, join_few_to_one, join_to_one, shared_salts
+from objectframe.operators.flatten import leaf_paths
+from objectframe.operators.joins import Salt, join_few_to_one, join_to_one, shared_salts, with_salt
+from objectframe.operators.skew import fits_broadcast
 from objectframe.plans.fields import find_path
 
 RECORD_ID = "Id"
@@ -62,7 +64,11 @@ class RelatedObject:
         return [link.field for link in self._followed(paths)]
 
     def with_parents(
-        self, rows: DataFrame, paths: Sequence[FieldPath], salts: Mapping[str, Salt] | None = None
+        self,
+        rows: DataFrame,
+        paths: Sequence[FieldPath],
+        salts: Mapping[str, Salt] | None = None,
+        reorder: bool = False,
     ) -> DataFrame:
         """Add to rows of the object a struct for each relationship that ``paths`` start with.
 
@@ -70,9 +76,19 @@ class RelatedObject:
         null if the parent is unknown. Grandparents are joined to the parent first, so the child,
         which is usually the largest table, meets one join per direct parent. ``salts`` are the
         ``shared_salts`` of the ``foreign_keys``, if the caller has them already.
+
+        A parent's fields travel with every child through the shuffles of all later joins. With
+        ``reorder``, the joins are put in the order that carries least, not in that of ``paths``.
         """
         salts = salts or shared_salts(rows, self.foreign_keys(paths))
-        for link, parent in self._parents(paths):
+        parents = list(self._parents(paths))
+        if reorder:
+            parents.sort(key=lambda pair: _join_rank(pair[1]))
+        # Salting for the later joins now keeps each row's place in its file out of the shuffles.
+        for link, parent in parents[1:]:
+            if not fits_broadcast(parent):
+                rows = with_salt(rows, column(link.field), salts[link.field])
+        for link, parent in parents:
             rows = join_to_one(rows, parent, link.field, link.key, "left", salts[link.field])
         return rows
 
@@ -100,3 +116,8 @@ class RelatedObject:
             if (name := find_name(first, own)) and not find_name(first, stored):
                 followed[own[name]].append(tuple(rest))
         return followed
+
+
+def _join_rank(parent: DataFrame) -> tuple[bool, int]:
+    """Parents that need a shuffle come first, and among them those with the fewest fields."""
+    return fits_broadcast(parent), len(leaf_paths(parent.schema))

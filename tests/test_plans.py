@@ -18,6 +18,14 @@ def details(text: str, name: str) -> str:
     return " ".join(re.findall(rf"^{name}: (.*)$", text, re.MULTILINE))
 
 
+def shuffles_of(name: str, text: str) -> list[tuple[str, set[str]]]:
+    """The first key and the columns of each hash shuffle that carries ``name``, earliest first."""
+    step = r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)"
+    found = re.findall(step, re.sub(r"#\d+L?", "", text))
+    shuffles = ((key, set(columns.split(", "))) for columns, key in found)
+    return [(key, columns) for key, columns in shuffles if name in columns]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
@@ -141,6 +149,29 @@ def test_the_fact_table_is_read_once_and_sampled_once(spark, export, large_data,
         assert len(scans(JOBS[name](spark, export), "activities")) == 2
 
 
+def test_children_are_not_shuffled_with_their_widest_parent(spark, export, large_data):
+    shuffles = shuffles_of("Subject", plan(JOBS["parent_fields"](spark, export)))
+    assert [key for key, _ in shuffles] == ["LeadId", "AccountId"]
+    carried = {name for _, columns in shuffles for name in columns if not name.endswith("_salt")}
+    assert carried == {"Id", "Subject", "AccountId", "LeadId", "Lead"}
+
+
+def test_children_are_not_shuffled_with_a_broadcast_parent(spark, export):
+    store = open_store(spark, export)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        text = plan(store.extract("Activity", "Subject, Owner.Name, Account.Name, Account.Email"))
+    ((key, carried),) = shuffles_of("Subject", text)
+    assert key == "AccountId" and "Owner" not in carried
+
+
+def test_a_join_that_filters_or_follows_a_lookup_keeps_its_place(spark, export, large_data):
+    store, fields = open_store(spark, export), "Subject, Account.Name, Account.Industry, Lead.Email"
+    filtered = store.extract("Activity", fields, "Account.Industry = 'Retail'")
+    found = store.lookup("Activity", fields, on="AccountId", keys=store.extract("Account", "Id"))
+    for result in (filtered, found):
+        assert [key for key, _ in shuffles_of("Subject", plan(result))] == ["AccountId", "LeadId"]
+
+
 def test_a_saved_anti_join_does_not_broadcast_its_subquery(spark, export, large_data):
     saved = "SELECT Id FROM Account WHERE Id NOT IN (SELECT ConvertedAccountId FROM Lead)"
     result = open_store(spark, export).saved_query(saved)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from objectframe import ObjectStore, Relationship
 from objectframe.operators.joins import join_to_one
 from objectframe.operators.ordering import Sequences, number_rows
 from objectframe.operators.skew import hot_keys
@@ -64,6 +65,23 @@ def test_a_second_join_is_salted_too_but_rows_chosen_by_chance_are_not(spark, fa
         assert hot_keys(unsteady, F.col("key")) is None
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_reordered_parents_keep_null_unknown_and_repeated_keys(spark, frame, facts, from_files):
+    facts = stage(facts.select("key", "rare")) if from_files else facts.select("key", "rare")
+    wide = frame("Id long, a int, b int", (0, 1, None), (5, 2, 3), (5, 4, 5), (None, 6, 7))
+    narrow = frame("Id long, c int", (0, 1), (0, 1), (701, None), (None, 2))
+    links = [
+        Relationship("Fact", "Wide", "key", "Wide"),
+        Relationship("Fact", "Narrow", "rare", "Narrow"),
+    ]
+    store = ObjectStore(spark, {"Fact": facts, "Wide": wide, "Narrow": narrow}, links)
+    joined = store.extract("Fact", "key, Wide.a, Wide.b, Narrow.c")
+    plain = facts.join(wide, facts.key == wide.Id, "left")
+    plain = plain.join(narrow, facts.rare == narrow.Id, "left")
+    assert_rows(joined, rows(plain.select("key", "a", "b", "c")))
+    assert largest_share(joined) < 0.2
+
+
 def test_a_salt_never_depends_on_which_of_several_copies_survived(spark, facts):
     parents = spark.range(500).toDF("parent")
     assert "row_index" in plan(join_to_one(stage(facts), parents, "key", "parent"))
