grouped_query: shuffle activities once, by account

Symptom: grouped_query wrote 85 MB of shuffle and read 112 MB for 0.05 GB of input.
Evidence: Activities were shuffled to drop copies (22 MB), then by account and month (23 MB, more rows out than in), then for the join. The join's search for hot keys ran the grouping a second time (22 MB read, 14 MB written).
Fix: In subtotals, one shuffle by account drops copies, marks each account's first rows and serves the join. Hot accounts, found by a sample, are first reduced to one row a month, so none fills a task. Only their ids are broadcast, and the partition count bounds that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 269 -> 257 s, shuffle 1.12 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 206 MB; at 6 GB of input CPU 1346 -> 630 s, shuffle 7.16 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.67 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1141 -> 420 MB; with hot keys, at 1 GB of input CPU 326 -> 206 s, shuffle 0.99 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 155 MB.

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from objectframe.functions.names import column
 from objectframe.functions.text import text_list
-from objectframe.operators.joins import join_to_one
+from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.reshape import collect_ordered, union_batches
+from objectframe.operators.skew import split_hot
 
 _SAMPLE_BUCKETS = 2**32
 
@@ -116,26 +117,39 @@ def subtotals(
     which is there even without children. Each row has ``child_count``, the ``parent_count`` of
     distinct links, known or not, and ``sums``, which maps result names to the columns to add up.
 
-    Children are reduced to one row per link and ``inner`` before they meet the parents. That evens
-    out hot parents, and makes counting distinct parents a plain count.
+    One shuffle by link serves to drop copies, to find each link's first rows and to meet the
+    parents. Hot links go into it reduced to one row per value of ``inner``, so it needs no salt.
     """
     values = [column(source).alias(name) for name, source in sums.items()]
     totals = [F.sum(column(name)).alias(name) for name in ("child_count", *sums)]
-    distinct = children.select("Id", column(link).alias("_link"), column(inner), *values).distinct()
-    per_link = (
-        distinct.withColumn("child_count", F.lit(1))
-        .groupingSets([["_link", column(inner)], ["_link"]], "_link", column(inner))
-        .agg(F.grouping(column(inner)).alias("_is_whole"), *totals)
+    rows = children.select("Id", column(link).alias("_link"), column(inner), *values)
+    usual, hot = split_hot(rows.withColumn("child_count", F.lit(1)), F.col("_link"))
+    reduced = hot.distinct().groupBy("_link", column(inner)).agg(*totals)
+
+    per_link = Window.partitionBy("_link").orderBy(column(inner), "Id", *map(column, sums))
+    marked = usual.unionByName(reduced, allowMissingColumns=True).withColumns(
+        {
+            "_is_copy": _is_copy(per_link),
+            "_new_link": F.row_number().over(per_link) == 1,
+            "_new_inner": ~column(inner).eqNullSafe(F.lag(column(inner)).over(per_link)),
+        }
     )
-    levels = F.when(F.col("_is_whole") == 1, F.lit([1, 0])).otherwise(F.lit([2]))
+    groups = parents.select("Id", column(outer))
     shares = (
-        join_to_one(per_link, parents.select("Id", column(outer)), "_link", "Id", "left")
-        .withColumn("level", F.explode(levels))
+        join_to_one(marked.where("NOT _is_copy"), groups, "_link", "Id", "left", Salt(None))
+        .withColumn("level", F.explode(F.lit([2, 1, 0])))
         .withColumn(outer, F.when(F.col("level") > 0, column(outer)))
+        .withColumn(inner, F.when(F.col("level") > 1, column(inner)))
     )
+    link_once = F.when(F.expr("_new_link OR (_new_inner AND level = 2)"), F.col("_link"))
     empty_total = children.sparkSession.sql("SELECT 0 AS level, 0L AS child_count")
     return (
         union_batches([shares, empty_total])
         .groupBy("level", column(outer), column(inner))
-        .agg(totals[0], F.count("_link").alias("parent_count"), *totals[1:])
+        .agg(totals[0], F.count(link_once).alias("parent_count"), *totals[1:])
     )
+
+
+def _is_copy(window: WindowSpec) -> Column:
+    """Whether a row ties with an earlier one. Unlike ``distinct``, this needs no other shuffle."""
+    return F.rank().over(window) < F.row_number().over(window)

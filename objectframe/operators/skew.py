@@ -92,6 +92,18 @@ def fetch_hot_keys(frame: DataFrame, key: Column) -> DataFrame | None:
     return frame.sparkSession.createDataFrame(fetched, hot.schema)
 
 
+def split_hot(frame: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that are safe to shuffle by ``key``, and those of its ``hot_keys``. Stays lazy.
+
+    Each part reads ``frame`` anew. Where no hot keys are sought, all rows count as hot.
+    """
+    hot = hot_keys(frame, key)
+    if hot is None:
+        return frame.where(F.lit(False)), frame
+    hot, is_hot = F.broadcast(hot), key.eqNullSafe(F.col(HOT_KEY))
+    return frame.join(hot, is_hot, "left_anti"), frame.join(hot, is_hot, "left_semi")
+
+
 def with_spread(frame: DataFrame) -> DataFrame:
     """Add a number that differs between exact copies and is the same when a task is run again.
 

@@ -77,23 +77,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, summed: bool = F
 
 def scans(frame: DataFrame, path: str) -> list[int]:
     """Run the frame, and give the rows read by each scan of files whose path holds ``path``."""
-    frame.collect()
-    pending, read = [frame._jdf.queryExecution().executedPlan()], {}
-    while pending:
-        step = pending.pop()
-        kind = step.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            pending.append(step.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            pending.append(step.plan())
-        elif kind.startswith("Reused"):
-            pending.append(step.child())
-        elif kind == "FileSourceScanExec" and path in str(step.relation().location().rootPaths()):
-            metric = step.metrics().apply("numOutputRows")
-            read[metric.id()] = metric.value()
-        for below in (step.children(), step.subqueries()):
-            pending += (below.apply(place) for place in range(below.size()))
-    return list(read.values())
+    steps = _run_steps(frame, "FileSourceScanExec")
+    matching = (step for step in steps if path in str(step.relation().location().rootPaths()))
+    return _counters(matching, "numOutputRows")
+
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run the frame, and give the rows written by each shuffle."""
+    return _counters(_run_steps(frame, "ShuffleExchangeExec"), "shuffleRecordsWritten")
 
 
 def plan(frame: DataFrame, mode: str = "formatted") -> str:
@@ -135,6 +126,31 @@ def stop_before_commit(path_ending: str):
     return mock.patch.object(StoredTable, "_publish", publish_or_stop)
 
 
+def _run_steps(frame: DataFrame, wanted: str) -> Iterator:
+    """Run the frame, and give the steps of that kind in its final plan and subqueries."""
+    frame.collect()
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(step.plan())
+        elif kind.startswith("Reused"):
+            pending.append(step.child())
+        elif kind == wanted:
+            yield step
+        for below in (step.children(), step.subqueries()):
+            pending += (below.apply(place) for place in range(below.size()))
+
+
+def _counters(steps: Iterable, name: str) -> list[int]:
+    """The named counter of each step; a reused step counts once."""
+    metrics = (step.metrics().apply(name) for step in steps)
+    return list({metric.id(): metric.value() for metric in metrics}.values())
+
+
 def _sums(table: list[tuple]) -> dict:
     return {row[:-1]: math.nan if row[-1] is None else row[-1] for row in table}
 

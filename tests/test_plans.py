@@ -9,7 +9,7 @@ import pytest
 from objectframe import ObjectStore, Relationship
 from objectframe.jobs import all_jobs
 from objectframe.jobs.crm import open_store
-from tests.support import plan, rows, scans, settings
+from tests.support import plan, rows, scans, settings, shuffled_rows
 
 JOBS = all_jobs()
 
@@ -172,6 +172,11 @@ def test_a_join_that_filters_or_follows_a_lookup_keeps_its_place(spark, export,
         assert [key for key, _ in shuffles_of("Subject", plan(result))] == ["AccountId", "LeadId"]
 
 
+def test_subtotals_shuffle_usual_children_once(spark, export, large_data):
+    shuffled = shuffled_rows(JOBS["grouped_query"](spark, export))
+    assert sum(shuffled) < 1.5 * open_store(spark, export).table("Activity").count()
+
+
 def test_a_saved_anti_join_does_not_broadcast_its_subquery(spark, export, large_data):
     saved = "SELECT Id FROM Account WHERE Id NOT IN (SELECT ConvertedAccountId FROM Lead)"
     result = open_store(spark, export).saved_query(saved)
