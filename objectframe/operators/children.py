accounts_with_children: count and rank in one shuffle

Symptom: accounts_with_children wrote 54 MB of shuffle and read 77 MB for 0.05 GB of input.
Evidence: The shuffle that drops copies (23 MB) was read twice, for the counts and for the newest five, and each was shuffled again by account (6 and 21 MB). Most accounts are too small for a limit within partitions to cut anything.
Fix: In with_newest_children, one shuffle by account drops copies, counts, ranks and serves the join. Only hot accounts, found by a sample, are still counted and cut to their newest beforehand. Only their ids and counts are broadcast, and the partition count bounds that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 304 -> 281 s, shuffle 0.60 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.43 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 956 -> 578 s, shuffle 3.77 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.57 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 386 MB; with hot keys, at 1 GB of input CPU 233 -> 270 s, shuffle 0.55 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.41 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 268 -> 159 MB.

@@ -15,7 +15,8 @@ from objectframe.functions.names import column
 from objectframe.functions.text import text_list
 from objectframe.operators.joins import Salt, join_to_one
 from objectframe.operators.reshape import collect_ordered, union_batches
-from objectframe.operators.skew import split_hot
+from objectframe.operators.skew import is_small, split_hot
+from objectframe.session import shuffle_partitions
 
 _SAMPLE_BUCKETS = 2**32
 
@@ -25,19 +26,29 @@ def with_newest_children(
 ) -> DataFrame:
     """Each parent with its ``child_count`` and the ``newest_ids`` of up to ``count`` children.
 
-    Undated children come last and ties go to the lesser id. Both results are reduced within each
-    partition first, so a parent with most of the children does not gather them in one task.
+    Undated children come last and ties go to the lesser id. One shuffle by parent serves to drop
+    copies, count, rank and join. A hot parent's children are counted and cut to the newest within
+    each partition first, so they are not gathered in one task.
     """
-    distinct = (
-        children.select(column(link).alias("Id"), F.col("Id").alias("child"), column(created))
-        .dropna(subset=["Id"])
-        .distinct()
-    )
+    rows = children.select(column(link).alias("Id"), F.col("Id").alias("child"), column(created))
+    usual, hot = split_hot(rows.dropna(subset=["Id"]), F.col("Id"))
     newest_first = Window.partitionBy("Id").orderBy(column(created).desc(), "child")
-    placed = distinct.withColumn("place", F.row_number().over(newest_first))
-    newest = placed.where(F.col("place") <= count)
-    lists = collect_ordered(newest, ["Id"], {"newest_ids": "child"}, ["place"])
-    summary = distinct.groupBy("Id").agg(F.count("*").alias("child_count")).join(lists, "Id")
+    place, is_newest = F.row_number().over(newest_first), F.col("place") <= count
+
+    if not is_small(rows):
+        # Hot rows compress so well that adaptive execution would merge them into a few big tasks.
+        hot = hot.repartition(shuffle_partitions(rows.sparkSession), *map(column, rows.columns))
+    hot = hot.distinct()
+    hot_counts = hot.groupBy("Id").agg(F.count("*").alias("hot_count"))
+    reduced = hot.withColumn("place", place).where(is_newest).drop("place").join(hot_counts, "Id")
+
+    marked = union_batches([usual, reduced]).withColumn("is_copy", _is_copy(newest_first))
+    siblings = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = marked.where("NOT is_copy").withColumns(
+        {"place": place, "child_count": F.coalesce("hot_count", F.count("*").over(siblings))}
+    )
+    newest = placed.where(is_newest)
+    summary = collect_ordered(newest, ["Id", "child_count"], {"newest_ids": "child"}, ["place"])
     return parents.join(summary, "Id", "left").withColumns(
         {
             "child_count": F.coalesce("child_count", F.lit(0)),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from objectframe.operators.children import subtotals
+from objectframe.operators.children import subtotals, with_newest_children
 from objectframe.operators.skew import split_hot
 from objectframe.sources.scratch import stage
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, plan, rows
 
 pytestmark = pytest.mark.usefixtures("large_data")
 
@@ -63,3 +66,19 @@ def test_subtotals_of_odd_rows(spark, parents, children, selection):
     )
     found = subtotals(children, "link", parents, "kind", "day", {"total": "amount"})
     assert_rows(found, rows(expected))
+
+
+@pytest.mark.parametrize("selection", SELECTIONS)
+def test_newest_children_of_odd_rows(parents, children, selection):
+    children = SELECTIONS[selection](children)
+    ordered = children.select("link", "Id", "day").distinct().orderBy(F.desc("day"), "Id")
+    ids = defaultdict(list)
+    for link, child, _ in rows(ordered.dropna(subset=["link"])):
+        ids[link].append(child)
+    expected = [(key, kind, len(ids[key]), ids[key][:5]) for key, kind in rows(parents)]
+    assert_rows(with_newest_children(parents, children, "link", "day", 5), expected)
+
+
+def test_a_hot_parents_newest_children_are_chosen_before_the_shuffle(parents, children):
+    text = plan(with_newest_children(parents, children, "link", "day", 5), "simple")
+    assert re.search(r"WindowGroupLimit .* Partial", text)

@@ -172,8 +172,9 @@ def test_a_join_that_filters_or_follows_a_lookup_keeps_its_place(spark, export,
         assert [key for key, _ in shuffles_of("Subject", plan(result))] == ["AccountId", "LeadId"]
 
 
-def test_subtotals_shuffle_usual_children_once(spark, export, large_data):
-    shuffled = shuffled_rows(JOBS["grouped_query"](spark, export))
+@pytest.mark.parametrize("name", ["grouped_query", "accounts_with_children"])
+def test_the_children_of_usual_parents_are_shuffled_once(spark, export, large_data, name):
+    shuffled = shuffled_rows(JOBS[name](spark, export))
     assert sum(shuffled) < 1.5 * open_store(spark, export).table("Activity").count()
 
 
